@@ -103,7 +103,8 @@ def valid_deliveries(
 def save_valid_deliveries(orders: DataFrame, store: TableStore) -> DataFrame:
     """Replace the snapshot of :func:`valid_deliveries`, log how many it kept, and read it back."""
     seen = Observation()
-    valid = valid_deliveries(orders.observe(seen, F.count_if(is_delivered()).alias("delivered")))
+    delivered = orders.filter(is_delivered()).observe(seen, F.count("*").alias("delivered"))
+    valid = valid_deliveries(delivered)
     kept = store.write(VALID_DELIVERIES, valid)
     logger.info("kept %d of %d delivered orders", kept, seen.get["delivered"])
     return store.read(VALID_DELIVERIES, dict(valid.dtypes))

@@ -5,10 +5,10 @@ FROM (
     FROM geolocation
 ) POSITIONAL JOIN (
     SELECT geolocation_zip_code_prefix AS densest_zip, count(*) AS max_rows_per_zip,
-           min(nullif(geolocation_lat, 'NaN')) AS lat_min,
-           max(nullif(geolocation_lat, 'NaN')) AS lat_max,
-           min(nullif(geolocation_lng, 'NaN')) AS lng_min,
-           max(nullif(geolocation_lng, 'NaN')) AS lng_max
+           min(if(isnan(geolocation_lat), NULL, geolocation_lat)) AS lat_min,
+           max(if(isnan(geolocation_lat), NULL, geolocation_lat)) AS lat_max,
+           min(if(isnan(geolocation_lng), NULL, geolocation_lng)) AS lng_min,
+           max(if(isnan(geolocation_lng), NULL, geolocation_lng)) AS lng_max
     FROM geolocation
     WHERE densest_zip IS NOT NULL
     GROUP BY densest_zip

@@ -15,7 +15,7 @@ SELECT * FROM (
      ON COLUMNS(* EXCLUDE table_name))
     UNION ALL
     (UNPIVOT (SELECT 'products' AS table_name, [COLUMNS('_(id|name|lenght|qty)$')::VARCHAR],
-                     [nullif(COLUMNS('_(g|cm)$') + 0, 'NaN')::VARCHAR]
+                     [if(isnan(COLUMNS('_(g|cm)$')), NULL, COLUMNS('_(g|cm)$') + 0)::VARCHAR]
               FROM products)
      ON COLUMNS(* EXCLUDE table_name))
     UNION ALL
@@ -23,7 +23,7 @@ SELECT * FROM (
      ON COLUMNS(* EXCLUDE table_name))
     UNION ALL
     (UNPIVOT (SELECT 'geolocation' AS table_name, [COLUMNS('_(prefix|city|state)$')],
-                     [nullif(COLUMNS('_(lat|lng)$') + 0, 'NaN')::VARCHAR]
+                     [if(isnan(COLUMNS('_(lat|lng)$')), NULL, COLUMNS('_(lat|lng)$') + 0)::VARCHAR]
               FROM geolocation)
      ON COLUMNS(* EXCLUDE table_name))
     UNION ALL

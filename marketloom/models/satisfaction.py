@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,8 +33,8 @@ def score_against_delivery(deliveries: DataFrame, by: str = "customer_state") ->
 def score_comments(reviews: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
     """For each scored, dated review with a comment: the chance, by its words, that it is negative.
 
-    Naive Bayes learns from the reviews before the last ``test_days`` in one aggregation. Word pairs
-    count as terms too, so that 'not good' differs from 'good'.
+    Naive Bayes learns from the reviews before the last ``test_days``. Word pairs count as terms
+    too, so that 'not good' differs from 'good'.
     """
     comment, day = F.col("review_comment_message"), day_of("review_creation_date")
     labelled = (
@@ -46,7 +46,7 @@ def score_comments(reviews: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
             "review_score",
             (F.col("review_score") < WORST_HAPPY_SCORE).alias("is_negative"),
             is_recent(day, reviews, day, test_days).alias("is_test"),
-            F.regexp_extract_all(_fold_case(comment), F.lit(r"[\p{L}\p{M}\p{N}]+|\p{So}"), 0).alias("words"),
+            _words(comment).alias("words"),
         )
         .withColumn("terms", F.concat("words", _pairs(F.col("words"))))
     )
@@ -56,14 +56,15 @@ def score_comments(reviews: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
     if base_rate in (None, 0, 1):
         scored = labelled.withColumn("p_negative", F.lit(0.5 if base_rate is None else base_rate))
     else:
-        stages = [HashingTF(inputCol="terms", outputCol="features", binary=True), NaiveBayes()]
-        predicted = Pipeline(stages=stages).fit(training).transform(labelled)
+        presence = CountVectorizer(inputCol="terms", outputCol="features", binary=True)
+        predicted = Pipeline(stages=[presence, NaiveBayes()]).fit(training).transform(labelled)
         scored = predicted.withColumn("p_negative", vector_to_array(F.col("probability"))[1])
     return scored.select(*labelled.drop("words", "terms").columns, "p_negative")
 
 
-def _fold_case(text: Column) -> Column:
-    return F.lower(F.upper(text))
+def _words(text: Column) -> Column:
+    """Words and single signs. Going through upper case makes 'ß' and 'SS' the same."""
+    return F.regexp_extract_all(F.lower(F.upper(text)), F.lit(r"(?U)\w+|\S"), 0)
 
 
 def _pairs(words: Column) -> Column:

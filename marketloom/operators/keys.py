@@ -1,14 +1,14 @@
 """Checks of keys and joins. Rows are counted per key first, so a hot key never meets a join."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.columns import verdict
+from marketloom.functions.columns import named, verdict
 from marketloom.functions.numeric import or_zero
-from marketloom.operators.frames import union_all, with_scalars
+from marketloom.operators.frames import aggregate_rows, literal_rows, union_all, with_scalars
 from marketloom.schemas import require_columns
 
 logger = logging.getLogger(__name__)
@@ -76,40 +76,64 @@ def join_fanout(
     ).withColumn("status", verdict(F.col("rows_after") == F.col("rows_before")))
 
 
-def repeated_rows(df: DataFrame, *key: str) -> DataFrame:
-    """One row of ``violations``: the rows beyond the first of each key."""
-    return duplicate_keys(df, *key).agg(or_zero(F.sum("repeats")).alias("violations"))
+def violations(df: DataFrame, **checks: Column) -> DataFrame:
+    """A row of ``check_name, violations`` for each named aggregate over ``df``; null counts as 0."""
+    rows = [{"check_name": F.lit(name), "violations": or_zero(n)} for name, n in checks.items()]
+    return aggregate_rows(df, rows)
 
 
-def orphaned_rows(df: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """One row of ``violations``: the rows whose non-null ``key`` is absent from ``parent``."""
-    used = rows_per_key(df.filter(F.col(key).isNotNull()), key)
-    orphans = used.join(parent.select(key), key, "left_anti")
-    return orphans.agg(or_zero(F.sum("n_rows")).alias("violations"))
+def key_checks(parents: Mapping[str, DataFrame], child: DataFrame | None = None) -> DataFrame:
+    """Violations of the key ``<entity>_id`` of each named table.
 
+    ``<entity>_pk`` counts its rows beyond the first per id. Given a ``child``, ``<entity>_fk``
+    counts the child's rows whose non-null id the table lacks. The ids of all tables are stacked
+    and counted together, so any number of keys takes one scan of each table and no join.
+    """
+
+    def ids(table: DataFrame, entities: Iterable[str], is_parent: bool) -> DataFrame:
+        columns = table.select(*(F.col(f"{name}_id").cast("string").alias(name) for name in entities))
+        return columns.unpivot([], None, "entity", "id").withColumn("is_parent", F.lit(is_parent))
+
+    stacked = [ids(table, [entity], True) for entity, table in parents.items()]
+    defined, used = F.col("defined"), F.col("used")
+    counts = {"pk": F.sum(F.greatest(defined - 1, F.lit(0)))}
+    if child is not None:
+        stacked.append(ids(child, parents, False).dropna(subset="id"))
+        counts["fk"] = F.sum(F.when(defined == 0, used))
+
+    per_id = (
+        union_all(stacked)
+        .groupBy("entity", "id")
+        .agg(*named(defined=F.count_if("is_parent"), used=F.count_if(~F.col("is_parent"))))
+    )
+    entities = literal_rows(per_id.sparkSession, [(name,) for name in parents], {"entity": "string"})
+    return (
+        union_all([per_id, entities])
+        .groupBy("entity")
+        .agg(*(or_zero(count).alias(kind) for kind, count in counts.items()))
+        .unpivot("entity", None, "kind", "violations")
+        .select(F.concat_ws("_", "entity", "kind").alias("check_name"), "violations")
+    )
 
-def rows_added_by_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """One row of ``violations``: the rows that a left join on ``key`` would add."""
-    added = F.col("rows_after") - F.col("rows_before")
-    return join_fanout(left, right, key).select(added.alias("violations"))
 
+def fanout_check(name: str, left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """A check whose violations are the rows that a left join on ``key`` would add."""
+    repeated = duplicate_keys(right, key).select(key, "repeats")
+    added = F.sum(F.col("n_rows") * F.col("repeats"))
+    return violations(rows_per_key(left, key).join(repeated, key), **{name: added})
 
-def violation_report(checks: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack named one-row ``violations`` frames and mark each as passed or failed."""
-    stacked = union_all(
-        check.select(F.lit(name).alias("check_name"), "violations")
-        for name, check in checks.items()
-    )
-    return stacked.withColumn("status", verdict(F.col("violations") == 0))
+
+def with_status(checks: DataFrame) -> DataFrame:
+    """Mark each row of ``check_name, violations`` as passed or failed."""
+    return checks.withColumn("status", verdict(F.col("violations") == 0))
 
 
-def failed_checks(checks: Mapping[str, DataFrame]) -> dict[str, int]:
-    """Run the checks as one Spark action; return the violations of those that have any."""
-    report = violation_report(checks).collect()
-    return {row.check_name: row.violations for row in report if row.violations}
+def failed_checks(checks: DataFrame) -> dict[str, int]:
+    """Run the checks and return the violations of those that have any."""
+    return {row.check_name: row.violations for row in checks.collect() if row.violations}
 
 
-def enforce(checks: Mapping[str, DataFrame]) -> None:
+def enforce(checks: DataFrame) -> None:
     """Raise :class:`IntegrityError` if any of the checks finds a violation."""
     failures = failed_checks(checks)
     if failures:
@@ -118,7 +142,7 @@ def enforce(checks: Mapping[str, DataFrame]) -> None:
 
 def lookup(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """A left join that raises :class:`IntegrityError` rather than multiply rows."""
-    enforce({f"rows added by the join on {key}": rows_added_by_join(left, right, key)})
+    enforce(fanout_check(f"{key}_join", left, right, key))
     return left.join(right, key, "left")
 
 

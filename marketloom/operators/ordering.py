@@ -14,7 +14,7 @@ from marketloom.sources.scratch import materialize
 
 
 class SortedRows:
-    """``rows`` in ascending order of the column ``order``, apart for each group of ``by``.
+    """``rows`` in ascending order of the columns ``order``, apart for each group of ``by``.
 
     ``order`` must be unique within a group. A row stands for ``weight`` consecutive positions, or
     for one. Set ``fixed_groups`` if ``by`` holds a few labels chosen in code and not values from
@@ -26,16 +26,15 @@ class SortedRows:
     def __init__(
         self,
         rows: DataFrame,
-        order: str,
+        order: Sequence[str],
         by: Sequence[str] = (),
         weight: str | None = None,
         *,
         fixed_groups: bool = False,
     ):
-        ranged = rows.repartitionByRange(*by, order).withColumn("_range", F.spark_partition_id())
-        # Structs compare null fields as equal, so a null group joins like any other.
-        self._rows = materialize(ranged).withColumn("_span", F.struct(*by, "_range")).drop("_range")
-        self._order = order
+        ranged = rows.repartitionByRange(*by, *order)
+        self._rows = materialize(ranged.withColumn("_range", F.spark_partition_id()))
+        self._order = list(order)
         self._by = list(by)
         self._weight = F.col(weight) if weight else F.lit(1)
         self._few_spans = fixed_groups or not by
@@ -49,11 +48,10 @@ class SortedRows:
 
         Only the ranges that hold a wanted position are sorted.
         """
-        wanted = F.array(*positions(F.col("population")))
         start, end = F.col("_before"), F.col("_before") + F.col("_size")
         spans = (
             self._spans()
-            .withColumn("_wanted", wanted)
+            .withColumn("_wanted", F.array(*positions(F.col("population"))))
             .filter(F.exists("_wanted", lambda position: (position > start) & (position <= end)))
         )
         last = F.col("position")
@@ -66,26 +64,32 @@ class SortedRows:
 
     def _spans(self) -> DataFrame:
         """Per group and range: its size, the size of all before it, and the group's total."""
-        group = Window.partitionBy(*(f"_span.{name}" for name in self._by))
-        earlier = group.orderBy("_span._range").rowsBetween(Window.unboundedPreceding, -1)
+        in_order = Window.partitionBy(*self._by).orderBy("_range")
+        whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return (
-            self._rows.groupBy("_span")
+            self._rows.groupBy(*self._by, "_range")
             .agg(F.sum(self._weight).alias("_size"))
             .select(
-                "*",
-                F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"),
-                F.sum("_size").over(group).alias("population"),
+                self._span().alias("_span"),
+                "_size",
+                (F.sum("_size").over(in_order) - F.col("_size")).alias("_before"),
+                F.sum("_size").over(whole_group).alias("population"),
             )
         )
 
     def _number(self, spans: DataFrame) -> DataFrame:
         so_far = (
-            Window.partitionBy("_span")
-            .orderBy(self._order)
+            Window.partitionBy("_range", *self._by)
+            .orderBy(*self._order)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
+        spans = F.broadcast(spans) if self._few_spans else spans
         return (
-            self._rows.join(F.broadcast(spans) if self._few_spans else spans, "_span")
+            self._rows.join(spans, self._span() == F.col("_span"))
             .withColumn("position", F.col("_before") + F.sum(self._weight).over(so_far))
-            .drop("_span", "_size", "_before")
+            .drop("_range", "_span", "_size", "_before")
         )
+
+    def _span(self) -> Column:
+        # Structs compare null fields as equal, so a null group joins like any other.
+        return F.struct(*self._by, "_range")

@@ -7,6 +7,7 @@ and integers are interpolated as decimals, so comparing a value with its quantil
 
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,21 +39,23 @@ def grouped_quantiles(
     """Per group that has values, one column for each named fraction between 0 and 1."""
     if not all(0 <= fraction <= 1 for fraction in fractions.values()):
         raise ValueError(f"fractions must lie between 0 and 1: {dict(fractions)}")
-    exact = [F.lit(Decimal(str(fraction))) for fraction in fractions.values()]
+    # As ratios of integers, 0.9 of 10 steps is exactly 9 steps and a third of 3 exactly 1.
+    ratios = [Fraction(f).limit_denominator().as_integer_ratio() for f in fractions.values()]
 
     def neighbours(population: Column) -> list[Column]:
-        offsets = [fraction * (population - 1) for fraction in exact]
-        return [side(offset).cast("long") + 1 for offset in offsets for side in (F.floor, F.ceil)]
+        offsets = [(population - 1) * part / whole for part, whole in ratios]
+        return [side(offset) + 1 for offset in offsets for side in (F.floor, F.ceil)]
 
     def interpolated(index: int) -> Column:
-        below, above = (
-            F.max(F.when(F.col("pick") == pick, F.col(value))) for pick in (2 * index, 2 * index + 1)
-        )
-        return below + (above - below) * (exact[index] * (F.max("population") - 1) % 1)
+        around = F.when(F.col("pick").isin(2 * index, 2 * index + 1), F.col(value))
+        part, whole = ratios[index]
+        beyond = ((F.max("population") - 1) * part % whole).cast("decimal(20,14)")
+        share = (beyond / whole).cast("decimal(14,14)")
+        return F.min(around) + (F.max(around) - F.min(around)) * share
 
     present = without_nan(df.select(*by, value)).filter(F.col(value).isNotNull())
     counts = present.groupBy(*by, value).agg(F.count("*").alias("_count"))
-    picked = SortedRows(counts, value, by, "_count", fixed_groups=fixed_groups).at(neighbours)
+    picked = SortedRows(counts, [value], by, "_count", fixed_groups=fixed_groups).at(neighbours)
     return picked.groupBy(*by).agg(
         *(interpolated(index).alias(name) for index, name in enumerate(fractions))
     )

@@ -52,7 +52,9 @@ def top_percent(df: DataFrame, value: str, key: str, share: float, tiles: int) -
     Adds ``n_lower`` (rows with a smaller value), ``population`` and ``tile``, which is the
     ``ntile(tiles)`` by value and then by the unique ``key``.
     """
-    ranked = SortedRows(df.withColumn("_key", sort_key(value, key)), "_key").numbered().drop("_key")
+    flagged = df.withColumns({"_unset": F.isnull(value), "_anonymous": F.isnull(key)})
+    in_order = SortedRows(flagged, ["_unset", value, "_anonymous", key])
+    ranked = in_order.numbered().drop("_unset", "_anonymous")
     position, population = F.col("position"), F.col("population")
     needed = F.lit(1 - Decimal(str(share))) * F.greatest(population - 1, F.lit(1))
     levels = (
@@ -121,16 +123,21 @@ def _buckets(
     """
     if count < 2:
         raise ValueError(f"at least two buckets are needed, not {count}")
-    stacked = df.select(*named(**keys)).unpivot([], None, "name", "key").dropna(subset="key")
-    key_type = stacked.schema["key"].dataType
-    in_order = SortedRows(stacked, "key", ["name"], fixed_groups=True)
+    stacked = (
+        df.select(*named(**keys))
+        .unpivot([], None, "name", "key")
+        .dropna(subset="key")
+        .select("name", "key.*")
+    )
+    parts = stacked.drop("name").schema.toNullable()
+    in_order = SortedRows(stacked, parts.names, ["name"], fixed_groups=True)
     last_rows = sorted(in_order.at(ends).collect(), key=lambda row: row.pick)
 
     buckets, populations = {}, {}
     for name, key in keys.items():
         own = [row for row in last_rows if row.name == name]
-        cuts = [F.struct(*(F.lit(part) for part in row.key)).cast(key_type.toNullable()) for row in own]
-        buckets[name] = bucket_by_cuts(key.cast(key_type.toNullable()), cuts)
+        cuts = [F.struct(*(F.lit(row[part]) for part in parts.names)).cast(parts) for row in own]
+        buckets[name] = bucket_by_cuts(key.cast(parts), cuts)
         populations[name] = own[0].population if own else 0
     return buckets, populations
 

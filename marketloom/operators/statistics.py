@@ -43,12 +43,14 @@ def describe(*tables: DataFrame, quantiles: Mapping[str, float] = QUARTILES) ->
 
     def figures(name: str) -> dict[str, Column]:
         value = as_column(name).cast("double")
+        # Any quantile will do as an origin that keeps large, close values from losing precision.
+        centred = value - float(found[name][0] or 0)
         return {
             "column_name": F.lit(name),
             "n": F.count(value),
             "nulls": F.count_if(value.isNull()),
             "mean": F.avg(value),
-            "std": F.stddev_samp(value),
+            "std": F.stddev_samp(centred),
             "min_value": F.min(value),
             **{label: F.lit(q).cast("double") for label, q in zip(quantiles, found[name])},
             "max_value": F.max(value),

@@ -11,7 +11,7 @@ from marketloom.operators.keys import IntegrityError, enforce, failed_checks
 from marketloom.schemas import STAR_TABLES
 from marketloom.sources.raw import RawTables
 from marketloom.sources.store import TableStore
-from marketloom.warehouse.constraints import foreign_key_checks, source_checks
+from marketloom.warehouse.constraints import source_checks, star_key_checks
 from marketloom.warehouse.star import FACT, DerivedStar, StoredStar
 
 logger = logging.getLogger(__name__)
@@ -33,7 +33,7 @@ def load_warehouse(raw: RawTables, store: TableStore) -> DataFrame:
     if found[FACT] != found["lines"] or any(found[name] != rows for name, rows in written.items()):
         raise IntegrityError(f"wrote {written}, but counted {found.asDict()}")
 
-    for check, lines in failed_checks(foreign_key_checks(stored)).items():
+    for check, lines in failed_checks(star_key_checks(stored)).items():
         logger.warning("%s: %d lines point to an unknown id", check, lines)
 
     return literal_rows(

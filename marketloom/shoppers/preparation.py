@@ -23,8 +23,9 @@ FREQUENCY_DAYS = {
 
 
 def standardize(raw: DataFrame) -> DataFrame:
-    """The declared columns and types, whatever the headers' style, with ``purchase_amount``."""
-    typed = conform(normalize_names(raw), SHOPPERS)
+    """Snake-case names and the declared types, whatever the headers' style. Extra columns stay."""
+    renamed = normalize_names(raw)
+    typed = conform(renamed, dict(renamed.dtypes) | SHOPPERS)
     return typed.withColumnRenamed("purchase_amount_usd", "purchase_amount")
 
 

@@ -10,6 +10,6 @@ SELECT customer_id, age, gender, item_purchased, category, purchase_amount_usd A
            WHEN 'Monthly' THEN 30 WHEN 'Quarterly' THEN 90 WHEN 'Every 3 Months' THEN 90
            WHEN 'Annually' THEN 365
        END AS purchase_frequency_days
-FROM (SELECT *, nullif(review_rating, 'NaN') AS rating,
+FROM (SELECT *, if(isnan(review_rating), NULL, review_rating) AS rating,
              quantile_cont(age, [0.25, 0.5, 0.75]) OVER () AS q
       FROM shoppers)

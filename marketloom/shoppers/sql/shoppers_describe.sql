@@ -4,8 +4,8 @@ WITH padded AS (
     SELECT weight,
            unnest(['customer_id', 'age', 'purchase_amount_usd', 'review_rating',
                    'previous_purchases']) AS column_name,
-           nullif(unnest([customer_id, age, purchase_amount_usd, review_rating,
-                          previous_purchases]::DOUBLE[]), 'NaN') AS v
+           unnest([customer_id, age, purchase_amount_usd,
+                   if(isnan(review_rating), NULL, review_rating), previous_purchases]::DOUBLE[]) AS v
     FROM padded
 ), labels AS (
     SELECT weight,
@@ -21,7 +21,7 @@ FROM (SELECT *, count(v) OVER (PARTITION BY column_name, v) AS alike FROM labels
 GROUP BY ALL
 UNION ALL BY NAME
 SELECT column_name, count(v) AS n, sum(weight) - count(v) AS nulls, avg(v) AS mean,
-       stddev_samp(v) AS std, min(v) AS min_value, quantile_cont(v, 0.25) AS p25,
+       stddev_samp(v - lowest) AS std, min(v) AS min_value, quantile_cont(v, 0.25) AS p25,
        quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS p75, max(v) AS max_value
-FROM numbers
+FROM (SELECT *, min(v) OVER (PARTITION BY column_name) AS lowest FROM numbers)
 GROUP BY ALL

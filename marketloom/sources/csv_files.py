@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.dates import TIME_SUFFIXES, parse_timestamp
 from marketloom.functions.text import null_words_to_null
+from marketloom.operators.cleaning import normalize_names
 from marketloom.schemas import MARKETPLACE_TABLES, RAW_TABLES, TIMESTAMP, require_columns
 from marketloom.sources import files
+from marketloom.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -71,9 +73,10 @@ class CsvFolder:
     def read(self, table: str) -> DataFrame:
         """One table with its declared types, matched to the header by name.
 
-        Undeclared columns pass through. Text is left as it is, so zip prefixes keep their zeros.
+        Headers are brought to snake case first, and undeclared columns pass through. Text is left
+        as it is, so zip prefixes keep their leading zeros.
         """
-        text = self._read_text(table)
+        text = normalize_names(self._read_text(table))
         declared = RAW_TABLES[table]
         require_columns(text, declared)
 
@@ -85,6 +88,10 @@ class CsvFolder:
             *(typed_field(null_words_to_null(c), dtype(c)).alias(c) for c in text.columns)
         )
 
+    def stage(self, table: str) -> DataFrame:
+        """:meth:`read`, parsed once into scratch Parquet for a job that scans it many times."""
+        return materialize(self.read(table))
+
     def read_inferred(self, table: str, **options: str) -> DataFrame:
         """One table with its own headers and inferred types; ``options`` go to Spark's reader."""
         return self._read_text(table, **{"inferSchema": "true", **options})

@@ -45,14 +45,14 @@ class MergedTable:
         if self._revisions():
             no_changes = self._empty({**self.schema, _REVISION: "int"})
             no_changes.write.mode("overwrite").partitionBy(_REVISION).parquet(self._log_path)
-        self.upsert(self._empty(self.schema))
+        # Revision 0 is always empty. It gives the log a schema, so that a view can name it.
+        self._empty(self.schema).write.mode("overwrite").parquet(self._revision_path(0))
         return self.store.write(self.name, conform(rows, self.schema), "replace", self.partition_by)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace whole rows. ``rows`` may hold each key once per version."""
-        revision = max(self._revisions(), default=-1) + 1
-        target = files.join(self._log_path, f"{_REVISION}={revision}")
-        conform(rows, self.schema).write.parquet(target)
+        revision = max(self._revisions(), default=0) + 1
+        conform(rows, self.schema).write.parquet(self._revision_path(revision))
 
     def read(self) -> DataFrame:
         """The current rows; none if nothing has been written."""
@@ -83,9 +83,14 @@ class MergedTable:
     def _log_path(self) -> str:
         return self.store.path(self._log_name)
 
+    def _revision_path(self, revision: int) -> str:
+        return files.join(self._log_path, f"{_REVISION}={revision}")
+
     def _revisions(self) -> list[int]:
-        folders = (name.partition("=") for name in files.child_names(self.store.spark, self._log_path))
-        return [int(number) for column, _, number in folders if column == _REVISION]
+        """The numbers of the upserts so far."""
+        names = files.child_names(self.store.spark, self._log_path)
+        parts = (name.partition("=") for name in names)
+        return [int(number) for column, _, number in parts if column == _REVISION and number != "0"]
 
     def _empty(self, schema: Schema) -> DataFrame:
         return literal_rows(self.store.spark, [], schema)

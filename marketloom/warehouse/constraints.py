@@ -3,76 +3,65 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.operators.frames import side_by_side
+from marketloom.functions.numeric import or_zero
+from marketloom.operators.frames import union_all
 from marketloom.operators.keys import (
-    orphaned_rows,
-    repeated_rows,
-    rows_added_by_join,
-    violation_report,
+    fanout_check,
+    key_checks,
+    rows_per_key,
+    violations,
+    with_status,
 )
 from marketloom.schemas import LINE_KEY
 from marketloom.sources.raw import RawTables
 from marketloom.warehouse.star import Star
 
-Checks = dict[str, DataFrame]
+ENTITIES = ("customer", "product", "seller", "date")
 
 
-def product_source_checks(raw: RawTables) -> Checks:
+def product_source_checks(raw: RawTables) -> DataFrame:
     """What must hold for the product dimension to have one row per product."""
-    products, translation = raw["products"], raw["category_translation"]
-    return {
-        "product_pk": repeated_rows(products, "product_id"),
-        "translation_join": rows_added_by_join(products, translation, "product_category_name"),
-    }
+    return union_all([key_checks({"product": raw["products"]}), _translation_check(raw)])
 
 
-def fact_source_checks(raw: RawTables) -> Checks:
+def fact_source_checks(raw: RawTables) -> DataFrame:
     """What must hold for the fact to have one row per order line."""
     items = raw["order_items"]
-    return {
-        **_line_checks(items),
-        "order_join": rows_added_by_join(items, raw["market_orders"], "order_id"),
-    }
+    order_join = fanout_check("order_join", items, raw["market_orders"], "order_id")
+    return union_all([_line_checks(items), order_join])
 
 
-def source_checks(raw: RawTables) -> Checks:
+def source_checks(raw: RawTables) -> DataFrame:
     """Everything that must hold before a load may replace the warehouse."""
-    return {
-        "customer_pk": repeated_rows(raw["customers"], "customer_id"),
-        "seller_pk": repeated_rows(raw["sellers"], "seller_id"),
-        **product_source_checks(raw),
-        **fact_source_checks(raw),
-    }
+    keyed = {entity: raw[f"{entity}s"] for entity in ("customer", "product", "seller")}
+    return union_all([key_checks(keyed), _translation_check(raw), fact_source_checks(raw)])
 
 
-def foreign_key_checks(star: Star) -> Checks:
-    """Lines that point to a customer, product, seller or day that its dimension lacks."""
-    return {
-        f"{entity}_fk": orphaned_rows(
-            star.fact(f"{entity}_id"), star.dimension(f"dim_{entity}"), f"{entity}_id"
-        )
-        for entity in ("customer", "product", "seller", "date")
-    }
+def star_key_checks(star: Star, lines: DataFrame | None = None) -> DataFrame:
+    """Repeated ids in the dimensions, and lines that point to an id that its dimension lacks."""
+    dimensions = {entity: star.dimension(f"dim_{entity}") for entity in ENTITIES}
+    return key_checks(dimensions, lines or star.fact(*(f"{entity}_id" for entity in ENTITIES)))
 
 
 def constraint_report(star: Star, items: DataFrame) -> DataFrame:
     """Violations of every key, foreign key and grain rule of a star built from ``items``."""
-    lines = star.fact(*LINE_KEY, "customer_id")
-    sizes = side_by_side(
-        lines.agg(F.count("*").alias("in_fact")), items.agg(F.count("*").alias("in_source"))
-    )
-    primary_keys = {
-        f"{entity}_pk": repeated_rows(star.dimension(f"dim_{entity}"), f"{entity}_id")
-        for entity in ("customer", "product", "seller")
-    }
-    row_count = sizes.select(F.abs(F.col("in_fact") - F.col("in_source")).alias("violations"))
-    return violation_report(
-        {**primary_keys, **_line_checks(lines), "row_count": row_count, **foreign_key_checks(star)}
-    )
+    lines = star.fact(*LINE_KEY, *(f"{entity}_id" for entity in ENTITIES))
+    # The calendar is generated, so its days cannot repeat.
+    keys = star_key_checks(star, lines).filter(F.col("check_name") != "date_pk")
+    surplus = or_zero(F.sum("n_rows")) - items.agg(F.count("*")).scalar()
+    return with_status(union_all([keys, _line_checks(lines, row_count=F.abs(surplus))]))
 
 
-def _line_checks(lines: DataFrame) -> Checks:
-    return {
-        "line_key": repeated_rows(lines, *LINE_KEY),
-        "order_id_not_null": lines.agg(F.count_if(F.col("order_id").isNull()).alias("violations")),
-    }
+def _translation_check(raw: RawTables) -> DataFrame:
+    products, translation = raw["products"], raw["category_translation"]
+    return fanout_check("translation_join", products, translation, "product_category_name")
+
+
+def _line_checks(lines: DataFrame, **more) -> DataFrame:
+    rows = F.col("n_rows")
+    return violations(
+        rows_per_key(lines, *LINE_KEY),
+        line_key=F.sum(rows - 1),
+        order_id_not_null=F.sum(F.when(F.col("order_id").isNull(), rows)),
+        **more,
+    )

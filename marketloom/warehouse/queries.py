@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketloom.operators.keys import enforce, repeated_rows
+from marketloom.operators.keys import enforce, key_checks
 from marketloom.schemas import LINE_KEY
 from marketloom.sources.raw import RawTables
 from marketloom.sources.store import TableStore
@@ -30,14 +30,14 @@ GROUP BY day_of_week, is_weekend
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension. Fails if a ``customer_id`` repeats."""
     customers = DerivedStar.from_parquet(spark, data_dir).dimension("dim_customer")
-    enforce({"customer_pk": repeated_rows(customers, "customer_id")})
+    enforce(key_checks({"customer": customers}))
     return customers
 
 
 def dim_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seller dimension. Fails if a ``seller_id`` repeats."""
     sellers = DerivedStar.from_parquet(spark, data_dir).dimension("dim_seller")
-    enforce({"seller_pk": repeated_rows(sellers, "seller_id")})
+    enforce(key_checks({"seller": sellers}))
     return sellers
 
 
@@ -89,7 +89,7 @@ def warehouse_sql_query(
 ) -> DataFrame:
     """Sales by weekday for one status and price floor, asked in SQL with named parameters."""
     star = DerivedStar.from_parquet(spark, data_dir)
-    return run_sql(spark, star, SALES_BY_WEEKDAY, status=status, min_price=min_price)
+    return run_sql(spark, star, SALES_BY_WEEKDAY, {"status": status, "min_price": min_price})
 
 
 def orders_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 SELECT geolocation_zip_code_prefix,
-       avg(nullif(geolocation_lat, 'NaN')) AS geolocation_lat,
-       avg(nullif(geolocation_lng, 'NaN')) AS geolocation_lng,
+       avg(if(isnan(geolocation_lat), NULL, geolocation_lat)) AS geolocation_lat,
+       avg(if(isnan(geolocation_lng), NULL, geolocation_lng)) AS geolocation_lng,
        any_value(geolocation_city ORDER BY in_city DESC, geolocation_city) AS geolocation_city,
        any_value(geolocation_state ORDER BY in_state DESC, geolocation_state) AS geolocation_state,
        count(*) AS n_points

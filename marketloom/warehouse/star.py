@@ -1,6 +1,8 @@
 """The star schema as reports see it, either stored or derived on the fly from the raw tables."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -158,10 +160,12 @@ class StoredStar(Star):
         require_columns(self.store.read(table), columns)
 
 
-def run_sql(spark: SparkSession, star: Star, statement: str, **parameters) -> DataFrame:
+def run_sql(
+    spark: SparkSession, star: Star, statement: str, parameters: Mapping[str, Any] | None = None
+) -> DataFrame:
     """Run a statement over the star's tables. ``:name`` markers take values, never SQL text."""
     star.register()
-    return spark.sql(statement, args=parameters)
+    return spark.sql(statement, args=dict(parameters or {}))
 
 
 def _roll_up(lines: DataFrame, *order_columns: str) -> DataFrame:

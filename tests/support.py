@@ -10,6 +10,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from marketloom.schemas import MONEY, RAW_TABLES, TIMESTAMP, ddl
+from marketloom.session import build_session
+from marketloom.sources.scratch import CHECKPOINT_SETTING
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -23,6 +25,23 @@ ARROW_TYPES = {
 }
 
 
+def start_test_session(folder):
+    """A small local session, in a time zone with daylight saving to show that none leaks in."""
+    settings = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.warehouse.dir": f"{folder}/warehouse",
+        "spark.driver.memory": "6g",
+        # Generated code is run once on a few rows, so optimising it takes longer than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
+    spark = build_session("local[*]", settings)
+    if not spark.conf.get(CHECKPOINT_SETTING, None):
+        spark.sparkContext.setCheckpointDir(f"{folder}/checkpoints")
+    spark.sparkContext.setLogLevel("ERROR")
+    return spark
+
+
 def data_folder(size):
     """The sample tables of one size, such as 'sf0.01'."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)
@@ -77,12 +96,17 @@ def assert_same_rows(actual, expected):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
 
 
-def assert_matches_sql(df, statement, folder):
-    """The frame has the columns and rows that DuckDB gives for the statement."""
+def assert_matches_sql(columns, rows, statement, folder):
+    """The columns and rows are those that DuckDB gives for the statement."""
     with duckdb_over(folder) as connection:
         result = connection.sql(statement)
-        assert df.columns == result.columns
-        assert_same_rows(rows_of(df), result.fetchall())
+        assert columns == result.columns
+        assert_same_rows(rows, result.fetchall())
+
+
+def plan_of(df):
+    """The physical plan as text; the final one if the frame has been collected."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
 def _same(got, wanted):
