@@ -150,8 +150,8 @@ def order_features(
             or_zero(F.sum("product_volume_l")).alias("product_volume_l"),
         )
     )
-    joined = join_by_order(baskets, [payment_totals(payments), mean_review_scores(reviews)], "inner")
-    return joined.select("order_id", *ORDER_FEATURES)
+    per_order = [payment_totals(payments), mean_review_scores(reviews)]
+    return join_by_order(baskets, per_order, "inner").select("order_id", *ORDER_FEATURES)
 
 
 def _money(items: DataFrame, payments: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -17,7 +17,7 @@ def reconcile(
 ) -> DataFrame:
     """Per order that has both lines and payments: the two totals and the gap between them."""
     billed = items.groupBy("order_id").agg(money_sum_or_zero(line_total()).alias("item_total"))
-    paid = payment_totals(payments).select("order_id", F.col("payment_value").alias("payment_total"))
+    paid = payment_totals(payments).selectExpr("order_id", "payment_value AS payment_total")
     gap = F.col("payment_total") - F.col("item_total")
     relative = F.when(F.col("item_total") > 0, percent(F.abs(gap), "item_total")).otherwise(0.0)
     return billed.join(paid, "order_id").withColumns(
@@ -31,7 +31,8 @@ def reconcile(
 
 def summarize_gaps(reconciled: DataFrame) -> DataFrame:
     """One row: the orders compared, how many mismatch, and the median gap."""
-    (median,) = column_quantiles([reconciled.select(F.abs("discrepancy").alias("gap"))], [0.5])["gap"]
+    gaps = reconciled.select(F.abs("discrepancy").alias("gap"))
+    (median,) = column_quantiles([gaps], [0.5])["gap"]
     return reconciled.agg(
         F.count("*").alias("orders_compared"),
         F.count_if("is_mismatch").alias("mismatched"),

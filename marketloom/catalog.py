@@ -2,12 +2,13 @@
 
 A query is a public function of ``(spark, data_dir)`` in a package's ``queries`` module. Where plain
 SQL can state its result, ``sql/<name>.sql`` in the same package does so in DuckDB's dialect, over
-the raw tables. The tests hold the two against each other. A first line such as
+the raw tables. The tests hold the two against each other. A line such as
 ``-- needs: fact_order_item`` names other SQL files that the statement reads as tables.
 """
 
 import importlib
 import inspect
+import re
 from collections.abc import Callable
 from pathlib import Path
 
@@ -25,7 +26,7 @@ PACKAGES = (
     "plans",
 )
 
-_NEEDS = "-- needs:"
+_NEEDS = re.compile(r"^-- needs:(.*)$", re.MULTILINE)
 
 
 def queries() -> dict[str, Callable[..., DataFrame]]:
@@ -47,12 +48,12 @@ def sql_definitions() -> dict[str, str]:
     }
 
     def needs(name: str) -> list[str]:
-        header = texts[name].splitlines()[0]
-        direct = header.removeprefix(_NEEDS).replace(",", " ").split() if _NEEDS in header else []
+        direct = re.findall(r"\w+", " ".join(_NEEDS.findall(texts[name])))
         return [table for needed in direct for table in (*needs(needed), needed)]
 
     def statement(name: str) -> str:
-        tables = ",\n".join(f"{table} AS (\n{texts[table]})" for table in dict.fromkeys(needs(name)))
+        in_order = dict.fromkeys(needs(name))
+        tables = ",\n".join(f"{table} AS (\n{texts[table]})" for table in in_order)
         return f"WITH {tables}\nSELECT * FROM (\n{texts[name]})" if tables else texts[name]
 
     return {name: statement(name) for name in queries() if name in texts}

@@ -40,7 +40,8 @@ def median_centres(geolocation: DataFrame, tolerance: float = 0.008) -> DataFram
     ).filter(F.col(ZIP).isNotNull() & is_finite("lat") & is_finite("lng"))
     guesses = materialize(
         points.groupBy(ZIP).agg(
-            *(F.percentile_approx(axis, 0.5, 100).alias(f"centre_{axis}") for axis in ("lat", "lng"))
+            F.percentile_approx("lat", 0.5, 100).alias("centre_lat"),
+            F.percentile_approx("lng", 0.5, 100).alias("centre_lng"),
         )
     )
 
@@ -52,7 +53,7 @@ def median_centres(geolocation: DataFrame, tolerance: float = 0.008) -> DataFram
         accepted.append(measured.filter(is_good))
         guesses = measured.filter(~is_good).select(ZIP, "centre_lat", "centre_lng")
         if guesses.isEmpty():
-            return union_all(accepted).select(ZIP, "n_points", "centre_lat", "centre_lng", "mean_distance")
+            return union_all(accepted).drop("lower_bound")
     raise RuntimeError(f"some centres are not within {tolerance} after {MAX_GRIDS} grids")
 
 
@@ -126,4 +127,5 @@ def _measure(points: DataFrame, centres: DataFrame) -> DataFrame:
         points.join(centres, ZIP)
         .groupBy(*centres.columns)
         .agg(F.count("*").alias("n_points"), F.avg(F.hypot(*_offsets())).alias("mean_distance"))
+        .select(ZIP, "n_points", "centre_lat", "centre_lng", "mean_distance", "lower_bound")
     )

@@ -29,7 +29,7 @@ def shipments(star: Star, test_days: int = TEST_DAYS) -> DataFrame:
     return with_shipping_distance(lines, materialize(star.centroids())).select(
         *LINE_KEY,
         "freight_value",
-        is_recent(day, star.dimension("dim_date"), day, test_days).alias("is_test"),
+        is_recent(day, star.dimension("dim_date"), test_days).alias("is_test"),
         *(F.when(is_finite(name), F.col(name)).cast("double").alias(name) for name in FEATURES),
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 TEST_DAYS = 180
 
 
-def is_recent(day: Column, history: DataFrame, history_day: Column, days: int = TEST_DAYS) -> Column:
-    """Whether ``day`` is fewer than ``days`` before the latest ``history_day`` in ``history``."""
-    (latest,) = history.agg(F.max(history_day)).first()
+def is_recent(day: Column, history: DataFrame, days: int = TEST_DAYS) -> Column:
+    """Whether ``day`` is fewer than ``days`` before its latest value in ``history``."""
+    (latest,) = history.agg(F.max(day)).first()
     return F.datediff(F.lit(latest), day) < days

@@ -45,12 +45,12 @@ def score_comments(reviews: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
             "review_creation_date",
             "review_score",
             (F.col("review_score") < WORST_HAPPY_SCORE).alias("is_negative"),
-            is_recent(day, reviews, day, test_days).alias("is_test"),
+            is_recent(day, reviews, test_days).alias("is_test"),
             _words(comment).alias("words"),
         )
         .withColumn("terms", F.concat("words", _pairs(F.col("words"))))
     )
-    training = labelled.filter(~F.col("is_test")).withColumn("label", F.col("is_negative").cast("int"))
+    training = labelled.filter(~F.col("is_test")).selectExpr("terms", "int(is_negative) AS label")
 
     (base_rate,) = training.agg(F.avg("label")).first()
     if base_rate in (None, 0, 1):

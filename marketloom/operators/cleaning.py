@@ -10,6 +10,8 @@ from marketloom.functions.dates import TIME_SUFFIXES, parse_timestamp
 from marketloom.functions.numeric import nan_to_null
 from marketloom.functions.text import snake_case, strip
 
+FLOATING_TYPES = ("float", "double")
+
 
 def normalize_names(df: DataFrame) -> DataFrame:
     """Bring column names to lower snake case; ``ValueError`` if two would become one."""
@@ -22,7 +24,7 @@ def normalize_names(df: DataFrame) -> DataFrame:
 
 def without_nan(df: DataFrame) -> DataFrame:
     """Turn NaN into null in every floating-point column."""
-    floating = [name for name, dtype in df.dtypes if dtype in ("float", "double")]
+    floating = [name for name, dtype in df.dtypes if dtype in FLOATING_TYPES]
     return df.withColumns({name: nan_to_null(name) for name in floating}) if floating else df
 
 

@@ -36,6 +36,12 @@ def aggregate_rows(df: DataFrame, rows: Sequence[Mapping[str, Column]]) -> DataF
     return df.agg(packed.alias("rows")).select(F.inline("rows"))
 
 
+def with_every_group(df: DataFrame, column: str, labels: Iterable[str]) -> DataFrame:
+    """Add a row of nulls for each label, so that grouping by ``column`` leaves none of them out."""
+    padding = literal_rows(df.sparkSession, [(label,) for label in labels], {column: "string"})
+    return union_all([df, padding])
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: Schema) -> DataFrame:
     """A handful of Python rows as a frame. Unlike ``createDataFrame`` it needs no Python worker."""
     packed = F.array(*(F.struct(*(F.lit(value) for value in row)) for row in rows))

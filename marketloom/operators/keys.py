@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.columns import named, verdict
 from marketloom.functions.numeric import or_zero
-from marketloom.operators.frames import aggregate_rows, literal_rows, union_all, with_scalars
+from marketloom.operators.frames import aggregate_rows, union_all, with_every_group, with_scalars
 from marketloom.schemas import require_columns
 
 logger = logging.getLogger(__name__)
@@ -77,7 +77,7 @@ def join_fanout(
 
 
 def violations(df: DataFrame, **checks: Column) -> DataFrame:
-    """A row of ``check_name, violations`` for each named aggregate over ``df``; null counts as 0."""
+    """A row of ``check_name, violations`` for each named aggregate over ``df``; null is 0."""
     rows = [{"check_name": F.lit(name), "violations": or_zero(n)} for name, n in checks.items()]
     return aggregate_rows(df, rows)
 
@@ -91,7 +91,7 @@ def key_checks(parents: Mapping[str, DataFrame], child: DataFrame | None = None)
     """
 
     def ids(table: DataFrame, entities: Iterable[str], is_parent: bool) -> DataFrame:
-        columns = table.select(*(F.col(f"{name}_id").cast("string").alias(name) for name in entities))
+        columns = table.selectExpr(*(f"string({name}_id) AS {name}" for name in entities))
         return columns.unpivot([], None, "entity", "id").withColumn("is_parent", F.lit(is_parent))
 
     stacked = [ids(table, [entity], True) for entity, table in parents.items()]
@@ -106,9 +106,8 @@ def key_checks(parents: Mapping[str, DataFrame], child: DataFrame | None = None)
         .groupBy("entity", "id")
         .agg(*named(defined=F.count_if("is_parent"), used=F.count_if(~F.col("is_parent"))))
     )
-    entities = literal_rows(per_id.sparkSession, [(name,) for name in parents], {"entity": "string"})
     return (
-        union_all([per_id, entities])
+        with_every_group(per_id, "entity", parents)
         .groupBy("entity")
         .agg(*(or_zero(count).alias(kind) for kind, count in counts.items()))
         .unpivot("entity", None, "kind", "violations")

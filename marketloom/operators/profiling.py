@@ -1,18 +1,20 @@
 """Shape, missing values and distinct values of any set of tables. NaN counts as missing."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloom.functions.columns import as_column
+from marketloom.functions.columns import as_column, named
 from marketloom.functions.numeric import or_zero, rounded_percent
-from marketloom.operators.cleaning import without_nan
-from marketloom.operators.frames import aggregate_rows, union_all
+from marketloom.operators.cleaning import FLOATING_TYPES, without_nan
+from marketloom.operators.frames import literal_rows, union_all
 
 # 2 ** 15 buckets give a sketch a standard error of about 0.6%.
 SKETCH_BITS = 15
 
+_COLUMN_LIST = {"number": "int", "table_name": "string", "column_name": "string", "dtype": "string"}
+
 
 def table_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table: its rows, columns and missing cells."""
@@ -35,39 +37,27 @@ def column_profile(tables: Mapping[str, DataFrame], *, approximate: bool = False
     Exact distinct counts shuffle every distinct value. With ``approximate`` they come from
     fixed-size sketches instead, and the profile is a single scan.
     """
-
-    def figures(table_name: str, name: str, dtype: str) -> dict[str, Column]:
-        value = as_column(name)
-        return {
-            "table_name": F.lit(table_name),
-            "column_name": F.lit(name),
-            "dtype": F.lit(dtype),
-            "non_null": F.count(value),
-            "nulls": F.count("*") - F.count(value),
-            "n_unique": _estimate_distinct(value) if approximate else F.count_distinct(value),
-        }
-
-    return union_all(
-        aggregate_rows(without_nan(table), [figures(name, *column) for column in table.dtypes])
-        for name, table in tables.items()
+    counts = _estimated_counts(tables) if approximate else _exact_counts(tables)
+    columns = [(name, *column) for name, table in tables.items() for column in table.dtypes]
+    numbered = [(number, *column) for number, column in enumerate(columns)]
+    return (
+        literal_rows(counts.sparkSession, numbered, _COLUMN_LIST)
+        .join(F.broadcast(counts), "number", "left")
+        .drop("number")
+        .fillna(0)
     )
 
 
 def rank_by_nulls(profile: DataFrame) -> DataFrame:
     """Add ``null_pct`` to a profile, and ``null_rank`` for the columns that miss any value."""
-    rows = F.col("non_null") + F.col("nulls")
+    share = rounded_percent("nulls", F.col("non_null") + F.col("nulls"), half_even=True)
     incomplete = F.col("nulls") > 0
     worst_first = Window.partitionBy(incomplete).orderBy(
         F.desc("null_pct"), "table_name", "column_name"
     )
-    return (
-        profile.withColumn("null_pct", or_zero(rounded_percent("nulls", rows, half_even=True)))
-        .withColumn("null_rank", F.when(incomplete, F.row_number().over(worst_first)))
-        .select(
-            "table_name", "column_name", "dtype", "non_null", "nulls", "null_pct", "n_unique",
-            "null_rank",
-        )
-    )
+    return profile.select(
+        *profile.drop("n_unique").columns, or_zero(share).alias("null_pct"), "n_unique"
+    ).withColumn("null_rank", F.when(incomplete, F.row_number().over(worst_first)))
 
 
 def null_ranking(tables: Mapping[str, DataFrame], n: int = 20) -> DataFrame:
@@ -76,6 +66,43 @@ def null_ranking(tables: Mapping[str, DataFrame], n: int = 20) -> DataFrame:
     return ranked.filter(F.col("null_rank") <= n).drop("n_unique").orderBy("null_rank")
 
 
-def _estimate_distinct(value: Column) -> Column:
-    hashed = F.when(value.isNotNull(), F.xxhash64(value))
-    return F.least(F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_BITS)), F.count(value))
+def _exact_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    is_present = F.col("value").isNotNull()
+    return (
+        _cells(tables, lambda value: value.cast("string"))
+        .groupBy("number", "value")
+        .count()
+        .groupBy("number")
+        .agg(
+            F.sum(F.when(is_present, F.col("count"))).alias("non_null"),
+            F.sum(F.when(~is_present, F.col("count"))).alias("nulls"),
+            F.count("value").alias("n_unique"),
+        )
+    )
+
+
+def _estimated_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    hashes = _cells(tables, lambda value: F.when(value.isNotNull(), F.xxhash64(value)))
+    present = F.count("value")
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("value", SKETCH_BITS))
+    return hashes.groupBy("number").agg(
+        *named(non_null=present, nulls=F.count("*") - present, n_unique=F.least(estimate, present))
+    )
+
+
+def _cells(tables: Mapping[str, DataFrame], encode: Callable[[Column], Column]) -> DataFrame:
+    """Every cell as its column's ``number``, counted across the tables, and its ``value``.
+
+    Stacked like this, any number of columns is profiled by one narrow aggregation.
+    """
+    stacked, first = [], 0
+    for table in tables.values():
+        # Adding zero makes -0.0 and 0.0 the same value.
+        values = (
+            as_column(name) + 0 if dtype in FLOATING_TYPES else as_column(name)
+            for name, dtype in table.dtypes
+        )
+        row = F.posexplode(F.array(*map(encode, values))).alias("number", "value")
+        stacked.append(without_nan(table).select(row).withColumn("number", F.col("number") + first))
+        first += len(table.columns)
+    return union_all(stacked)

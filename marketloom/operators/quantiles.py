@@ -66,7 +66,8 @@ def column_quantiles(
 ) -> dict[str, tuple[Quantile, ...]]:
     """The quantiles of every column of the tables, by column name; ``None`` without values."""
     names = {f"q{index}": fraction for index, fraction in enumerate(fractions)}
-    found = grouped_quantiles(long_form(*tables), "value", ["column_name"], names, fixed_groups=True)
+    cells = long_form(*tables)
+    found = grouped_quantiles(cells, "value", ["column_name"], names, fixed_groups=True)
     empty = {name: (None,) * len(fractions) for table in tables for name in table.columns}
     return empty | {name: tuple(quantiles) for name, *quantiles in found.collect()}
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import NumericType
 from marketloom.functions.columns import as_column, recode
 from marketloom.functions.numeric import or_zero
 from marketloom.operators.cleaning import without_nan
-from marketloom.operators.frames import aggregate_rows, literal_rows, union_all, with_scalars
+from marketloom.operators.frames import aggregate_rows, union_all, with_every_group, with_scalars
 from marketloom.operators.quantiles import column_quantiles, long_form
 
 QUARTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75}
@@ -66,12 +66,9 @@ def describe_text(table: DataFrame) -> DataFrame:
     """Per column, read as text: count, distinct values, and the commonest with its count."""
     cells = table.select(*(as_column(name).cast("string") for name in table.columns))
     counts = cells.unpivot([], None, "column_name", "value").groupBy("column_name", "value").count()
-    every_column = literal_rows(
-        table.sparkSession, [(name,) for name in table.columns], {"column_name": "string"}
-    )
     is_value = F.col("value").isNotNull()
     return (
-        union_all([counts, every_column])
+        with_every_group(counts, "column_name", table.columns)
         .groupBy("column_name")
         .agg(
             or_zero(F.sum(F.when(is_value, F.col("count")))).alias("n"),
@@ -117,7 +114,7 @@ def histograms(*tables: DataFrame, bins: int | Mapping[str, int]) -> DataFrame:
     filled = values.join(F.broadcast(ranges), "column_name").select(
         *ranges.columns, own_bin.alias("bin"), F.lit(1).alias("n")
     )
-    empty = ranges.withColumn("bin", F.explode(F.sequence(F.lit(1), count))).withColumn("n", F.lit(0))
+    empty = ranges.withColumns({"bin": F.explode(F.sequence(F.lit(1), count)), "n": F.lit(0)})
     return (
         filled.unionByName(empty)
         .groupBy(*ranges.columns, "bin")

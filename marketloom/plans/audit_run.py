@@ -14,8 +14,6 @@ from marketloom.operators.statistics import correlations, describe
 from marketloom.sources.raw import RawTables
 from marketloom.sources.store import TableStore
 
-SCORECARD = "audit_scorecard"
-
 # The reports are independent and end in small stages, so several at once keep a cluster busy.
 REPORTS_AT_ONCE = 6
 
@@ -27,45 +25,49 @@ def run_audit(raw: RawTables, store: TableStore) -> DataFrame:
     reviews, products = raw["order_reviews"], raw["products"]
     translation = raw["category_translation"]
 
-    with ThreadPoolExecutor(REPORTS_AT_ONCE) as pool:
+    quality.save_valid_deliveries(orders, store)
+    per_order = _store_reports(
+        store,
+        order_features=lambda: exploration.order_features(items, products, payments, reviews),
+        payment_reconciliation=lambda: reconciliation.reconcile(items, payments),
+    )
+    features = per_order["order_features"].select(*ORDER_FEATURES)
+    reconciled = per_order["payment_reconciliation"]
+    reports = _store_reports(
+        store,
+        audit_scorecard=lambda: audit_scorecard(raw, reconciled),
+        column_profile=lambda: profiling.rank_by_nulls(profiling.column_profile(tables)),
+        table_summary=lambda: profiling.table_summary(tables),
+        money_describe=lambda: exploration.money_describe(items, payments),
+        money_histograms=lambda: exploration.money_histograms(items, payments),
+        money_outliers=lambda: exploration.money_outliers(items, payments),
+        order_features_describe=lambda: describe(features),
+        order_correlations=lambda: correlations(features, ORDER_FEATURES),
+        reconciliation_summary=lambda: reconciliation.summarize_gaps(reconciled),
+        reconciliation_histogram=lambda: reconciliation.gap_histogram(reconciled),
+        purchase_window=lambda: exploration.purchase_window(orders),
+        value_distributions=lambda: exploration.value_distributions(reviews, orders, payments),
+        top_categories=lambda: exploration.top_categories_by_items(items, products, translation),
+        top_customer_states=lambda: exploration.top_customer_states(tables["customers"]),
+        monthly_trend=lambda: exploration.monthly_trend(orders, payments),
+        null_delivery_by_status=lambda: quality.null_delivery_by_status(orders),
+        comment_presence=lambda: quality.comment_presence(reviews),
+        key_uniqueness=lambda: quality.key_uniqueness(raw),
+        delivery_anomalies=lambda: quality.delivery_anomalies(orders),
+        geo_granularity=lambda: quality.geo_granularity(tables["geolocation"]),
+        translation_coverage=lambda: quality.translation_coverage(products, translation),
+    )
+    return reports["audit_scorecard"]
 
-        def start(task: Callable, *arguments):
-            return pool.submit(inheritable_thread_target(store.spark)(task), *arguments)
 
-        def report(name: str, build: Callable[..., DataFrame], *inputs):
-            return start(lambda: store.snapshot(name, build(*inputs)))
+def _store_reports(store: TableStore, **builders: Callable[[], DataFrame]) -> dict[str, DataFrame]:
+    """Build and store the reports side by side, and return them as read back."""
 
-        features = report(
-            "order_features", exploration.order_features, items, products, payments, reviews
-        )
-        reconciled = report("payment_reconciliation", reconciliation.reconcile, items, payments)
-        pending = [
-            report("column_profile", profiling.rank_by_nulls, profiling.column_profile(tables)),
-            report("table_summary", profiling.table_summary, tables),
-            report("purchase_window", exploration.purchase_window, orders),
-            report("money_describe", exploration.money_describe, items, payments),
-            report("money_histograms", exploration.money_histograms, items, payments),
-            report("money_outliers", exploration.money_outliers, items, payments),
-            report("value_distributions", exploration.value_distributions, reviews, orders, payments),
-            report("top_categories", exploration.top_categories_by_items, items, products, translation),
-            report("top_customer_states", exploration.top_customer_states, raw["customers"]),
-            report("monthly_trend", exploration.monthly_trend, orders, payments),
-            report("null_delivery_by_status", quality.null_delivery_by_status, orders),
-            report("comment_presence", quality.comment_presence, reviews),
-            report("key_uniqueness", quality.key_uniqueness, raw),
-            report("delivery_anomalies", quality.delivery_anomalies, orders),
-            report("geo_granularity", quality.geo_granularity, raw["geolocation"]),
-            report("translation_coverage", quality.translation_coverage, products, translation),
-            start(quality.save_valid_deliveries, orders, store),
-        ]
-        measures, gaps = features.result().select(*ORDER_FEATURES), reconciled.result()
-        scorecard = report(SCORECARD, audit_scorecard, raw, gaps)
-        pending += [
-            report("order_features_describe", describe, measures),
-            report("order_correlations", correlations, measures, ORDER_FEATURES),
-            report("reconciliation_summary", reconciliation.summarize_gaps, gaps),
-            report("reconciliation_histogram", reconciliation.gap_histogram, gaps),
-        ]
-        for task in pending:
-            task.result()
-        return scorecard.result()
+    def run(name: str) -> DataFrame:
+        return store.snapshot(name, builders[name]())
+
+    # The threads take on the caller's job group, so cancelling that cancels their jobs too.
+    as_caller = inheritable_thread_target(store.spark)
+    with ThreadPoolExecutor(REPORTS_AT_ONCE) as pool:
+        started = {name: pool.submit(as_caller(run), name) for name in builders}
+    return {name: report.result() for name, report in started.items()}

@@ -42,7 +42,7 @@ def run_refresh(raw: RawTables, output: TableStore, *, resume: bool = True) -> D
     }
 
     runs = output.path(RUNS_FOLDER)
-    number = max((int(name) for name in files.child_names(spark, runs) if name.isdigit()), default=0)
+    number = files.highest_number(spark, runs)
     finished = set(files.child_names(spark, files.join(runs, str(number))))
     if not (resume and finished) or finished >= set(stages):
         number, finished = number + 1, set()

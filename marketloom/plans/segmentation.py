@@ -6,17 +6,16 @@ from marketloom.operators.keys import IntegrityError
 from marketloom.rfm.metrics import FACT_COLUMNS, PERSON
 from marketloom.rfm.scoring import segment_buyers
 from marketloom.sources.store import TableStore
-from marketloom.warehouse.star import FACT, Star, StoredStar
+from marketloom.warehouse.star import FACT, Star
 
 SEGMENT_TABLE = "dim_customer_rfm"
 SEGMENT_EXPORT = "customer_rfm"
 
 
 def run_segmentation(star: Star, store: TableStore) -> DataFrame:
-    """Replace the table ``dim_customer_rfm`` and the export ``customer_rfm.csv``; return the rows."""
-    if isinstance(star, StoredStar):
-        star.require(FACT, "order_id", *FACT_COLUMNS)
-        star.require("dim_customer", "customer_id", PERSON)
+    """Replace ``dim_customer_rfm`` and the export ``customer_rfm.csv``, and return the rows."""
+    star.require(FACT, "order_id", *FACT_COLUMNS)
+    star.require("dim_customer", "customer_id", PERSON)
     segmented = segment_buyers(star)
     written = store.write(SEGMENT_TABLE, segmented)
     stored = store.read(SEGMENT_TABLE, dict(segmented.dtypes))

@@ -29,7 +29,8 @@ def load_warehouse(raw: RawTables, store: TableStore) -> DataFrame:
     written = {name: stored.replace(name, source.table(name)) for name in STAR_TABLES}
 
     to_count = {name: stored.table(name) for name in STAR_TABLES} | {"lines": raw["order_items"]}
-    found = side_by_side(*(df.agg(F.count("*").alias(name)) for name, df in to_count.items())).first()
+    counts = (df.agg(F.count("*").alias(name)) for name, df in to_count.items())
+    found = side_by_side(*counts).first()
     if found[FACT] != found["lines"] or any(found[name] != rows for name, rows in written.items()):
         raise IntegrityError(f"wrote {written}, but counted {found.asDict()}")
 

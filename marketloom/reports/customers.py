@@ -51,9 +51,9 @@ def order_value_percentiles(star: Star) -> DataFrame:
     quantiles = grouped_quantiles(
         values, "item_revenue", ["customer_state"], ORDER_VALUE_QUANTILES
     ).withColumnRenamed("customer_state", "state")
-    return totals.join(quantiles, F.col("customer_state").eqNullSafe(F.col("state")), "left").select(
-        *totals.columns, *(F.round(name, 2).cast(MONEY).alias(name) for name in ORDER_VALUE_QUANTILES)
-    )
+    same_state = F.col("customer_state").eqNullSafe(F.col("state"))
+    in_cents = (F.round(name, 2).cast(MONEY).alias(name) for name in ORDER_VALUE_QUANTILES)
+    return totals.join(quantiles, same_state, "left").select(*totals.columns, *in_cents)
 
 
 def approx_order_value_percentiles(star: Star, accuracy: int = 10_000) -> DataFrame:

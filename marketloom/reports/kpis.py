@@ -77,9 +77,10 @@ def delivery_performance(orders: DataFrame) -> DataFrame:
     arrival = F.col("order_delivered_customer_date")
     punctual = F.count_if(arrival <= F.col("order_estimated_delivery_date"))
     seconds = F.when(is_delivered(), seconds_between("order_purchase_timestamp", arrival))
+    mean_days = rounded_ratio(F.sum(seconds), F.count(seconds) * SECONDS_PER_DAY)
     return orders.agg(
         percent(punctual, F.count_if(is_delivered())).alias("on_time_pct"),
-        rounded_ratio(F.sum(seconds), F.count(seconds) * SECONDS_PER_DAY).alias("avg_delivery_days"),
+        mean_days.alias("avg_delivery_days"),
     )
 
 

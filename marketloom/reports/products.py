@@ -80,7 +80,8 @@ def best_category_per_quarter(star: Star) -> DataFrame:
     per_product = (
         star.fact("date_id", "product_id", "price")
         .filter(F.col("date_id").isNotNull())
-        .groupBy(F.year("date_id").alias("year"), F.quarter("date_id").alias("quarter"), "product_id")
+        .withColumns({"year": F.year("date_id"), "quarter": F.quarter("date_id")})
+        .groupBy("year", "quarter", "product_id")
         .agg(money_sum("price").alias("revenue"))
     )
     per_category = (

@@ -58,7 +58,8 @@ VIEWS = {
             WHERE date_id IS NOT NULL
             GROUP BY order_id, date_id
         ), per_month AS (
-            SELECT month_start, CAST(sum(paid) AS DECIMAL(18, 2)) AS revenue, count(*) AS order_count
+            SELECT month_start, CAST(sum(paid) AS DECIMAL(18, 2)) AS revenue,
+                   count(*) AS order_count
             FROM per_order
             GROUP BY month_start
         )

@@ -46,6 +46,7 @@ def describe_metrics(rfm: DataFrame) -> DataFrame:
 
 def frequency_distribution(rfm: DataFrame, n: int = 10) -> DataFrame:
     """The commonest numbers of orders per person, and the percentage of one-time buyers."""
+    # N orders allow at most sqrt(2N) distinct frequencies, so one task can total their counts.
     people = F.col("n_customers")
     return (
         rfm.groupBy("frequency")
@@ -74,14 +75,12 @@ def metric_histograms(
 
 def score_distribution(scored: DataFrame) -> DataFrame:
     """The people at each level of each score, and the range of values that the level covers."""
-    levels = F.array(
-        *(
-            F.struct(*named(metric=F.lit(metric), score=F.col(score), value=F.col(metric).cast(MONEY)))
-            for score, metric in SCORED_METRICS.items()
-        )
+    levels = (
+        F.struct(*named(metric=F.lit(metric), score=F.col(score), value=F.col(metric).cast(MONEY)))
+        for score, metric in SCORED_METRICS.items()
     )
     return (
-        scored.select(F.inline(levels))
+        scored.select(F.inline(F.array(*levels)))
         .groupBy("metric", "score")
         .agg(
             F.count("*").alias("n_customers"),
@@ -93,11 +92,14 @@ def score_distribution(scored: DataFrame) -> DataFrame:
 
 def monetary_grid(scored: DataFrame, levels: int = LEVELS) -> DataFrame:
     """Mean spend by recency score (rows) and frequency score (columns); an empty cell is 0."""
-    columns = (
-        or_zero(F.avg(F.when(F.col("f_score") == f, F.col("monetary").cast("double")))).alias(f"f{f}")
-        for f in range(1, levels + 1)
+    return (
+        scored.withColumn("column", F.concat(F.lit("f"), "f_score"))
+        .groupBy("r_score")
+        .pivot("column", [f"f{score}" for score in range(1, levels + 1)])
+        .agg(F.avg(F.col("monetary").cast("double")))
+        .fillna(0)
+        .orderBy(F.desc("r_score"))
     )
-    return scored.groupBy("r_score").agg(*columns).orderBy(F.desc("r_score"))
 
 
 def segment_summary(segmented: DataFrame) -> DataFrame:

@@ -22,6 +22,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def highest_number(spark: SparkSession, folder: str, prefix: str = "") -> int:
+    """The highest ``n`` among the entries of ``folder`` that are named ``<prefix><n>``, or 0."""
+    names = [name for name in child_names(spark, folder) if name.startswith(prefix)]
+    return max((int(n) for name in names if (n := name.removeprefix(prefix)).isdigit()), default=0)
+
+
 def mean_file_bytes(spark: SparkSession, path: str) -> float:
     """The size of the file at ``path``, or the mean size of the files below it."""
     file_system, location = _locate(spark, path)

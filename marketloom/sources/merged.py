@@ -5,101 +5,103 @@ stops midway, every key still reads as its old or its new row, and running it ag
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketloom.operators.frames import literal_rows
 from marketloom.schemas import Schema, conform
 from marketloom.sources import files
 from marketloom.sources.store import TableStore
 
-_REVISION = "revision"
+# Entries of the log folder, each followed by a revision number: data, and markers of copies.
+_REVISION = "revision="
+_COMPACTED = "_compacted_at_"
 
 _OVERLAY = """
 SELECT {columns} FROM {base} AS base LEFT ANTI JOIN {changes} AS changed USING ({key})
 UNION ALL
 SELECT {columns}
-FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {newest}) AS age FROM {changes})
-WHERE age = 1
+FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY revision DESC) _age FROM {changes})
+WHERE _age = 1
 """
 
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A stored table with one row per non-null ``key``.
+    """A stored table with one row per non-null ``key``, for one writer at a time.
 
-    A changed row beats the base row. Among changed rows the greatest ``version`` wins, and
-    after that the latest upsert.
+    The base is the table ``<name>``, and each upsert is ``<name>_changes/revision=<number>``.
     """
 
     store: TableStore
     name: str
     schema: Schema
     key: Sequence[str]
-    version: Sequence[str] = ()
     partition_by: Sequence[str] = ()
 
     def replace(self, rows: DataFrame) -> int:
         """Start afresh from ``rows`` and return how many there are."""
-        if self._revisions():
-            no_changes = self._empty({**self.schema, _REVISION: "int"})
-            no_changes.write.mode("overwrite").partitionBy(_REVISION).parquet(self._log_path)
+        if self._last(_REVISION):
+            no_changes = self._empty(self._log_schema).write.partitionBy("revision")
+            no_changes.mode("overwrite").parquet(self._in_log())
         # Revision 0 is always empty. It gives the log a schema, so that a view can name it.
-        self._empty(self.schema).write.mode("overwrite").parquet(self._revision_path(0))
+        self._empty(self.schema).write.mode("overwrite").parquet(self._in_log(f"{_REVISION}0"))
         return self.store.write(self.name, conform(rows, self.schema), "replace", self.partition_by)
 
     def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace whole rows. ``rows`` may hold each key once per version."""
-        revision = max(self._revisions(), default=0) + 1
-        conform(rows, self.schema).write.parquet(self._revision_path(revision))
+        """Insert or replace whole rows. No key may occur twice among them."""
+        revision = self._last(_REVISION) + 1
+        conform(rows, self.schema).write.parquet(self._in_log(f"{_REVISION}{revision}"))
 
     def read(self) -> DataFrame:
         """The current rows; none if nothing has been written."""
-        has_base = self.store.exists(self.name)
-        base = self.store.read(self.name, self.schema) if has_base else self._empty(self.schema)
-        if not self._revisions():
+        compacted = self._last(_COMPACTED)
+        name = self._copy_name(compacted) if compacted else self.name
+        is_stored = self.store.exists(name)
+        base = self.store.read(name, self.schema) if is_stored else self._empty(self.schema)
+        if self._last(_REVISION) == compacted:
             return base
-        changes = self.store.read(self._log_name, {**self.schema, _REVISION: "int"})
-        return self.store.spark.sql(self._overlay("{base}", "{log}"), base=base, log=changes)
+        log = self.store.read(self._log_name, self._log_schema)
+        changes = log.filter(F.col("revision") > compacted)
+        return self.store.spark.sql(self._overlay("{base}", "{new}"), base=base, new=changes)
+
+    def compact(self) -> None:
+        """Write the current rows out whole, so that :meth:`read` has only later upserts to overlay.
+
+        The copy is used once it is complete, and nothing is removed, so readers are not disturbed.
+        """
+        revision = self._last(_REVISION)
+        if revision > self._last(_COMPACTED):
+            self.store.write(self._copy_name(revision), self.read(), "replace", self.partition_by)
+            files.touch(self.store.spark, self._in_log(f"{_COMPACTED}{revision}"))
 
     def as_sql(self) -> str:
         """A statement that gives the current rows whenever it runs, for use in a view."""
         return self._overlay(self.store.sql_name(self.name), self.store.sql_name(self._log_name))
 
-    def compact_into(self, store: TableStore) -> "MergedTable":
-        """Copy the current rows to another store, as a table without a log to overlay."""
-        if store.exists(self.name) or store.exists(self._log_name):
-            raise FileExistsError(f"table {self.name!r} already exists in {store.root}")
-        compacted = replace(self, store=store)
-        compacted.replace(self.read())
-        return compacted
-
     @property
     def _log_name(self) -> str:
         return f"{self.name}_changes"
 
     @property
-    def _log_path(self) -> str:
-        return self.store.path(self._log_name)
+    def _log_schema(self) -> Schema:
+        return {**self.schema, "revision": "int"}
+
+    def _copy_name(self, revision: int) -> str:
+        return f"{self.name}_at_{revision}"
 
-    def _revision_path(self, revision: int) -> str:
-        return files.join(self._log_path, f"{_REVISION}={revision}")
+    def _in_log(self, *names: str) -> str:
+        return files.join(self.store.path(self._log_name), *names)
 
-    def _revisions(self) -> list[int]:
-        """The numbers of the upserts so far."""
-        names = files.child_names(self.store.spark, self._log_path)
-        parts = (name.partition("=") for name in names)
-        return [int(number) for column, _, number in parts if column == _REVISION and number != "0"]
+    def _last(self, kind: str) -> int:
+        """The highest number among the log's entries of one kind, or 0."""
+        return files.highest_number(self.store.spark, self._in_log(), kind)
 
     def _empty(self, schema: Schema) -> DataFrame:
         return literal_rows(self.store.spark, [], schema)
 
     def _overlay(self, base: str, changes: str) -> str:
-        return _OVERLAY.format(
-            base=base,
-            changes=changes,
-            columns=", ".join(f"`{column}`" for column in self.schema),
-            key=", ".join(f"`{column}`" for column in self.key),
-            newest=", ".join(f"`{column}` DESC" for column in (*self.version, _REVISION)),
-        )
+        columns, key = (", ".join(f"`{name}`" for name in part) for part in (self.schema, self.key))
+        return _OVERLAY.format(base=base, changes=changes, columns=columns, key=key)

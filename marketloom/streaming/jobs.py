@@ -45,7 +45,8 @@ def append_lines(
             # Cut down to the batch's orders while they are scanned, the big tables need no shuffle.
             wanted = F.broadcast(batch.select("order_id"))
             tables = {name: df.join(wanted, "order_id", "left_semi") for name, df in tables.items()}
-        return with_purchase_month(DerivedStar(RawTables.of({**tables, "order_items": batch})).fact())
+        arrived = DerivedStar(RawTables.of({**tables, "order_items": batch}))
+        return with_purchase_month(arrived.fact())
 
     return keep_current(star.lines, lines, to_fact, every)
 

@@ -47,6 +47,10 @@ class Star(ABC):
     def register(self) -> None:
         """Make the six tables readable by name in this session's SQL."""
 
+    @abstractmethod
+    def require(self, table: str, *columns: str) -> None:
+        """Raise unless ``table`` is there and has the columns."""
+
     def orders(self, *columns: str) -> DataFrame:
         """One row per order that has lines, with the given order-level columns of the fact.
 
@@ -74,7 +78,8 @@ class Star(ABC):
     def with_category(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """The rows whose ``product_id`` is known, with that product's English ``category``."""
         category = F.col("product_category_name_english").alias("category")
-        return rows.join(self.dimension("dim_product").select("product_id", category), "product_id", how)
+        products = self.dimension("dim_product").select("product_id", category)
+        return rows.join(products, "product_id", how)
 
 
 class DerivedStar(Star):
@@ -117,6 +122,11 @@ class DerivedStar(Star):
             self.dimension(name).createOrReplaceTempView(name)
         with_purchase_month(self.fact()).createOrReplaceTempView(FACT)
 
+    def require(self, table: str, *columns: str) -> None:
+        missing = set(columns) - set(STAR_TABLES[table])
+        if missing:
+            raise KeyError(f"{table} has no columns {sorted(missing)}")
+
 
 class StoredStar(Star):
     """The star as a warehouse load left it, with any changes merged since."""
@@ -156,7 +166,7 @@ class StoredStar(Star):
         return self.store.write(name, conform(rows, DIMENSIONS[name]))
 
     def require(self, table: str, *columns: str) -> None:
-        """Raise unless the stored files of ``table`` hold the columns."""
+        # Read with its declared schema, a stored table would show a missing column as nulls.
         require_columns(self.store.read(table), columns)
 
 

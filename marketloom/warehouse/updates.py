@@ -9,20 +9,20 @@ from pyspark.sql import functions as F
 
 from marketloom.operators.calendar import every_day
 from marketloom.operators.ranking import top_n_per_group
-from marketloom.schemas import ORDER_UPDATES, ORDERS
+from marketloom.schemas import FACT_ORDER_ITEM, ORDER_UPDATES, ORDERS
 from marketloom.sources.merged import MergedTable
 from marketloom.sources.scratch import materialize
 from marketloom.sources.store import TableStore
 from marketloom.warehouse.dimensions import with_date_parts
 from marketloom.warehouse.fact import HEADER_COLUMNS, join_to_lines, order_headers
-from marketloom.warehouse.star import StoredStar, with_purchase_month
+from marketloom.warehouse.star import FACT, StoredStar, with_purchase_month
 
 VERSION = ("updated_at", "update_id")
 
 
 def order_table(store: TableStore, name: str = "orders") -> MergedTable:
     """A stored table of orders, each with the version that last changed it."""
-    return MergedTable(store, name, {**ORDERS, **ORDER_UPDATES}, ["order_id"], VERSION)
+    return MergedTable(store, name, {**ORDERS, **ORDER_UPDATES}, key=["order_id"])
 
 
 def store_orders(store: TableStore, orders: DataFrame) -> MergedTable:
@@ -33,9 +33,16 @@ def store_orders(store: TableStore, orders: DataFrame) -> MergedTable:
 
 
 def merge_orders(table: MergedTable, updates: DataFrame) -> None:
-    """Merge a batch of versions into an :func:`order_table`, inserting orders that are new."""
-    newest_first = [F.desc(column) for column in VERSION]
-    table.upsert(top_n_per_group(updates, ["order_id"], newest_first, 1))
+    """Merge a batch into an :func:`order_table`, writing only versions newer than the stored."""
+    newest = top_n_per_group(updates, ["order_id"], [F.desc(column) for column in VERSION], 1)
+    # Orders that were never updated lose anyway, and Parquet's statistics skip their files.
+    stored = (
+        table.read()
+        .filter(F.col("update_id").isNotNull())
+        .select("order_id", F.struct(*VERSION).alias("_stored"))
+    )
+    is_newer = F.col("_stored").isNull() | (F.struct(*VERSION) > F.col("_stored"))
+    table.upsert(newest.join(stored, "order_id", "left").filter(is_newer))
 
 
 def merge_into_fact(star: StoredStar, updates: DataFrame) -> None:
@@ -44,6 +51,7 @@ def merge_into_fact(star: StoredStar, updates: DataFrame) -> None:
     The warehouse remembers the versions it has seen, so one from an earlier batch still beats an
     older one that arrives now. Every step can be repeated, so a stopped merge is just run again.
     """
+    star.require(FACT, *FACT_ORDER_ITEM)
     seen = order_table(star.store, "order_versions")
     merge_orders(seen, updates)
     touched = updates.select("order_id").distinct()

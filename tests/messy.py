@@ -13,6 +13,7 @@ NAN = float("nan")
 STATES = ["AA", "AA", "AA", "BB", "bb", "Ñ", "CC ", ""]
 ZIPS = ["00100", "00100", "00200", "10300", "99999", "5"]
 CATEGORIES = ["casa", "moda", "lar", "sem_nome", "ausente", "Casa"]
+PAYMENT_TYPES = ["voucher", "boleto", "Pix"]
 COMMENTS = ["", "NA", " \t", "good, \"very\"\r\ngood\\", "\xa0bad\u2003", "not good 📦", "null"]
 
 
@@ -64,7 +65,7 @@ def write_messy_marketplace(folder, seed=1, orders=160):
         ],
         order_payments=with_repeats(
             [
-                (key("o", orders), pick(["voucher", "boleto", "Pix"], 0.2), pick([0, 1, 7]), amount())
+                (key("o", orders), pick(PAYMENT_TYPES, 0.2), pick([0, 1, 7]), amount())
                 for _ in range(3 * orders)
             ]
         ),

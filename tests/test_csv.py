@@ -49,7 +49,7 @@ def parse_by_hand(records, source):
 )
 def test_sample_records(spark, source, query):
     folder = data_folder("sf0.1")
-    records = [tuple(row.values()) for row in pq.read_table(f"{folder}/csv_records.parquet").to_pylist()]
+    records = zip(*pq.read_table(f"{folder}/csv_records.parquet").to_pydict().values())
     assert_same_rows(rows_of(query(spark, folder)), parse_by_hand(records, source)[0])
 
 
@@ -89,7 +89,8 @@ def test_a_folder_comes_back_as_it_was_written_but_for_null_words(spark, messy,
 def test_columns_are_matched_by_name_and_extra_ones_pass_through(spark, tmp_path, caplog):
     (tmp_path / "export_7.csv").write_text(
         "Review Score,order_id,review_comment_message,review_creation_date,"
-        'review_answer_timestamp,seen_date,channel\r\n5,007,"two\nlines",2024-01-02,,2024-01-03,01\r\n',
+        "review_answer_timestamp,seen_date,channel\r\n"
+        '5,007,"two\nlines",2024-01-02,,2024-01-03,01\r\n',
         newline="",
     )
     tables = CsvFolder(spark, tmp_path, {"order_reviews": "export_7.csv"}).read_marketplace()

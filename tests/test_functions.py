@@ -66,7 +66,10 @@ def test_strip_removes_all_white_space_and_only_at_the_ends(spark):
 
 
 def test_only_real_times_are_parsed(spark):
-    good = {"2024-02-29": datetime(2024, 2, 29), "2023-03-12 02:30:00": datetime(2023, 3, 12, 2, 30)}
+    good = {
+        "2024-02-29": datetime(2024, 2, 29),
+        "2023-03-12 02:30:00": datetime(2023, 3, 12, 2, 30),
+    }
     bad = ["2023-02-29", "2024-01-01 25:00:00", "2024-13-01", "2024", "now", "soon", ""]
     parsed = evaluate(spark, *(parse_timestamp(F.lit(text)) for text in [*good, *bad]))
     assert list(parsed) == [*good.values(), *[None] * len(bad)]
@@ -82,6 +85,5 @@ def test_great_circle_distances(spark):
     def km(*degrees):
         return great_circle_km(*(F.lit(value).cast("double") for value in degrees))
 
-    same, opposite, unknown = evaluate(spark, km(9, 9, 9, 9), km(10, 0, -10, 180), km(None, 0, 0, 0))
-    assert (same, unknown) == (0, None)
-    assert opposite == pytest.approx(20015.087, abs=0.01)
+    distances = evaluate(spark, km(9, 9, 9, 9), km(10, 0, -10, 180), km(None, 0, 0, 0))
+    assert distances == (0, pytest.approx(20015.087, abs=0.01), None)

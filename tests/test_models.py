@@ -15,6 +15,7 @@ from marketloom.models.satisfaction import score_comments
 from marketloom.rfm.metrics import METRICS
 from marketloom.schemas import GEOLOCATION, LINE_KEY, MONEY, ORDER_REVIEWS
 from marketloom.sources.raw import RawTables
+from marketloom.warehouse.dimensions import ZIP
 from marketloom.warehouse.star import DerivedStar
 from tests.support import assert_same_rows, data_folder, frame, rows_of
 
@@ -42,7 +43,7 @@ def least_summed_distance(points):
 
 def assert_centres_are_near_optimal(geolocation):
     table = as_pandas(geolocation).iloc[:, :3].replace([np.inf, -np.inf], np.nan).dropna()
-    groups = {prefix: rows.iloc[:, 1:].to_numpy() for prefix, rows in table.groupby(table.columns[0])}
+    groups = {prefix: rows.iloc[:, 1:].to_numpy() for prefix, rows in table.groupby(ZIP)}
     centres = median_centres(geolocation).collect()
     assert len(centres) == len(groups)
     for prefix, n, lat, lng, mean_distance in centres:
@@ -52,7 +53,8 @@ def assert_centres_are_near_optimal(geolocation):
 
 
 def test_centres_of_the_sample(spark):
-    assert_centres_are_near_optimal(RawTables.from_parquet(spark, data_folder(SAMPLE))["geolocation"])
+    raw = RawTables.from_parquet(spark, data_folder(SAMPLE))
+    assert_centres_are_near_optimal(raw["geolocation"])
 
 
 def test_centres_of_awkward_shapes(spark):
@@ -74,7 +76,7 @@ def test_centres_of_awkward_shapes(spark):
     for n in range(150):
         corners = [(rng.uniform(-9, 9), rng.uniform(-9, 9)) for _ in range(rng.randint(2, 4))]
         spread = rng.choice([0, 1e-6, 0.05, 0.3])
-        shapes[f"r{n}"] = [p for corner in corners for p in blob(*corner, rng.randint(1, 30), spread)]
+        shapes[f"r{n}"] = [p for at in corners for p in blob(*at, rng.randint(1, 30), spread)]
     rows = [(prefix, *point) for prefix, points in shapes.items() for point in points]
     assert_centres_are_near_optimal(frame(spark, rows, GEOLOCATION))
 
@@ -115,8 +117,8 @@ def test_freight_beats_the_median_on_later_orders_without_having_seen_them(spark
 
 
 def test_freight_is_predicted_whatever_is_missing(spark, messy):
-    predictions = [row.predicted_freight for row in queries.freight_cost_model(spark, messy).collect()]
-    assert predictions and all(0 <= value < math.inf for value in predictions)
+    lines = queries.freight_cost_model(spark, messy).collect()
+    assert lines and all(0 <= line.predicted_freight < math.inf for line in lines)
 
 
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
@@ -136,7 +138,8 @@ def test_estimates_ignore_case_padding_and_the_test_rows_scores(spark):
     unusable = [("d", 1, " \xa0", old), ("e", None, "bad", old), ("f", 1, "bad", None)]
 
     def estimates(score):
-        later = [("x", score, "not good", new), ("y", score, "\xa0NOT Good\n", new), ("z", 4, "!", new)]
+        later = [("x", score, "not good", new), ("y", score, "\xa0NOT Good\n", new)]
+        later.append(("z", 4, "!", new))
         scored = score_comments(frame(spark, training + unusable + later, ORDER_REVIEWS))
         return dict(rows_of(scored.select("order_id", "p_negative")))
 

@@ -47,8 +47,9 @@ def test_positions_run_on_across_ranges_and_start_again_in_each_group(unmerged):
     rows = [(group, value, 1 + value % 3) for group in ("a", None) for value in range(60)]
     table = frame(unmerged, rows, {"g": "string", "value": "int", "w": "int"}).repartition(3)
     numbered = SortedRows(table, ["value"], ["g"], "w").numbered()
-    expected = [(g, v, w, sum(1 + earlier % 3 for earlier in range(v + 1)), 120) for g, v, w in rows]
-    assert_same_rows(rows_of(numbered.select("g", "value", "w", "position", "population")), expected)
+    expected = [(g, v, w, 120, sum(1 + n % 3 for n in range(v + 1))) for g, v, w in rows]
+    assert numbered.columns == ["g", "value", "w", "population", "position"]
+    assert_same_rows(rows_of(numbered), expected)
 
 
 @pytest.mark.parametrize("n, levels", [(2, 5), (7, 5), (301, 5), (100, 4)])
@@ -73,7 +74,8 @@ def test_rank_scores_and_ntiles_place_the_spare_rows_differently(spark):
 
 def test_a_lone_value_gets_the_middle_score(spark):
     table = frame(spark, [("a", 9), ("b", None)], PEOPLE)
-    assert {row.s for row in with_rank_scores(table, {"s": F.col("value")}, "id", 5).collect()} == {3}
+    scored = with_rank_scores(table, {"s": F.col("value")}, "id", 5)
+    assert {row.s for row in scored.collect()} == {3}
 
 
 @pytest.mark.parametrize("n", [2, 203])

@@ -29,7 +29,8 @@ def test_a_stopped_refresh_is_finished_by_a_new_session(spark, messy, store, mon
     monkeypatch.setattr(refresh, "run_audit", stop)
     monkeypatch.setattr(refresh, "load_warehouse", stop)
     session = spark.newSession()
-    summary = refresh.run_refresh(RawTables.from_parquet(session, messy), TableStore(session, store.root))
+    raw = RawTables.from_parquet(session, messy)
+    summary = refresh.run_refresh(raw, TableStore(session, store.root))
     definition = catalog.sql_definitions()["full_refresh_run"]
     assert_matches_sql(summary.columns, rows_of(summary), definition, messy)
 

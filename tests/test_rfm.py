@@ -6,13 +6,13 @@ from datetime import date, datetime
 import pytest
 
 from marketloom.rfm import queries
-from marketloom.rfm.metrics import compute_rfm
+from marketloom.rfm.metrics import PERSON, compute_rfm
 from marketloom.rfm.scoring import SCORED_METRICS, approx_score_rfm, assign_segment, score_rfm
 from marketloom.rfm.summaries import segment_actions, segment_headlines
 from marketloom.schemas import MONEY, TIMESTAMP
 from tests.support import assert_same_rows, data_folder, frame, rows_of
 
-BUYERS = {"customer_unique_id": "string", "recency": "int", "frequency": "bigint", "monetary": MONEY}
+BUYERS = {PERSON: "string", "recency": "int", "frequency": "bigint", "monetary": MONEY}
 SUMMARY = {"segment": "string", "n_customers": "bigint", "total_monetary": MONEY}
 OWN_NAMES = {"customer_col": "who", "order_col": "bill", "date_col": "at", "monetary_col": "sum"}
 

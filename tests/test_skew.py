@@ -32,7 +32,7 @@ def skewed_star(spark, *hot):
     """A star in which each of the ``hot`` columns has one value in a third of the rows."""
 
     def table(*expressions, keys=()):
-        ids = [f"string({'if(id % 3 = 0, 0, id)' if key in hot else 'id'}) AS {key}" for key in keys]
+        ids = [f"string(if({key in hot} AND id % 3 = 0, 0, id)) AS {key}" for key in keys]
         return spark.range(ROWS, numPartitions=8).selectExpr(*expressions, *ids)
 
     measures = ["name_lenght", "description_lenght", "photos_qty", "weight_g"]

@@ -2,14 +2,13 @@ import math
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.sql import functions as F
 
 from marketloom.sources.database import Database
 from marketloom.sources.merged import MergedTable
 from marketloom.sources.raw import RawTables
 from marketloom.sources.reports import load_and_report
 from marketloom.sources.scratch import CHECKPOINT_SETTING, materialize
-from marketloom.sources.store import TableStore, WriteModeError
+from marketloom.sources.store import WriteModeError
 from tests.support import assert_same_rows, frame, rows_of
 
 ENTRIES = {"k": "string", "version": "int", "v": "string"}
@@ -17,7 +16,7 @@ ENTRIES = {"k": "string", "version": "int", "v": "string"}
 
 def failing(spark):
     """A frame that fails while it is being written."""
-    return spark.range(3).select(F.raise_error(F.concat(F.lit("no "), "id")).cast("int").alias("id"))
+    return spark.range(3).selectExpr("int(raise_error(string(id))) AS id")
 
 
 def test_a_snapshot_replaces_the_one_before(spark, store):
@@ -70,13 +69,13 @@ def test_a_verified_raw_table_must_have_its_columns(spark, tmp_path):
 class TestMergedTable:
     @pytest.fixture
     def table(self, spark, store):
-        table = MergedTable(store, "entries", ENTRIES, ["k"], ["version"])
+        table = MergedTable(store, "entries", ENTRIES, ["k"])
         table.replace(frame(spark, [("a", None, "base"), ("b", None, "base")], ENTRIES))
         return table
 
-    def test_the_greatest_version_wins_whenever_it_came(self, spark, table):
-        table.upsert(frame(spark, [("a", 2, None), ("c", 1, "new")], ENTRIES))
-        table.upsert(frame(spark, [("a", 1, "late")], ENTRIES))
+    def test_the_latest_upsert_replaces_the_whole_row(self, spark, table):
+        table.upsert(frame(spark, [("a", 1, "first"), ("c", 1, "new")], ENTRIES))
+        table.upsert(frame(spark, [("a", 2, None)], ENTRIES))
         expected = [("a", 2, None), ("b", None, "base"), ("c", 1, "new")]
         assert_same_rows(rows_of(table.read()), expected)
         assert_same_rows(rows_of(spark.sql(table.as_sql())), expected)
@@ -91,16 +90,18 @@ class TestMergedTable:
 
     def test_replacing_forgets_all_changes(self, spark, table):
         table.upsert(frame(spark, [("a", 1, "changed")], ENTRIES))
+        table.compact()
         table.replace(frame(spark, [("a", None, "fresh")], ENTRIES))
         assert rows_of(table.read()) == rows_of(spark.sql(table.as_sql())) == [("a", None, "fresh")]
 
-    def test_compacting_gives_plain_parquet(self, spark, table, tmp_path):
+    def test_compacting_leaves_only_later_upserts_to_overlay(self, spark, table):
         table.upsert(frame(spark, [("a", 1, "changed")], ENTRIES))
-        target = TableStore(spark, tmp_path / "compacted")
-        table.compact_into(target)
-        assert_same_rows(rows_of(target.read("entries")), rows_of(table.read()))
-        with pytest.raises(FileExistsError):
-            table.compact_into(table.store)
+        table.compact()
+        assert all("/entries_at_1/" in path for path in table.read().inputFiles())
+        table.upsert(frame(spark, [("b", 1, "later")], ENTRIES))
+        expected = [("a", 1, "changed"), ("b", 1, "later")]
+        assert_same_rows(rows_of(table.read()), expected)
+        assert_same_rows(rows_of(spark.sql(table.as_sql())), expected)
 
 
 class TestDatabase:

@@ -86,14 +86,17 @@ def test_a_repeated_key_stops_the_load_before_it_writes(raw, store, table, check
 def test_the_report_shows_what_a_repeated_order_does_to_the_grain(raw):
     orders = raw["market_orders"]
     doubled = with_table(raw, market_orders=orders.union(orders.filter("order_id = 'o000'")))
-    found = dict(rows_of(constraint_report(DerivedStar(doubled), raw["order_items"]).drop("status")))
+    report = constraint_report(DerivedStar(doubled), raw["order_items"])
+    found = dict(rows_of(report.drop("status")))
     lines = raw["order_items"].filter("order_id = 'o000'").count()
     assert found["line_key"] == found["row_count"] == lines
 
 
 def test_a_table_that_reads_back_short_fails_the_load(raw, store, monkeypatch):
-    write = store.write
-    monkeypatch.setattr(store, "write", lambda name, *rest: write(name, *rest) + (name == "dim_seller"))
+    def overstating(name, *arguments):
+        return TableStore.write(store, name, *arguments) + (name == "dim_seller")
+
+    monkeypatch.setattr(store, "write", overstating)
     with pytest.raises(IntegrityError, match="dim_seller"):
         load_warehouse(raw, store)
 
@@ -106,12 +109,14 @@ def test_views_follow_reloads_and_merges_from_another_session(spark, raw, store,
     publish_views(StoredStar(TableStore(dashboard, store.root)))
     assert dashboard.table("v_kpi_overview").first().total_orders > 1
 
-    load_warehouse(with_table(raw, order_items=raw["order_items"].filter("order_id = 'o000'")), store)
+    one_order = raw["order_items"].filter("order_id = 'o000'")
+    load_warehouse(with_table(raw, order_items=one_order), store)
     assert dashboard.table("v_kpi_overview").first().total_orders == 1
 
     moved = (1, datetime(2025, 1, 1), "o000", "c000", "delivered", datetime(2025, 6, 7))
     updates.merge_into_fact(StoredStar(store), frame(spark, [moved], ORDER_UPDATES))
-    assert rows_of(dashboard.sql("SELECT month_start FROM v_revenue_by_month")) == [(date(2025, 6, 1),)]
+    months = dashboard.sql("SELECT month_start FROM v_revenue_by_month")
+    assert rows_of(months) == [(date(2025, 6, 1),)]
 
 
 def test_parameters_are_values_and_never_sql(spark, messy):
@@ -123,6 +128,7 @@ def test_orders_do_not_depend_on_how_the_feed_is_batched(spark, raw, messy, stor
     table = updates.store_orders(store, raw["market_orders"])
     for batch in shuffled_batches(spark, raw):
         updates.merge_orders(table, batch)
+        table.compact()
     assert_same_rows(rows_of(table.read()), rows_of(queries.orders_upsert(spark, messy)))
 
 

@@ -91,7 +91,8 @@ def test_the_two_rfm_variants_differ_in_spend(star):
 
 
 def test_rolling_revenue_is_null_once_the_window_is_empty(star):
-    rolling = dict(rows_of(kpis.rolling_revenue(star.raw["market_orders"], star.raw["order_payments"])))
+    raw = star.raw
+    rolling = dict(rows_of(kpis.rolling_revenue(raw["market_orders"], raw["order_payments"])))
     assert [rolling[date(2018, *day)] for day in ((2, 3), (2, 4), (3, 20))] == [100, None, 80]
 
 
