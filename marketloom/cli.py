@@ -13,7 +13,7 @@ from marketloom.plans.refresh import run_refresh
 from marketloom.plans.segmentation import run_segmentation
 from marketloom.plans.shopper_load import load_shoppers
 from marketloom.plans.warehouse_load import load_warehouse
-from marketloom.reports.views import publish_views
+from marketloom.reports.views import PAYMENT_GRAINS, publish_views
 from marketloom.rfm.summaries import segment_summary
 from marketloom.session import build_session
 from marketloom.sources.csv_files import CsvFolder
@@ -41,6 +41,11 @@ def merge(spark: SparkSession, args: Arguments) -> None:
     merge_into_fact(star, _raw_tables(spark, args)["order_updates"])
 
 
+def publish(spark: SparkSession, args: Arguments) -> None:
+    """Publish a warehouse's tables and dashboard views in a database of Spark's catalog."""
+    publish_views(StoredStar(TableStore(spark, args.warehouse)), args.payment_grain, args.database)
+
+
 def segment(spark: SparkSession, args: Arguments) -> DataFrame:
     """Segment the buyers in a warehouse, and store and export the result there."""
     store = TableStore(spark, args.warehouse)
@@ -81,7 +86,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="List the named queries.").set_defaults(run=None)
 
     added = {}
-    for run in (audit, load, merge, segment, shoppers, refresh, sql, query):
+    for run in (audit, load, merge, publish, segment, shoppers, refresh, sql, query):
         added[run] = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
         added[run].set_defaults(run=run)
         added[run].add_argument("--rows", type=int, default=20, help="result rows to print")
@@ -92,9 +97,11 @@ def build_parser() -> argparse.ArgumentParser:
         _add_pairs(added[run], "--file-name", "TABLE=FILE", "a CSV file not named <table>.csv")
     for run in (audit, shoppers, refresh):
         added[run].add_argument("--output", required=True, help="folder for the results")
-    for run in (load, merge, segment, sql):
+    for run in (load, merge, publish, segment, sql):
         added[run].add_argument("--warehouse", required=True, help="folder of the star schema")
 
+    added[publish].add_argument("--database", required=True)
+    added[publish].add_argument("--payment-grain", choices=PAYMENT_GRAINS, default="line")
     added[refresh].add_argument("--start-over", action="store_true", help="never resume")
     added[sql].add_argument("statement")
     _add_pairs(added[sql], "--param", "NAME=VALUE", "the value for :NAME in the statement")

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 
+def quoted(name: str) -> str:
+    """``name`` as a SQL identifier, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def as_column(value: ColumnOrName) -> Column:
     """``value`` as a column. A name is taken literally, even if it holds dots or backticks."""
-    if isinstance(value, Column):
-        return value
-    return F.col("`" + value.replace("`", "``") + "`")
+    return value if isinstance(value, Column) else F.col(quoted(value))
 
 
 def named(**columns: Column) -> list[Column]:

@@ -15,7 +15,7 @@ TIME_SUFFIXES = ("_date", "_timestamp")
 def parse_timestamp(text: ColumnOrName) -> Column:
     """An ISO date with or without a time of day; anything else, a bare year too, is null."""
     text = as_column(text)
-    return F.when(text.rlike(r"^\s*\d{4}-\d\d?-\d\d?"), text.try_cast(TIMESTAMP))
+    return F.when(text.rlike(r"^\s*(?!0000)\d{4}-\d\d?-\d\d?"), text.try_cast(TIMESTAMP))
 
 
 def day_of(time: ColumnOrName) -> Column:

@@ -24,7 +24,7 @@ CELL_SIZE = 0.1
 NEAREST, FARTHEST = 1e-7, 1e3
 
 MAX_GRIDS = 20
-MAX_STEPS = 300
+MAX_STEPS = 1000
 
 # Weiszfeld's iteration stops when the cells' pulls cancel to this fraction of their weight.
 _BALANCE = 5e-4

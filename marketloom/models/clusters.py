@@ -1,26 +1,52 @@
 """Buyer groups learned by k-means, as an alternative to the fixed segment grid."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.rfm.metrics import METRICS
+from marketloom.sources.scratch import materialize
+from marketloom.threads import map_concurrently
 
+# People within the same cube of this side, in standard deviations, train as one weighted point.
+CELL_SIZE = 0.02
 
-def cluster_buyers(rfm: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
+
+def cluster_buyers(rfm: DataFrame, k: int = 5, starts: int = 4, seed: int = 7) -> DataFrame:
     """Add a ``cluster`` from 0 to ``k - 1`` for everyone whose recency is known.
 
-    The metrics have long tails and different units, so each is logged and then standardised.
+    The metrics have long tails and different units, so each is logged and then standardised. The
+    people are summed into fine cells once, and k-means iterates over the cells, whose number levels
+    off as people are added. Of several random starts, the tightest result is kept.
     """
     dated = rfm.filter(F.col("recency").isNotNull())
-    logs = [F.log1p(F.greatest(F.col(metric).cast("double"), F.lit(0.0))) for metric in METRICS]
-    spreads = [F.when(F.min(log) < F.max(log), F.stddev_pop(log)) for log in logs]
-    scales = dated.agg(*(F.struct(F.avg(log), sd) for log, sd in zip(logs, spreads))).first()
-    if not any(spread for _, spread in scales):
+    axes = _standardized_logs(dated)
+    if not axes:
         return dated.withColumn("cluster", F.lit(0))
 
-    axes = [(log - mean) / sd if sd else F.lit(0.0) for log, (mean, sd) in zip(logs, scales)]
+    centre = array_to_vector(F.array(*map(F.avg, axes)))
+    cells = materialize(
+        dated.groupBy(*(F.floor(axis / CELL_SIZE) for axis in axes))
+        .agg(centre.alias("features"), F.count("*").alias("people"))
+        .select("features", "people")
+    )
+
+    def fit(start: int) -> KMeansModel:
+        # The default seeding ignores weights, and would spend clusters on lone far-off buyers.
+        learner = KMeans(k=k, initMode="random", seed=seed + start, maxIter=100, tol=2e-3)
+        return learner.setWeightCol("people").setPredictionCol("cluster").fit(cells)
+
+    models = map_concurrently(rfm.sparkSession, fit, range(starts))
+    best = min(models, key=lambda model: model.summary.trainingCost)
     points = dated.withColumn("features", array_to_vector(F.array(*axes)))
-    model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster").fit(points)
-    return model.transform(points).drop("features")
+    return best.transform(points).drop("features")
+
+
+def _standardized_logs(rfm: DataFrame) -> list[Column]:
+    """An expression with mean 0 and variance 1 for each metric that varies at all."""
+    logs = [F.log1p(F.greatest(F.col(metric).cast("double"), F.lit(0.0))) for metric in METRICS]
+    scales = rfm.agg(
+        *(F.struct(F.min(log) < F.max(log), F.avg(log), F.stddev_pop(log)) for log in logs)
+    ).first()
+    return [(log - mean) / spread for log, (varies, mean, spread) in zip(logs, scales) if varies]

@@ -1,9 +1,7 @@
 """The whole audit: every profile and finding stored as a table, and the clean snapshot."""
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from marketloom.audit import exploration, quality, reconciliation
@@ -13,9 +11,7 @@ from marketloom.operators import profiling
 from marketloom.operators.statistics import correlations, describe
 from marketloom.sources.raw import RawTables
 from marketloom.sources.store import TableStore
-
-# The reports are independent and end in small stages, so several at once keep a cluster busy.
-REPORTS_AT_ONCE = 6
+from marketloom.threads import map_concurrently
 
 
 def run_audit(raw: RawTables, store: TableStore) -> DataFrame:
@@ -66,8 +62,4 @@ def _store_reports(store: TableStore, **builders: Callable[[], DataFrame]) -> di
     def run(name: str) -> DataFrame:
         return store.snapshot(name, builders[name]())
 
-    # The threads take on the caller's job group, so cancelling that cancels their jobs too.
-    as_caller = inheritable_thread_target(store.spark)
-    with ThreadPoolExecutor(REPORTS_AT_ONCE) as pool:
-        started = {name: pool.submit(as_caller(run), name) for name in builders}
-    return {name: report.result() for name, report in started.items()}
+    return dict(zip(builders, map_concurrently(store.spark, run, builders)))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.numeric import money_sum
 from marketloom.operators.frames import union_all
 from marketloom.schemas import MONEY, STAR_TABLES
-from marketloom.warehouse.star import FACT, Star, StoredStar
+from marketloom.warehouse.star import FACT, Star, StoredStar, create_view, view_name
 
 PAYMENT_GRAINS = {"line": "sum", "order": "max"}
 
@@ -170,12 +170,18 @@ def view_rows(star: Star, name: str, payment_grain: str = "line") -> DataFrame:
     return fact.sparkSession.sql(view.template(payment_grain), **tables)
 
 
-def publish_views(star: StoredStar, payment_grain: str = "line") -> None:
-    """Create or replace the six views, and the star's tables beneath them, in this session."""
-    star.register()
+def publish_views(
+    star: StoredStar, payment_grain: str = "line", database: str | None = None
+) -> None:
+    """Create or replace the six views, and the star's tables beneath them.
+
+    They belong to this session, unless a ``database`` of Spark's catalog is named to keep them.
+    """
+    star.register(database)
+    tables = {table: view_name(table, database) for table in STAR_TABLES}
     for name, view in VIEWS.items():
-        query = view.template(payment_grain).format_map({table: table for table in STAR_TABLES})
-        star.store.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
+        query = view.template(payment_grain).format_map(tables)
+        create_view(star.store.spark, name, query, database)
 
 
 def published_totals(spark: SparkSession) -> DataFrame:

@@ -8,6 +8,12 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """``path`` in a form that means the same from any working directory."""
+    file_system, location = _locate(spark, path)
+    return str(path) if location.isAbsolute() else file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``."""
     file_system, location = _locate(spark, path)

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from marketloom.functions.columns import quoted
 from marketloom.schemas import Schema, ddl
 from marketloom.sources import files
 from marketloom.sources.csv_files import write_csv
@@ -34,7 +35,7 @@ class TableStore:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = str(root) if root else scratch_folder(spark)
+        self.root = files.absolute(spark, root) if root else scratch_folder(spark)
 
     def path(self, name: str) -> str:
         """Where a table lies. Only plain names are taken, so no write can leave the root."""
@@ -44,7 +45,7 @@ class TableStore:
 
     def sql_name(self, name: str) -> str:
         """How a SQL statement reads the table's files without a catalog entry."""
-        return "parquet.`" + self.path(name).replace("`", "``") + "`"
+        return f"parquet.{quoted(self.path(name))}"
 
     def exists(self, name: str) -> bool:
         """Whether the table has been written."""

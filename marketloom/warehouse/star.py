@@ -7,6 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketloom.functions.columns import quoted
 from marketloom.functions.dates import month_of
 from marketloom.functions.numeric import money_sum
 from marketloom.schemas import (
@@ -150,12 +151,15 @@ class StoredStar(Star):
     def fact(self, *columns: str) -> DataFrame:
         return self.lines.read().select(*(columns or FACT_ORDER_ITEM))
 
-    def register(self) -> None:
-        """The names stand for SQL text, so each use of them sees the files as they are then."""
+    def register(self, database: str | None = None) -> None:
+        """As views of SQL text, so that each use sees the files as they are then.
+
+        Given a ``database`` of Spark's catalog, the names go there, for every session to use.
+        """
         merged = {table.name: table.as_sql() for table in (self.lines, self.calendar)}
         for name in STAR_TABLES:
             query = merged.get(name) or f"SELECT * FROM {self.store.sql_name(name)}"
-            self.store.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
+            create_view(self.store.spark, name, query, database)
 
     def replace(self, name: str, rows: DataFrame) -> int:
         """Store one of the six tables afresh, with its declared types; return the rows written."""
@@ -170,6 +174,17 @@ class StoredStar(Star):
         require_columns(self.store.read(table), columns)
 
 
+def view_name(name: str, database: str | None = None) -> str:
+    """How SQL names a view of this session, or of a ``database`` in Spark's catalog."""
+    return f"{quoted(database)}.{name}" if database else name
+
+
+def create_view(spark: SparkSession, name: str, query: str, database: str | None = None) -> None:
+    """Create or replace a view: a lasting one in ``database``, or else one for this session."""
+    kind = "VIEW" if database else "TEMPORARY VIEW"
+    spark.sql(f"CREATE OR REPLACE {kind} {view_name(name, database)} AS {query}")
+
+
 def run_sql(
     spark: SparkSession, star: Star, statement: str, parameters: Mapping[str, Any] | None = None
 ) -> DataFrame:

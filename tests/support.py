@@ -79,7 +79,9 @@ def duckdb_over(folder):
     for name in RAW_TABLES:
         path = Path(folder) / f"{name}.parquet"
         source = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source}')")
+        # Parquet's statistics leave out NaN, so DuckDB must be told not to rule it out by them.
+        rows = f"read_parquet('{source}', can_have_nan = true)"
+        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM {rows}")
     return connection
 
 

@@ -70,7 +70,7 @@ def test_only_real_times_are_parsed(spark):
         "2024-02-29": datetime(2024, 2, 29),
         "2023-03-12 02:30:00": datetime(2023, 3, 12, 2, 30),
     }
-    bad = ["2023-02-29", "2024-01-01 25:00:00", "2024-13-01", "2024", "now", "soon", ""]
+    bad = ["2023-02-29", "2024-01-01 25:00:00", "2024-13-01", "0000-01-01", "2024", "now", ""]
     parsed = evaluate(spark, *(parse_timestamp(F.lit(text)) for text in [*good, *bad]))
     assert list(parsed) == [*good.values(), *[None] * len(bad)]
 

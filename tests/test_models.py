@@ -93,6 +93,16 @@ def test_clusters_are_tight_and_settled(spark, size):
     assert distances[buyers.index, buyers.cluster].sum() <= 0.4 * (points.to_numpy() ** 2).sum()
 
 
+def test_lone_far_off_buyers_do_not_take_clusters_from_the_crowd(spark):
+    crowd = spark.range(200_000).selectExpr(
+        "int(id % 7 * 40) AS recency",
+        "CASE id WHEN 0 THEN 1000000 WHEN 1 THEN 3000 ELSE 1 + int(id % 10 = 0) END AS frequency",
+        "CAST(id % 9 * 30 AS DECIMAL(18, 2)) AS monetary",
+    )
+    sizes = cluster_buyers(crowd).groupBy("cluster").count()
+    assert min(size for _, size in sizes.collect()) > 1000
+
+
 @pytest.mark.parametrize("spends, clusters", [([5, 5, 5], 1), ([-5, 0, 9], 2)])
 def test_equal_points_share_a_cluster_and_undated_people_have_none(spark, spends, clusters):
     rows = [(3, 1, spend) for spend in spends] + [(None, 1, 70)]

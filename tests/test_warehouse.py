@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketloom.operators.keys import IntegrityError
 from marketloom.plans.warehouse_load import load_warehouse
 from marketloom.reports import customers, delivery
-from marketloom.reports.views import publish_views
+from marketloom.reports.views import publish_views, view_rows
 from marketloom.schemas import MARKETPLACE_TABLES, ORDER_UPDATES, ORDERS, STAR_TABLES
 from marketloom.sources.raw import RawTables
 from marketloom.sources.store import TableStore
@@ -119,6 +119,13 @@ def test_views_follow_reloads_and_merges_from_another_session(spark, raw, store,
     assert rows_of(months) == [(date(2025, 6, 1),)]
 
 
+def test_views_in_a_database_are_there_for_other_sessions(spark, loaded):
+    spark.sql("CREATE DATABASE IF NOT EXISTS dashboard")
+    publish_views(loaded, "order", "dashboard")
+    published = spark.newSession().table("dashboard.v_revenue_by_state")
+    assert_same_rows(rows_of(published), rows_of(view_rows(loaded, "v_revenue_by_state", "order")))
+
+
 def test_parameters_are_values_and_never_sql(spark, messy):
     assert queries.warehouse_sql_query(spark, messy).count() > 0
     assert queries.warehouse_sql_query(spark, messy, status="x' OR '1' = '1").count() == 0
