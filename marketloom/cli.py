@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketloom import catalog
 from marketloom.plans.audit_run import run_audit
+from marketloom.plans.ingest import ingest_drop
 from marketloom.plans.refresh import run_refresh
 from marketloom.plans.segmentation import run_segmentation
 from marketloom.plans.shopper_load import load_shoppers
@@ -25,6 +26,11 @@ from marketloom.warehouse.updates import merge_into_fact
 Arguments = argparse.Namespace
 
 
+def ingest(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Convert a folder of CSV files into a folder of typed raw Parquet tables."""
+    return ingest_drop(CsvFolder(spark, args.input, dict(args.file_name)), args.output)
+
+
 def audit(spark: SparkSession, args: Arguments) -> DataFrame:
     """Profile and check the raw tables, and store the reports."""
     return run_audit(_raw_tables(spark, args), TableStore(spark, args.output))
@@ -86,16 +92,17 @@ def build_parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="List the named queries.").set_defaults(run=None)
 
     added = {}
-    for run in (audit, load, merge, publish, segment, shoppers, refresh, sql, query):
+    for run in (ingest, audit, load, merge, publish, segment, shoppers, refresh, sql, query):
         added[run] = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
         added[run].set_defaults(run=run)
         added[run].add_argument("--rows", type=int, default=20, help="result rows to print")
 
-    for run in (audit, load, merge, shoppers, refresh):
+    for run in (ingest, audit, load, merge, shoppers, refresh):
         added[run].add_argument("--input", required=True, help="folder of raw tables")
-        added[run].add_argument("--format", choices=["parquet", "csv"], default="parquet")
         _add_pairs(added[run], "--file-name", "TABLE=FILE", "a CSV file not named <table>.csv")
-    for run in (audit, shoppers, refresh):
+    for run in (audit, load, merge, shoppers, refresh):
+        added[run].add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    for run in (ingest, audit, shoppers, refresh):
         added[run].add_argument("--output", required=True, help="folder for the results")
     for run in (load, merge, publish, segment, sql):
         added[run].add_argument("--warehouse", required=True, help="folder of the star schema")

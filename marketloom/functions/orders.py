@@ -40,6 +40,11 @@ def line_total() -> Column:
     return F.col("price") + F.col("freight_value")
 
 
+def order_payment(payment_grain: str) -> Column:
+    """An order's payment, counted once for each 'line' of the order or once for the 'order'."""
+    return F.col("payment_value") * {"line": F.col("n_items"), "order": 1}[payment_grain]
+
+
 def is_payment_mismatch(threshold_percent: float = MISMATCH_PERCENT) -> Column:
     """Whether ``payment_total`` is off a positive ``item_total`` by more than the threshold."""
     billed = F.col("item_total")

@@ -57,6 +57,12 @@ def median_centres(geolocation: DataFrame, tolerance: float = 0.008) -> DataFram
     raise RuntimeError(f"some centres are not within {tolerance} after {MAX_GRIDS} grids")
 
 
+def _with_centre(points: DataFrame, centres: DataFrame) -> DataFrame:
+    # Spark won't split a hot key of a join whose partitioning a later grouping would reuse, so the
+    # prefix is handed on as a computed copy.
+    return points.join(centres, ZIP).withColumn(ZIP, F.concat(ZIP, F.lit("")))
+
+
 def _offsets() -> tuple[Column, Column]:
     return F.col("lat") - F.col("centre_lat"), F.col("lng") - F.col("centre_lng")
 
@@ -67,7 +73,7 @@ def _cells(points: DataFrame, guesses: DataFrame) -> DataFrame:
     distance = F.least(F.greatest(F.hypot(north, east), F.lit(NEAREST)), F.lit(FARTHEST))
     ring, sector = F.floor(F.log(distance) / CELL_SIZE), F.floor(F.atan2(north, east) / CELL_SIZE)
     return (
-        points.join(guesses, ZIP)
+        _with_centre(points, guesses)
         .groupBy(*guesses.columns, ring, sector)
         .agg(*named(n=F.count("*"), north=F.avg(north), east=F.avg(east)))
         .groupBy(*guesses.columns)
@@ -124,7 +130,7 @@ def _weiszfeld_step(at: Column) -> Column:
 
 def _measure(points: DataFrame, centres: DataFrame) -> DataFrame:
     return (
-        points.join(centres, ZIP)
+        _with_centre(points, centres)
         .groupBy(*centres.columns)
         .agg(F.count("*").alias("n_points"), F.avg(F.hypot(*_offsets())).alias("mean_distance"))
         .select(ZIP, "n_points", "centre_lat", "centre_lng", "mean_distance", "lower_bound")

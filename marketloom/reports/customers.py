@@ -1,10 +1,11 @@
 """Who buys: revenue by state, the biggest spenders, and cohort retention."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.dates import month_of
-from marketloom.functions.numeric import money_sum, rounded_mean, rounded_percent, rounded_ratio
+from marketloom.functions.numeric import money_sum, rounded_mean, rounded_percent
+from marketloom.functions.orders import order_payment
 from marketloom.operators.quantiles import grouped_quantiles
 from marketloom.operators.ranking import top_levels
 from marketloom.schemas import MONEY
@@ -30,12 +31,11 @@ def state_revenue(star: Star) -> DataFrame:
 
 def top_customers(star: Star, n: int = 5, payment_grain: str = "line") -> DataFrame:
     """The people at the ``n`` highest levels of line-level payments; ties share a rank."""
-    times_counted = {"line": F.col("n_items"), "order": F.lit(1)}[payment_grain]
     spend = (
         star.with_customer(star.orders("customer_id", "payment_value"))
         .groupBy("customer_unique_id")
         .agg(
-            money_sum(F.col("payment_value") * times_counted).alias("total_spend"),
+            money_sum(order_payment(payment_grain)).alias("total_spend"),
             F.count("*").alias("n_orders"),
         )
     )
@@ -94,19 +94,14 @@ def cohort_retention(star: Star) -> DataFrame:
 
 def installments_by_review(star: Star) -> DataFrame:
     """Mean instalments and payment at each review score. An order weighs as much as its lines."""
-
-    def mean_over_lines(column: str) -> Column:
-        lines = F.when(F.col(column).isNotNull(), F.col("n_items"))
-        return rounded_ratio(F.sum(F.col(column) * lines), F.sum(lines))
-
     return (
-        star.orders("review_score", "payment_installments", "payment_value")
+        star.fact("review_score", "payment_installments", "payment_value")
         .filter(F.col("review_score").isNotNull())
         .groupBy("review_score")
         .agg(
-            F.sum("n_items").alias("n_items"),
-            mean_over_lines("payment_installments").alias("avg_installments"),
-            mean_over_lines("payment_value").alias("avg_payment_value"),
+            F.count("*").alias("n_items"),
+            rounded_mean("payment_installments").alias("avg_installments"),
+            rounded_mean("payment_value").alias("avg_payment_value"),
         )
         .orderBy("review_score")
     )

@@ -12,10 +12,10 @@ from marketloom.warehouse.star import Star
 def monthly_revenue(star: Star) -> DataFrame:
     """Item revenue of each purchase month that has lines."""
     return (
-        star.orders("date_id")
+        star.fact("date_id", "price")
         .filter(F.col("date_id").isNotNull())
         .groupBy(month_of("date_id").alias("month_start"))
-        .agg(money_sum("item_revenue").alias("revenue"))
+        .agg(money_sum("price").alias("revenue"))
     )
 
 

@@ -3,10 +3,12 @@
 They are SQL text and not DataFrames because Spark resolves a text view each time it is read: once
 published, it shows the latest warehouse load without a refresh.
 
-Each view first rolls the lines up to their order. ``{paid}`` is the aggregate that does this for
-``payment_value``: ``sum`` counts an order's payment once per line, and ``max`` counts it once.
+The views roll lines up to their order first, which replaces a distinct count by a plain one.
+``{paid}`` is the aggregate that does this for ``payment_value``: ``sum`` counts an order's payment
+once per line, and ``max`` counts it once. ``{by_order}`` marks a roll-up that only ``max`` needs.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +16,13 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.numeric import money_sum
 from marketloom.operators.frames import union_all
-from marketloom.schemas import MONEY, STAR_TABLES
+from marketloom.schemas import MONEY
 from marketloom.warehouse.star import FACT, Star, StoredStar, create_view, view_name
 
-PAYMENT_GRAINS = {"line": "sum", "order": "max"}
+PAYMENT_GRAINS = {
+    "line": {"paid": "sum", "by_order": ""},
+    "order": {"paid": "max", "by_order": "order_id,"},
+}
 
 
 @dataclass(frozen=True)
@@ -28,9 +33,10 @@ class View:
     fact_columns: tuple[str, ...]
     dimensions: tuple[str, ...] = ()
 
-    def template(self, payment_grain: str) -> str:
-        """The statement for one way of counting payments."""
-        return self.statement.replace("{paid}", PAYMENT_GRAINS[payment_grain])
+    def render(self, payment_grain: str, table_name: Callable[[str], str]) -> str:
+        """The statement for one way of counting payments and one way of naming tables."""
+        tables = {table: table_name(table) for table in (FACT, *self.dimensions)}
+        return self.statement.format(**PAYMENT_GRAINS[payment_grain], **tables)
 
 
 VIEWS = {
@@ -142,14 +148,14 @@ VIEWS = {
     ),
     "v_payment_type_split": View(
         """
-        WITH per_order AS (
+        WITH rolled_up AS (
             SELECT payment_type, {paid}(payment_value) AS paid
             FROM {fact_order_item}
             WHERE payment_type IS NOT NULL
-            GROUP BY order_id, payment_type
+            GROUP BY {by_order} payment_type
         ), per_type AS (
             SELECT payment_type, CAST(sum(paid) AS DECIMAL(18, 2)) AS revenue
-            FROM per_order
+            FROM rolled_up
             GROUP BY payment_type
         )
         SELECT *,
@@ -167,7 +173,8 @@ def view_rows(star: Star, name: str, payment_grain: str = "line") -> DataFrame:
     view = VIEWS[name]
     fact = star.fact(*view.fact_columns)
     tables = {FACT: fact} | {table: star.dimension(table) for table in view.dimensions}
-    return fact.sparkSession.sql(view.template(payment_grain), **tables)
+    statement = view.render(payment_grain, lambda table: "{" + table + "}")
+    return fact.sparkSession.sql(statement, **tables)
 
 
 def publish_views(
@@ -178,9 +185,8 @@ def publish_views(
     They belong to this session, unless a ``database`` of Spark's catalog is named to keep them.
     """
     star.register(database)
-    tables = {table: view_name(table, database) for table in STAR_TABLES}
     for name, view in VIEWS.items():
-        query = view.template(payment_grain).format_map(tables)
+        query = view.render(payment_grain, lambda table: view_name(table, database))
         create_view(star.store.spark, name, query, database)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.columns import recode
 from marketloom.functions.numeric import money_sum
+from marketloom.functions.orders import order_payment
 from marketloom.operators.ranking import (
     bucket_by_cuts,
     middle_score,
@@ -19,9 +20,8 @@ from marketloom.operators.ranking import (
     with_ntiles,
     with_rank_scores,
 )
-from marketloom.rfm.metrics import PERSON, buyer_metrics
+from marketloom.rfm.metrics import PERSON, buyer_metrics, materialize_with_latest
 from marketloom.schemas import require_columns
-from marketloom.sources.scratch import materialize
 from marketloom.warehouse.star import Star
 
 LEVELS = 5
@@ -109,19 +109,21 @@ def segment_buyers(star: Star, *, score_spend: bool = True) -> DataFrame:
 
 def quintile_cells(star: Star, payment_grain: str = "line") -> DataFrame:
     """The analyst's variant: all statuses, line-level payments, ``ntile`` scores, no segments."""
-    times_counted = {"line": F.col("n_items"), "order": F.lit(1)}[payment_grain]
-    orders = star.orders("customer_id", "date_id", "payment_value")
-    latest = orders.agg(F.max("date_id")).scalar()
-    people = materialize(
-        star.with_customer(orders)
-        .groupBy(PERSON)
+    customers = star.dimension("dim_customer").withColumn("is_known", F.lit(True))
+    # Orders of unknown customers score no one, but they can be the latest purchase.
+    totals, latest = materialize_with_latest(
+        star.orders("customer_id", "date_id", "payment_value")
+        .join(customers, "customer_id", "left")
+        .groupBy("is_known", PERSON)
         .agg(
             F.max("date_id").alias("last"),
             F.count("*").alias("frequency"),
-            money_sum(F.col("payment_value") * times_counted).alias("monetary"),
-        )
-        .select(PERSON, F.datediff(latest, "last").alias("recency_days"), "frequency", "monetary")
+            money_sum(order_payment(payment_grain)).alias("monetary"),
+        ),
+        "last",
     )
+    recency = F.datediff(F.lit(latest), "last").alias("recency_days")
+    people = totals.filter("is_known").select(PERSON, recency, "frequency", "monetary")
     keys = {
         "r_score": sort_key(-F.col("recency_days"), PERSON, nulls_first=True),
         "f_score": sort_key("frequency", PERSON),

@@ -56,7 +56,7 @@ class CsvFolder:
         if not files.exists(spark, folder):
             raise FileNotFoundError(f"no folder at {folder}")
         names = {table: f"{table}.csv" for table in RAW_TABLES} | dict(file_names or {})
-        self._spark = spark
+        self.spark = spark
         self._paths = {table: files.join(folder, name) for table, name in names.items()}
         self._split_above_bytes = split_above_bytes
 
@@ -100,19 +100,19 @@ class CsvFolder:
         if table not in self._paths:
             raise KeyError(f"no raw table is called {table!r}; choose from {sorted(self._paths)}")
         path = self._paths[table]
-        if not files.exists(self._spark, path):
+        if not files.exists(self.spark, path):
             raise FileNotFoundError(f"no file at {path}")
         options = {**DIALECT, "header": "true", **options}
         if "multiLine" not in options:
             options["multiLine"] = str(not self._should_split(path, options["quote"]))
-        return self._spark.read.options(**options).csv(path)
+        return self.spark.read.options(**options).csv(path)
 
     def _should_split(self, path: str, quote: str) -> bool:
         """Whether the files are large and every record is one line, so many tasks can share them.
 
         A record runs over a line break only where a line leaves a quote open.
         """
-        if files.mean_file_bytes(self._spark, path) <= self._split_above_bytes:
+        if files.mean_file_bytes(self.spark, path) <= self._split_above_bytes:
             return False
         quotes = F.length("value") - F.length(F.replace("value", F.lit(quote)))
-        return self._spark.read.text(path).filter(quotes.bitwiseAND(1) == 1).isEmpty()
+        return self.spark.read.text(path).filter(quotes.bitwiseAND(1) == 1).isEmpty()

@@ -9,6 +9,11 @@ from marketloom.schemas import MARKETPLACE_TABLES, RAW_TABLES, ddl, require_colu
 from marketloom.sources import files
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where a raw table lies in a folder of Parquet tables."""
+    return files.join(folder, f"{name}.parquet")
+
+
 class RawTables:
     """``raw["order_items"]`` is that table. Each is opened on first use."""
 
@@ -29,7 +34,7 @@ class RawTables:
         """
 
         def open_table(name: str) -> DataFrame:
-            schema, path = RAW_TABLES[name], files.join(folder, f"{name}.parquet")
+            schema, path = RAW_TABLES[name], table_path(folder, name)
             if not verify:
                 return spark.read.schema(ddl(schema)).parquet(path)
             table = spark.read.parquet(path)

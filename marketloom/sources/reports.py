@@ -9,7 +9,8 @@ from pyspark.sql.types import NumericType
 from marketloom.functions.columns import as_column
 from marketloom.operators.cleaning import normalize_names
 from marketloom.operators.frames import aggregate_rows, literal_rows
-from marketloom.sources.store import TableStore, WriteModeError
+from marketloom.sources.sink import WriteModeError
+from marketloom.sources.store import TableStore
 
 _LOAD_REPORT = {
     "position": "int",

@@ -2,7 +2,7 @@
 
 import logging
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,25 +12,12 @@ from marketloom.schemas import Schema, ddl
 from marketloom.sources import files
 from marketloom.sources.csv_files import write_csv
 from marketloom.sources.scratch import scratch_folder
+from marketloom.sources.sink import Sink, save_mode
 
 logger = logging.getLogger(__name__)
 
-SAVE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
-FAILED = -1
 
-
-class WriteModeError(ValueError):
-    """The write mode is none of 'replace', 'append' and 'fail'."""
-
-
-def save_mode(mode: str) -> str:
-    """Spark's name for a write mode."""
-    if mode not in SAVE_MODES:
-        raise WriteModeError(f"write mode {mode!r} is not one of {list(SAVE_MODES)}")
-    return SAVE_MODES[mode]
-
-
-class TableStore:
+class TableStore(Sink):
     """Tables kept as ``<root>/<name>``. Without a root they go to a new scratch folder."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -81,25 +68,6 @@ class TableStore:
         logger.info("wrote %d rows to %s", rows, path)
         return rows
 
-    def write_all(
-        self, tables: Mapping[str, DataFrame], mode: str = "replace", *, keep_going: bool = False
-    ) -> dict[str, int]:
-        """Write tables in order and return the rows written to each.
-
-        The first failure ends the load, unless ``keep_going`` is set: then it is logged and
-        recorded as :data:`FAILED`.
-        """
-        save_mode(mode)
-        rows = dict.fromkeys(tables, FAILED)
-        for name, df in tables.items():
-            try:
-                rows[name] = self.write(name, df, mode)
-            except Exception as error:
-                if not keep_going:
-                    raise
-                logger.error("table %s was not written: %s", name, error)
-        return rows
-
     def snapshot(self, name: str, df: DataFrame) -> DataFrame:
         """Replace a table with ``df`` and return it as read back."""
         self.write(name, df)

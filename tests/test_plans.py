@@ -8,7 +8,7 @@ from marketloom import catalog, cli
 from marketloom.plans import refresh
 from marketloom.plans.segmentation import run_segmentation
 from marketloom.reports.views import VIEWS
-from marketloom.schemas import STAR_TABLES
+from marketloom.schemas import SELLERS, STAR_TABLES
 from marketloom.sources.raw import RawTables
 from marketloom.sources.store import TableStore
 from marketloom.warehouse.star import FACT, DerivedStar, StoredStar
@@ -82,6 +82,13 @@ class TestCommandLine:
         assert "fashion" in capsys.readouterr().out
         assert store.read("top_categories").count() == 3
 
+    def test_ingested_files_can_be_queried(self, tmp_path, capsys):
+        (tmp_path / "sellers.csv").write_text(",".join(SELLERS) + "\ns1,01037,NA,AA\n")
+        cli.main(["ingest", "--input", str(tmp_path), "--output", f"{tmp_path}/raw"])
+        cli.main(["query", "dim_seller", "--input", f"{tmp_path}/raw"])
+        printed = capsys.readouterr().out.replace(" ", "")
+        assert "|sellers|1|4|1|" in printed and "|s1|01037|NULL|AA|" in printed
+
     def test_load_merge_segment_and_ask(self, messy, store, capsys):
         warehouse = ["--warehouse", store.root]
         cli.main(["load", "--input", messy, *warehouse])

@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from marketloom.models import centres
 from marketloom.reports import customers, products
 from marketloom.sources.raw import RawTables
+from marketloom.sources.scratch import materialize
 from marketloom.warehouse import fact
 from marketloom.warehouse.star import DerivedStar
 from tests.support import assert_same_rows, data_folder, plan_of, rows_of
@@ -99,6 +101,25 @@ def test_dimension_joins_have_a_shape_that_spark_can_split(cluster_like, report,
     assert "Join(skew=true)" in plan_of(result)
 
 
+def test_a_dense_zip_prefix_is_split_when_points_meet_their_centre(cluster_like, monkeypatch):
+    plans = []
+
+    def recording(df):
+        df.collect()
+        plans.append(plan_of(df))
+        return materialize(df)
+
+    monkeypatch.setattr(centres, "materialize", recording)
+    points = cluster_like.range(ROWS, numPartitions=8).selectExpr(
+        "string(if(id % 3 = 0, 0, id % 2000)) AS geolocation_zip_code_prefix",
+        "sin(id) AS geolocation_lat",
+        "cos(id * id) AS geolocation_lng",
+    )
+    centres.median_centres(points)
+    joins = [plan for plan in plans if "Join" in plan]
+    assert len(joins) == 2 and all("Join(skew=true)" in plan for plan in joins)
+
+
 def test_top_n_per_group_is_cut_down_before_the_shuffle(spark, messy):
     plan = plan_of(products.top_products_per_category(DerivedStar.from_parquet(spark, messy)))
     assert "row_number(), 3, Partial" in plan

@@ -8,7 +8,7 @@ from marketloom.sources.merged import MergedTable
 from marketloom.sources.raw import RawTables
 from marketloom.sources.reports import load_and_report
 from marketloom.sources.scratch import CHECKPOINT_SETTING, materialize
-from marketloom.sources.store import WriteModeError
+from marketloom.sources.sink import WriteModeError
 from tests.support import assert_same_rows, frame, rows_of
 
 ENTRIES = {"k": "string", "version": "int", "v": "string"}
@@ -123,12 +123,28 @@ class TestDatabase:
 
     def test_write_modes(self, spark, database):
         assert database.write("things", self.things(spark), "append") == 4
-        assert rows_of(database.query("SELECT COUNT(*) AS n FROM things")) == [(8,)]
+        assert database.count("things") == 8
         with pytest.raises(Exception, match="already exists"):
             database.write("things", self.things(spark), "fail")
         database.write("things", self.things(spark))
         assert database.read("things").count() == 4
 
+    def test_rows_that_a_repeated_task_doubled_are_written_afresh(self, spark, database):
+        repeats = [self.things(spark)]
+
+        class Unlucky(Database):
+            def count(self, table):
+                while repeats:
+                    self.write(table, repeats.pop(), "append")
+                return super().count(table)
+
+        Unlucky(spark, database.url).write("things", self.things(spark))
+        assert not repeats and database.count("things") == 4
+
+    def test_a_load_goes_on_after_a_table_that_exists(self, spark, database):
+        tables = {"things": spark.range(1), "others": spark.range(2)}
+        assert database.write_all(tables, "fail", keep_going=True) == {"things": -1, "others": 2}
+
     def test_connection_settings_stay_out_of_logs(self, spark):
         # The password is made up for the test.
         database = Database(spark, "jdbc:x:;password=made-up", {"password": "made-up"})
