@@ -1,52 +1,53 @@
 """Exact positions in a sort order that is too long for one task.
 
-A window over a whole table, or over a group that holds a third of it, is sorted by a single task.
-Here the rows are range-partitioned instead, each range is counted, and a row's position is the
-size of the ranges before it plus its place in its own range.
+A window over a whole table, or over a group that holds a third of it, runs in a single task. Here
+the rows are sorted across the cluster instead and cut into blocks. A row's position is the size of
+the blocks before it plus its place in its own block. With ``n`` rows there are about ``sqrt(n)``
+blocks of ``sqrt(n)`` rows, so both of those sums are short.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloom.sources.scratch import materialize
+from marketloom.functions.columns import ColumnOrName
+from marketloom.sources.scratch import materialize_and_measure
 
 
 class SortedRows:
-    """``rows`` in ascending order of the columns ``order``, apart for each group of ``by``.
+    """``rows`` in the given ``order``, apart for each group of ``by``.
 
-    ``order`` must be unique within a group. A row stands for ``weight`` consecutive positions, or
-    for one. Set ``fixed_groups`` if ``by`` holds a few labels chosen in code and not values from
-    the data; the table of range sizes is then bounded by the shuffle partitions and is broadcast.
-
-    The ranges are written out at once, because Spark draws their bounds afresh for every action.
+    ``order`` must leave no ties within a group. A row stands for ``weight`` consecutive positions,
+    or for one. The sorted rows are written out at once, because Spark partitions a sort afresh for
+    every action.
     """
 
     def __init__(
         self,
         rows: DataFrame,
-        order: Sequence[str],
+        order: Sequence[ColumnOrName],
         by: Sequence[str] = (),
         weight: str | None = None,
-        *,
-        fixed_groups: bool = False,
     ):
-        ranged = rows.repartitionByRange(*by, *order)
-        self._rows = materialize(ranged.withColumn("_range", F.spark_partition_id()))
-        self._order = list(order)
+        in_order = rows.orderBy(*by, *order).withColumn("_id", F.monotonically_increasing_id())
+        stored, n_rows = materialize_and_measure(in_order, F.count("*"))
+        self._rows = stored.withColumn("_block", F.expr(f"_id DIV {math.isqrt(n_rows) + 1}"))
         self._by = list(by)
         self._weight = F.col(weight) if weight else F.lit(1)
-        self._few_spans = fixed_groups or not by
 
     def numbered(self) -> DataFrame:
-        """Every row with its last ``position``, from 1, and its group's ``population``."""
+        """Every row with its group's ``population`` and its own last ``position``, from 1."""
         return self._number(self._spans())
 
-    def at(self, positions: Callable[[Column], Sequence[Column]]) -> DataFrame:
+    def at(
+        self, positions: Callable[[Column], Sequence[Column]], *, fixed_groups: bool = False
+    ) -> DataFrame:
         """The rows at ``positions(population)`` of each group; ``pick`` indexes that list.
 
-        Only the ranges that hold a wanted position are sorted.
+        Only blocks that hold a wanted position are numbered. Set ``fixed_groups`` if the groups are
+        a few labels chosen in code: the list of those blocks is then short, and is broadcast.
         """
         start, end = F.col("_before"), F.col("_before") + F.col("_size")
         spans = (
@@ -56,21 +57,27 @@ class SortedRows:
         )
         last = F.col("position")
         return (
-            self._number(spans)
+            self._number(F.broadcast(spans) if fixed_groups else spans)
             .select("*", F.posexplode("_wanted").alias("pick", "_position"))
             .filter(F.col("_position").between(last - self._weight + 1, last))
             .drop("_wanted", "_position")
         )
 
     def _spans(self) -> DataFrame:
-        """Per group and range: its size, the size of all before it, and the group's total."""
-        in_order = Window.partitionBy(*self._by).orderBy("_range")
+        """Each group's part of each block: its ids, its size, and the size of all before it."""
+        in_order = Window.partitionBy(*self._by).orderBy("_block")
         whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return (
-            self._rows.groupBy(*self._by, "_range")
-            .agg(F.sum(self._weight).alias("_size"))
+            self._rows.groupBy(*self._by, "_block")
+            .agg(
+                F.min("_id").alias("_first"),
+                F.max("_id").alias("_last"),
+                F.sum(self._weight).alias("_size"),
+            )
             .select(
-                self._span().alias("_span"),
+                F.col("_block").alias("_of_block"),
+                "_first",
+                "_last",
                 "_size",
                 (F.sum("_size").over(in_order) - F.col("_size")).alias("_before"),
                 F.sum("_size").over(whole_group).alias("population"),
@@ -79,17 +86,12 @@ class SortedRows:
 
     def _number(self, spans: DataFrame) -> DataFrame:
         so_far = (
-            Window.partitionBy("_range", *self._by)
-            .orderBy(*self._order)
+            Window.partitionBy("_block", "_first")
+            .orderBy("_id")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
-        spans = F.broadcast(spans) if self._few_spans else spans
         return (
-            self._rows.join(spans, self._span() == F.col("_span"))
+            self._rows.join(spans, F.expr("_block = _of_block AND _id BETWEEN _first AND _last"))
             .withColumn("position", F.col("_before") + F.sum(self._weight).over(so_far))
-            .drop("_range", "_span", "_size", "_before")
+            .drop("_id", "_block", "_of_block", "_first", "_last", "_size", "_before")
         )
-
-    def _span(self) -> Column:
-        # Structs compare null fields as equal, so a null group joins like any other.
-        return F.struct(*self._by, "_range")

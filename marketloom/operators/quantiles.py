@@ -55,7 +55,7 @@ def grouped_quantiles(
 
     present = without_nan(df.select(*by, value)).filter(F.col(value).isNotNull())
     counts = present.groupBy(*by, value).agg(F.count("*").alias("_count"))
-    picked = SortedRows(counts, [value], by, "_count", fixed_groups=fixed_groups).at(neighbours)
+    picked = SortedRows(counts, [value], by, "_count").at(neighbours, fixed_groups=fixed_groups)
     return picked.groupBy(*by).agg(
         *(interpolated(index).alias(name) for index, name in enumerate(fractions))
     )

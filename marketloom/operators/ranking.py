@@ -1,13 +1,15 @@
 """Top-n lists, percent ranks and equal-count buckets, none of which sorts a table in one task."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from decimal import Decimal
 from functools import partial
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from marketloom.functions.columns import ColumnOrName, as_column, named
+from marketloom.functions.columns import named
 from marketloom.operators.ordering import SortedRows
 
 
@@ -35,26 +37,13 @@ def top_levels(df: DataFrame, value: str, n: int, rank: str = "rank") -> DataFra
     return df.join(F.broadcast(levels), F.col(value).eqNullSafe(F.col("_level"))).drop("_level")
 
 
-def sort_key(value: ColumnOrName, tie_break: str, *, nulls_first: bool = False) -> Column:
-    """A struct that sorts by ``value`` and then by a unique ``tie_break``, nulls last."""
-    value = as_column(value)
-    return F.struct(
-        (value.isNotNull() if nulls_first else value.isNull()).alias("tier"),
-        value.alias("value"),
-        F.col(tie_break).isNull().alias("anonymous"),
-        F.col(tie_break).alias("tie_break"),
-    )
-
-
 def top_percent(df: DataFrame, value: str, key: str, share: float, tiles: int) -> DataFrame:
     """The rows whose percent rank by ``value`` is at least ``1 - share``. Null is highest.
 
     Adds ``n_lower`` (rows with a smaller value), ``population`` and ``tile``, which is the
     ``ntile(tiles)`` by value and then by the unique ``key``.
     """
-    flagged = df.withColumns({"_unset": F.isnull(value), "_anonymous": F.isnull(key)})
-    in_order = SortedRows(flagged, ["_unset", value, "_anonymous", key])
-    ranked = in_order.numbered().drop("_unset", "_anonymous")
+    ranked = SortedRows(df, [F.asc_nulls_last(value), F.asc_nulls_last(key)]).numbered()
     position, population = F.col("position"), F.col("population")
     needed = F.lit(1 - Decimal(str(share))) * F.greatest(population - 1, F.lit(1))
     levels = (
@@ -63,18 +52,33 @@ def top_percent(df: DataFrame, value: str, key: str, share: float, tiles: int) -
         .filter(F.col("n_lower") >= needed)
         .drop("population")
     )
-    tile = sum((position > end).cast("int") for end in _ntile_ends(tiles, population)) + F.lit(1)
     return (
         ranked.filter(position > needed)
         .join(levels, F.col(value).eqNullSafe(F.col("_level")))
         .drop("_level")
-        .withColumn("tile", tile)
+        .withColumn("tile", bucket_number(position > end for end in _ntile_ends(tiles, population)))
     )
 
 
-def with_ntiles(df: DataFrame, keys: Mapping[str, Column], tiles: int) -> DataFrame:
-    """Add SQL's ``ntile(tiles)`` over each named :func:`sort_key`: larger tiles come first."""
-    return df.withColumns(_buckets(df, keys, partial(_ntile_ends, tiles), tiles)[0])
+def with_ntiles(
+    df: DataFrame,
+    metrics: Mapping[str, Column],
+    tie_break: str,
+    tiles: int,
+    nulls_first: Collection[str] = (),
+) -> DataFrame:
+    """Add SQL's ``ntile(tiles)`` by each named metric and then by the unique ``tie_break``.
+
+    Nulls sort last, except in the metrics named in ``nulls_first``.
+    """
+    values = _stack(df, metrics, tie_break)
+    cuts = _last_rows(values, partial(_ntile_ends, tiles), nulls_first)
+    return df.withColumns(
+        {
+            name: _bucket(metric, tie_break, cuts[name], name in nulls_first)
+            for name, metric in metrics.items()
+        }
+    )
 
 
 def with_rank_scores(
@@ -86,18 +90,16 @@ def with_rank_scores(
     values are ranked by the unique ``tie_break`` and so may score differently. A null, or a value
     with nothing to be ranked against, gets the middle score.
     """
-    keys = {
-        name: F.when(metric.isNotNull(), sort_key(metric, tie_break))
-        for name, metric in metrics.items()
-    }
-    buckets, populations = _buckets(df, keys, partial(_score_ends, levels), levels)
+    values = _stack(df, metrics, tie_break).filter(F.col("value").isNotNull())
+    cuts = _last_rows(values, partial(_score_ends, levels))
     middle = F.lit(middle_score(levels))
-    return df.withColumns(
-        {
-            name: F.coalesce(bucket, middle) if populations[name] > 1 else middle
-            for name, bucket in buckets.items()
-        }
-    )
+
+    def score(metric: Column, own: list[Row]) -> Column:
+        if not own or own[0].population == 1:
+            return middle
+        return F.when(metric.isNull(), middle).otherwise(_bucket(metric, tie_break, own))
+
+    return df.withColumns({name: score(metric, cuts[name]) for name, metric in metrics.items()})
 
 
 def middle_score(levels: int) -> int:
@@ -105,41 +107,43 @@ def middle_score(levels: int) -> int:
     return levels // 2 + 1
 
 
-def bucket_by_cuts(value: Column, cuts: Sequence[Column]) -> Column:
-    """The number, from 1, of the first ascending cut that ``value`` does not exceed."""
-    bucket = F.when(value.isNull(), None)
-    for number, cut in enumerate(cuts, 1):
-        bucket = bucket.when(value <= cut, number)
-    return bucket.otherwise(len(cuts) + 1)
+def bucket_number(is_beyond_cut: Iterable[Column]) -> Column:
+    """A row's bucket, from 1, given for each cut between buckets whether the row lies beyond it."""
+    return sum((beyond.cast("int") for beyond in is_beyond_cut), F.lit(1))
 
 
-def _buckets(
-    df: DataFrame, keys: Mapping[str, Column], ends: Callable[[Column], list[Column]], count: int
-) -> tuple[dict[str, Column], dict[str, int]]:
-    """Per sort key, an expression for the row's bucket, and the number of rows that have the key.
+def _stack(df: DataFrame, metrics: Mapping[str, Column], tie_break: str) -> DataFrame:
+    wide = df.select(F.col(tie_break).alias("tie_break"), *named(**metrics))
+    return wide.unpivot("tie_break", None, "name", "value")
 
-    A bucket is fixed by the row that ends it. Only those ``count - 1`` rows per key are fetched,
-    and every row is compared with them where it lies, so no rank has to be joined back.
-    """
-    if count < 2:
-        raise ValueError(f"at least two buckets are needed, not {count}")
-    stacked = (
-        df.select(*named(**keys))
-        .unpivot([], None, "name", "key")
-        .dropna(subset="key")
-        .select("name", "key.*")
+
+def _last_rows(
+    values: DataFrame, ends: Callable[[Column], list[Column]], nulls_first: Collection[str] = ()
+) -> dict[str, list[Row]]:
+    """Per metric, the rows that end each bucket but the last. All metrics share one sort."""
+    goes_first = F.col("value").isNull() & F.col("name").isin(list(nulls_first))
+    order = [F.asc_nulls_last("value"), F.asc_nulls_last("tie_break")]
+    in_order = SortedRows(values, [goes_first.desc(), *order] if nulls_first else order, ["name"])
+    found = defaultdict(list)
+    for row in in_order.at(ends, fixed_groups=True).collect():
+        found[row.name].append(row)
+    return found
+
+
+def _bucket(metric: Column, tie_break: str, cuts: list[Row], nulls_first: bool = False) -> Column:
+    """Every row is compared with the few cut rows where it lies, so no rank is joined back."""
+    return bucket_number(
+        _follows(metric, cut.value, nulls_first)
+        | (metric.eqNullSafe(F.lit(cut.value)) & _follows(F.col(tie_break), cut.tie_break))
+        for cut in cuts
     )
-    parts = stacked.drop("name").schema.toNullable()
-    in_order = SortedRows(stacked, parts.names, ["name"], fixed_groups=True)
-    last_rows = sorted(in_order.at(ends).collect(), key=lambda row: row.pick)
-
-    buckets, populations = {}, {}
-    for name, key in keys.items():
-        own = [row for row in last_rows if row.name == name]
-        cuts = [F.struct(*(F.lit(row[part]) for part in parts.names)).cast(parts) for row in own]
-        buckets[name] = bucket_by_cuts(key.cast(parts), cuts)
-        populations[name] = own[0].population if own else 0
-    return buckets, populations
+
+
+def _follows(column: Column, value: Any, nulls_first: bool = False) -> Column:
+    """Whether ``column`` sorts after ``value``; either may be null."""
+    if value is None:
+        return column.isNotNull() & F.lit(nulls_first)
+    return F.coalesce(column > F.lit(value), F.lit(not nulls_first))
 
 
 def _ntile_ends(tiles: int, population: Column) -> list[Column]:

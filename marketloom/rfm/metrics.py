@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.dates import day_of
@@ -10,7 +10,7 @@ from marketloom.functions.numeric import money_sum_or_zero
 from marketloom.functions.orders import is_delivered
 from marketloom.operators.cleaning import without_nan
 from marketloom.schemas import require_columns
-from marketloom.sources.scratch import materialize
+from marketloom.sources.scratch import materialize_and_measure
 from marketloom.warehouse.star import Star
 
 PERSON = "customer_unique_id"
@@ -70,13 +70,6 @@ def with_recency(totals: DataFrame, snapshot_date: date | None = None) -> DataFr
     are written out and the date is observed on the way; later passes then read the small table.
     """
     if snapshot_date is None:
-        totals, snapshot_date = materialize_with_latest(totals, "last_purchase_date")
+        totals, snapshot_date = materialize_and_measure(totals, F.max("last_purchase_date"))
     recency = F.datediff(F.lit(snapshot_date), "last_purchase_date").alias("recency")
     return totals.select(PERSON, recency, "frequency", "monetary")
-
-
-def materialize_with_latest(rows: DataFrame, day: str) -> tuple[DataFrame, date | None]:
-    """``rows`` written to scratch, and their latest ``day`` as seen during that write."""
-    seen = Observation()
-    stored = materialize(rows.observe(seen, F.max(day).alias("latest")))
-    return stored, seen.get["latest"]

@@ -13,15 +13,10 @@ from pyspark.sql import functions as F
 from marketloom.functions.columns import recode
 from marketloom.functions.numeric import money_sum
 from marketloom.functions.orders import order_payment
-from marketloom.operators.ranking import (
-    bucket_by_cuts,
-    middle_score,
-    sort_key,
-    with_ntiles,
-    with_rank_scores,
-)
-from marketloom.rfm.metrics import PERSON, buyer_metrics, materialize_with_latest
+from marketloom.operators.ranking import bucket_number, middle_score, with_ntiles, with_rank_scores
+from marketloom.rfm.metrics import PERSON, buyer_metrics
 from marketloom.schemas import require_columns
+from marketloom.sources.scratch import materialize_and_measure
 from marketloom.warehouse.star import Star
 
 LEVELS = 5
@@ -83,8 +78,8 @@ def approx_score_rfm(
         if n < 2:
             return middle
         last_ranks = (1 + level * (n - 1) // levels for level in range(1, levels))
-        cuts = [F.lit(quantiles[round((rank - 0.5) / n * _QUANTILE_STEPS)]) for rank in last_ranks]
-        return F.coalesce(bucket_by_cuts(places[score], cuts), middle)
+        cuts = (quantiles[round((rank - 0.5) / n * _QUANTILE_STEPS)] for rank in last_ranks)
+        return F.coalesce(bucket_number(places[score] > cut for cut in cuts), middle)
 
     return rfm.withColumns({score: scored(score) for score in places})
 
@@ -111,7 +106,7 @@ def quintile_cells(star: Star, payment_grain: str = "line") -> DataFrame:
     """The analyst's variant: all statuses, line-level payments, ``ntile`` scores, no segments."""
     customers = star.dimension("dim_customer").withColumn("is_known", F.lit(True))
     # Orders of unknown customers score no one, but they can be the latest purchase.
-    totals, latest = materialize_with_latest(
+    totals, latest = materialize_and_measure(
         star.orders("customer_id", "date_id", "payment_value")
         .join(customers, "customer_id", "left")
         .groupBy("is_known", PERSON)
@@ -120,19 +115,20 @@ def quintile_cells(star: Star, payment_grain: str = "line") -> DataFrame:
             F.count("*").alias("frequency"),
             money_sum(order_payment(payment_grain)).alias("monetary"),
         ),
-        "last",
+        F.max("last"),
     )
     recency = F.datediff(F.lit(latest), "last").alias("recency_days")
     people = totals.filter("is_known").select(PERSON, recency, "frequency", "monetary")
-    keys = {
-        "r_score": sort_key(-F.col("recency_days"), PERSON, nulls_first=True),
-        "f_score": sort_key("frequency", PERSON),
-        "m_score": sort_key("monetary", PERSON),
-    }
-    return with_ntiles(people, keys, LEVELS).withColumn("rfm_cell", F.concat(*keys))
+    merits = {score: _merit(score, "recency_days") for score in SCORED_METRICS}
+    scored = with_ntiles(people, merits, PERSON, LEVELS, nulls_first=["r_score"])
+    return scored.withColumn("rfm_cell", F.concat(*merits))
 
 
-def _merit(score: str) -> Column:
+def _merit(score: str, recency: str = "recency") -> Column:
     """The metric behind a score, signed so that more is better."""
-    metric = F.col(SCORED_METRICS[score])
-    return -metric if score == "r_score" else metric
+    return {
+        "r_score": -F.col(recency),
+        # Sorted together with money, a bigint would widen both beyond Spark's fast decimals.
+        "f_score": F.col("frequency").cast("decimal(16,0)"),
+        "m_score": F.col("monetary"),
+    }[score]

@@ -17,10 +17,10 @@ from marketloom.functions.numeric import (
 from marketloom.operators.quantiles import column_quantiles
 from marketloom.operators.ranking import with_rank_scores
 from marketloom.operators.statistics import describe, grand_total, histograms
-from marketloom.rfm.metrics import METRICS, PERSON, materialize_with_latest
+from marketloom.rfm.metrics import METRICS, PERSON
 from marketloom.rfm.scoring import LEVELS, SCORED_METRICS, segment_of
 from marketloom.schemas import MONEY
-from marketloom.sources.scratch import materialize
+from marketloom.sources.scratch import materialize, materialize_and_measure
 
 # What marketing is advised to do with each segment.
 SEGMENT_ACTIONS = {
@@ -165,7 +165,7 @@ def segment_migration(purchases: DataFrame, days: int = 180) -> DataFrame:
 
     The earlier segments are scored afresh among those who had bought by then; the rest are 'New'.
     """
-    purchases, latest = materialize_with_latest(purchases.drop("order_id"), "date_id")
+    purchases, latest = materialize_and_measure(purchases.drop("order_id"), F.max("date_id"))
     cutoff = latest and latest - timedelta(days=days)
     day = F.unix_date("date_id")
     earlier_day = F.when(F.col("date_id") <= F.lit(cutoff), day)

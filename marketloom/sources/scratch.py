@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from marketloom.sources import files
 
@@ -29,6 +30,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def materialize_and_measure(df: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """:func:`materialize`, and the value of one aggregate that is observed during the write."""
+    seen = Observation()
+    stored = materialize(df.observe(seen, aggregate.alias("value")))
+    return stored, seen.get["value"]
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -15,13 +15,7 @@ from marketloom.operators.quantiles import (
     grouped_quantiles,
     with_quantile_bins,
 )
-from marketloom.operators.ranking import (
-    sort_key,
-    top_levels,
-    top_percent,
-    with_ntiles,
-    with_rank_scores,
-)
+from marketloom.operators.ranking import top_levels, top_percent, with_ntiles, with_rank_scores
 from marketloom.schemas import MONEY
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -67,7 +61,7 @@ def test_rank_scores(unmerged, n, levels):
 def test_rank_scores_and_ntiles_place_the_spare_rows_differently(spark):
     table = frame(spark, [(str(i), i) for i in range(7)], PEOPLE)
     scored = with_rank_scores(table, {"score": F.col("value")}, "id", 5)
-    both = with_ntiles(scored, {"tile": sort_key("value", "id")}, 5).orderBy("id").collect()
+    both = with_ntiles(scored, {"tile": F.col("value")}, "id", 5).orderBy("id").collect()
     assert [row.score for row in both] == [1, 1, 2, 3, 4, 5, 5]
     assert [row.tile for row in both] == [1, 1, 2, 2, 3, 4, 5]
 
@@ -81,11 +75,20 @@ def test_a_lone_value_gets_the_middle_score(spark):
 @pytest.mark.parametrize("n", [2, 203])
 def test_ntiles_put_null_values_and_ids_last(unmerged, n):
     rows = [*people(n), (None, 1)]
-    tiled = with_ntiles(frame(unmerged, rows, PEOPLE), {"tile": sort_key("value", "id")}, 5)
+    tiled = with_ntiles(frame(unmerged, rows, PEOPLE), {"tile": F.col("value")}, "id", 5)
     expected = zip(sorted(rows, key=nulls_last), tiles_of(len(rows), 5))
     assert_same_rows(rows_of(tiled), [(*row, tile) for row, tile in expected])
 
 
+@pytest.mark.parametrize(
+    "nulls_first, tiles", [([], [2, 2, 3, 3, 1, 1]), (["t"], [1, 1, 2, 2, 3, 3])]
+)
+def test_a_tile_can_end_among_the_nulls(spark, nulls_first, tiles):
+    table = frame(spark, list(zip("abcdef", [None] * 4 + [7, 8])), PEOPLE)
+    tiled = with_ntiles(table, {"t": F.col("value")}, "id", 3, nulls_first)
+    assert [row.t for row in tiled.orderBy("id").collect()] == tiles
+
+
 def test_top_percent_keeps_or_drops_a_tie_as_a_whole(unmerged):
     rows = sorted(people(200), key=nulls_last)
     values = [value for _, value in rows]
