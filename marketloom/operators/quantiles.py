@@ -16,7 +16,7 @@ from marketloom.functions.columns import as_column
 from marketloom.operators.cleaning import without_nan
 from marketloom.operators.frames import union_all
 from marketloom.operators.ordering import SortedRows
-from marketloom.sources.scratch import materialize
+from marketloom.sources.scratch import materialize, scratch_scope
 
 Quantile = Decimal | float | None
 
@@ -61,6 +61,7 @@ def grouped_quantiles(
     )
 
 
+@scratch_scope()
 def column_quantiles(
     tables: Sequence[DataFrame], fractions: Sequence[float]
 ) -> dict[str, tuple[Quantile, ...]]:

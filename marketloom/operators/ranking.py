@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.columns import named
 from marketloom.operators.ordering import SortedRows
+from marketloom.sources.scratch import scratch_scope
 
 
 def top_n_per_group(
@@ -117,6 +118,7 @@ def _stack(df: DataFrame, metrics: Mapping[str, Column], tie_break: str) -> Data
     return wide.unpivot("tie_break", None, "name", "value")
 
 
+@scratch_scope()
 def _last_rows(
     values: DataFrame, ends: Callable[[Column], list[Column]], nulls_first: Collection[str] = ()
 ) -> dict[str, list[Row]]:

@@ -4,9 +4,18 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# Fixed when the session starts.
+START_SETTINGS = {
+    # Recording the Python call site of every column expression slows plan building.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A full refresh generates several hundred classes; the default cache keeps only 100.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+# Used only where neither the cluster nor the caller has made a choice.
+SQL_DEFAULTS = {
     # Splitting a hot join key is worth an extra shuffle further down the plan.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Joins whose partitions all turn out this small are hashed instead of sorted.
@@ -16,12 +25,6 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python call site of every column expression slows plan building.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A full refresh generates several hundred classes; the default cache keeps only 100.
-    "spark.sql.codegen.cache.maxEntries": "4000",
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -32,4 +35,8 @@ def build_session(
     builder = SparkSession.builder.appName("marketloom")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in SQL_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

@@ -1,5 +1,7 @@
 """File checks through Hadoop's file system API, so that any URI Spark can read works."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -47,13 +49,14 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that goes away when the application exits. It must not exist yet."""
+def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], object]:
+    """Create a new folder that goes away at exit, or when the returned function is called."""
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    return lambda: file_system.delete(location, True)
 
 
 def _locate(spark: SparkSession, path: str):

@@ -55,6 +55,10 @@ class MergedTable:
         revision = self._last(_REVISION) + 1
         conform(rows, self.schema).write.parquet(self._in_log(f"{_REVISION}{revision}"))
 
+    def exists(self) -> bool:
+        """Whether anything has been written."""
+        return self.store.exists(self.name) or self._last(_REVISION) > 0
+
     def read(self) -> DataFrame:
         """The current rows; none if nothing has been written."""
         compacted = self._last(_COMPACTED)
@@ -67,13 +71,14 @@ class MergedTable:
         changes = log.filter(F.col("revision") > compacted)
         return self.store.spark.sql(self._overlay("{base}", "{new}"), base=base, new=changes)
 
-    def compact(self) -> None:
+    def compact(self, after_upserts: int = 1) -> None:
         """Write the current rows out whole, so that :meth:`read` has only later upserts to overlay.
 
-        The copy is used once it is complete, and nothing is removed, so readers are not disturbed.
+        Does nothing until that many upserts have piled up. The copy is used once it is complete,
+        and nothing is removed, so readers are not disturbed.
         """
         revision = self._last(_REVISION)
-        if revision > self._last(_COMPACTED):
+        if revision - self._last(_COMPACTED) >= max(after_upserts, 1):
             self.store.write(self._copy_name(revision), self.read(), "replace", self.partition_by)
             files.touch(self.store.spark, self._in_log(f"{_COMPACTED}{revision}"))
 

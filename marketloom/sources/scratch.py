@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -10,14 +13,26 @@ from marketloom.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder below the session's checkpoint folder, kept until the application exits."""
     folder = files.join(_checkpoint_root(spark), f"marketloom-{uuid.uuid4().hex}")
-    files.make_temporary_folder(spark, folder)
+    remove = files.make_temporary_folder(spark, folder)
+    if scope := _scope.get():
+        scope.callback(remove)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that are made inside the block as soon as it ends."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and return it as a scan of a scratch Parquet table.
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.columns import named
 from marketloom.functions.dates import month_of
 from marketloom.functions.numeric import money_sum, or_zero
 from marketloom.functions.orders import (
@@ -22,7 +21,7 @@ from marketloom.sources.merged import MergedTable
 from marketloom.sources.raw import RawTables
 from marketloom.sources.scratch import materialize
 from marketloom.sources.store import TableStore
-from marketloom.streaming.runner import keep_current
+from marketloom.streaming.runner import first_arrivals, keep_current
 from marketloom.warehouse.fact import order_headers
 from marketloom.warehouse.star import DerivedStar, StoredStar, with_purchase_month
 from marketloom.warehouse.updates import VERSION, extend_calendar
@@ -69,7 +68,7 @@ def track_order_state(
     details = [column for column in ORDER_UPDATES if column != "order_id"]
     version = F.struct(*VERSION, *(column for column in details if column not in VERSION))
     state = (
-        updates.dropDuplicates(["update_id"])
+        first_arrivals(updates, "update_id")
         .groupBy("order_id")
         .agg(F.max(version).alias("newest"), F.count("*").alias("n_versions"))
         .select("order_id", *(f"newest.{column}" for column in details), "n_versions")
@@ -81,20 +80,17 @@ def track_monthly_active(
     orders: DataFrame, customers: DataFrame, store: TableStore, every: str | None = None
 ) -> MergedTable:
     """Keep each month's exact numbers of orders and of buyers."""
-    # A stream has no distinct count. Each order is turned into a sighting of itself and one of its
-    # buyer, and only the first sighting of each in a month is let through to be counted.
-    sightings = F.array(
-        F.struct(*named(is_order=F.lit(True), id=F.col("order_id"))),
-        F.struct(*named(is_order=F.lit(False), id=F.col(PERSON))),
-    )
-    monthly = (
+    placed = (
         orders.filter(F.col("order_purchase_timestamp").isNotNull())
         .join(customers, "customer_id")
-        .select(purchase_month().alias("month"), F.inline(sightings))
-        .filter(F.col("id").isNotNull())
-        .dropDuplicates()
+        .select(purchase_month().alias("month"), PERSON)
+    )
+    # A stream has no distinct count, so each buyer's first order of a month is counted once more.
+    buyers = first_arrivals(placed.dropna(subset=PERSON), "month", PERSON)
+    monthly = (
+        union_all([placed.select("month"), buyers])
         .groupBy("month")
-        .agg(F.count_if("is_order").alias("n_orders"), F.count_if(~F.col("is_order")).alias("mac"))
+        .agg(F.count_if(F.col(PERSON).isNull()).alias("n_orders"), F.count(PERSON).alias("mac"))
     )
     return keep_current(_table(store, "monthly_active", monthly, "month"), monthly, every=every)
 
@@ -104,37 +100,42 @@ def track_rolling_revenue(
 ) -> MergedTable:
     """Keep the number and sum of the payments of the trailing thirty days, for every such day.
 
-    Each batch's daily totals are stored under its batch id, which makes a replay harmless. That
-    takes the place of streaming state, so payments can be summed per order before they are joined.
+    A stored table of daily totals takes the place of streaming state, so that payments can be
+    summed per order before they are joined. Each day remembers the last batch that was added to
+    it, which makes a replay harmless.
     """
-    subtotals = MergedTable(
-        store,
-        "daily_revenue",
-        {"batch_id": "bigint", "d": "date", "n_payments": "bigint", "paid": MONEY},
-        key=["batch_id", "d"],
-    )
-    rolling = MergedTable(
-        store,
-        "rolling_revenue",
-        {"d": "date", "n_payments": "bigint", "rolling_30d_revenue": MONEY},
-        key=["d"],
-    )
+    counted = {"d": "date", "n_payments": "bigint"}
+    daily = MergedTable(store, "daily_revenue", counted | {"paid": MONEY, "batch": "bigint"}, ["d"])
+    rolling = MergedTable(store, "rolling_revenue", counted | {"rolling_30d_revenue": MONEY}, ["d"])
     dates = orders.select("order_id", purchase_date().alias("d")).filter(F.col("d").isNotNull())
-    totals = (F.sum("n_payments").alias("n_payments"), money_sum("paid").alias("paid"))
 
-    def to_windows(batch: DataFrame, batch_id: int) -> DataFrame:
-        per_order = (
+    def add_to_days(batch: DataFrame, batch_id: int) -> None:
+        daily.upsert(
             batch.filter(F.col("payment_value").isNotNull())
             .groupBy("order_id")
-            .agg(F.count("*").alias("n_payments"), money_sum("payment_value").alias("paid"))
+            .agg(F.count("*").alias("n"), money_sum("payment_value").alias("amount"))
+            .join(dates, "order_id")
+            .groupBy("d")
+            .agg(F.sum("n").alias("n"), money_sum("amount").alias("amount"))
+            .join(daily.read(), "d", "left")
+            .filter(~F.col("batch").eqNullSafe(batch_id))
+            .withColumn("n_payments", or_zero("n_payments") + F.col("n"))
+            .withColumn("paid", or_zero("paid") + F.col("amount"))
+            .withColumn("batch", F.lit(batch_id))
         )
-        per_day = per_order.join(dates, "order_id").groupBy("d").agg(*totals)
-        subtotals.upsert(per_day.withColumn("batch_id", F.lit(batch_id)))
-        windows = spread_over_windows(subtotals.read(), "d", ROLLING_DAYS).groupBy("d")
+        daily.compact(after_upserts=100)
+
+    def to_windows(batch: DataFrame, batch_id: int) -> DataFrame:
+        add_to_days(batch, batch_id)
         return (
-            windows.agg(*totals, F.max("batch_id").alias("last_changed"))
+            spread_over_windows(daily.read(), "d", ROLLING_DAYS)
+            .groupBy("d")
+            .agg(
+                F.sum("n_payments").alias("n_payments"),
+                money_sum("paid").alias("rolling_30d_revenue"),
+                F.max("batch").alias("last_changed"),
+            )
             .filter(F.col("last_changed") == batch_id)
-            .withColumnRenamed("paid", "rolling_30d_revenue")
         )
 
     return keep_current(rolling, payments, to_windows, every)

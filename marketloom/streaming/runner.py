@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketloom.schemas import RAW_TABLES, ddl
 from marketloom.sources import files
@@ -11,6 +12,8 @@ from marketloom.sources.merged import MergedTable
 # Keeps a backlog from becoming one enormous batch.
 FILES_PER_BATCH = 1000
 
+SALTS = 128
+
 
 def read_stream(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH
@@ -24,6 +27,16 @@ def read_stream(
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
+def first_arrivals(stream: DataFrame, *key: str) -> DataFrame:
+    """The first row of each ``key`` that the stream ever delivers.
+
+    A streaming ``dropDuplicates`` sends all of a key's rows to one task. A salted pass comes first,
+    after which no key has more than :data:`SALTS` rows left.
+    """
+    salted = stream.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(SALTS)))
+    return salted.dropDuplicates([*key, "_salt"]).drop("_salt").dropDuplicates(list(key))
+
+
 def keep_current(
     table: MergedTable,
     stream: DataFrame,

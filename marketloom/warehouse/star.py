@@ -145,11 +145,11 @@ class StoredStar(Star):
 
     def dimension(self, name: str) -> DataFrame:
         if name == self.calendar.name:
-            return self.calendar.read()
+            return self._current(self.calendar)
         return self.store.read(name, DIMENSIONS[name])
 
     def fact(self, *columns: str) -> DataFrame:
-        return self.lines.read().select(*(columns or FACT_ORDER_ITEM))
+        return self._current(self.lines).select(*(columns or FACT_ORDER_ITEM))
 
     def register(self, database: str | None = None) -> None:
         """As views of SQL text, so that each use sees the files as they are then.
@@ -173,6 +173,11 @@ class StoredStar(Star):
         # Read with its declared schema, a stored table would show a missing column as nulls.
         require_columns(self.store.read(table), columns)
 
+    def _current(self, table: MergedTable) -> DataFrame:
+        if not table.exists():
+            raise FileNotFoundError(f"no table {table.name!r} in {self.store.root}")
+        return table.read()
+
 
 def view_name(name: str, database: str | None = None) -> str:
     """How SQL names a view of this session, or of a ``database`` in Spark's catalog."""

@@ -3,11 +3,12 @@ from urllib.parse import urlparse
 
 import pytest
 
+from marketloom.sources import files
 from marketloom.sources.database import Database
 from marketloom.sources.merged import MergedTable
 from marketloom.sources.raw import RawTables
 from marketloom.sources.reports import load_and_report
-from marketloom.sources.scratch import CHECKPOINT_SETTING, materialize
+from marketloom.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_scope
 from marketloom.sources.sink import WriteModeError
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -60,6 +61,16 @@ def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark):
     assert paths and all(path.startswith(urlparse(root).path) for path in paths)
 
 
+def test_a_scope_removes_its_own_intermediate_results_and_no_others(spark):
+    before = materialize(spark.range(1))
+    with scratch_scope():
+        inside = materialize(before).inputFiles()
+        assert all(files.exists(spark, path) for path in inside)
+    after = materialize(before)
+    assert not any(files.exists(spark, path) for path in inside)
+    assert before.count() == after.count() == 1
+
+
 def test_a_verified_raw_table_must_have_its_columns(spark, tmp_path):
     spark.range(1).toDF("seller_id").write.parquet(f"{tmp_path}/sellers.parquet")
     with pytest.raises(KeyError, match="seller_state"):

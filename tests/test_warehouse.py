@@ -62,6 +62,12 @@ def test_reports_agree_on_a_stored_and_a_derived_star(raw, loaded, report):
     assert_same_rows(rows_of(report(loaded)), rows_of(report(DerivedStar(raw))))
 
 
+@pytest.mark.parametrize("name", STAR_TABLES)
+def test_a_warehouse_that_was_never_loaded_does_not_read_as_empty(store, name):
+    with pytest.raises(FileNotFoundError):
+        StoredStar(store).table(name)
+
+
 def test_a_month_filter_prunes_the_stored_fact(spark, loaded):
     loaded.register()
     march = spark.sql(f"SELECT price FROM {FACT} WHERE purchase_month = DATE '2023-03-01'")
