@@ -9,14 +9,15 @@ from marketloom.schemas import RAW_TABLES, ddl
 from marketloom.sources import files
 from marketloom.sources.merged import MergedTable
 
-# Keeps a backlog from becoming one enormous batch.
-FILES_PER_BATCH = 1000
+# Cuts a backlog into batches. A stateful stream runs without adaptive execution, so this is also
+# what limits the rows that one hot join key can send to a task.
+BYTES_PER_BATCH = 4 * 1024**3
 
 SALTS = 128
 
 
 def read_stream(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, folder: str, table: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files at ``<folder>/<table>.parquet``, present and future, as a stream."""
     if not files.exists(spark, folder):
@@ -24,7 +25,7 @@ def read_stream(
     # Spark streams a plain path only if it is a folder. As a pattern it may be one file too.
     pattern = files.join(folder, f"{{{table}.parquet}}")
     reader = spark.readStream.schema(ddl(RAW_TABLES[table]))
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
 
 
 def first_arrivals(stream: DataFrame, *key: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The star schema's rules. Parquet enforces none, so each is a query that counts violations."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.numeric import or_zero
@@ -37,17 +37,18 @@ def source_checks(raw: RawTables) -> DataFrame:
     return union_all([key_checks(keyed), _translation_check(raw), fact_source_checks(raw)])
 
 
-def star_key_checks(star: Star, lines: DataFrame | None = None) -> DataFrame:
+def star_key_checks(star: Star) -> DataFrame:
     """Repeated ids in the dimensions, and lines that point to an id that its dimension lacks."""
     dimensions = {entity: star.dimension(f"dim_{entity}") for entity in ENTITIES}
-    return key_checks(dimensions, lines or star.fact(*(f"{entity}_id" for entity in ENTITIES)))
+    return key_checks(dimensions, star.fact(*(f"{entity}_id" for entity in ENTITIES)))
 
 
 def constraint_report(star: Star, items: DataFrame) -> DataFrame:
     """Violations of every key, foreign key and grain rule of a star built from ``items``."""
-    lines = star.fact(*LINE_KEY, *(f"{entity}_id" for entity in ENTITIES))
+    # With a column of the order, so that a repeated order shows as repeated lines.
+    lines = star.fact(*LINE_KEY, "customer_id")
     # The calendar is generated, so its days cannot repeat.
-    keys = star_key_checks(star, lines).filter(F.col("check_name") != "date_pk")
+    keys = star_key_checks(star).filter(F.col("check_name") != "date_pk")
     surplus = or_zero(F.sum("n_rows")) - items.agg(F.count("*")).scalar()
     return with_status(union_all([keys, _line_checks(lines, row_count=F.abs(surplus))]))
 
@@ -57,7 +58,7 @@ def _translation_check(raw: RawTables) -> DataFrame:
     return fanout_check("translation_join", products, translation, "product_category_name")
 
 
-def _line_checks(lines: DataFrame, **more) -> DataFrame:
+def _line_checks(lines: DataFrame, **more: Column) -> DataFrame:
     rows = F.col("n_rows")
     return violations(
         rows_per_key(lines, *LINE_KEY),

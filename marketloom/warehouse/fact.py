@@ -7,7 +7,7 @@ multiply them. The price of that is that every line repeats its order's whole pa
 from collections.abc import Collection, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.dates import day_of
@@ -114,7 +114,7 @@ def _of_known_order(rows: DataFrame) -> DataFrame:
     return rows.filter(F.col("order_id").isNotNull())
 
 
-def _payment_measures():
+def _payment_measures() -> tuple[Column, Column]:
     return (
         money_sum_or_zero("payment_value").alias("payment_value"),
         F.max("payment_installments").alias("payment_installments"),

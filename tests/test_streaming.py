@@ -74,6 +74,18 @@ def test_streamed_lines_complete_a_loaded_fact(spark, messy, store, monkeypatch,
         assert_same_rows(rows_of(stored.table(table)), rows_of(whole.table(table)))
 
 
+def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, messy, store, tmp_path):
+    inbox = tmp_path / "order_updates.parquet"
+    inbox.mkdir()
+    for delivery in range(3):
+        shutil.copy(Path(messy, inbox.name), inbox / f"{delivery}.parquet")
+    updates = read_stream(spark, tmp_path, "order_updates", bytes_per_batch=1)
+    state = jobs.track_order_state(updates, store).read()
+    assert len(list(Path(store.root).glob("order_state_changes/revision=*"))) == 3
+    definition = catalog.sql_definitions()["stream_order_state"]
+    assert_matches_sql(state.columns, rows_of(state), definition, messy)
+
+
 def test_a_missing_folder_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_stream(spark, tmp_path / "absent", "order_items")
