@@ -118,6 +118,9 @@ def key_checks(parents: Mapping[str, DataFrame], child: DataFrame | None = None)
 def fanout_check(name: str, left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """A check whose violations are the rows that a left join on ``key`` would add."""
     repeated = duplicate_keys(right, key).select(key, "repeats")
+    if repeated.isEmpty():
+        # The usual case, in which the larger left table need not be read at all.
+        left = left.limit(0)
     added = F.sum(F.col("n_rows") * F.col("repeats"))
     return violations(rows_per_key(left, key).join(repeated, key), **{name: added})
 
