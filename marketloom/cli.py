@@ -47,6 +47,11 @@ def merge(spark: SparkSession, args: Arguments) -> None:
     merge_into_fact(star, _raw_tables(spark, args)["order_updates"])
 
 
+def compact(spark: SparkSession, args: Arguments) -> None:
+    """Write the fact table out whole, so that reports need not overlay its merged changes."""
+    StoredStar(TableStore(spark, args.warehouse)).lines.compact()
+
+
 def publish(spark: SparkSession, args: Arguments) -> None:
     """Publish a warehouse's tables and dashboard views in a database of Spark's catalog."""
     publish_views(StoredStar(TableStore(spark, args.warehouse)), args.payment_grain, args.database)
@@ -85,6 +90,9 @@ def query(spark: SparkSession, args: Arguments) -> DataFrame:
     return TableStore(spark, args.output).snapshot(args.name, result) if args.output else result
 
 
+COMMANDS = (ingest, audit, load, merge, compact, publish, segment, shoppers, refresh, sql, query)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser(prog="marketloom")
@@ -92,7 +100,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="List the named queries.").set_defaults(run=None)
 
     added = {}
-    for run in (ingest, audit, load, merge, publish, segment, shoppers, refresh, sql, query):
+    for run in COMMANDS:
         added[run] = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
         added[run].set_defaults(run=run)
         added[run].add_argument("--rows", type=int, default=20, help="result rows to print")
@@ -104,7 +112,7 @@ def build_parser() -> argparse.ArgumentParser:
         added[run].add_argument("--format", choices=["parquet", "csv"], default="parquet")
     for run in (ingest, audit, shoppers, refresh):
         added[run].add_argument("--output", required=True, help="folder for the results")
-    for run in (load, merge, publish, segment, sql):
+    for run in (load, merge, compact, publish, segment, sql):
         added[run].add_argument("--warehouse", required=True, help="folder of the star schema")
 
     added[publish].add_argument("--database", required=True)

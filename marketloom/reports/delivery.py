@@ -1,6 +1,6 @@
 """How well orders are delivered, by seller, category, destination and lane.
 
-Punctuality is judged by calendar date here, so any time on the promised day is on time.
+Punctuality goes by calendar date here, so any time on the promised day is on time.
 """
 
 from pyspark.sql import Column, DataFrame

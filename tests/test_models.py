@@ -17,7 +17,7 @@ from marketloom.schemas import GEOLOCATION, LINE_KEY, MONEY, ORDER_REVIEWS
 from marketloom.sources.raw import RawTables
 from marketloom.warehouse.dimensions import ZIP
 from marketloom.warehouse.star import DerivedStar
-from tests.support import assert_same_rows, data_folder, frame, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, data_folder, frame, rows_of
 
 SAMPLE = "sf0.01"
 
@@ -129,6 +129,27 @@ def test_freight_beats_the_median_on_later_orders_without_having_seen_them(spark
 def test_freight_is_predicted_whatever_is_missing(spark, messy):
     lines = queries.freight_cost_model(spark, messy).collect()
     assert lines and all(0 <= line.predicted_freight < math.inf for line in lines)
+    covered = """
+        SELECT order_id, order_item_id, freight_value, latest - day < 180 AS is_test
+        FROM (SELECT *, order_purchase_timestamp::DATE AS day, max(day) OVER () AS latest
+              FROM market_orders)
+        JOIN order_items USING (order_id)
+        WHERE freight_value IS NOT NULL AND day IS NOT NULL"""
+    assert_matches_sql(list(lines[0].asDict())[:-1], [line[:-1] for line in lines], covered, messy)
+
+
+def test_every_scored_and_dated_comment_gets_an_estimate(spark, messy):
+    scored = queries.comment_sentiment_model(spark, messy)
+    covered = r"""
+        SELECT order_id, review_creation_date, review_score, review_score <= 2 AS is_negative,
+               latest - day < 180 AS is_test
+        FROM (SELECT *, review_creation_date::DATE AS day, max(day) OVER () AS latest
+              FROM order_reviews)
+        WHERE review_score IS NOT NULL AND day IS NOT NULL
+          AND regexp_matches(review_comment_message, '[^\pZ\s]')"""
+    rows = rows_of(scored)
+    assert all(0 <= row[-1] <= 1 for row in rows)
+    assert_matches_sql(scored.columns[:-1], [row[:-1] for row in rows], covered, messy)
 
 
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])

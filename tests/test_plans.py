@@ -93,6 +93,8 @@ class TestCommandLine:
         warehouse = ["--warehouse", store.root]
         cli.main(["load", "--input", messy, *warehouse])
         cli.main(["merge", "--input", messy, *warehouse])
+        cli.main(["compact", *warehouse])
+        assert store.exists(f"{FACT}_at_1")
         cli.main(["segment", *warehouse])
         statement = "SELECT upper(category) FROM v_revenue_by_category WHERE category = :c"
         cli.main(["sql", statement, "--param", "c=home", *warehouse])

@@ -2,6 +2,7 @@
 
 import random
 import shutil
+import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -10,6 +11,7 @@ import pytest
 
 from marketloom import catalog
 from marketloom.sources.raw import RawTables
+from marketloom.sources.store import TableStore
 from marketloom.streaming import jobs
 from marketloom.streaming.runner import read_stream
 from marketloom.warehouse.star import FACT, DerivedStar, StoredStar
@@ -86,6 +88,29 @@ def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, messy, store,
     assert_matches_sql(state.columns, rows_of(state), definition, messy)
 
 
+def test_a_running_stream_takes_up_files_that_arrive_later(spark, messy, tmp_path):
+    session = spark.newSession()
+    payments = read_stream(session, tmp_path, "order_payments")
+    lines = read_stream(session, messy, "order_items")
+    store = TableStore(session, tmp_path / "store")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(jobs.track_reconciliation, lines, payments, store, "100 milliseconds")
+        while not (session.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = session.streams.active
+        try:
+            query.processAllAvailable()
+            (tmp_path / "order_payments.parquet").hardlink_to(Path(messy, "order_payments.parquet"))
+            # A trigger that listed the folder just before the file came would end the first wait.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    ledger = running.result().read()
+    definition = catalog.sql_definitions()["stream_payment_reconciliation"]
+    assert_matches_sql(ledger.columns, rows_of(ledger), definition, messy)
+
+
 def test_a_missing_folder_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_stream(spark, tmp_path / "absent", "order_items")
