@@ -16,6 +16,12 @@ def absolute(spark: SparkSession, path: str) -> str:
     return str(path) if location.isAbsolute() else file_system.makeQualified(location).toString()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme, for readers that do not know Spark's default file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``."""
     file_system, location = _locate(spark, path)
