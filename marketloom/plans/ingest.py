@@ -5,18 +5,26 @@ from pyspark.sql import DataFrame
 from marketloom.operators.profiling import table_summary
 from marketloom.sources.csv_files import CsvFolder
 from marketloom.sources.raw import table_path
+from marketloom.sources.scratch import scratch_scope
+from marketloom.sources.store import TableStore
 from marketloom.threads import map_concurrently
 
 
 def ingest_drop(drop: CsvFolder, raw_dir: str) -> DataFrame:
-    """Replace each marketplace table that arrived, and return its rows, columns and null cells."""
-    tables = drop.read_marketplace()
+    """Replace each marketplace table that arrived, and return its rows, columns and null cells.
+
+    The records that did not fit their header go to ``<table>_rejected``.
+    """
+    tables, store = drop.arrived(), TableStore(drop.spark, raw_dir)
     if not tables:
         raise FileNotFoundError("the folder holds none of the marketplace's files")
 
+    @scratch_scope()
     def convert(name: str) -> DataFrame:
-        path = table_path(raw_dir, name)
-        tables[name].write.mode("overwrite").parquet(path)
-        return drop.spark.read.schema(tables[name].schema).parquet(path)
+        accepted, rejected = drop.parse(name)
+        store.write(f"{name}_rejected", rejected)
+        with store.replacing(name, ".parquet") as draft:
+            accepted.write.parquet(draft)
+        return drop.spark.read.schema(accepted.schema).parquet(table_path(raw_dir, name))
 
     return table_summary(dict(zip(tables, map_concurrently(drop.spark, convert, tables))))

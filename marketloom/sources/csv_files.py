@@ -1,7 +1,9 @@
 """CSV files in the common dialect: a header, double quotes, inner quotes doubled."""
 
 import logging
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,19 +11,27 @@ from pyspark.sql import functions as F
 from marketloom.functions.dates import TIME_SUFFIXES, parse_timestamp
 from marketloom.functions.text import null_words_to_null
 from marketloom.operators.cleaning import normalize_names
+from marketloom.operators.frames import literal_rows, union_all
 from marketloom.schemas import MARKETPLACE_TABLES, RAW_TABLES, TIMESTAMP, require_columns
 from marketloom.sources import files
-from marketloom.sources.scratch import materialize
+from marketloom.sources.csv_splitting import DIALECT, Dialect, read_records
+from marketloom.sources.scratch import materialize, materialize_and_measure
+from marketloom.threads import map_concurrently
 
 logger = logging.getLogger(__name__)
 
-DIALECT = {"quote": '"', "escape": '"', "encoding": "UTF-8"}
-
 # Tables in which an undeclared column is a time if its name says so.
 TABLES_WITH_TIMES = ("market_orders", "order_reviews")
 
-# Files up to this size go to one task each anyway, so nothing is gained by splitting them.
-SPLIT_ABOVE_BYTES = 128 * 1024 * 1024
+# Part files with more different headers than this are taken to have no headers at all.
+MAX_LAYOUTS = 100
+
+
+class ParsedRecords(NamedTuple):
+    """Typed rows, and the records that could not be laid over the schema."""
+
+    accepted: DataFrame
+    rejected: DataFrame
 
 
 def write_csv(df: DataFrame, path: str, **options: str) -> None:
@@ -43,76 +53,141 @@ def typed_field(text: Column, dtype: str) -> Column:
 class CsvFolder:
     """A drop of raw tables, each a file or a folder of part files named ``<table>.csv``.
 
-    ``file_names`` maps table names to other file names, for exports that use their own.
+    ``file_names`` maps table names to other file names, for exports that use their own. Every part
+    is read by its own header. A record with too many fields, or with a quote that never closes, is
+    set aside with a warning; missing trailing fields are null.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        file_names: Mapping[str, str] | None = None,
-        split_above_bytes: int = SPLIT_ABOVE_BYTES,
+        self, spark: SparkSession, folder: str, file_names: Mapping[str, str] | None = None
     ):
         if not files.exists(spark, folder):
             raise FileNotFoundError(f"no folder at {folder}")
         names = {table: f"{table}.csv" for table in RAW_TABLES} | dict(file_names or {})
         self.spark = spark
         self._paths = {table: files.join(folder, name) for table, name in names.items()}
-        self._split_above_bytes = split_above_bytes
+
+    def arrived(self) -> list[str]:
+        """The marketplace tables that have a file. An absent one is skipped with a warning."""
+        absent = [t for t in MARKETPLACE_TABLES if not files.exists(self.spark, self._paths[t])]
+        for table in absent:
+            logger.warning("skipping %s: no file at %s", table, self._paths[table])
+        return [table for table in MARKETPLACE_TABLES if table not in absent]
 
     def read_marketplace(self) -> dict[str, DataFrame]:
-        """The marketplace tables that arrived, typed. An absent one is skipped with a warning."""
-        tables = {}
-        for name in MARKETPLACE_TABLES:
-            try:
-                tables[name] = self.read(name)
-            except FileNotFoundError as absent:
-                logger.warning("skipping %s: %s", name, absent)
-        return tables
+        """The marketplace tables that have :meth:`arrived`, typed."""
+        tables = self.arrived()
+        return dict(zip(tables, map_concurrently(self.spark, self.read, tables)))
 
     def read(self, table: str) -> DataFrame:
+        """The accepted rows of :meth:`parse`."""
+        return self.parse(table).accepted
+
+    def parse(self, table: str) -> ParsedRecords:
         """One table with its declared types, matched to the header by name.
 
         Headers are brought to snake case first, and undeclared columns pass through. Text is left
         as it is, so zip prefixes keep their leading zeros.
         """
-        text = normalize_names(self._read_text(table))
-        declared = RAW_TABLES[table]
-        require_columns(text, declared)
+        path, declared = self._existing_path(table), RAW_TABLES[table]
+        dialect = Dialect({"header": "true"})
 
         def dtype(column: str) -> str:
             holds_times = table in TABLES_WITH_TIMES and column.endswith(TIME_SUFFIXES)
             return declared.get(column, TIMESTAMP if holds_times else "string")
 
-        return text.select(
-            *(typed_field(null_words_to_null(c), dtype(c)).alias(c) for c in text.columns)
-        )
+        def to_rows(records: DataFrame, names: Sequence[str]) -> DataFrame:
+            text = normalize_names(_fields(records, ["string"] * len(names), dialect).toDF(*names))
+            require_columns(text, declared)
+            return text.select(
+                *(typed_field(null_words_to_null(c), dtype(c)).alias(c) for c in text.columns)
+            )
+
+        return self._parse(path, dialect, to_rows)
 
     def stage(self, table: str) -> DataFrame:
         """:meth:`read`, parsed once into scratch Parquet for a job that scans it many times."""
         return materialize(self.read(table))
 
     def read_inferred(self, table: str, **options: str) -> DataFrame:
-        """One table with its own headers and inferred types; ``options`` go to Spark's reader."""
-        return self._read_text(table, **{"inferSchema": "true", **options})
+        """One table with its own headers and inferred types, under Spark's CSV ``options``.
 
-    def _read_text(self, table: str, **options: str) -> DataFrame:
+        Lines can only be found in UTF-8, so a file in another ``encoding`` is left to Spark's
+        multi-line reader, which takes one task for it.
+        """
+        path = self._existing_path(table)
+        dialect = Dialect({"header": "true", "inferSchema": "true", **options})
+        if dialect.options["encoding"].upper() not in ("UTF-8", "UTF8", "US-ASCII"):
+            return self.spark.read.options(**dialect.options).csv(path, multiLine=True)
+
+        def to_rows(records: DataFrame, names: Sequence[str]) -> DataFrame:
+            types = _inferred_types(records, len(names), dialect)
+            return _fields(records, types, dialect).toDF(*names)
+
+        return self._parse(path, dialect, to_rows).accepted
+
+    def _parse(
+        self, path: str, dialect: Dialect, to_rows: Callable[[DataFrame, Sequence[str]], DataFrame]
+    ) -> ParsedRecords:
+        records, text = read_records(self.spark, path, dialect), F.col("csv_text")
+        first = F.min(F.struct("split", "line", "csv_text")).alias("first")
+        firsts = materialize(records.groupBy("file").agg(first))
+        layouts = (
+            firsts.groupBy("first.csv_text")
+            .agg(F.min("file").alias("file"))
+            .orderBy("file")
+            .select(text, dialect.n_fields(text))
+            .take(MAX_LAYOUTS + 1)
+        )
+        if not 0 < len(layouts) <= MAX_LAYOUTS:
+            raise ValueError(f"the files at {path} have no header in common")
+
+        body = records.join(firsts, "file")
+        if dialect.is_on("header"):
+            body = body.filter(F.col("line") != F.col("first.line"))
+        accepted, rejected = [], []
+        for header, width in layouts:
+            own = body.filter(F.col("first.csv_text") == header)
+            fits = (dialect.n_fields(text) <= width) & ~dialect.is_left_open(text)
+            accepted.append(to_rows(own.filter(fits), self._names(header, width, dialect)))
+            rejected.append(own.filter(~fits).select("file", text))
+
+        set_aside, count = materialize_and_measure(union_all(rejected), F.count("*"))
+        if count:
+            logger.warning("%s: %d records do not fit their header and are set aside", path, count)
+        return ParsedRecords(union_all(accepted), set_aside)
+
+    def _names(self, header: str, width: int, dialect: Dialect) -> list[str]:
+        names = [None] * width
+        if dialect.is_on("header"):
+            record = literal_rows(self.spark, [(header,)], {"csv_text": "string"})
+            names = _fields(record, ["string"] * width, dialect).first()
+        names = [name or f"_c{index}" for index, name in enumerate(names)]
+        if repeated := [name for name, uses in Counter(names).items() if uses > 1]:
+            raise ValueError(f"the header has {repeated} more than once")
+        return names
+
+    def _existing_path(self, table: str) -> str:
         if table not in self._paths:
             raise KeyError(f"no raw table is called {table!r}; choose from {sorted(self._paths)}")
-        path = self._paths[table]
-        if not files.exists(self.spark, path):
-            raise FileNotFoundError(f"no file at {path}")
-        options = {**DIALECT, "header": "true", **options}
-        if "multiLine" not in options:
-            options["multiLine"] = str(not self._should_split(path, options["quote"]))
-        return self.spark.read.options(**options).csv(path)
-
-    def _should_split(self, path: str, quote: str) -> bool:
-        """Whether the files are large and every record is one line, so many tasks can share them.
-
-        A record runs over a line break only where a line leaves a quote open.
-        """
-        if files.mean_file_bytes(self.spark, path) <= self._split_above_bytes:
-            return False
-        quotes = F.length("value") - F.length(F.replace("value", F.lit(quote)))
-        return self.spark.read.text(path).filter(quotes.bitwiseAND(1) == 1).isEmpty()
+        if not files.exists(self.spark, self._paths[table]):
+            raise FileNotFoundError(f"no file at {self._paths[table]}")
+        return self._paths[table]
+
+
+def _fields(records: DataFrame, types: Sequence[str], dialect: Dialect) -> DataFrame:
+    schema = ", ".join(f"_c{index} {dtype}" for index, dtype in enumerate(types))
+    # As a generator, each record is parsed once however its fields are filtered later.
+    return records.select(F.inline(F.array(F.from_csv("csv_text", schema, dialect.options))))
+
+
+def _inferred_types(records: DataFrame, width: int, dialect: Dialect) -> list[str]:
+    """The types that Spark's reader infers from all of the records."""
+    spark = records.sparkSession
+    # The reader takes the number of columns from the first record, so one of empty fields leads.
+    blank = dialect.separator.join([dialect.options["quote"] * 2] * width)
+    texts = literal_rows(spark, [(blank,)], {"csv_text": "string"}).union(records.select("csv_text"))
+    # PySpark would send the records through Python to reach this overload of the reader.
+    dataset = getattr(texts._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    reader = spark.read.options(**{**dialect.options, "header": "false"})._jreader
+    return [field.dataType().sql() for field in reader.csv(dataset).schema().fields()]

@@ -1,27 +1,16 @@
 """CSV records that arrive as rows of text, one record per row, without a header."""
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.text import null_words_to_null, strip
 from marketloom.schemas import ORDER_REVIEWS, ORDERS, Schema, ddl
-from marketloom.sources.csv_files import DIALECT, typed_field
+from marketloom.sources.csv_files import ParsedRecords, typed_field
+from marketloom.sources.csv_splitting import DIALECT, Dialect
 from marketloom.sources.store import TableStore
 
 RECORD_SCHEMAS = {"orders": ORDERS, "order_reviews": ORDER_REVIEWS}
 
-# Possessive, so that a field of any length is matched without backtracking.
-_QUOTED_FIELD = r'(?<![^,])(?:"[^"]*+")++'
-
-
-class ParsedRecords(NamedTuple):
-    """Typed rows, and the records that could not be laid over the schema."""
-
-    accepted: DataFrame
-    rejected: DataFrame
-
 
 def parse_records(records: DataFrame, schema: Schema) -> ParsedRecords:
     """Parse ``csv_text`` into the columns of ``schema``, keeping ``record_id``.
@@ -29,8 +18,7 @@ def parse_records(records: DataFrame, schema: Schema) -> ParsedRecords:
     A record with too many fields is rejected, because there is no telling which field is the stray
     one. Missing trailing fields, null words and values of the wrong type become null.
     """
-    separators = F.regexp_count(F.regexp_replace("csv_text", _QUOTED_FIELD, ""), F.lit(","))
-    counted = records.withColumn("n_fields", separators + 1)
+    counted = records.withColumn("n_fields", Dialect().n_fields(F.col("csv_text")))
     fits = F.col("n_fields") <= len(schema)
 
     fields = F.from_csv("csv_text", ddl(dict.fromkeys(schema, "string")), DIALECT)

@@ -1,5 +1,6 @@
 """File checks through Hadoop's file system API, so that any URI Spark can read works."""
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
@@ -28,25 +29,37 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted names of what lies directly in ``folder``; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+def child_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """Sorted names of what lies directly in ``folder`` and starts with ``prefix``, if anything."""
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", join(folder, prefix))
+    file_system, pattern = _locate(spark, f"{literal}*")
+    return sorted(status.getPath().getName() for status in file_system.globStatus(pattern) or ())
 
 
 def highest_number(spark: SparkSession, folder: str, prefix: str = "") -> int:
     """The highest ``n`` among the entries of ``folder`` that are named ``<prefix><n>``, or 0."""
-    names = [name for name in child_names(spark, folder) if name.startswith(prefix)]
-    return max((int(n) for name in names if (n := name.removeprefix(prefix)).isdigit()), default=0)
+    numbers = (name.removeprefix(prefix) for name in child_names(spark, folder, prefix))
+    return max((int(number) for number in numbers if number.isdigit()), default=0)
 
 
-def mean_file_bytes(spark: SparkSession, path: str) -> float:
-    """The size of the file at ``path``, or the mean size of the files below it."""
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of the file at ``path``, or of all files below it."""
     file_system, location = _locate(spark, path)
-    summary = file_system.getContentSummary(location)
-    return summary.getLength() / max(summary.getFileCount(), 1)
+    return file_system.getContentSummary(location).getLength()
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path at which nothing lies yet."""
+    file_system, location = _locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself has made, if it is there."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -9,10 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from marketloom.functions.text import NULL_WORDS
+from marketloom.plans.ingest import ingest_drop
 from marketloom.schemas import CSV_RECORDS, MARKETPLACE_TABLES, TIMESTAMP
 from marketloom.sources import queries
 from marketloom.sources.csv_files import CsvFolder, write_csv
 from marketloom.sources.csv_records import RECORD_SCHEMAS, ingest_records
+from marketloom.sources.csv_splitting import Dialect, read_records
 from marketloom.sources.raw import RawTables
 from marketloom.sources.reports import header_report
 from tests.support import assert_same_rows, data_folder, frame, rows_of
@@ -101,16 +103,68 @@ def test_columns_are_matched_by_name_and_extra_ones_pass_through(spark, tmp_path
     assert caplog.text.count("skipping") == len(MARKETPLACE_TABLES) - 1
 
 
-@pytest.mark.parametrize("city, is_split", [('"a ""b"", c"', True), ('"a\nb"', False)])
-def test_a_large_file_is_split_unless_a_record_spans_lines(spark, tmp_path, city, is_split):
-    (tmp_path / "sellers.csv").write_text(SELLERS_HEADER + f"s,01037,{city},AA\n" * 500)
+def in_splits_of(spark, size):
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
-    sellers = CsvFolder(session, tmp_path, split_above_bytes=2000).read("sellers")
-    assert (sellers.rdd.getNumPartitions() > 1) == is_split
+    session.conf.set("spark.sql.files.maxPartitionBytes", str(size))
+    session.conf.set("spark.sql.files.openCostInBytes", "1")
+    return session
+
+
+@pytest.mark.parametrize("city", ['"a ""b"", c"', '"a\nb"'])
+def test_a_large_file_is_shared_by_many_tasks(spark, tmp_path, city):
+    (tmp_path / "sellers.csv").write_text(SELLERS_HEADER + f"s,01037,{city},AA\n" * 500)
+    session = in_splits_of(spark, 2000)
+    records = read_records(session, f"{tmp_path}/sellers.csv", Dialect())
+    assert records.select("split").distinct().count() > 3
+    sellers = CsvFolder(session, tmp_path).read("sellers")
     assert rows_of(sellers.groupBy("seller_zip_code_prefix").count()) == [("01037", 500)]
 
 
+@pytest.mark.parametrize("split_bytes", [700, 1 << 27])
+def test_records_are_the_same_wherever_the_splits_fall(spark, tmp_path, split_bytes):
+    rng = random.Random(5)
+    pieces = ['"', ",", "\n", "\r\n", "\n\n", " ", "a", "é", "\\"]
+    text = io.StringIO(newline="")
+    text.write(SELLERS_HEADER.replace("\n", "\r\n"))
+    for n in range(250):
+        fields = [f"s{n}", *("".join(rng.choices(pieces, k=rng.randrange(6))) for _ in range(3))]
+        fields[2] += "line\n" * 400 * (n == 100)
+        text.write(",".join('"' + field.replace('"', '""') + '"' for field in fields))
+        text.write(rng.choice(["\n", "\r\n", "\n\r\n", '\ndisk,3.5" wide,c,d\r\n', "\n   \n"]))
+    text.write(SELLERS_HEADER)
+    (tmp_path / "sellers.csv").write_bytes(text.getvalue().encode("utf-8-sig"))
+
+    _, *records = filter(None, csv.reader(io.StringIO(text.getvalue(), newline="")))
+    expected = [[field or None for field in (record + [""] * 3)[:4]] for record in records]
+    sellers = CsvFolder(in_splits_of(spark, split_bytes), tmp_path).read("sellers")
+    assert_same_rows(rows_of(sellers), expected)
+
+
+def test_the_callers_quote_and_escape_hold_across_lines(spark, tmp_path):
+    (tmp_path / "shoppers.csv").write_text("id;note\n1;'it\\'s\nfine; \\'so\\''\n2;\"\n")
+    table = CsvFolder(spark, tmp_path).read_inferred("shoppers", sep=";", quote="'", escape="\\")
+    assert sorted(rows_of(table)) == [(1, "it's\nfine; 'so'"), (2, '"')]
+
+
+def test_each_part_is_read_by_its_own_header(spark, tmp_path):
+    parts = tmp_path / "sellers.csv"
+    parts.mkdir()
+    (parts / "1.csv").write_text(SELLERS_HEADER + "s1,01,city,AA\n")
+    (parts / "2.csv").write_text(",".join(SELLERS_HEADER.strip().split(",")[::-1]) + "\nBB,x,02,s2")
+    sellers = CsvFolder(spark, tmp_path).read("sellers")
+    assert sorted(rows_of(sellers)) == [("s1", "01", "city", "AA"), ("s2", "02", "x", "BB")]
+
+
+def test_records_that_do_not_fit_are_set_aside(spark, tmp_path, caplog):
+    misfits = ["s2,02,a,b,AA", 's3,03,"never closed']
+    (tmp_path / "sellers.csv").write_text(SELLERS_HEADER + "\n".join(["s1,01", *misfits]))
+    summary = ingest_drop(CsvFolder(spark, tmp_path), f"{tmp_path}/raw")
+    assert rows_of(summary) == [("sellers", 1, 4, 2)]
+    set_aside = spark.read.parquet(f"{tmp_path}/raw/sellers_rejected")
+    assert sorted(row.csv_text for row in set_aside.collect()) == misfits
+    assert "2 records do not fit" in caplog.text
+
+
 def test_types_are_inferred_under_the_callers_options(spark, tmp_path):
     (tmp_path / "shoppers.csv").write_text("Amount (USD)|No.|Unset\n1.5|a|\n|7|\n")
     table = CsvFolder(spark, tmp_path).read_inferred("shoppers", sep="|")
