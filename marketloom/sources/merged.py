@@ -1,7 +1,9 @@
-"""Upserts on plain Parquet: a base table, a log of changed rows, and a query that overlays them.
+"""Upserts on plain Parquet: a base table, a short log of changed rows, and a query over both.
 
 An upsert only adds files, so its cost follows the size of the change and not of the table. If it
 stops midway, every key still reads as its old or its new row, and running it again completes it.
+Every few upserts the log is folded into one revision, and when that has become as costly as
+rewriting the base, it is merged into the base. DataFrame and SQL readers use the same two folders.
 """
 
 from collections.abc import Sequence
@@ -10,29 +12,33 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.functions.columns import quoted
 from marketloom.operators.frames import literal_rows
 from marketloom.schemas import Schema, conform
 from marketloom.sources import files
 from marketloom.sources.store import TableStore
 
-# Entries of the log folder, each followed by a revision number: data, and markers of copies.
-_REVISION = "revision="
-_COMPACTED = "_compacted_at_"
+# The log never holds more revisions than this.
+MAX_REVISIONS = 8
 
-_OVERLAY = """
-SELECT {columns} FROM {base} AS base LEFT ANTI JOIN {changes} AS changed USING ({key})
-UNION ALL
-SELECT {columns}
-FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY revision DESC) _age FROM {changes})
-WHERE _age = 1
+# Markers in the log's folder, each followed by a number.
+_REVISION = "_revision_"
+_FOLDS = "_folds_"
+
+# Anti joins and no window, so that a filter on any column reaches the files of both tables.
+_UNCHANGED = "SELECT {columns} FROM {base} AS base LEFT ANTI JOIN {log} AS later USING ({key})"
+_NEWEST = """
+SELECT {columns} FROM {log} AS change
+LEFT ANTI JOIN {log} AS later ON {same_key} AND later.revision > change.revision
 """
+_CURRENT = f"{_UNCHANGED} UNION ALL {_NEWEST}"
 
 
 @dataclass(frozen=True)
 class MergedTable:
     """A stored table with one row per non-null ``key``, for one writer at a time.
 
-    The base is the table ``<name>``, and each upsert is ``<name>_changes/revision=<number>``.
+    The base is the table ``<name>`` and the log is ``<name>_changes``.
     """
 
     store: TableStore
@@ -42,49 +48,61 @@ class MergedTable:
     partition_by: Sequence[str] = ()
 
     def replace(self, rows: DataFrame) -> int:
-        """Start afresh from ``rows`` and return how many there are."""
-        if self._last(_REVISION):
-            no_changes = self._empty(self._log_schema).write.partitionBy("revision")
-            no_changes.mode("overwrite").parquet(self._in_log())
-        # Revision 0 is always empty. It gives the log a schema, so that a view can name it.
-        self._empty(self.schema).write.mode("overwrite").parquet(self._in_log(f"{_REVISION}0"))
-        return self.store.write(self.name, conform(rows, self.schema), "replace", self.partition_by)
+        """Start afresh from ``rows`` and return how many there are. A failure changes nothing."""
+        with self.store.replacing(self._log_name) as log:
+            self._empty(self._log_schema).write.parquet(log)
+            rows = conform(rows, self.schema)
+            return self.store.write(self.name, rows, "replace", self.partition_by)
 
     def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace whole rows. No key may occur twice among them."""
+        """Insert or replace whole rows, creating the table if need be. No key may occur twice."""
+        if not self.exists():
+            self.replace(rows)
+            return
         revision = self._last(_REVISION) + 1
-        conform(rows, self.schema).write.parquet(self._in_log(f"{_REVISION}{revision}"))
+        # Claimed first, so that a write that was cut short never shares its number with the next.
+        self._mark(_REVISION, revision)
+        self.store.write(self._log_name, self._as_revision(rows, revision), "append")
+        if revision >= MAX_REVISIONS:
+            self._shorten_log()
 
     def exists(self) -> bool:
         """Whether anything has been written."""
-        return self.store.exists(self.name) or self._last(_REVISION) > 0
+        return self.store.exists(self.name)
 
     def read(self) -> DataFrame:
-        """The current rows; none if nothing has been written."""
-        compacted = self._last(_COMPACTED)
-        name = self._copy_name(compacted) if compacted else self.name
-        is_stored = self.store.exists(name)
-        base = self.store.read(name, self.schema) if is_stored else self._empty(self.schema)
-        if self._last(_REVISION) == compacted:
-            return base
-        log = self.store.read(self._log_name, self._log_schema)
-        changes = log.filter(F.col("revision") > compacted)
-        return self.store.spark.sql(self._overlay("{base}", "{new}"), base=base, new=changes)
-
-    def compact(self, after_upserts: int = 1) -> None:
-        """Write the current rows out whole, so that :meth:`read` has only later upserts to overlay.
-
-        Does nothing until that many upserts have piled up. The copy is used once it is complete,
-        and nothing is removed, so readers are not disturbed.
-        """
-        revision = self._last(_REVISION)
-        if revision - self._last(_COMPACTED) >= max(after_upserts, 1):
-            self.store.write(self._copy_name(revision), self.read(), "replace", self.partition_by)
-            files.touch(self.store.spark, self._in_log(f"{_COMPACTED}{revision}"))
+        """The current rows, valid until the next write; none if nothing has been written."""
+        if not self.exists():
+            return self._empty(self.schema)
+        if self._last(_REVISION) or self._last(_FOLDS):
+            return self._query(_CURRENT, base=self.store.read(self.name, self.schema))
+        return self.store.read(self.name, self.schema)
+
+    def compact(self) -> None:
+        """Merge the log into the base now, so that the base's folder alone has the current rows."""
+        if self._last(_REVISION) or self._last(_FOLDS):
+            self.replace(self.read())
 
     def as_sql(self) -> str:
         """A statement that gives the current rows whenever it runs, for use in a view."""
-        return self._overlay(self.store.sql_name(self.name), self.store.sql_name(self._log_name))
+        return self._render(_CURRENT, *map(self.store.sql_name, (self.name, self._log_name)))
+
+    def _shorten_log(self) -> None:
+        spark, folds = self.store.spark, self._last(_FOLDS) + 1
+        base_bytes, log_bytes = (
+            files.total_bytes(spark, self.store.path(name)) for name in (self.name, self._log_name)
+        )
+        if folds * log_bytes >= base_bytes:
+            self.compact()
+            return
+        with self.store.replacing(self._log_name) as log:
+            self._as_revision(self._query(_NEWEST).hint("rebalance"), 0).write.parquet(log)
+            files.touch(spark, files.join(log, f"{_FOLDS}{folds}"))
+
+    def _as_revision(self, rows: DataFrame, revision: int) -> DataFrame:
+        changes = conform(rows, self.schema).withColumn("revision", F.lit(revision))
+        # Sorted, so that Parquet's statistics prune the log as folders prune the base.
+        return changes.sortWithinPartitions(*self.partition_by) if self.partition_by else changes
 
     @property
     def _log_name(self) -> str:
@@ -94,19 +112,26 @@ class MergedTable:
     def _log_schema(self) -> Schema:
         return {**self.schema, "revision": "int"}
 
-    def _copy_name(self, revision: int) -> str:
-        return f"{self.name}_at_{revision}"
-
-    def _in_log(self, *names: str) -> str:
-        return files.join(self.store.path(self._log_name), *names)
+    def _last(self, marker: str) -> int:
+        return files.highest_number(self.store.spark, self.store.path(self._log_name), marker)
 
-    def _last(self, kind: str) -> int:
-        """The highest number among the log's entries of one kind, or 0."""
-        return files.highest_number(self.store.spark, self._in_log(), kind)
+    def _mark(self, marker: str, number: int) -> None:
+        log = self.store.path(self._log_name)
+        files.touch(self.store.spark, files.join(log, f"{marker}{number}"))
 
     def _empty(self, schema: Schema) -> DataFrame:
         return literal_rows(self.store.spark, [], schema)
 
-    def _overlay(self, base: str, changes: str) -> str:
-        columns, key = (", ".join(f"`{name}`" for name in part) for part in (self.schema, self.key))
-        return _OVERLAY.format(base=base, changes=changes, columns=columns, key=key)
+    def _query(self, template: str, **tables: DataFrame) -> DataFrame:
+        log = self.store.read(self._log_name, self._log_schema)
+        return self.store.spark.sql(self._render(template, "{base}", "{log}"), log=log, **tables)
+
+    def _render(self, template: str, base: str, log: str) -> str:
+        key = [quoted(name) for name in self.key]
+        return template.format(
+            base=base,
+            log=log,
+            columns=", ".join(map(quoted, self.schema)),
+            key=", ".join(key),
+            same_key=" AND ".join(f"later.{name} = change.{name}" for name in key),
+        )

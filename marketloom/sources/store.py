@@ -1,8 +1,16 @@
-"""Named Parquet tables in one folder."""
+"""Named Parquet tables in one folder.
+
+A table is replaced by writing a draft beside it and renaming that into place, so a write that fails
+leaves the old rows readable. The version that makes way is removed if this store object wrote it.
+One from an earlier run is never removed: it is kept in ``<root>/_replaced``.
+"""
 
 import logging
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +24,12 @@ from marketloom.sources.sink import Sink, save_mode
 
 logger = logging.getLogger(__name__)
 
+DRAFTS_FOLDER = "_drafts"
+REPLACED_FOLDER = "_replaced"
+
+# Each store object leaves a marker with this prefix in every folder that it writes to.
+_WRITTEN_BY = "_written_by_"
+
 
 class TableStore(Sink):
     """Tables kept as ``<root>/<name>``. Without a root they go to a new scratch folder."""
@@ -23,6 +37,8 @@ class TableStore(Sink):
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = files.absolute(spark, root) if root else scratch_folder(spark)
+        self._signature = f"{_WRITTEN_BY}{uuid.uuid4().hex}"
+        self._created: set[str] = set()
 
     def path(self, name: str) -> str:
         """Where a table lies. Only plain names are taken, so no write can leave the root."""
@@ -52,20 +68,16 @@ class TableStore(Sink):
 
         Mode 'fail' raises ``FileExistsError`` if the table is there.
         """
-        spark_mode, path = save_mode(mode), self.path(name)
+        save_mode(mode)
         if mode == "fail" and self.exists(name):
             raise FileExistsError(f"table {name!r} already exists in {self.root}")
-        if partition_by:
-            # Gathers each partition into few files, but splits a large one over many tasks.
-            df = df.hint("rebalance", *partition_by)
-        written = Observation()
-        counted = df.observe(written, F.count("*").alias("rows"))
-        counted.write.mode(spark_mode).partitionBy(*partition_by).parquet(path)
-        rows = written.get["rows"]
-        if partition_by and rows == 0 and mode != "append":
-            # A partitioned write of no rows leaves no file that would carry the schema.
-            df.limit(0).write.mode("append").parquet(path)
-        logger.info("wrote %d rows to %s", rows, path)
+        if mode == "append" and self.exists(name):
+            files.touch(self.spark, files.join(self.path(name), self._signature))
+            rows = add_parquet_files(df, self.path(name), partition_by)
+        else:
+            with self.replacing(name) as draft:
+                rows = add_parquet_files(df, draft, partition_by)
+        logger.info("wrote %d rows to %s", rows, self.path(name))
         return rows
 
     def snapshot(self, name: str, df: DataFrame) -> DataFrame:
@@ -75,6 +87,45 @@ class TableStore(Sink):
 
     def export_csv(self, name: str, df: DataFrame) -> str:
         """Replace ``<root>/<name>.csv`` with CSV part files and return its path."""
-        path = f"{self.path(name)}.csv"
-        write_csv(df, path)
-        return path
+        with self.replacing(name, ".csv") as draft:
+            write_csv(df, draft)
+        return f"{self.path(name)}.csv"
+
+    @contextmanager
+    def replacing(self, name: str, suffix: str = "") -> Iterator[str]:
+        """A path to write to, which becomes ``<root>/<name><suffix>`` if the block ends well."""
+        spark, target = self.spark, self.path(name) + suffix
+        version = f"{name}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+        draft = files.join(self.root, DRAFTS_FOLDER, version)
+        previous = files.join(self.root, REPLACED_FOLDER, version)
+        try:
+            yield draft
+        except BaseException:
+            files.remove(spark, draft)
+            raise
+
+        files.touch(spark, files.join(draft, self._signature))
+        writers = files.child_names(spark, target, _WRITTEN_BY)
+        is_own = target in self._created and writers == [self._signature]
+        if files.exists(spark, target):
+            files.rename(spark, target, previous)
+        files.rename(spark, draft, target)
+        self._created.add(target)
+        spark.catalog.refreshByPath(target)
+        if is_own:
+            files.remove(spark, previous)
+
+
+def add_parquet_files(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> int:
+    """Write the rows into ``folder``, beside whatever it holds, and return how many they are."""
+    if partition_by:
+        # Gathers each partition into few files, but splits a large one over many tasks.
+        df = df.hint("rebalance", *partition_by)
+    written = Observation()
+    counted = df.observe(written, F.count("*").alias("rows"))
+    counted.write.mode("append").partitionBy(*partition_by).parquet(folder)
+    rows = written.get["rows"]
+    if partition_by and not files.child_names(df.sparkSession, folder, f"{partition_by[0]}="):
+        # A partitioned write of no rows leaves no file that would carry the schema.
+        df.limit(0).write.mode("append").parquet(folder)
+    return rows

@@ -1,15 +1,17 @@
 import math
+from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 
 from marketloom.sources import files
 from marketloom.sources.database import Database
-from marketloom.sources.merged import MergedTable
+from marketloom.sources.merged import MAX_REVISIONS, MergedTable
 from marketloom.sources.raw import RawTables
 from marketloom.sources.reports import load_and_report
 from marketloom.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_scope
 from marketloom.sources.sink import WriteModeError
+from marketloom.sources.store import DRAFTS_FOLDER, REPLACED_FOLDER, TableStore
 from tests.support import assert_same_rows, frame, rows_of
 
 ENTRIES = {"k": "string", "version": "int", "v": "string"}
@@ -25,6 +27,23 @@ def test_a_snapshot_replaces_the_one_before(spark, store):
     assert sorted(rows_of(store.snapshot("numbers", spark.range(2)))) == [(0,), (1,)]
 
 
+def test_a_failed_replace_leaves_the_old_rows(spark, store):
+    store.write("numbers", spark.range(5))
+    assert store.write_all({"numbers": failing(spark)}, keep_going=True) == {"numbers": -1}
+    assert store.read("numbers").count() == 5
+    assert not list(Path(store.root, DRAFTS_FOLDER).iterdir())
+
+
+def test_only_a_version_from_the_same_run_is_removed_when_it_is_replaced(spark, store):
+    store.write("numbers", spark.range(1))
+    store.write("numbers", spark.range(2))
+    later_run = TableStore(spark, store.root)
+    later_run.write("numbers", spark.range(3))
+    later_run.write("numbers", spark.range(4))
+    (kept,) = Path(store.root, REPLACED_FOLDER).iterdir()
+    assert (spark.read.parquet(str(kept)).count(), store.read("numbers").count()) == (2, 4)
+
+
 def test_a_missing_table_fails(store):
     with pytest.raises(FileNotFoundError, match="nothing"):
         store.read("nothing")
@@ -105,10 +124,34 @@ class TestMergedTable:
         table.replace(frame(spark, [("a", None, "fresh")], ENTRIES))
         assert rows_of(table.read()) == rows_of(spark.sql(table.as_sql())) == [("a", None, "fresh")]
 
+    def test_a_failed_replace_keeps_base_and_changes(self, spark, table):
+        table.upsert(frame(spark, [("a", 1, "changed")], ENTRIES))
+        with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+            table.replace(failing(spark).selectExpr("'a' AS k", "id AS version", "'lost' AS v"))
+        for reader in (table.read(), spark.sql(table.as_sql())):
+            assert_same_rows(rows_of(reader), [("a", 1, "changed"), ("b", None, "base")])
+
+    def test_the_log_stays_short_however_many_upserts_come(self, spark, store):
+        table = MergedTable(store, "entries", ENTRIES, ["k"])
+        expected = {str(n): (str(n), None, f"{n**7:x}") for n in range(300)}
+        table.replace(frame(spark, list(expected.values()), ENTRIES).coalesce(1))
+        base_files = set()
+        for version in range(50):
+            key = str(version % 11 * 40)
+            expected[key] = (key, version, "changed")
+            table.upsert(frame(spark, [expected[key]], ENTRIES))
+            base_files.update(Path(store.path("entries")).glob("*.parquet"))
+            assert len(list(Path(store.path("entries_changes")).glob("*.parquet"))) <= MAX_REVISIONS
+        for reader in (table.read(), spark.sql(table.as_sql())):
+            assert_same_rows(rows_of(reader), expected.values())
+        rewrites = len({path.name[len("part-00000") :] for path in base_files}) - 1
+        assert 0 < rewrites < 50 // MAX_REVISIONS
+        assert not list(Path(store.root, REPLACED_FOLDER).iterdir())
+
     def test_compacting_leaves_only_later_upserts_to_overlay(self, spark, table):
         table.upsert(frame(spark, [("a", 1, "changed")], ENTRIES))
         table.compact()
-        assert all("/entries_at_1/" in path for path in table.read().inputFiles())
+        assert all("/entries/" in path for path in table.read().inputFiles())
         table.upsert(frame(spark, [("b", 1, "later")], ENTRIES))
         expected = [("a", 1, "changed"), ("b", 1, "later")]
         assert_same_rows(rows_of(table.read()), expected)
