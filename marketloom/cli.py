@@ -4,17 +4,20 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom import catalog
 from marketloom.plans.audit_run import run_audit
+from marketloom.plans.cleaning_run import clean_and_profile
 from marketloom.plans.ingest import ingest_drop
 from marketloom.plans.refresh import run_refresh
 from marketloom.plans.segmentation import run_segmentation
 from marketloom.plans.shopper_load import load_shoppers
 from marketloom.plans.warehouse_load import load_warehouse
 from marketloom.reports.views import PAYMENT_GRAINS, publish_views
+from marketloom.rfm.scoring import segment_sales
 from marketloom.rfm.summaries import segment_summary
 from marketloom.session import build_session
 from marketloom.sources.csv_files import CsvFolder
@@ -25,12 +28,19 @@ from marketloom.warehouse.updates import merge_into_fact
 
 Arguments = argparse.Namespace
 
+SALES_COLUMNS = ("buyer", "order", "time", "amount")
+
 
 def ingest(spark: SparkSession, args: Arguments) -> DataFrame:
     """Convert a folder of CSV files into a folder of typed raw Parquet tables."""
     return ingest_drop(CsvFolder(spark, args.input, dict(args.file_name)), args.output)
 
 
+def clean(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Clean the names, text and order times of raw Parquet tables, store and profile them."""
+    return clean_and_profile(args.input, TableStore(spark, args.output))
+
+
 def audit(spark: SparkSession, args: Arguments) -> DataFrame:
     """Profile and check the raw tables, and store the reports."""
     return run_audit(_raw_tables(spark, args), TableStore(spark, args.output))
@@ -63,6 +73,13 @@ def segment(spark: SparkSession, args: Arguments) -> DataFrame:
     return segment_summary(run_segmentation(StoredStar(store), store))
 
 
+def rfm(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Segment the buyers in your own Parquet table of sales, and store the result."""
+    names = {role: getattr(args, role) for role in SALES_COLUMNS}
+    segmented = segment_sales(spark.read.parquet(args.table), **names, snapshot_date=args.as_of)
+    return TableStore(spark, args.output).snapshot("buyer_segments", segmented)
+
+
 def shoppers(spark: SparkSession, args: Arguments) -> DataFrame:
     """Clean, enrich and store the shopper table."""
     return load_shoppers(_raw_tables(spark, args)["shoppers"], TableStore(spark, args.output))
@@ -90,7 +107,21 @@ def query(spark: SparkSession, args: Arguments) -> DataFrame:
     return TableStore(spark, args.output).snapshot(args.name, result) if args.output else result
 
 
-COMMANDS = (ingest, audit, load, merge, compact, publish, segment, shoppers, refresh, sql, query)
+COMMANDS = (
+    ingest,
+    clean,
+    audit,
+    load,
+    merge,
+    compact,
+    publish,
+    segment,
+    rfm,
+    shoppers,
+    refresh,
+    sql,
+    query,
+)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -110,11 +141,16 @@ def build_parser() -> argparse.ArgumentParser:
         _add_pairs(added[run], "--file-name", "TABLE=FILE", "a CSV file not named <table>.csv")
     for run in (audit, load, merge, shoppers, refresh):
         added[run].add_argument("--format", choices=["parquet", "csv"], default="parquet")
-    for run in (ingest, audit, shoppers, refresh):
+    for run in (ingest, clean, audit, rfm, shoppers, refresh):
         added[run].add_argument("--output", required=True, help="folder for the results")
     for run in (load, merge, compact, publish, segment, sql):
         added[run].add_argument("--warehouse", required=True, help="folder of the star schema")
 
+    added[clean].add_argument("--input", required=True, help="folder of raw Parquet tables")
+    added[rfm].add_argument("table", help="orders, or lines that repeat their order's amount")
+    added[rfm].add_argument("--as-of", type=date.fromisoformat, help="by default the latest sale")
+    for role in SALES_COLUMNS:
+        added[rfm].add_argument(f"--{role}", required=True, help=f"the column of the {role}")
     added[publish].add_argument("--database", required=True)
     added[publish].add_argument("--payment-grain", choices=PAYMENT_GRAINS, default="line")
     added[refresh].add_argument("--start-over", action="store_true", help="never resume")

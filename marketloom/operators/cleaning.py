@@ -1,5 +1,6 @@
 """Tidy names, text and missing values."""
 
+import logging
 from collections import Counter
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,8 @@ from marketloom.functions.dates import TIME_SUFFIXES, parse_timestamp
 from marketloom.functions.numeric import nan_to_null
 from marketloom.functions.text import snake_case, strip
 
+logger = logging.getLogger(__name__)
+
 FLOATING_TYPES = ("float", "double")
 
 
@@ -19,7 +22,7 @@ def normalize_names(df: DataFrame) -> DataFrame:
     clashes = [name for name, uses in Counter(names).items() if uses > 1]
     if clashes:
         raise ValueError(f"several of the columns {df.columns} would be named {clashes}")
-    return df.toDF(*names)
+    return df if names == df.columns else df.toDF(*names)
 
 
 def without_nan(df: DataFrame) -> DataFrame:
@@ -32,9 +35,12 @@ def clean_table(df: DataFrame, *, parse_times: bool = False) -> DataFrame:
     """Normalise the column names and strip the ends of all text. Cleaning twice changes nothing.
 
     With ``parse_times``, text columns named ``*_date`` or ``*_timestamp`` become timestamps, and
-    values that are no time become null.
+    values that are no time become null. Each renamed column is logged as a warning.
     """
     renamed = normalize_names(df)
+    for old, new in zip(df.columns, renamed.columns):
+        if old != new:
+            logger.warning("column %r is renamed to %r", old, new)
     text = [name for name, dtype in renamed.dtypes if dtype == "string"]
     times = [name for name in text if parse_times and name.endswith(TIME_SUFFIXES)]
     stripped = renamed.withColumns({name: strip(name) for name in text})

@@ -1,14 +1,17 @@
 """Shape, missing values and distinct values of any set of tables. NaN counts as missing."""
 
+import itertools
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType, StructField, TimestampNTZType, TimestampType
 
 from marketloom.functions.columns import as_column, named
 from marketloom.functions.numeric import or_zero, rounded_percent
 from marketloom.operators.cleaning import FLOATING_TYPES, without_nan
-from marketloom.operators.frames import literal_rows, union_all
+from marketloom.operators.frames import aggregate_rows, literal_rows, union_all
+from marketloom.schemas import TIMESTAMP
 
 # 2 ** 15 buckets give a sketch a standard error of about 0.6%.
 SKETCH_BITS = 15
@@ -37,14 +40,27 @@ def column_profile(tables: Mapping[str, DataFrame], *, approximate: bool = False
     Exact distinct counts shuffle every distinct value. With ``approximate`` they come from
     fixed-size sketches instead, and the profile is a single scan.
     """
-    counts = _estimated_counts(tables) if approximate else _exact_counts(tables)
-    columns = [(name, *column) for name, table in tables.items() for column in table.dtypes]
-    numbered = [(number, *column) for number, column in enumerate(columns)]
-    return (
-        literal_rows(counts.sparkSession, numbered, _COLUMN_LIST)
-        .join(F.broadcast(counts), "number", "left")
-        .drop("number")
-        .fillna(0)
+    return _by_name(tables, _estimated_counts(tables) if approximate else _exact_counts(tables))
+
+
+def column_kinds(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per column: whether it holds a 'time', a 'number' or 'text', and the extremes of a time."""
+
+    def describe(table_name: str, field: StructField) -> dict[str, Column]:
+        is_time = isinstance(field.dataType, (DateType, TimestampType, TimestampNTZType))
+        is_number = isinstance(field.dataType, NumericType)
+        time = (as_column(field.name) if is_time else F.lit(None)).cast(TIMESTAMP)
+        return {
+            "table_name": F.lit(table_name),
+            "column_name": F.lit(field.name),
+            "kind": F.lit("time" if is_time else "number" if is_number else "text"),
+            "earliest": F.min(time),
+            "latest": F.max(time),
+        }
+
+    return union_all(
+        aggregate_rows(table, [describe(name, field) for field in table.schema])
+        for name, table in tables.items()
     )
 
 
@@ -55,15 +71,43 @@ def rank_by_nulls(profile: DataFrame) -> DataFrame:
     worst_first = Window.partitionBy(incomplete).orderBy(
         F.desc("null_pct"), "table_name", "column_name"
     )
+    after_nulls = profile.columns.index("nulls") + 1
     return profile.select(
-        *profile.drop("n_unique").columns, or_zero(share).alias("null_pct"), "n_unique"
+        *profile.columns[:after_nulls],
+        or_zero(share).alias("null_pct"),
+        *profile.columns[after_nulls:],
     ).withColumn("null_rank", F.when(incomplete, F.row_number().over(worst_first)))
 
 
 def null_ranking(tables: Mapping[str, DataFrame], n: int = 20) -> DataFrame:
     """The ``n`` columns with the largest share of missing values."""
-    ranked = rank_by_nulls(column_profile(tables, approximate=True))
-    return ranked.filter(F.col("null_rank") <= n).drop("n_unique").orderBy("null_rank")
+    ranked = rank_by_nulls(_by_name(tables, _null_counts(tables)))
+    return ranked.filter(F.col("null_rank") <= n).orderBy("null_rank")
+
+
+def _by_name(tables: Mapping[str, DataFrame], counts: DataFrame) -> DataFrame:
+    """Counts by column ``number`` under each column's table, name and type; 0 if it has none."""
+    columns = [(name, *column) for name, table in tables.items() for column in table.dtypes]
+    numbered = [(number, *column) for number, column in enumerate(columns)]
+    return (
+        literal_rows(counts.sparkSession, numbered, _COLUMN_LIST)
+        .join(F.broadcast(counts), "number", "left")
+        .drop("number")
+        .fillna(0)
+    )
+
+
+def _null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    numbers = itertools.count()
+
+    def counts(name: str) -> dict[str, Column]:
+        present = F.count(as_column(name))
+        return {"number": F.lit(next(numbers)), "non_null": present, "nulls": F.count("*") - present}
+
+    return union_all(
+        aggregate_rows(without_nan(table), [counts(name) for name in table.columns])
+        for table in tables.values()
+    )
 
 
 def _exact_counts(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.dates import day_of
+from marketloom.functions.columns import as_column
+from marketloom.functions.dates import SECONDS_PER_DAY, seconds_between
 from marketloom.functions.numeric import money_sum_or_zero
 from marketloom.functions.orders import is_delivered
-from marketloom.operators.cleaning import without_nan
-from marketloom.schemas import require_columns
+from marketloom.schemas import MONEY, TIMESTAMP, require_columns
 from marketloom.sources.scratch import materialize_and_measure
 from marketloom.warehouse.star import Star
 
@@ -25,9 +25,9 @@ def delivered_purchases(star: Star) -> DataFrame:
     return known.select(PERSON, "order_id", "date_id", "payment_value")
 
 
-def buyer_totals(purchases: DataFrame) -> DataFrame:
-    """Per person, from one row per order: the last purchase date, the orders and the spend."""
-    return purchases.groupBy(PERSON).agg(
+def buyer_totals(purchases: DataFrame, buyer: str = PERSON) -> DataFrame:
+    """Per buyer, from one row per order: the last purchase date, the orders and the spend."""
+    return purchases.groupBy(buyer).agg(
         F.max("date_id").alias("last_purchase_date"),
         F.count("order_id").alias("frequency"),
         money_sum_or_zero("payment_value").alias("monetary"),
@@ -50,14 +50,21 @@ def compute_rfm(
 ) -> DataFrame:
     """The three metrics from any table of orders, or of lines that repeat their order's amount.
 
+    Recency is the whole days of 24 hours from a person's latest date or time to the snapshot, which
+    filters nothing and is by default the latest of all. Each order's amount is taken to the cent.
     Rows without a person or an order are left out. A missing column raises ``KeyError``.
     """
     require_columns(rows, [customer_col, order_col, date_col, monetary_col])
     purchases = (
-        without_nan(rows)
-        .dropna(subset=[customer_col, order_col])
-        .groupBy(F.col(customer_col).alias(PERSON), F.col(order_col).alias("order_id"))
-        .agg(F.max(day_of(date_col)).alias("date_id"), F.max(monetary_col).alias("payment_value"))
+        rows.select(
+            as_column(customer_col).alias(PERSON),
+            as_column(order_col).alias("order_id"),
+            as_column(date_col).cast(TIMESTAMP).alias("time"),
+            as_column(monetary_col).try_cast(MONEY).alias("amount"),
+        )
+        .dropna(subset=[PERSON, "order_id"])
+        .groupBy(PERSON, "order_id")
+        .agg(F.max("time").alias("date_id"), F.max("amount").alias("payment_value"))
     )
     metrics = with_recency(buyer_totals(purchases), snapshot_date)
     return metrics.withColumnRenamed(PERSON, customer_col)
@@ -71,5 +78,7 @@ def with_recency(totals: DataFrame, snapshot_date: date | None = None) -> DataFr
     """
     if snapshot_date is None:
         totals, snapshot_date = materialize_and_measure(totals, F.max("last_purchase_date"))
-    recency = F.datediff(F.lit(snapshot_date), "last_purchase_date").alias("recency")
+    snapshot = F.lit(snapshot_date and snapshot_date.isoformat()).cast(TIMESTAMP)
+    seconds = seconds_between(F.col("last_purchase_date").cast(TIMESTAMP), snapshot)
+    recency = F.floor(seconds / SECONDS_PER_DAY).cast("int").alias("recency")
     return totals.select(PERSON, recency, "frequency", "monetary")

@@ -5,6 +5,7 @@ by id alone: that keeps the five groups equally large, but tells nothing about t
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -14,9 +15,9 @@ from marketloom.functions.columns import recode
 from marketloom.functions.numeric import money_sum
 from marketloom.functions.orders import order_payment
 from marketloom.operators.ranking import bucket_number, middle_score, with_ntiles, with_rank_scores
-from marketloom.rfm.metrics import PERSON, buyer_metrics
+from marketloom.rfm.metrics import PERSON, buyer_metrics, compute_rfm
 from marketloom.schemas import require_columns
-from marketloom.sources.scratch import materialize_and_measure
+from marketloom.sources.scratch import materialize, materialize_and_measure
 from marketloom.warehouse.star import Star
 
 LEVELS = 5
@@ -102,6 +103,26 @@ def segment_buyers(star: Star, *, score_spend: bool = True) -> DataFrame:
     return assign_segment(score_rfm(buyer_metrics(star), scores=scores))
 
 
+def segment_sales(
+    sales: DataFrame,
+    *,
+    buyer: str,
+    order: str,
+    time: str,
+    amount: str,
+    snapshot_date: date | None = None,
+) -> DataFrame:
+    """Metrics, scores and segment of every buyer in any sales table, by the names of its columns.
+
+    The table has one row per order, or lines that each repeat their order's ``amount``.
+    """
+    metrics = compute_rfm(
+        sales, snapshot_date, customer_col=buyer, order_col=order, date_col=time, monetary_col=amount
+    ).withColumnRenamed(buyer, PERSON)
+    scored = score_rfm(metrics if snapshot_date is None else materialize(metrics))
+    return assign_segment(scored).withColumnRenamed(PERSON, buyer)
+
+
 def quintile_cells(star: Star, payment_grain: str = "line") -> DataFrame:
     """The analyst's variant: all statuses, line-level payments, ``ntile`` scores, no segments."""
     customers = star.dimension("dim_customer").withColumn("is_known", F.lit(True))

@@ -92,6 +92,15 @@ SHOPPERS = {
     "frequency_of_purchases": "string",
 }
 
+# A wholesaler's orders and their lines, as an example of sales kept under other names.
+WHOLESALE_ORDERS = {
+    "o_orderkey": "bigint",
+    "o_custkey": "bigint",
+    "o_orderdate": TIMESTAMP,
+    "o_totalprice": "double",
+}
+WHOLESALE_LINES = {"l_orderkey": "bigint"}
+
 MARKETPLACE_TABLES: Mapping[str, Schema] = {
     "customers": CUSTOMERS,
     "market_orders": ORDERS,
@@ -108,6 +117,8 @@ RAW_TABLES: Mapping[str, Schema] = {
     "order_updates": ORDER_UPDATES,
     "csv_records": CSV_RECORDS,
     "shoppers": SHOPPERS,
+    "orders": WHOLESALE_ORDERS,
+    "lineitem": WHOLESALE_LINES,
 }
 
 DIM_PRODUCT = {
@@ -151,6 +162,16 @@ FACT_ORDER_ITEM = {
 }
 LINE_KEY = ("order_id", "order_item_id")
 
+FACT_PAYMENTS = {
+    "order_id": "string",
+    "customer_id": "string",
+    "date_id": "date",
+    "order_status": "string",
+    "payment_type": "string",
+    "payment_installments": "int",
+    "payment_value": MONEY,
+}
+
 DIMENSIONS: Mapping[str, Schema] = {
     "dim_customer": CUSTOMERS,
     "dim_product": DIM_PRODUCT,

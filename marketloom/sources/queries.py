@@ -7,11 +7,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketloom.operators.cleaning import clean_table
 from marketloom.sources.csv_records import ingest_records
 from marketloom.sources.database import Database
 from marketloom.sources.raw import RawTables
 from marketloom.sources.reports import write_and_report
+from marketloom.sources.snapshots import save_cleaned
 from marketloom.sources.store import TableStore
 
 
@@ -35,8 +35,7 @@ def clean_table_snapshot(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = "order_reviews"
 ) -> DataFrame:
     """Clean a raw table's names and text, save it under its name and read it back."""
-    raw = RawTables.from_parquet(spark, data_dir)
-    return TableStore(spark, output_dir).snapshot(table, clean_table(raw[table]))
+    return save_cleaned(data_dir, table, TableStore(spark, output_dir))
 
 
 def table_write_modes(

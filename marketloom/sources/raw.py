@@ -5,7 +5,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketloom.schemas import MARKETPLACE_TABLES, RAW_TABLES, ddl, require_columns
+from marketloom.operators.cleaning import normalize_names
+from marketloom.schemas import MARKETPLACE_TABLES, RAW_TABLES, require_columns
 from marketloom.sources import files
 
 
@@ -29,16 +30,14 @@ class RawTables:
     def from_parquet(cls, spark: SparkSession, folder: str, *, verify: bool = False) -> "RawTables":
         """The files or folders ``<folder>/<table>.parquet``.
 
-        They are read with their declared schemas, which starts no Spark job. With ``verify`` the
-        stored schema is read instead, so that a missing column fails and extra columns are kept.
+        A table has the columns that are really stored, with their names in lower snake case, so a
+        job fails if one that it uses is absent. With ``verify``, every declared column must be there.
         """
 
         def open_table(name: str) -> DataFrame:
-            schema, path = RAW_TABLES[name], table_path(folder, name)
-            if not verify:
-                return spark.read.schema(ddl(schema)).parquet(path)
-            table = spark.read.parquet(path)
-            require_columns(table, schema)
+            declared = RAW_TABLES[name]
+            table = normalize_names(spark.read.parquet(table_path(folder, name)))
+            require_columns(table, declared if verify else ())
             return table
 
         return cls(open_table)

@@ -14,6 +14,7 @@ from marketloom.functions.dates import day_of
 from marketloom.functions.numeric import money_sum_or_zero
 from marketloom.functions.orders import purchase_date
 from marketloom.operators.statistics import most_frequent
+from marketloom.schemas import ORDER_PAYMENTS, ORDERS, require_columns
 from marketloom.sources.raw import RawTables
 
 HEADER_COLUMNS = (
@@ -30,6 +31,7 @@ LINES_PER_BLOCK = 10_000
 
 def order_headers(orders: DataFrame) -> DataFrame:
     """What the fact keeps of each order: its customer, status and dates."""
+    require_columns(orders, ORDERS)
     return orders.select(
         "order_id",
         "customer_id",
@@ -42,11 +44,13 @@ def order_headers(orders: DataFrame) -> DataFrame:
 
 def payment_totals(payments: DataFrame) -> DataFrame:
     """Per order: the sum paid, which is 0 if no row has a value, and the most instalments."""
+    require_columns(payments, ["order_id", "payment_value", "payment_installments"])
     return _of_known_order(payments).groupBy("order_id").agg(*_payment_measures())
 
 
 def payments_per_order(payments: DataFrame) -> DataFrame:
     """:func:`payment_totals` with the payment type that most of the order's rows have."""
+    require_columns(payments, ORDER_PAYMENTS)
     by_type = (
         _of_known_order(payments)
         .groupBy("order_id", "payment_type")
@@ -59,6 +63,7 @@ def payments_per_order(payments: DataFrame) -> DataFrame:
 
 def mean_review_scores(reviews: DataFrame) -> DataFrame:
     """Per order: the unrounded mean of its scores."""
+    require_columns(reviews, ["order_id", "review_score"])
     scores = _of_known_order(reviews).groupBy("order_id")
     return scores.agg(F.avg("review_score").alias("review_score"))
 

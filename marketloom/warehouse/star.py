@@ -15,6 +15,7 @@ from marketloom.schemas import (
     DIMENSIONS,
     FACT_ORDER_ITEM,
     LINE_KEY,
+    ORDER_ITEMS,
     STAR_TABLES,
     conform,
     require_columns,
@@ -106,7 +107,10 @@ class DerivedStar(Star):
 
     def fact(self, *columns: str) -> DataFrame:
         columns = columns or tuple(FACT_ORDER_ITEM)
-        lines = join_to_lines(self.raw["order_items"], order_attributes(self.raw, columns))
+        items = self.raw["order_items"]
+        own = [name for name in ORDER_ITEMS if name in columns or name in LINE_KEY]
+        require_columns(items, own)
+        lines = join_to_lines(items.select(*own), order_attributes(self.raw, columns))
         return lines.select(*columns)
 
     def orders(self, *columns: str) -> DataFrame:
@@ -124,9 +128,8 @@ class DerivedStar(Star):
         with_purchase_month(self.fact()).createOrReplaceTempView(FACT)
 
     def require(self, table: str, *columns: str) -> None:
-        missing = set(columns) - set(STAR_TABLES[table])
-        if missing:
-            raise KeyError(f"{table} has no columns {sorted(missing)}")
+        declared = [column for column in columns if column in STAR_TABLES[table]]
+        require_columns(self.fact(*declared) if table == FACT else self.dimension(table), columns)
 
 
 class StoredStar(Star):

@@ -2,6 +2,7 @@ import math
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 
@@ -10,7 +11,7 @@ from marketloom.rfm.metrics import PERSON, compute_rfm
 from marketloom.rfm.scoring import SCORED_METRICS, approx_score_rfm, assign_segment, score_rfm
 from marketloom.rfm.summaries import segment_actions, segment_headlines
 from marketloom.schemas import MONEY, TIMESTAMP
-from tests.support import assert_same_rows, data_folder, frame, rows_of
+from tests.support import assert_same_rows, data_folder, frame, rows_of, write_tables
 
 BUYERS = {PERSON: "string", "recency": "int", "frequency": "bigint", "monetary": MONEY}
 SUMMARY = {"segment": "string", "n_customers": "bigint", "total_monetary": MONEY}
@@ -33,12 +34,36 @@ def lines(spark):
 def test_metrics_from_lines_under_the_callers_names(lines):
     metrics = compute_rfm(lines, **OWN_NAMES)
     assert metrics.columns == ["who", "recency", "frequency", "monetary"]
-    assert_same_rows(rows_of(metrics), [("ann", 10, 2, 35), ("bo", 0, 1, 0), ("cy", None, 1, 1)])
+    assert_same_rows(rows_of(metrics), [("ann", 9, 2, 35), ("bo", 0, 1, 0), ("cy", None, 1, 1)])
 
 
 def test_an_early_snapshot_filters_nothing(lines):
     recency = compute_rfm(lines, date(2024, 1, 6), **OWN_NAMES).select("who", "recency")
-    assert dict(rows_of(recency)) == {"ann": 5, "bo": -5, "cy": None}
+    assert dict(rows_of(recency)) == {"ann": 4, "bo": -6, "cy": None}
+
+
+def test_dates_are_whole_calendar_days_apart(lines):
+    by_day = lines.withColumn("at", lines["at"].cast("date"))
+    recency = compute_rfm(by_day, **OWN_NAMES).select("who", "recency")
+    assert dict(rows_of(recency)) == {"ann": 10, "bo": 0, "cy": None}
+
+
+def test_a_wholesalers_lines_are_segmented_by_their_own_names(spark, tmp_path):
+    orders = [
+        (1, 10, datetime(2024, 1, 1, 12), 10.005),
+        (2, 10, None, math.nan),
+        (3, 9, datetime(2024, 1, 4, 11), 7.0),
+        (4, 100, None, None),
+        (5, None, datetime(2030, 1, 1), 1.0),
+        (6, 11, datetime(2030, 1, 1), 1.0),
+    ]
+    lines = [(key,) for key in (1, 1, 1, 2, 3, 4, 5, 99)]
+    folder = write_tables(tmp_path, orders=orders, lineitem=lines)
+    assert sorted(rows_of(queries.rfm_own_table(spark, folder))) == [
+        (9, 0, 1, 7, 5, 1, 3, "Others"),
+        (10, 2, 2, Decimal("10.01"), 1, 5, 5, "Can't Lose Them"),
+        (100, None, 1, 0, 3, 3, 1, "Potential Loyalist"),
+    ]
 
 
 def test_a_missing_column_is_named(lines):
