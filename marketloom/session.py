@@ -20,11 +20,6 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Joins whose partitions all turn out this small are hashed instead of sorted.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # The streams never expire state, so it has to live off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -36,7 +31,12 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
-    for name, value in SQL_DEFAULTS.items():
+    set_defaults(spark, SQL_DEFAULTS)
+    return spark
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of the settings on which the session has made no choice."""
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
-    return spark

@@ -1,6 +1,14 @@
-"""The streaming jobs. Each takes its streams and a store, and returns the table it maintains."""
+"""The streaming jobs. Each takes its streams and a store, and returns the table it maintains.
 
-from pyspark.sql import DataFrame
+A job that needs a static table joins it batch by batch and keeps its totals in stored tables, not
+in streaming state. The batch is reduced to one row per join key and written out first. So it is
+read once, no key is hot, and Spark broadcasts it into the static table's scan if it is small.
+"""
+
+import operator
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.dates import month_of
@@ -15,7 +23,7 @@ from marketloom.functions.orders import (
 from marketloom.operators.calendar import spread_over_windows
 from marketloom.operators.frames import union_all
 from marketloom.reports.kpis import ROLLING_DAYS
-from marketloom.rfm.metrics import PERSON, buyer_totals
+from marketloom.rfm.metrics import FACT_COLUMNS, PERSON, buyer_totals
 from marketloom.schemas import MONEY, ORDER_UPDATES
 from marketloom.sources.merged import MergedTable
 from marketloom.sources.raw import RawTables
@@ -26,8 +34,8 @@ from marketloom.warehouse.fact import order_headers
 from marketloom.warehouse.star import DerivedStar, StoredStar, with_purchase_month
 from marketloom.warehouse.updates import VERSION, extend_calendar
 
-# The order ids of a batch of up to this many lines take under 20 MB, and are broadcast.
-MAX_BROADCAST_LINES = 250_000
+# The column in which a stored total remembers the last batch that was added to it.
+BATCH = "batch"
 
 
 def append_lines(
@@ -39,12 +47,9 @@ def append_lines(
         extend_calendar(star, order_headers(raw["market_orders"]))
 
     def to_fact(batch: DataFrame, _: int) -> DataFrame:
-        tables = {name: raw[name] for name in ("market_orders", "order_payments", "order_reviews")}
-        if batch.count() <= MAX_BROADCAST_LINES:
-            # Cut down to the batch's orders while they are scanned, the big tables need no shuffle.
-            wanted = F.broadcast(batch.select("order_id"))
-            tables = {name: df.join(wanted, "order_id", "left_semi") for name, df in tables.items()}
-        arrived = DerivedStar(RawTables.of({**tables, "order_items": batch}))
+        items = materialize(batch, store.spark)
+        tables = _of_orders(items, raw, "market_orders", "order_payments", "order_reviews")
+        arrived = DerivedStar(RawTables.of({**tables, "order_items": items}))
         return with_purchase_month(arrived.fact())
 
     return keep_current(star.lines, lines, to_fact, every)
@@ -80,50 +85,59 @@ def track_monthly_active(
     orders: DataFrame, customers: DataFrame, store: TableStore, every: str | None = None
 ) -> MergedTable:
     """Keep each month's exact numbers of orders and of buyers."""
-    placed = (
-        orders.filter(F.col("order_purchase_timestamp").isNotNull())
-        .join(customers, "customer_id")
-        .select(purchase_month().alias("month"), PERSON)
-    )
-    # A stream has no distinct count, so each buyer's first order of a month is counted once more.
-    buyers = first_arrivals(placed.dropna(subset=PERSON), "month", PERSON)
-    monthly = (
-        union_all([placed.select("month"), buyers])
-        .groupBy("month")
-        .agg(F.count_if(F.col(PERSON).isNull()).alias("n_orders"), F.count(PERSON).alias("mac"))
-    )
-    return keep_current(_table(store, "monthly_active", monthly, "month"), monthly, every=every)
+    counted = {"month": "date", "n_orders": "bigint", "mac": "bigint", BATCH: "bigint"}
+    monthly = MergedTable(store, "monthly_active", counted, ["month"])
+    pair = {"month": "date", PERSON: "string"}
+    buyers = MergedTable(store, "monthly_buyers", pair | {BATCH: "bigint"}, list(pair), ["month"])
+
+    def to_months(batch: DataFrame, batch_id: int) -> DataFrame:
+        dated = batch.filter(F.col("order_purchase_timestamp").isNotNull())
+        per_customer = dated.groupBy(purchase_month().alias("month"), "customer_id").count()
+        placed = materialize(
+            materialize(per_customer, store.spark)
+            .join(customers.select("customer_id", PERSON), "customer_id")
+            .groupBy(*pair)
+            .agg(F.sum("count").alias("n_orders"))
+        )
+        # A replayed batch must find its own buyers new again.
+        earlier = buyers.read().filter(F.col(BATCH) != batch_id)
+        known = earlier.join(placed, list(pair), "left_semi")
+        new = materialize(
+            placed.dropna(subset=PERSON).join(known, list(pair), "left_anti").select(*pair)
+        )
+        buyers.upsert(new.withColumn(BATCH, F.lit(batch_id)))
+        added = (
+            union_all([placed.drop(PERSON), new])
+            .groupBy("month")
+            .agg(F.sum("n_orders").alias("n_orders"), F.count(PERSON).alias("mac"))
+        )
+        return _accumulate(monthly, added, batch_id)
+
+    return keep_current(monthly, orders, to_months, every)
 
 
 def track_rolling_revenue(
     payments: DataFrame, orders: DataFrame, store: TableStore, every: str | None = None
 ) -> MergedTable:
-    """Keep the number and sum of the payments of the trailing thirty days, for every such day.
-
-    A stored table of daily totals takes the place of streaming state, so that payments can be
-    summed per order before they are joined. Each day remembers the last batch that was added to
-    it, which makes a replay harmless.
-    """
+    """Keep the number and sum of the payments of the trailing thirty days, for every such day."""
     counted = {"d": "date", "n_payments": "bigint"}
-    daily = MergedTable(store, "daily_revenue", counted | {"paid": MONEY, "batch": "bigint"}, ["d"])
+    daily = MergedTable(store, "daily_revenue", counted | {"paid": MONEY, BATCH: "bigint"}, ["d"])
     rolling = MergedTable(store, "rolling_revenue", counted | {"rolling_30d_revenue": MONEY}, ["d"])
     dates = orders.select("order_id", purchase_date().alias("d")).filter(F.col("d").isNotNull())
 
     def add_to_days(batch: DataFrame, batch_id: int) -> None:
-        daily.upsert(
+        per_order = (
             batch.filter(F.col("payment_value").isNotNull())
             .groupBy("order_id")
             .agg(F.count("*").alias("n"), money_sum("payment_value").alias("amount"))
+        )
+        added = (
+            materialize(per_order, store.spark)
             .join(dates, "order_id")
             .groupBy("d")
-            .agg(F.sum("n").alias("n"), money_sum("amount").alias("amount"))
-            .join(daily.read(), "d", "left")
-            .filter(~F.col("batch").eqNullSafe(batch_id))
-            .withColumn("n_payments", or_zero("n_payments") + F.col("n"))
-            .withColumn("paid", or_zero("paid") + F.col("amount"))
-            .withColumn("batch", F.lit(batch_id))
+            .agg(F.sum("n").alias("n_payments"), money_sum("amount").alias("paid"))
         )
-        daily.compact(after_upserts=100)
+        daily.upsert(_accumulate(daily, added, batch_id))
 
     def to_windows(batch: DataFrame, batch_id: int) -> DataFrame:
         add_to_days(batch, batch_id)
@@ -133,7 +147,7 @@ def track_rolling_revenue(
             .agg(
                 F.sum("n_payments").alias("n_payments"),
                 money_sum("paid").alias("rolling_30d_revenue"),
-                F.max("batch").alias("last_changed"),
+                F.max(BATCH).alias("last_changed"),
             )
             .filter(F.col("last_changed") == batch_id)
         )
@@ -174,15 +188,59 @@ def track_buyer_totals(
     orders: DataFrame, raw: RawTables, store: TableStore, every: str | None = None
 ) -> MergedTable:
     """Keep each buyer's last purchase date, delivered orders and spend."""
-    # Reduced once here; left lazy, lines and payments would be aggregated again for every batch.
-    paid = materialize(DerivedStar(raw).orders("payment_value").select("order_id", "payment_value"))
-    purchases = (
-        order_headers(orders.filter(is_delivered()))
-        .join(paid, "order_id")
-        .join(raw["customers"].filter(F.col(PERSON).isNotNull()), "customer_id")
+    totals = {"last_purchase_date": "date", "frequency": "bigint", "monetary": MONEY}
+    schema = {PERSON: "string", **totals, BATCH: "bigint"}
+    buyers = MergedTable(store, "buyer_totals", schema, [PERSON])
+
+    def to_totals(batch: DataFrame, batch_id: int) -> DataFrame:
+        delivered = materialize(batch.filter(is_delivered()), store.spark)
+        tables = _of_orders(delivered, raw, "order_items", "order_payments")
+        arrived = RawTables.of({**tables, "market_orders": delivered})
+        per_customer = buyer_totals(DerivedStar(arrived).orders(*FACT_COLUMNS), "customer_id")
+        added = (
+            materialize(per_customer)
+            .join(raw["customers"].select("customer_id", PERSON).dropna(), "customer_id")
+            .groupBy(PERSON)
+            .agg(
+                F.max("last_purchase_date").alias("last_purchase_date"),
+                F.sum("frequency").alias("frequency"),
+                money_sum("monetary").alias("monetary"),
+            )
+        )
+        return _accumulate(buyers, added, batch_id, last_purchase_date=F.greatest)
+
+    return keep_current(buyers, orders, to_totals, every)
+
+
+def _of_orders(batch: DataFrame, raw: RawTables, *tables: str) -> dict[str, DataFrame]:
+    """The named tables, cut down to the batch's orders before anything is done with them."""
+    wanted = materialize(batch.select("order_id").distinct())
+    return {name: raw[name].join(wanted, "order_id", "left_semi") for name in tables}
+
+
+def _accumulate(
+    table: MergedTable,
+    added: DataFrame,
+    batch_id: int,
+    **combine: Callable[[Column, Column], Column],
+) -> DataFrame:
+    """The rows of ``table`` that a batch changes. Columns are summed, unless ``combine`` says how.
+
+    A row that already holds this batch is left alone, which makes a replay harmless.
+    """
+    key, added = list(table.key), materialize(added)
+    measures = [name for name in added.columns if name not in key]
+    before = table.read().join(added, key, "left_semi").select(*key, F.struct("*").alias("before"))
+
+    def combined(name: str) -> Column:
+        both = combine.get(name, operator.add)(F.col("before")[name], F.col(name))
+        return F.coalesce(both, name).alias(name)
+
+    return (
+        added.join(before, key, "left")
+        .filter(~F.col("before")[BATCH].eqNullSafe(batch_id))
+        .select(*key, *map(combined, measures), F.lit(batch_id).alias(BATCH))
     )
-    totals = buyer_totals(purchases)
-    return keep_current(_table(store, "buyer_totals", totals, PERSON), totals, every=every)
 
 
 def _table(store: TableStore, name: str, rows: DataFrame, key: str) -> MergedTable:

@@ -43,7 +43,8 @@ def stream_monthly_active(
     """Monthly orders and distinct buyers, kept current as orders arrive."""
     orders = read_stream(spark, data_dir, "market_orders")
     customers = RawTables.from_parquet(spark, data_dir)["customers"]
-    return jobs.track_monthly_active(orders, customers, TableStore(spark, output_dir)).read()
+    monthly = jobs.track_monthly_active(orders, customers, TableStore(spark, output_dir))
+    return monthly.read().drop(jobs.BATCH)
 
 
 def stream_payment_reconciliation(
@@ -61,4 +62,5 @@ def stream_rfm_metrics(
     """Every buyer's last purchase, orders and spend, kept current as orders arrive."""
     orders = read_stream(spark, data_dir, "market_orders")
     raw = RawTables.from_parquet(spark, data_dir)
-    return jobs.track_buyer_totals(orders, raw, TableStore(spark, output_dir)).read()
+    buyers = jobs.track_buyer_totals(orders, raw, TableStore(spark, output_dir))
+    return buyers.read().drop(jobs.BATCH)

@@ -6,13 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.schemas import RAW_TABLES, ddl
+from marketloom.session import set_defaults
 from marketloom.sources import files
 from marketloom.sources.merged import MergedTable
+from marketloom.sources.scratch import scratch_scope
 
-# Cuts a backlog into batches. A stateful stream runs without adaptive execution, so this is also
-# what limits the rows that one hot join key can send to a task.
+# Cuts a backlog into batches.
 BYTES_PER_BATCH = 4 * 1024**3
 
+# No row is dropped for being late, so state never expires and has to live off the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 SALTS = 128
 
 
@@ -48,12 +57,19 @@ def keep_current(
 
     Returns once the files that have arrived are done; the next call goes on from there. With
     ``every``, such as '1 minute', it keeps looking for new files instead. Progress is recorded
-    beside the table, so that the two are kept or discarded together.
+    beside the table, so that the two are kept or discarded together. State is kept in RocksDB
+    unless the session names another store.
     """
+
+    @scratch_scope()
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(to_rows(batch, batch_id))
+
+    set_defaults(stream.sparkSession, STATE_SETTINGS)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: table.upsert(to_rows(batch, batch_id)))
+        .foreachBatch(store_batch)
         .option("checkpointLocation", table.store.path(f"{table.name}_progress"))
         .trigger(**trigger)
         .start()

@@ -13,9 +13,9 @@ from marketloom import catalog
 from marketloom.sources.raw import RawTables
 from marketloom.sources.store import TableStore
 from marketloom.streaming import jobs
-from marketloom.streaming.runner import read_stream
-from marketloom.warehouse.star import FACT, DerivedStar, StoredStar
-from tests.support import assert_matches_sql, assert_same_rows, rows_of
+from marketloom.streaming.runner import STATE_SETTINGS, read_stream
+from marketloom.warehouse.star import FACT, DerivedStar, StoredStar, with_purchase_month
+from tests.support import assert_matches_sql, assert_same_rows, plan_of, rows_of
 
 STREAMED_TABLES = {
     "stream_fact_append": ["order_items"],
@@ -63,9 +63,10 @@ def test_batches_arrival_order_and_replays_change_nothing(resumed, messy, name):
     assert_matches_sql(*resumed[name].result(), catalog.sql_definitions()[name], messy)
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 10_000])
-def test_streamed_lines_complete_a_loaded_fact(spark, messy, store, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(jobs, "MAX_BROADCAST_LINES", broadcast_limit)
+@pytest.mark.parametrize("session", ["spark", "unmerged"])
+def test_streamed_lines_complete_a_loaded_fact(request, session, messy, tmp_path):
+    spark = request.getfixturevalue(session)
+    store = TableStore(spark, tmp_path)
     raw = RawTables.from_parquet(spark, messy)
     whole, stored = DerivedStar(raw), StoredStar(store)
     stored.replace("dim_date", whole.table("dim_date").filter("year = 2023"))
@@ -76,6 +77,25 @@ def test_streamed_lines_complete_a_loaded_fact(spark, messy, store, monkeypatch,
         assert_same_rows(rows_of(stored.table(table)), rows_of(whole.table(table)))
 
 
+def test_a_fact_that_only_a_stream_wrote_is_an_ordinary_table(spark, messy, store):
+    catalog.queries()["stream_fact_append"](spark, messy, store.root)
+    star = StoredStar(store)
+    star.require(FACT, "order_id", "price")
+    in_march = "purchase_month = DATE '2023-03-01'"
+    march = spark.sql(star.lines.as_sql()).filter(in_march)
+    expected = with_purchase_month(DerivedStar.from_parquet(spark, messy).fact()).filter(in_march)
+    assert_same_rows(rows_of(march), rows_of(expected))
+    assert "PartitionFilters: [isnotnull(purchase_month" in plan_of(march)
+    assert "EqualTo(purchase_month" in plan_of(march)
+
+
+def test_state_is_kept_off_the_heap_on_a_plain_session(spark, messy, store):
+    plain = spark.newSession()
+    assert all(plain.conf.get(name, None) is None for name in STATE_SETTINGS)
+    catalog.queries()["stream_order_state"](plain, messy, store.root)
+    assert "RocksDB" in Path(store.root, "order_state_progress/offsets/0").read_text()
+
+
 def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, messy, store, tmp_path):
     inbox = tmp_path / "order_updates.parquet"
     inbox.mkdir()
@@ -83,7 +103,7 @@ def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, messy, store,
         shutil.copy(Path(messy, inbox.name), inbox / f"{delivery}.parquet")
     updates = read_stream(spark, tmp_path, "order_updates", bytes_per_batch=1)
     state = jobs.track_order_state(updates, store).read()
-    assert len(list(Path(store.root).glob("order_state_changes/revision=*"))) == 3
+    assert len(list(Path(store.root).glob("order_state_progress/commits/[0-9]"))) == 3
     definition = catalog.sql_definitions()["stream_order_state"]
     assert_matches_sql(state.columns, rows_of(state), definition, messy)
 
