@@ -1,33 +1,45 @@
 """Buyer groups learned by k-means, as an alternative to the fixed segment grid."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.functions.columns import named
 from marketloom.rfm.metrics import METRICS
 from marketloom.sources.scratch import materialize
 from marketloom.threads import map_concurrently
 
-# People within the same cube of this side, in standard deviations, train as one weighted point.
-CELL_SIZE = 0.02
+# For the first guess, people in one cube of this side, in standard deviations, are one point.
+SEED_CELL_SIZE = 0.02
+# Fitting ends when no more than this share of the people is nearer to another cluster's mean.
+UNSETTLED_SHARE = 0.005
+
+Centres = Sequence[Sequence[float]]
 
 
 def cluster_buyers(rfm: DataFrame, k: int = 5, starts: int = 4, seed: int = 7) -> DataFrame:
     """Add a ``cluster`` from 0 to ``k - 1`` for everyone whose recency is known.
 
     The metrics have long tails and different units, so each is logged and then standardised. The
-    people are summed into fine cells once, and k-means iterates over the cells, whose number levels
-    off as people are added. Of several random starts, the tightest result is kept.
+    best of several quick fits to a grid gives the first centres. Lloyd's steps over all people then
+    move them until the clusters have settled.
     """
     dated = rfm.filter(F.col("recency").isNotNull())
-    axes = _standardized_logs(dated)
-    if not axes:
+    scaled = {f"_axis_{index}": axis for index, axis in enumerate(_standardized_logs(dated))}
+    if not scaled:
         return dated.withColumn("cluster", F.lit(0))
+    people, axes = dated.withColumns(scaled), [F.col(name) for name in scaled]
+    centres = _settle(people, axes, _first_centres(people, axes, k, starts, seed))
+    return people.withColumn("cluster", _nearest(axes, centres)).drop(*scaled)
+
 
+def _first_centres(people: DataFrame, axes: list[Column], k: int, starts: int, seed: int) -> Centres:
     centre = array_to_vector(F.array(*map(F.avg, axes)))
     cells = materialize(
-        dated.groupBy(*(F.floor(axis / CELL_SIZE) for axis in axes))
+        people.groupBy(*(F.floor(axis / SEED_CELL_SIZE) for axis in axes))
         .agg(centre.alias("features"), F.count("*").alias("people"))
         .select("features", "people")
     )
@@ -35,12 +47,37 @@ def cluster_buyers(rfm: DataFrame, k: int = 5, starts: int = 4, seed: int = 7) -
     def fit(start: int) -> KMeansModel:
         # The default seeding ignores weights, and would spend clusters on lone far-off buyers.
         learner = KMeans(k=k, initMode="random", seed=seed + start, maxIter=100, tol=2e-3)
-        return learner.setWeightCol("people").setPredictionCol("cluster").fit(cells)
+        return learner.setWeightCol("people").fit(cells)
 
-    models = map_concurrently(rfm.sparkSession, fit, range(starts))
+    models = map_concurrently(people.sparkSession, fit, range(starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
-    points = dated.withColumn("features", array_to_vector(F.array(*axes)))
-    return best.transform(points).drop("features")
+    return [centre.tolist() for centre in best.clusterCenters()]
+
+
+def _settle(people: DataFrame, axes: list[Column], centres: Centres) -> Centres:
+    """Centres whose clusters hardly change when each centre moves to its cluster's mean.
+
+    Every step that moves anyone lowers the summed squared distance, so the steps come to an end.
+    """
+    previous = None
+    while True:
+        cluster = _nearest(axes, centres)
+        moved = cluster != _nearest(axes, previous) if previous else F.lit(True)
+        clusters = (
+            people.groupBy(cluster.alias("cluster"))
+            .agg(*named(mean=F.array(*map(F.avg, axes)), n=F.count("*"), moved=F.count_if(moved)))
+            .collect()
+        )
+        if sum(row.moved for row in clusters) <= UNSETTLED_SHARE * sum(row.n for row in clusters):
+            return previous
+        previous, centres = centres, [row.mean for row in sorted(clusters)]
+
+
+def _nearest(axes: list[Column], centres: Centres) -> Column:
+    distances = F.array(
+        *(sum((axis - at) * (axis - at) for axis, at in zip(axes, centre)) for centre in centres)
+    )
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
 def _standardized_logs(rfm: DataFrame) -> list[Column]:

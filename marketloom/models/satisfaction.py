@@ -1,15 +1,14 @@
 """What makes a review unhappy: slow delivery, and the words of its comment."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.dates import day_of
 from marketloom.functions.text import strip
 from marketloom.models.holdout import TEST_DAYS, is_recent
+from marketloom.sources.scratch import materialize, materialize_and_measure
 
 WORST_HAPPY_SCORE = 3
 
@@ -34,10 +33,12 @@ def score_comments(reviews: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
     """For each scored, dated review with a comment: the chance, by its words, that it is negative.
 
     Naive Bayes learns from the reviews before the last ``test_days``. Word pairs count as terms
-    too, so that 'not good' differs from 'good'.
+    too, so that 'not good' differs from 'good'. Every term counts: their weights are a table that
+    is joined, however large it grows.
     """
     comment, day = F.col("review_comment_message"), day_of("review_creation_date")
-    labelled = (
+    in_training, is_negative = ~F.col("is_test"), F.col("is_negative")
+    labelled, base_rate = materialize_and_measure(
         reviews.dropna(subset=["review_score", "review_creation_date"])
         .filter(strip(comment) != "")
         .select(
@@ -47,19 +48,44 @@ def score_comments(reviews: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
             (F.col("review_score") < WORST_HAPPY_SCORE).alias("is_negative"),
             is_recent(day, reviews, test_days).alias("is_test"),
             _words(comment).alias("words"),
-        )
-        .withColumn("terms", F.concat("words", _pairs(F.col("words"))))
+            F.monotonically_increasing_id().alias("review"),
+        ),
+        F.avg(F.when(in_training, is_negative.cast("int"))),
     )
-    training = labelled.filter(~F.col("is_test")).selectExpr("terms", "int(is_negative) AS label")
-
-    (base_rate,) = training.agg(F.avg("label")).first()
+    described = labelled.drop("words")
     if base_rate in (None, 0, 1):
-        scored = labelled.withColumn("p_negative", F.lit(0.5 if base_rate is None else base_rate))
-    else:
-        presence = CountVectorizer(inputCol="terms", outputCol="features", binary=True)
-        predicted = Pipeline(stages=[presence, NaiveBayes()]).fit(training).transform(labelled)
-        scored = predicted.withColumn("p_negative", vector_to_array(F.col("probability"))[1])
-    return scored.select(*labelled.drop("words", "terms").columns, "p_negative")
+        constant = F.lit(0.5 if base_rate is None else base_rate)
+        return described.withColumn("p_negative", constant).drop("review")
+
+    distinct_terms = F.array_distinct(F.concat("words", _pairs(F.col("words"))))
+    terms = labelled.select("*", F.explode(distinct_terms).alias("term"))
+    # Summed as decimals, so that equal comments get equal estimates in any order of the rows.
+    evidence = (
+        terms.join(_term_weights(terms.filter(in_training)), "term")
+        .groupBy("review")
+        .agg(F.sum(F.col("weight").cast("decimal(8,5)")).cast("double").alias("evidence"))
+    )
+    log_odds = math.log(base_rate / (1 - base_rate)) + F.coalesce("evidence", F.lit(0.0))
+    return (
+        described.join(evidence, "review", "left")
+        .withColumn("p_negative", 1 / (1 + F.exp(-log_odds)))
+        .drop("review", "evidence")
+    )
+
+
+def _term_weights(terms: DataFrame) -> DataFrame:
+    """Each term's log-ratio between negative and other reviews, with add-one smoothing."""
+    is_negative = F.col("is_negative")
+    # Written out, so that adaptive execution can split the join on a common word.
+    counts = materialize(
+        terms.groupBy("term").agg(
+            F.count_if(is_negative).alias("negative"), F.count_if(~is_negative).alias("other")
+        )
+    )
+    smoothed = {name: F.col(name) + 1 for name in ("negative", "other")}
+    in_negative, in_other = counts.agg(*map(F.sum, smoothed.values())).first()
+    weight = F.log(smoothed["negative"] / in_negative) - F.log(smoothed["other"] / in_other)
+    return counts.select("term", weight.alias("weight"))
 
 
 def _words(text: Column) -> Column:

@@ -81,8 +81,10 @@ def test_centres_of_awkward_shapes(spark):
     assert_centres_are_near_optimal(frame(spark, rows, GEOLOCATION))
 
 
-@pytest.mark.parametrize("size", ["sf0.001", "sf0.1"])
-def test_clusters_are_tight_and_settled(spark, size):
+@pytest.mark.parametrize("size, seed_cell", [("sf0.001", None), ("sf0.1", None), ("sf0.01", 1.0)])
+def test_clusters_are_tight_and_settled(spark, monkeypatch, size, seed_cell):
+    if seed_cell:
+        monkeypatch.setattr("marketloom.models.clusters.SEED_CELL_SIZE", seed_cell)
     buyers = as_pandas(queries.rfm_clusters(spark, data_folder(size)))
     logs = np.log1p(buyers[list(METRICS)].astype(float).clip(lower=0))
     points = (logs - logs.mean()) / logs.std(ddof=0)
@@ -178,3 +180,15 @@ def test_estimates_ignore_case_padding_and_the_test_rows_scores(spark):
     assert set(first) == set("abcxyz")
     assert first["x"] == first["y"] > first["c"]
     assert estimates(5) == pytest.approx(first)
+
+
+def test_a_rare_word_counts_among_hundreds_of_thousands_of_terms(spark):
+    # The comments are made up for the test. Each filler term occurs twice, the two words once.
+    old, new = datetime(2023, 1, 1), datetime(2024, 1, 1)
+    fillers = [" ".join(f"w{n}x{k}" for k in range(100)) for n in range(1600)]
+    rows = [("filler", score, comment, old) for comment in fillers for score in (1, 5)]
+    rows += [("old", 1, "awful", old), ("old", 5, "lovely", old)]
+    rows += [(word, 3, word, new) for word in ("awful", "lovely")]
+    scored = score_comments(frame(spark, rows, ORDER_REVIEWS)).filter("is_test")
+    estimates = dict(rows_of(scored.select("order_id", "p_negative")))
+    assert estimates == pytest.approx({"awful": 2 / 3, "lovely": 1 / 3}, abs=1e-4)

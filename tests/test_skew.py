@@ -1,15 +1,20 @@
 """A key that holds a third of a table must not end up in one task."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
+from marketloom import catalog
 from marketloom.models import centres
+from marketloom.models.satisfaction import score_comments
 from marketloom.reports import customers, products
 from marketloom.sources.raw import RawTables
 from marketloom.sources.scratch import materialize
+from marketloom.streaming import jobs
 from marketloom.warehouse import fact
 from marketloom.warehouse.star import DerivedStar
-from tests.support import assert_same_rows, data_folder, plan_of, rows_of
+from tests.support import assert_same_rows, data_folder, plan_of, rows_of, write_tables
 
 ROWS = 60_000
 
@@ -101,7 +106,8 @@ def test_dimension_joins_have_a_shape_that_spark_can_split(cluster_like, report,
     assert "Join(skew=true)" in plan_of(result)
 
 
-def test_a_dense_zip_prefix_is_split_when_points_meet_their_centre(cluster_like, monkeypatch):
+def recorded_plans(monkeypatch, module):
+    """A list that receives the final plan of everything that the module writes out."""
     plans = []
 
     def recording(df):
@@ -109,7 +115,12 @@ def test_a_dense_zip_prefix_is_split_when_points_meet_their_centre(cluster_like,
         plans.append(plan_of(df))
         return materialize(df)
 
-    monkeypatch.setattr(centres, "materialize", recording)
+    monkeypatch.setattr(module, "materialize", recording)
+    return plans
+
+
+def test_a_dense_zip_prefix_is_split_when_points_meet_their_centre(cluster_like, monkeypatch):
+    plans = recorded_plans(monkeypatch, centres)
     points = cluster_like.range(ROWS, numPartitions=8).selectExpr(
         "string(if(id % 3 = 0, 0, id % 2000)) AS geolocation_zip_code_prefix",
         "sin(id) AS geolocation_lat",
@@ -120,6 +131,42 @@ def test_a_dense_zip_prefix_is_split_when_points_meet_their_centre(cluster_like,
     assert len(joins) == 2 and all("Join(skew=true)" in plan for plan in joins)
 
 
+def test_a_common_word_is_split_when_comments_meet_their_weights(cluster_like):
+    reviews = cluster_like.range(ROWS, numPartitions=8).selectExpr(
+        "string(id) AS order_id",
+        "int(id % 5 + 1) AS review_score",
+        "concat('the w', id) AS review_comment_message",
+        "make_timestamp_ntz(int(2020 + id % 3), 1, 1, 0, 0, 0) AS review_creation_date",
+    )
+    scored = score_comments(reviews)
+    scored.collect()
+    assert "Join(skew=true)" in plan_of(scored)
+
+
+@pytest.mark.parametrize(
+    "name, total", [("stream_monthly_active", "n_orders"), ("stream_rfm_metrics", "frequency")]
+)
+def test_a_hot_customer_enters_a_streams_join_as_one_row(spark, tmp_path, monkeypatch, name, total):
+    owners = ["hot" if n % 3 == 0 else str(n) for n in range(300)]
+    folder = write_tables(
+        tmp_path,
+        market_orders=[(str(n), c, "delivered", datetime(2024, 1, 1)) for n, c in enumerate(owners)],
+        order_items=[(str(n), 1) for n in range(300)],
+        customers=[(customer, customer) for customer in set(owners)],
+    )
+    hot_rows = []
+
+    def counting(df, *session):
+        table = materialize(df, *session)
+        if "customer_id" in table.columns:
+            hot_rows.append(table.filter("customer_id = 'hot'").count())
+        return table
+
+    monkeypatch.setattr(jobs, "materialize", counting)
+    assert catalog.queries()[name](spark, folder).agg(F.sum(total)).first()[0] == 300
+    assert hot_rows[-1] == 1
+
+
 def test_top_n_per_group_is_cut_down_before_the_shuffle(spark, messy):
     plan = plan_of(products.top_products_per_category(DerivedStar.from_parquet(spark, messy)))
     assert "row_number(), 3, Partial" in plan
