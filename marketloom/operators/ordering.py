@@ -35,6 +35,7 @@ class SortedRows:
         stored, n_rows = materialize_and_measure(in_order, F.count("*"))
         self._rows = stored.withColumn("_block", F.expr(f"_id DIV {math.isqrt(n_rows) + 1}"))
         self._by = list(by)
+        self._span_key = {name: f"_of_{index}" for index, name in enumerate([*by, "_block"])}
         self._weight = F.col(weight) if weight else F.lit(1)
 
     def numbered(self) -> DataFrame:
@@ -64,20 +65,14 @@ class SortedRows:
         )
 
     def _spans(self) -> DataFrame:
-        """Each group's part of each block: its ids, its size, and the size of all before it."""
+        """Each group's part of each block: its size, and the size of all before it."""
         in_order = Window.partitionBy(*self._by).orderBy("_block")
         whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return (
             self._rows.groupBy(*self._by, "_block")
-            .agg(
-                F.min("_id").alias("_first"),
-                F.max("_id").alias("_last"),
-                F.sum(self._weight).alias("_size"),
-            )
+            .agg(F.sum(self._weight).alias("_size"))
             .select(
-                F.col("_block").alias("_of_block"),
-                "_first",
-                "_last",
+                *(F.col(name).alias(alias) for name, alias in self._span_key.items()),
                 "_size",
                 (F.sum("_size").over(in_order) - F.col("_size")).alias("_before"),
                 F.sum("_size").over(whole_group).alias("population"),
@@ -86,12 +81,13 @@ class SortedRows:
 
     def _number(self, spans: DataFrame) -> DataFrame:
         so_far = (
-            Window.partitionBy("_block", "_first")
+            Window.partitionBy(*self._span_key)
             .orderBy("_id")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
+        own_span = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in self._span_key.items()]
         return (
-            self._rows.join(spans, F.expr("_block = _of_block AND _id BETWEEN _first AND _last"))
+            self._rows.join(spans, own_span)
             .withColumn("position", F.col("_before") + F.sum(self._weight).over(so_far))
-            .drop("_id", "_block", "_of_block", "_first", "_last", "_size", "_before")
+            .drop("_id", "_block", "_size", "_before", *self._span_key.values())
         )

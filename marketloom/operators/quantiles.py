@@ -35,8 +35,12 @@ def grouped_quantiles(
     fractions: Mapping[str, float],
     *,
     fixed_groups: bool = False,
+    counted_in: str | None = None,
 ) -> DataFrame:
-    """Per group that has values, one column for each named fraction between 0 and 1."""
+    """Per group that has values, one column for each named fraction between 0 and 1.
+
+    If ``df`` already has one row per group and value, ``counted_in`` names their number of rows.
+    """
     if not all(0 <= fraction <= 1 for fraction in fractions.values()):
         raise ValueError(f"fractions must lie between 0 and 1: {dict(fractions)}")
     # As ratios of integers, 0.9 of 10 steps is exactly 9 steps and a third of 3 exactly 1.
@@ -53,8 +57,11 @@ def grouped_quantiles(
         share = (beyond / whole).cast("decimal(14,14)")
         return F.min(around) + (F.max(around) - F.min(around)) * share
 
-    present = without_nan(df.select(*by, value)).filter(F.col(value).isNotNull())
-    counts = present.groupBy(*by, value).agg(F.count("*").alias("_count"))
+    present = without_nan(df).filter(F.col(value).isNotNull())
+    if counted_in:
+        counts = present.select(*by, value, F.col(counted_in).alias("_count"))
+    else:
+        counts = present.groupBy(*by, value).agg(F.count("*").alias("_count"))
     picked = SortedRows(counts, [value], by, "_count").at(neighbours, fixed_groups=fixed_groups)
     return picked.groupBy(*by).agg(
         *(interpolated(index).alias(name) for index, name in enumerate(fractions))

@@ -44,12 +44,14 @@ def top_customers(star: Star, n: int = 5, payment_grain: str = "line") -> DataFr
 
 def order_value_percentiles(star: Star) -> DataFrame:
     """Mean, exact median and exact 90th percentile of an order's item revenue, by state."""
-    values = materialize(_order_values(star))
-    totals = values.groupBy("customer_state").agg(
-        F.count("*").alias("n_orders"), rounded_mean("item_revenue").alias("mean_order_value")
+    counts = materialize(_order_values(star).groupBy("customer_state", "item_revenue").count())
+    value, orders = F.col("item_revenue"), F.col("count")
+    mean = rounded_ratio(F.sum(value * orders), F.sum(F.when(value.isNotNull(), orders)))
+    totals = counts.groupBy("customer_state").agg(
+        F.sum(orders).alias("n_orders"), mean.alias("mean_order_value")
     )
     quantiles = grouped_quantiles(
-        values, "item_revenue", ["customer_state"], ORDER_VALUE_QUANTILES
+        counts, "item_revenue", ["customer_state"], ORDER_VALUE_QUANTILES, counted_in="count"
     ).withColumnRenamed("customer_state", "state")
     same_state = F.col("customer_state").eqNullSafe(F.col("state"))
     in_cents = (F.round(name, 2).cast(MONEY).alias(name) for name in ORDER_VALUE_QUANTILES)
