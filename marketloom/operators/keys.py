@@ -43,11 +43,6 @@ def warn_of_duplicates(duplicates: DataFrame) -> bool:
     return bool(examples)
 
 
-def is_unique(df: DataFrame, *key: str) -> bool:
-    """Whether no value of ``key`` repeats. Repeats are logged and raise nothing."""
-    return not warn_of_duplicates(duplicate_keys(df, *key))
-
-
 def uniqueness(df: DataFrame, *key: str) -> DataFrame:
     """One row comparing the rows of ``df`` with its distinct keys.
 

@@ -114,6 +114,11 @@ def v_kpi_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return view_rows(DerivedStar.from_parquet(spark, data_dir), "v_kpi_overview")
 
 
+def v_kpi_overview_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline cards with each order's payment counted once, and not once per line."""
+    return view_rows(DerivedStar.from_parquet(spark, data_dir), "v_kpi_overview", "order")
+
+
 def v_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's monthly line-level payments and orders, with growth."""
     return view_rows(DerivedStar.from_parquet(spark, data_dir), "v_revenue_by_month")

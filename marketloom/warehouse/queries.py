@@ -12,6 +12,8 @@ from marketloom.schemas import LINE_KEY
 from marketloom.sources.raw import RawTables
 from marketloom.sources.store import TableStore
 from marketloom.warehouse import constraints, fact, updates
+from marketloom.warehouse.payments import load_payments
+from marketloom.warehouse.quarantine import load_with_quarantine
 from marketloom.warehouse.star import FACT, DerivedStar, StoredStar, run_sql
 
 SALES_BY_WEEKDAY = """
@@ -75,6 +77,19 @@ def fact_order_item(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.fact()
 
 
+def fact_payments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store one row per payment with its order's customer, date and status, and read it back."""
+    return load_payments(RawTables.from_parquet(spark, data_dir), TableStore(spark, output_dir))
+
+
+def fact_quarantine_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store each order line in the checked fact or in a quarantine, and say which and why."""
+    raw, store = RawTables.from_parquet(spark, data_dir), TableStore(spark, output_dir)
+    return load_with_quarantine(raw, store).select(*LINE_KEY, "outcome", "reasons")
+
+
 def star_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the star schema's keys, foreign keys and grain."""
     star = DerivedStar.from_parquet(spark, data_dir)

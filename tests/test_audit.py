@@ -8,11 +8,11 @@ from marketloom.operators.cleaning import clean_table, normalize_names
 from marketloom.operators.keys import (
     IntegrityError,
     duplicate_keys,
-    is_unique,
     join_fanout,
     key_checks,
     lookup,
     uniqueness,
+    warn_of_duplicates,
 )
 from marketloom.schemas import ORDER_ITEMS, ORDER_PAYMENTS, ORDERS
 from tests.support import frame, rows_of
@@ -24,12 +24,12 @@ def keys(spark, *values, name="k"):
 
 def test_one_null_key_repeats_nothing_but_identifies_nothing(spark):
     table = keys(spark, "a", "b", None)
-    assert is_unique(table, "k")
+    assert not warn_of_duplicates(duplicate_keys(table, "k"))
     assert rows_of(uniqueness(table, "k")) == [(3, 2, 1, "FAIL")]
 
 
 def test_repeats_are_logged_with_five_examples(spark, caplog):
-    assert not is_unique(keys(spark, *"abcdefg" * 2, None, None, None), "k")
+    assert warn_of_duplicates(duplicate_keys(keys(spark, *"abcdefg" * 2, None, None, None), "k"))
     assert "k has 9 repeats, such as ['None', 'a', 'b', 'c', 'd']" in caplog.text
 
 

@@ -1,6 +1,6 @@
 import logging
 import random
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from marketloom.sources.store import TableStore
 from marketloom.warehouse import queries, updates
 from marketloom.warehouse.constraints import constraint_report
 from marketloom.warehouse.star import FACT, DerivedStar, StoredStar
-from tests.support import assert_same_rows, frame, plan_of, rows_of
+from tests.support import assert_same_rows, frame, plan_of, rows_of, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -125,6 +125,49 @@ def test_views_follow_reloads_and_merges_from_another_session(spark, raw, store,
     assert rows_of(months) == [(date(2025, 6, 1),)]
 
 
+def test_a_load_that_fails_midway_leaves_tables_and_views_as_they_were(spark, raw, stored):
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW lines AS {stored.lines.as_sql()}")
+    before = rows_of(stored.fact())
+    price = F.when(F.col("order_id") == "o000", F.raise_error("stop")).otherwise(F.col("price"))
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        stored.replace(FACT, DerivedStar(raw).fact().withColumn("price", price))
+    assert_same_rows(rows_of(stored.fact()), before)
+    assert spark.table("lines").count() == len(before)
+
+
+def test_mended_lines_leave_the_quarantine(spark, tmp_path):
+    bought = datetime(2024, 1, 1)
+    tables = {
+        "customers": [("c",)],
+        "products": [("p",)],
+        "market_orders": [
+            ("fine", "c", "delivered", bought, bought + timedelta(days=90)),
+            ("slow", "?", "delivered", bought, bought + timedelta(days=90, microseconds=1)),
+        ],
+        "order_items": [("fine", 1, "p", "s"), ("slow", 1, "?", None), ("absent", 1, None, None)],
+    }
+
+    def load(name, **more):
+        folder = write_tables(tmp_path / name, **tables, **more)
+        return sorted(rows_of(queries.fact_quarantine_load(spark, folder, f"{tmp_path}/out")))
+
+    unchanged = [
+        ("absent", 1, "loaded", None),
+        ("slow", 1, "quarantined", "customer_fk,delivery_window,product_fk"),
+    ]
+    assert load("first") == sorted([*unchanged, ("fine", 1, "quarantined", "seller_fk")])
+    assert load("mended", sellers=[("s",)]) == sorted([*unchanged, ("fine", 1, "loaded", None)])
+
+
+def test_payments_are_readable_by_name_and_loading_twice_doubles_nothing(spark, raw, messy, store):
+    for _ in range(2):
+        queries.fact_payments(spark, messy, store.root)
+    totals = ("count(*)", "sum(payment_value)")
+    assert rows_of(spark.table("fact_payments").selectExpr(*totals)) == rows_of(
+        raw["order_payments"].selectExpr(*totals)
+    )
+
+
 def test_views_in_a_database_are_there_for_other_sessions(spark, loaded):
     spark.sql("CREATE DATABASE IF NOT EXISTS dashboard")
     publish_views(loaded, "order", "dashboard")
