@@ -1,11 +1,12 @@
 """Audit, warehouse load, views and segmentation as one run that can be stopped and resumed."""
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.operators.frames import side_by_side
+from marketloom.operators.frames import side_by_side, union_all
 from marketloom.plans.audit_run import run_audit
 from marketloom.plans.segmentation import SEGMENT_TABLE, run_segmentation
 from marketloom.plans.warehouse_load import load_warehouse
@@ -28,8 +29,9 @@ def run_refresh(raw: RawTables, output: TableStore, *, resume: bool = True) -> D
     """Rebuild every output below ``output`` and return the :func:`executive_summary`.
 
     Each finished stage leaves a marker in ``runs/<number>``, and a failure ends the run. If the
-    last run is unfinished it is resumed at its first stage without a marker, unless ``resume`` is
-    off. Views belong to the session and cost nothing, so a resumed run publishes them again.
+    last run is unfinished and read the same rows, it is resumed at its first stage without a marker,
+    unless ``resume`` is off. Views belong to the session and cost nothing, so a resumed run
+    publishes them again.
     """
     spark = output.spark
     audit = TableStore(spark, output.path(AUDIT_FOLDER))
@@ -44,8 +46,10 @@ def run_refresh(raw: RawTables, output: TableStore, *, resume: bool = True) -> D
     runs = output.path(RUNS_FOLDER)
     number = files.highest_number(spark, runs)
     finished = set(files.child_names(spark, files.join(runs, str(number))))
-    if not (resume and finished) or finished >= set(stages):
+    same_input = f"input_{_fingerprint(raw)}"
+    if not (resume and same_input in finished) or finished >= set(stages):
         number, finished = number + 1, set()
+        files.touch(spark, files.join(runs, str(number), same_input))
 
     for stage, run in stages.items():
         if stage in finished - {"views"}:
@@ -69,3 +73,13 @@ def executive_summary(raw: RawTables, segmented: DataFrame) -> DataFrame:
         kpis.delivery_performance(orders).select("on_time_pct"),
         headlines.select(F.col("champions_pct").alias("champions_revenue_pct")),
     )
+
+
+def _fingerprint(raw: RawTables) -> str:
+    """A digest of the tables' rows that does not depend on their order, files or format."""
+    row = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20,0)")
+    sums = union_all(
+        table.agg(F.lit(name).alias("name"), F.count("*").alias("n"), F.sum(row).alias("sum"))
+        for name, table in raw.marketplace().items()
+    )
+    return hashlib.sha256(repr(sorted(sums.collect())).encode()).hexdigest()[:32]

@@ -3,6 +3,7 @@ import logging
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketloom import catalog, cli
 from marketloom.plans import refresh
@@ -47,6 +48,8 @@ def test_a_stopped_refresh_is_finished_by_a_new_session(spark, messy, store, mon
 
 @pytest.mark.parametrize("failing", STAGES)
 def test_a_failed_stage_stops_the_rest_and_a_restart_begins_there(store, monkeypatch, failing):
+    monkeypatch.setattr(refresh, "_fingerprint", lambda _: "same")
+
     def stages_run(broken=None, **options):
         calls = []
         for stage in STAGES:
@@ -63,6 +66,20 @@ def test_a_failed_stage_stops_the_rest_and_a_restart_begins_there(store, monkeyp
     assert stages_run(resume=False) == STAGES
 
 
+def test_a_stopped_refresh_starts_over_if_its_input_has_changed(spark, messy, store, monkeypatch):
+    audits = []
+    monkeypatch.setattr(refresh, "run_audit", lambda raw, _: audits.append(raw))
+    monkeypatch.setattr(refresh, "load_warehouse", stop)
+    tables = RawTables.from_parquet(spark, messy).marketplace()
+    reordered = tables | {"sellers": tables["sellers"].repartition(3)}
+    changed = tables | {"sellers": tables["sellers"].withColumn("seller_city", F.lit("moved"))}
+    inputs = [RawTables.of(version) for version in (tables, reordered, changed)]
+    for raw in inputs:
+        with pytest.raises(InterruptedError):
+            refresh.run_refresh(raw, store)
+    assert audits == [inputs[0], inputs[2]]
+
+
 def test_segmentation_fails_on_a_warehouse_that_lacks_a_column(spark, messy, store):
     store.write(FACT, DerivedStar.from_parquet(spark, messy).fact().drop("payment_value"))
     with pytest.raises(KeyError, match="payment_value"):
@@ -94,13 +111,24 @@ class TestCommandLine:
         cli.main(["load", "--input", messy, *warehouse])
         cli.main(["merge", "--input", messy, *warehouse])
         cli.main(["compact", *warehouse])
-        assert store.exists(f"{FACT}_at_1")
+        assert store.read(f"{FACT}_changes").isEmpty()
         cli.main(["segment", *warehouse])
         statement = "SELECT upper(category) FROM v_revenue_by_category WHERE category = :c"
         cli.main(["sql", statement, "--param", "c=home", *warehouse])
         printed = capsys.readouterr().out
         assert printed.count("PASS") == 6 and "Hibernating" in printed and "HOME" in printed
 
+    def test_buyers_in_an_own_table_are_segmented(self, spark, tmp_path, store):
+        columns = ("id % 2 AS `client no.`", "id AS bill", "DATE '2024-01-01' AS day", "2.5 AS due")
+        spark.range(3).selectExpr(*columns).write.parquet(f"{tmp_path}/sales")
+        names = ["--buyer", "client no.", "--order", "bill", "--time", "day", "--amount", "due"]
+        command = ["rfm", f"{tmp_path}/sales", "--as-of", "2024-01-03", "--output", store.root]
+        cli.main([*command, *names])
+        metrics = [row[:4] for row in rows_of(store.read("buyer_segments"))]
+        assert sorted(metrics) == [(0, 2, 2, 5), (1, 2, 1, 2.5)]
+        with pytest.raises(KeyError, match="paid"):
+            cli.main([*command, *names[:-1], "paid"])
+
     def test_shoppers_from_a_spreadsheet_export(self, tmp_path, store, caplog):
         (tmp_path / "export.csv").write_text(
             "Customer ID,Age,Gender,Item Purchased,Category,Purchase Amount (USD),Review Rating,"
