@@ -2,6 +2,8 @@
 
 import math
 import os
+import threading
+from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
 
@@ -13,6 +15,8 @@ from marketloom.schemas import MONEY, RAW_TABLES, TIMESTAMP, ddl
 from marketloom.session import build_session
 from marketloom.sources.scratch import CHECKPOINT_SETTING
 
+SECONDS_BETWEEN_LOSSES = 0.3
+
 ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -44,6 +48,8 @@ def start_test_session(folder):
 
 def data_folder(size):
     """The sample tables of one size, such as 'sf0.01'."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)
 
 
@@ -111,6 +117,34 @@ def plan_of(df):
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def losing_executors(spark):
+    """Keep making Spark forget all shuffle output and cached blocks, as a lost executor does.
+
+    A job is hit at most once, so none runs out of attempts however slow the machine is.
+    """
+    context, done, hit = spark.sparkContext, threading.Event(), set()
+
+    def lose():
+        while not done.wait(SECONDS_BETWEEN_LOSSES):
+            running = set(context.statusTracker().getActiveJobsIds())
+            if running and not running & hit:
+                hit.update(running)
+                context._jsc.sc().env().mapOutputTracker().removeOutputsOnExecutor(executor)
+                for cached in context._jsc.getPersistentRDDs().values():
+                    cached.unpersist(True)
+
+    executor = context._jsc.sc().env().executorId()
+    thread = threading.Thread(target=lose)
+    thread.start()
+    try:
+        yield
+    finally:
+        done.set()
+        thread.join()
+    assert hit
+
+
 def _same(got, wanted):
     if isinstance(got, float) and wanted is not None:
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)

@@ -1,42 +1,9 @@
 """Jobs of many steps must give the same rows when what executors hold keeps vanishing."""
 
-import threading
-from contextlib import contextmanager
-
 import pytest
 
 from marketloom import catalog
-from tests.support import assert_matches_sql, data_folder, rows_of
-
-SECONDS_BETWEEN_LOSSES = 0.3
-
-
-@contextmanager
-def losing_executors(spark):
-    """Keep making Spark forget all shuffle output and cached blocks, as a lost executor does.
-
-    A job is hit at most once, so none runs out of attempts however slow the machine is.
-    """
-    context, done, hit = spark.sparkContext, threading.Event(), set()
-
-    def lose():
-        while not done.wait(SECONDS_BETWEEN_LOSSES):
-            running = set(context.statusTracker().getActiveJobsIds())
-            if running and not running & hit:
-                hit.update(running)
-                context._jsc.sc().env().mapOutputTracker().removeOutputsOnExecutor(executor)
-                for cached in context._jsc.getPersistentRDDs().values():
-                    cached.unpersist(True)
-
-    executor = context._jsc.sc().env().executorId()
-    thread = threading.Thread(target=lose)
-    thread.start()
-    try:
-        yield
-    finally:
-        done.set()
-        thread.join()
-    assert hit
+from tests.support import assert_matches_sql, data_folder, losing_executors, rows_of
 
 
 @pytest.mark.parametrize(
