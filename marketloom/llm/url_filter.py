@@ -111,10 +111,10 @@ def judge_urls(
     row is returned, repeated ones too.
     """
     place = ["host", "path"]
+    hashed = tokenized.withColumn("place_hash", F.xxhash64(*place))
     # Summed as decimals, so the order of the rows cannot tip a verdict.
     evidence = (
-        _with_tokens(tokenized)
-        .select(F.xxhash64(*place).alias("place_hash"), "token")
+        _with_tokens(hashed)
         .join(model.weights, "token")
         .groupBy("place_hash")
         .agg(F.sum(F.col("weight").cast("decimal(8,5)")).cast("double").alias("evidence"))
@@ -122,8 +122,7 @@ def judge_urls(
     log_odds = model.prior + F.coalesce("evidence", F.lit(0.0))
     by_model = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)
     judged = (
-        tokenized.withColumn("place_hash", F.xxhash64(*place))
-        .join(evidence, "place_hash", "left")
+        hashed.join(evidence, "place_hash", "left")
         .join(_winning_rules(tokenized, rules), place, "left")
         .withColumn("block_probability", 1 / (1 + F.exp(-log_odds)))
         .withColumn("verdict", F.coalesce("verdict", by_model))
@@ -163,7 +162,9 @@ def _place() -> dict[str, Column]:
 
 
 def _with_tokens(tokenized: DataFrame) -> DataFrame:
-    return tokenized.withColumn("token", F.explode(F.concat("host_words", "path_words")))
+    """A word counts once per URL, or one endless URL could outweigh its whole class."""
+    tokens = F.array_union("host_words", "path_words")
+    return tokenized.withColumn("token", F.explode(tokens))
 
 
 def _letter_runs(column: str) -> Column:
