@@ -52,7 +52,7 @@ def trusted_documents(docs: DataFrame, labels: DataFrame, max_docs: int = 20_000
     It takes the ``max_docs`` such ids with the smallest hash, which bounds their broadcast.
     """
     is_trusted = (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)
-    ids = labels.filter(is_trusted).select("doc_id").distinct()
+    ids = labels.filter(is_trusted).select("doc_id").dropna().distinct()
     sample = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
     return docs.join(F.broadcast(sample), "doc_id", "left_semi")
 
