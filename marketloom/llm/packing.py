@@ -7,7 +7,10 @@ little-endian unsigned 32-bit integers.
 
 import heapq
 import math
+import os
+import string
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marketloom.llm.frames import attach, row_hash, spare_name, stored, text_bytes
+from marketloom.llm.frames import row_hash, stored, text_bytes
 from marketloom.llm.words import (
     binary_array,
     positions_within,
@@ -28,10 +31,14 @@ from marketloom.llm.words import (
 
 TOKEN_ID = np.dtype("<u4")
 
-# A task remembers the ids of this many words and then starts afresh.
-_REMEMBERED_WORDS = 600_000
+# Latin, Greek and Cyrillic letters that are still one letter in lower case, which İ is not.
+_PLAIN_LETTERS = "^[A-Za-zÀ-ÖØ-öø-įı-ɏΑ-ΡΣ-ώЀ-ҁ]+$"
+_NOTHING = pa.scalar(b"", pa.large_binary())
 # The tokenizer is fastest on short lists of words.
 _WORDS_PER_CALL = 500
+# More runs of text would share more words, but take more memory.
+_RUNS_PER_VOCABULARY = 5
+_NEARLY_FULL = 0.98
 # A sequence id holds the pool above this many bits, and the window within the pool below.
 _WINDOW_BITS = 24
 
@@ -50,23 +57,31 @@ def cut_pieces(
     A null or empty text is the one id ``end_id``. Each row is a document, even if it repeats or
     its ``doc_id`` is null. Other columns are left out.
 
-    ``by_word`` encodes each distinct word only once. Set it for tokenizers that drop white space;
-    they give the same ids that way, several times faster.
+    ``by_word`` encodes a word once for many texts. Set it for tokenizers like CLIP's,
+    which fold case, drop white space, keep letters apart from punctuation and mark word ends. They
+    give the same ids that way, several times faster.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
-    shared = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_file(str(tokenizer_path)))
+    tokenizer = Tokenizer.from_file(str(tokenizer_path))
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    if by_word and not getattr(tokenizer.model, "end_of_word_suffix", None):
+        raise ValueError("by_word needs a tokenizer that marks the ends of words")
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    encode = _encode_by_word if by_word else _encode_whole
     ending = np.array([end_id], TOKEN_ID).tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(shared.value)
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         for batch in batches:
-            for first, texts in runs(batch["text"]):
-                encoded = encoder.word_by_word(texts) if by_word else encoder.whole(texts)
+            for first, encoded in encode(shared.value, batch["text"]):
                 documents = [ids + ending for ids in encoded]
                 yield _pieces(batch["doc_id"].slice(first), documents, capacity)
 
-    texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
+    text = text_bytes(F.make_valid_utf8("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), text.alias("text"))
     return texts.mapInArrow(
         cut, "doc_id long, start long, length long, doc_tokens long, ids binary"
     )
@@ -80,35 +95,34 @@ def pack_pieces(pieces: DataFrame, *, capacity: int = 2048, pool_size: int = 409
     The result depends only on the rows, unless one row repeats often enough to crowd a pool: its
     copies are then spread by their place in the input. Any other length, or null, is an error.
     """
-    digest, ticket, crowded, pool = (
-        spare_name(pieces, stem) for stem in ("digest", "ticket", "crowded", "pool")
-    )
+    pieces = pieces.drop("sequence_id", "offset")
     marked = stored(
-        pieces.withColumns({digest: row_hash(pieces), ticket: F.monotonically_increasing_id()})
+        pieces.select(
+            F.struct("*").alias("piece"),
+            row_hash(pieces).alias("digest"),
+            F.monotonically_increasing_id().alias("ticket"),
+        )
     )
-    repeats = marked.groupBy(digest).agg((F.count("*") > pool_size // 4).alias(crowded))
+    repeats = marked.groupBy("digest").agg((F.count("*") > pool_size // 4).alias("crowded"))
     n_pools = max(math.ceil(marked.count() / pool_size), 1)
-    unplaced = F.lit(None).cast("long")
-    pooled = (
-        attach(marked, stored(repeats.filter(crowded)), {digest: F.col(digest)})
-        .withColumn(pool, F.pmod(F.xxhash64(digest, F.when(F.col(crowded), F.col(ticket))), n_pools))
-        .withColumns({"sequence_id": unplaced, "offset": unplaced})
-        .drop(ticket, crowded)
+    salt = F.when(F.col("crowded"), F.col("ticket"))
+    pooled = marked.join(stored(repeats.filter("crowded")), "digest", "left").select(
+        "piece", "digest", F.pmod(F.xxhash64("digest", salt), n_pools).alias("pool")
     )
 
-    def place(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by(digest)
-        lengths = rows["length"].fill_null(0).to_numpy()
+    def place(pool: pa.Table) -> pa.Table:
+        rows = pool.sort_by("digest")["piece"]
+        lengths = pc.struct_field(rows, "length").fill_null(0).to_numpy()
         sequence_ids, offsets = np.empty((2, len(rows)), np.int64)
-        first_id = rows[pool][0].as_py() << _WINDOW_BITS
+        first_id = pool["pool"][0].as_py() << _WINDOW_BITS
         for sequence_id, window in enumerate(fit_windows(lengths.tolist(), capacity), first_id):
             sequence_ids[window] = sequence_id
             offsets[window] = running_total(lengths[window])[:-1]
-        for name, values in (("sequence_id", sequence_ids), ("offset", offsets)):
-            rows = rows.set_column(rows.column_names.index(name), name, pa.array(values))
-        return rows
+        return pa.table({"piece": rows, "sequence_id": sequence_ids, "offset": offsets})
 
-    return pooled.groupBy(pool).applyInArrow(place, pooled.schema).drop(digest, pool)
+    schema = f"{pooled.select('piece').schema.toDDL()}, sequence_id long, offset long"
+    placed = pooled.groupBy("pool").applyInArrow(place, schema)
+    return placed.select("piece.*", "sequence_id", "offset")
 
 
 def build_sequences(packed: DataFrame, *, pad_id: int, capacity: int = 2048) -> DataFrame:
@@ -135,20 +149,27 @@ def build_sequences(packed: DataFrame, *, pad_id: int, capacity: int = 2048) ->
 def fit_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:
     """The indices of ``lengths`` in near-equal windows of at most ``capacity``.
 
-    It starts with the fewest windows that could do. While some overflow, it adds as many windows
-    as the overflow would fill and tries again, in growing steps if that keeps happening.
+    It starts with the fewest windows that could do. Whenever some overflow, the count rises by as
+    many windows as the overflow would fill. Windows that came out nearly full are kept as they are,
+    and the pieces of all others are differenced again.
     """
     if not all(0 < length <= capacity for length in lengths):
         raise ValueError(f"every length must lie between 1 and {capacity}")
-    over_half = sum(2 * length > capacity for length in lengths)
-    count, attempts = max(math.ceil(sum(lengths) / capacity), over_half), 0
-    while True:
-        windows = difference(lengths, count)
+    finished, waiting, added = [], list(range(len(lengths))), 0
+    while waiting:
+        sizes = [lengths[index] for index in waiting]
+        over_half = sum(2 * size > capacity for size in sizes)
+        windows = difference(sizes, max(math.ceil(sum(sizes) / capacity), over_half) + added)
         overflow = sum(load - capacity for load, _ in windows if load > capacity)
-        if not overflow:
-            return [members for _, members in windows]
-        attempts += 1
-        count += max(math.ceil(overflow / capacity), attempts)
+        added += math.ceil(overflow / capacity)
+        indices, waiting = waiting, []
+        for load, members in windows:
+            window = [indices[member] for member in members]
+            if not overflow or _NEARLY_FULL * capacity <= load <= capacity:
+                finished.append(window)
+            else:
+                waiting += window
+    return finished
 
 
 def difference(lengths: Sequence[int], count: int) -> list[tuple[int, list[int]]]:
@@ -178,40 +199,64 @@ def difference(lengths: Sequence[int], count: int) -> list[tuple[int, list[int]]
     return partials[0][2] if partials else []
 
 
-class _Encoder:
-    """Turns one task's texts into the bytes of their token ids."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._tokenizer = tokenizer
-        self._known: dict[bytes, bytes] = {}
-
-    def whole(self, texts: Sequence[bytes]) -> list[bytes]:
-        encodings = (self._encode(text.decode(errors="replace")) for text in texts)
-        return [np.array(encoding.ids, TOKEN_ID).tobytes() for encoding in encodings]
-
-    def word_by_word(self, texts: Sequence[bytes]) -> Sequence[bytes]:
-        words = split_words(texts)
-        distinct = to_objects(words.vocabulary)
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        new = [word for word in distinct if word not in self._known]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[start : start + _WORDS_PER_CALL])
-        ids = pa.array([self._known[word] for word in distinct], pa.binary()).take(words.codes)
-        return to_objects(pc.binary_join(pa.ListArray.from_arrays(words.bounds, ids), b""))
-
-    def _learn(self, words: list[bytes]) -> None:
-        encoding = self._encode(b" ".join(words).decode(errors="replace").split(" "))
-        ids = np.array(encoding.ids, TOKEN_ID).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * TOKEN_ID.itemsize
-        cuts = bounds.tolist()
-        self._known.update(zip(words, [ids[start:end] for start, end in zip(cuts, cuts[1:])]))
-
-    def _encode(self, text: str | list[str]):
-        is_split = isinstance(text, list)
-        return self._tokenizer.encode(text, is_pretokenized=is_split, add_special_tokens=False)
+def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[int, Sequence[bytes]]]:
+    """For each run of texts: the index of its first, and the ids of each."""
+    for first, run in runs(texts):
+        yield first, [_ids(tokenizer, text.decode()).tobytes() for text in run]
+
+
+def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[int, Sequence[bytes]]]:
+    """The same as :func:`_encode_whole`, from the ids of the texts' distinct words."""
+    split = ((first, split_words(run)) for first, run in runs(texts))
+    slim = ((first, words.vocabulary, words.codes, words.bounds) for first, words in split)
+    while together := list(islice(slim, _RUNS_PER_VOCABULARY)):
+        vocabularies = [vocabulary for _, vocabulary, *_ in together]
+        distinct = pa.concat_arrays(vocabularies).dictionary_encode()
+        ids, places = _encode_words(tokenizer, distinct.dictionary), distinct.indices
+        for first, vocabulary, codes, bounds in together:
+            own, places = ids.take(places[: len(vocabulary)]), places[len(vocabulary) :]
+            yield first, to_objects(_joined(own.take(codes), bounds))
+
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    """Each word's ids. Plain letters and the punctuation after them are encoded apart."""
+    written = words.cast(pa.string())
+    stems = pc.ascii_rtrim(written, string.punctuation)
+    is_plain = pc.match_substring_regex(stems, _PLAIN_LETTERS)
+    letters = pc.if_else(is_plain, pc.ascii_lower(stems), None).dictionary_encode()
+    cuts = np.repeat(running_total(pc.binary_length(words)), 2)[:-1]
+    cuts[1::2] += np.where(is_plain, pc.binary_length(stems), 0)
+    rests = binary_array(_joined(words, [0, len(words)])[0].as_buffer(), cuts)
+    rests = rests.take(np.arange(1, len(rests), 2)).dictionary_encode()
+
+    others = [_ids(tokenizer, rest.decode()).tobytes() for rest in to_objects(rests.dictionary)]
+    return pc.binary_join_element_wise(
+        _encode_letters(tokenizer, to_objects(letters.dictionary)).take(letters.indices),
+        pa.array(others, pa.large_binary()).take(rests.indices),
+        _NOTHING,
+        null_handling="replace",
+    )
+
+
+def _encode_letters(tokenizer: Tokenizer, words: Sequence[str]) -> pa.Array:
+    """The ids of words of letters alone: encoded many at a time, and cut after each word's end."""
+    lines = (words[at : at + _WORDS_PER_CALL] for at in range(0, len(words) + 1, _WORDS_PER_CALL))
+    ids = np.concatenate([_ids(tokenizer, " ".join(line)) for line in lines])
+    suffix = tokenizer.model.end_of_word_suffix
+    last_ids = [id_ for id_ in np.unique(ids) if tokenizer.id_to_token(id_).endswith(suffix)]
+    ends = np.flatnonzero(np.isin(ids, last_ids)) + 1
+    if len(ends) != len(words):
+        raise ValueError("by_word needs a tokenizer that takes a run of letters as one word")
+    return binary_array(ids, np.append(0, ends) * TOKEN_ID.itemsize)
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    return np.array(encoding.ids, TOKEN_ID)
+
+
+def _joined(parts: pa.Array, bounds: Sequence[int]) -> pa.Array:
+    return pc.binary_join(pa.LargeListArray.from_arrays(bounds, parts), _NOTHING)
 
 
 def _pieces(doc_ids: pa.Array, documents: Sequence[bytes], capacity: int) -> pa.RecordBatch:
