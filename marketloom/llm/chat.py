@@ -6,7 +6,8 @@ The template, shown as text::
 
 No such string is ever tokenised. Each text is encoded by itself and the markers are spliced in as
 reserved ids, which no text can produce, so a turn can neither forge a marker nor share a token with
-its neighbour. Marker strings inside texts are escaped as well, to keep the decoded form unambiguous.
+its neighbour. Marker strings inside texts are escaped as well, to keep the decoded form
+unambiguous.
 """
 
 import base64
@@ -117,7 +118,7 @@ def format_conversations(
 
 
 def decode_examples(examples: DataFrame, ranks_path: str) -> DataFrame:
-    """Add what the ids say: the ``turns``, the unescaped ``loss_text`` and the ``rendered`` text."""
+    """Add what the ids say: ``turns``, the unescaped ``loss_text`` and the ``rendered`` text."""
     encoding = _shared_encoding(examples, ranks_path)
 
     @F.arrow_udf(from_arrow_type(_DECODED))

@@ -108,7 +108,7 @@ def find_leaks(
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
-    """Add ``contaminated``, the sorted ``item_ids``, their best ``coverage`` and ``reparameterised``.
+    """Add ``contaminated``, sorted ``item_ids``, the best ``coverage`` and ``reparameterised``.
 
     Every row of ``docs`` is returned, judged by its own text as :func:`find_leaks` describes. With
     an empty benchmark nothing is contaminated.

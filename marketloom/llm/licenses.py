@@ -48,10 +48,10 @@ def scan_licenses(
 ) -> DataFrame:
     """Add ``n_words`` and the ``license_spans`` of each whole ``text``, in order of their start.
 
-    ``templates`` are pairs of a label and a wording. Words are runs of letters, digits and non-ASCII
-    characters, with A-Z in lower case. A span has its ``first_word`` and ``last_word`` (from 0), the
-    ``label`` and index of its ``template``, how many of that template's words it matched and their
-    share, and whether it is ``verbatim``.
+    ``templates`` are pairs of a label and a wording. Words are runs of letters, digits and
+    non-ASCII characters, with A-Z in lower case. A span has its ``first_word`` and ``last_word``
+    (from 0), the ``label`` and index of its ``template``, how many of that template's words it
+    matched and their share, and whether it is ``verbatim``.
 
     Every verbatim occurrence is a span, overlapping ones too. Otherwise matches of ``min_match``
     words, up to ``max_gap`` words apart, must cover ``min_coverage`` of the template and at least

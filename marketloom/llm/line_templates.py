@@ -42,8 +42,8 @@ def drop_template_lines(
     A line recurs if its template is found in ``min_docs`` different texts. Exact copies of a text
     count once, and so do repeats inside one text. Lines share a template if they agree in their
     token count, their first ``depth`` tokens and enough fields: ``similarity`` of them, and
-    ``min_constants`` at least. With ``keep_first`` the smallest ``doc_id`` that has a template keeps
-    its lines, so that the corpus loses nothing altogether.
+    ``min_constants`` at least. With ``keep_first`` the smallest ``doc_id`` that has a template
+    keeps its lines, so that the corpus loses nothing altogether.
 
     Lines end at line feeds. Blank lines stay, as do null and empty texts; a text that loses every
     line is empty. Every row is returned, repeated ones and those with a null ``doc_id`` too. An
@@ -64,7 +64,8 @@ def drop_template_lines(
     if keep_first:
         doomed = doomed.filter(~F.col("doc_id").eqNullSafe(F.col("first_doc")))
     numbers = F.sort_array(F.collect_set("line")).alias(dropped_column)
-    marked = attach(docs, stored(doomed.groupBy(*key).agg(numbers)), key, {dropped_column: F.array()})
+    per_document = stored(doomed.groupBy(*key).agg(numbers))
+    marked = attach(docs, per_document, key, {dropped_column: F.array()})
 
     changed = F.size(dropped_column) > 0
     text = F.when(changed, _without_lines(F.col(dropped_column))).otherwise(F.col("text"))
@@ -75,8 +76,10 @@ def drop_template_lines(
     return cleaned.withColumn("n_chars", F.when(changed, n_chars).otherwise(F.col("n_chars")))
 
 
-def _generalise(lines: DataFrame, min_docs: int, similarity: float, min_constants: int) -> DataFrame:
-    """The ``template`` of each ``shape`` that has enough fields in common with others in its leaf."""
+def _generalise(
+    lines: DataFrame, min_docs: int, similarity: float, min_constants: int
+) -> DataFrame:
+    """The ``template`` of each ``shape`` that shares enough fields with others in its leaf."""
     mixed_leaves = (
         lines.groupBy("leaf")
         .agg(((F.count("*") >= min_docs) & (F.min("shape") < F.max("shape"))).alias("is_mixed"))
@@ -115,7 +118,7 @@ def _without_lines(numbers: Column) -> Column:
 
 
 def _parse_lines(docs: DataFrame, depth: int) -> DataFrame:
-    """Each line that has a token: hashes of its ``leaf``, its ``fields`` and its whole ``shape``."""
+    """Each line that has a token: hashes of its ``leaf``, its ``fields`` and its ``shape``."""
     key = document_key()
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,7 +141,8 @@ def _parse_lines(docs: DataFrame, depth: int) -> DataFrame:
 def _route(lines: Sequence[bytes], depth: int) -> tuple[pa.Array, pa.Array]:
     words = split_words(lines)
     starts, n_tokens = words.bounds[:-1], np.diff(words.bounds)
-    is_variable = np.asarray(pc.match_substring_regex(words.vocabulary, VARIABLE_TOKEN))[words.codes]
+    always_variable = pc.match_substring_regex(words.vocabulary, VARIABLE_TOKEN)
+    is_variable = np.asarray(always_variable)[words.codes]
     # A line that is mostly numbers is data. Masked, it would look like every other row of a table.
     n_plain = n_tokens - np.add.reduceat(is_variable, starts, dtype=np.int64)
     is_variable &= np.repeat((n_plain >= 2) & (2 * n_plain >= n_tokens), n_tokens)

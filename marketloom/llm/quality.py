@@ -187,5 +187,5 @@ def _bucket(ngram: Column, n_buckets: int) -> Column:
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once; inside a lambda Spark would redo it each time."""
+    """``use(value)`` with ``value`` computed once; a lambda would redo it for each element."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

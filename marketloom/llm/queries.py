@@ -90,7 +90,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of ``docs`` lies among the training sequences, with a checksum of its ids."""
+    """Where each piece of ``docs`` lies in the training sequences, and its ids' checksum."""
     pieces = packing.cut_pieces(
         docs,
         tokenizer_file(PACKING_TOKENIZER, tokenizer_dir),

@@ -65,11 +65,11 @@ def write_archives(
 ) -> DataFrame:
     """Write a record for each row of ``page_id, url, html`` to new files in ``folder``.
 
-    Returns where each lies: ``url, page_id, file, offset, length``. The payload is the whole html in
-    UTF-8; null is empty. Among equal payloads of at least ``min_revisit_bytes``, the page with the
-    largest ``page_id`` is the response and the others revisit it. A null id is the smallest, and
-    rows that share the largest are all responses. A null URL is written empty, and white space and
-    control characters in a URL are percent-encoded. Other columns are left out.
+    Returns where each lies: ``url, page_id, file, offset, length``. The payload is the whole html
+    in UTF-8; null is empty. Among equal payloads of at least ``min_revisit_bytes``, the page with
+    the largest ``page_id`` is the response and the others revisit it. A null id is the smallest,
+    and rows that share the largest are all responses. A null URL is written empty, and white space
+    and control characters in a URL are percent-encoded. Other columns are left out.
     """
     folder = files.qualified(pages.sparkSession, folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")

@@ -83,7 +83,8 @@ def test_odd_rows_come_back_as_they_were(spark):
         (2, 0, "assistant", "a" * 300_000 + " " * 100_000 + "long reply " * 100_000),
     ]
     turns = with_clashing_columns(frame(spark, rows, TURNS), "part", "turns", "is_long")
-    assert_same_rows([row[:5] for row in queries.chat_audit(turns).collect()], digests_by_hand(rows))
+    found = [row[:5] for row in queries.chat_audit(turns).collect()]
+    assert_same_rows(found, digests_by_hand(rows))
 
 
 def test_a_long_conversation_goes_on_in_parts(unmerged):

@@ -90,7 +90,8 @@ def test_ids_are_the_tokenizers_own_on_awkward_text(spark, name):
 
 def test_sequences_give_back_every_document(unmerged):
     texts = [None, "", "one two three " * 4000, *("word " * n for n in range(60))]
-    packed = pack_pieces(pieces_of(documents(unmerged, texts), capacity=64), capacity=64, pool_size=50)
+    pieces = pieces_of(documents(unmerged, texts), capacity=64)
+    packed = pack_pieces(pieces, capacity=64, pool_size=50)
     sequences = {
         row.sequence_id: row for row in build_sequences(packed, pad_id=7, capacity=64).collect()
     }
@@ -100,7 +101,8 @@ def test_sequences_give_back_every_document(unmerged):
         rebuilt[piece.doc_id] += ids[piece.offset : piece.offset + piece.length].tolist()
     assert list(rebuilt.values()) == ids_by_hand(texts)
     for row in sequences.values():
-        assert np.frombuffer(row.ids, TOKEN_ID)[row.n_tokens :].tolist() == [7] * (64 - row.n_tokens)
+        padding = np.frombuffer(row.ids, TOKEN_ID)[row.n_tokens :]
+        assert padding.tolist() == [7] * (64 - row.n_tokens)
 
 
 def test_the_plan_does_not_depend_on_the_layout(spark, unmerged):

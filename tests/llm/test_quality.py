@@ -68,7 +68,8 @@ def test_scores_against_unhashed_counts(spark):
 
 @pytest.mark.parametrize("weight, kept", [(-500, True), (-501, False)])
 def test_a_score_exactly_at_the_threshold_is_kept(spark, weight, kept):
-    assert judge_quality(documents(spark, [prose(13, 1)]), RatioModel([weight])).first().kept == kept
+    judged = judge_quality(documents(spark, [prose(13, 1)]), RatioModel([weight]))
+    assert judged.first().kept == kept
 
 
 def test_held_out_labels(spark):

@@ -43,7 +43,8 @@ def test_neighbours_are_scattered_and_seeds_are_unrelated():
 
 
 def test_odd_rows_get_the_same_slots_however_they_are_laid_out(spark, unmerged):
-    rows = [(None, None), (None, "a"), (1, ""), (1, "tie"), (2, "x" * 3_000_000)] + [(7, "same")] * 9
+    rows = [(None, None), (None, "a"), (1, ""), (1, "tie"), (2, "x" * 3_000_000)]
+    rows += [(7, "same")] * 9
     one = assign_shards(documents(spark, rows).coalesce(1), 4)
     other = assign_shards(documents(unmerged, rows[::-1]).repartition(3), 4)
     assert_dealt_evenly(one.collect(), 4)

@@ -57,7 +57,8 @@ def test_viterbi_finds_the_likeliest_of_all_splits(unmerged):
 def test_a_known_word_is_not_split_to_reveal_a_seed(spark):
     texts = column(spark, "text", ["The best Specialist.", "A bonus", None])
     names = column(spark, "name", ["bestcasinobonus", "thespecialist", "qqzpokerzzq"])
-    assert sorted(row.words for row in segment(names, count_words(texts, SPAM_WORDS)).collect()) == [
+    found = segment(names, count_words(texts, SPAM_WORDS))
+    assert sorted(row.words for row in found.collect()) == [
         ["best", "casino", "bonus"],
         ["qqz", "poker", "zzq"],
         ["the", "specialist"],

@@ -38,7 +38,8 @@ def found_ids(index, method, column, values):
 @pytest.fixture
 def index(unmerged, tmp_path):
     """Pages 0 to 99 share one URL; the others have their own. Blocks hold seven captures."""
-    urls = ["http://busy.example.org/"] * 100 + [f"http://h{n}.example.com/" for n in range(100, 300)]
+    urls = ["http://busy.example.org/"] * 100
+    urls += [f"http://h{n}.example.com/" for n in range(100, 300)]
     urls += ["https://example.org/é?q", "http://example.organic/", "http://notexample.org/", None]
     pages = frame(unmerged, [(n, url, str(n)) for n, url in enumerate(urls)], PAGES)
     captures = write_archives(pages, f"{tmp_path}/archives")
@@ -102,7 +103,8 @@ def test_a_lookup_reads_only_the_block_that_can_hold_its_key(index, tmp_path):
 
 def test_sample_and_odd_pages_come_back_from_the_archives(unmerged, tmp_path):
     sample = rows_of(queries.read_table(unmerged, data_folder("sf0.01"), "pages"))
-    odd = [(-1, None, None), (-2, "", ""), (None, "no scheme", None), (-3, "a://\n📦", "x" * 10**7)]
+    odd = [(-1, None, None), (-2, "", ""), (None, "no scheme", None)]
+    odd += [(-3, "a://\n📦", "x" * 10**7)]
     odd += [(-4, "http://twice.example/", "twice")] * 2 + [(None, None, "only one")]
     pages = sample + odd + [(1000 + n, sample[n][1], sample[0][2]) for n in range(120)]
     table = with_clashing_columns(frame(unmerged, pages, PAGES), "payload", "sha1", "offset", "low")
@@ -113,7 +115,8 @@ def test_sample_and_odd_pages_come_back_from_the_archives(unmerged, tmp_path):
         equal = [n for n, _, other in pages if n is not None and (other or "") == (html or "")]
         largest = max(equal, default=None)
         kind = ("response", None) if page_id == largest else ("revisit", largest)
-        return page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        return page_id, len(payload), digest, *kind
 
     found = rows_of(queries.archived_pages(unmerged, str(tmp_path)))
     assert_same_rows(found, [by_hand(*page) for page in pages])
