@@ -36,7 +36,9 @@ def cluster_buyers(rfm: DataFrame, k: int = 5, starts: int = 4, seed: int = 7) -
     return people.withColumn("cluster", _nearest(axes, centres)).drop(*scaled)
 
 
-def _first_centres(people: DataFrame, axes: list[Column], k: int, starts: int, seed: int) -> Centres:
+def _first_centres(
+    people: DataFrame, axes: list[Column], k: int, starts: int, seed: int
+) -> Centres:
     centre = array_to_vector(F.array(*map(F.avg, axes)))
     cells = materialize(
         people.groupBy(*(F.floor(axis / SEED_CELL_SIZE) for axis in axes))

@@ -101,8 +101,8 @@ def _null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     numbers = itertools.count()
 
     def counts(name: str) -> dict[str, Column]:
-        present = F.count(as_column(name))
-        return {"number": F.lit(next(numbers)), "non_null": present, "nulls": F.count("*") - present}
+        number, present = F.lit(next(numbers)), F.count(as_column(name))
+        return {"number": number, "non_null": present, "nulls": F.count("*") - present}
 
     return union_all(
         aggregate_rows(without_nan(table), [counts(name) for name in table.columns])

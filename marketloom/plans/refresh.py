@@ -29,8 +29,8 @@ def run_refresh(raw: RawTables, output: TableStore, *, resume: bool = True) -> D
     """Rebuild every output below ``output`` and return the :func:`executive_summary`.
 
     Each finished stage leaves a marker in ``runs/<number>``, and a failure ends the run. If the
-    last run is unfinished and read the same rows, it is resumed at its first stage without a marker,
-    unless ``resume`` is off. Views belong to the session and cost nothing, so a resumed run
+    last run is unfinished and read the same rows, it is resumed at its first stage without a
+    marker, unless ``resume`` is off. Views belong to the session and cost nothing, so a resumed run
     publishes them again.
     """
     spark = output.spark

@@ -1,8 +1,6 @@
--- needs: fact_order_item
-SELECT count(DISTINCT order_id) AS total_orders,
-       (SELECT sum(payment_value) FROM (SELECT DISTINCT order_id, payment_value FROM fact_order_item))
-           AS total_revenue,
-       (SELECT sum(payment_value) FROM (SELECT DISTINCT order_id, payment_value FROM fact_order_item))
-           / count(DISTINCT order_id) AS aov,
-       count(DISTINCT customer_id) AS active_customers, avg(review_score) AS avg_review_score
-FROM fact_order_item
+-- needs: v_kpi_overview
+SELECT total_orders, paid AS total_revenue, paid / total_orders AS aov, active_customers,
+       avg_review_score
+FROM v_kpi_overview,
+     (SELECT sum(payment_value) AS paid FROM payments_per_order
+      WHERE order_id IN (SELECT order_id FROM order_items))

@@ -116,9 +116,8 @@ def segment_sales(
 
     The table has one row per order, or lines that each repeat their order's ``amount``.
     """
-    metrics = compute_rfm(
-        sales, snapshot_date, customer_col=buyer, order_col=order, date_col=time, monetary_col=amount
-    ).withColumnRenamed(buyer, PERSON)
+    names = {"customer_col": buyer, "order_col": order, "date_col": time, "monetary_col": amount}
+    metrics = compute_rfm(sales, snapshot_date, **names).withColumnRenamed(buyer, PERSON)
     scored = score_rfm(metrics if snapshot_date is None else materialize(metrics))
     return assign_segment(scored).withColumnRenamed(PERSON, buyer)
 

@@ -186,7 +186,8 @@ def _inferred_types(records: DataFrame, width: int, dialect: Dialect) -> list[st
     spark = records.sparkSession
     # The reader takes the number of columns from the first record, so one of empty fields leads.
     blank = dialect.separator.join([dialect.options["quote"] * 2] * width)
-    texts = literal_rows(spark, [(blank,)], {"csv_text": "string"}).union(records.select("csv_text"))
+    leader = literal_rows(spark, [(blank,)], {"csv_text": "string"})
+    texts = leader.union(records.select("csv_text"))
     # PySpark would send the records through Python to reach this overload of the reader.
     dataset = getattr(texts._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
     reader = spark.read.options(**{**dialect.options, "header": "false"})._jreader

@@ -31,7 +31,8 @@ class RawTables:
         """The files or folders ``<folder>/<table>.parquet``.
 
         A table has the columns that are really stored, with their names in lower snake case, so a
-        job fails if one that it uses is absent. With ``verify``, every declared column must be there.
+        job fails if one that it uses is absent. With ``verify``, every declared column must be
+        there.
         """
 
         def open_table(name: str) -> DataFrame:

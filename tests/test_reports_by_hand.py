@@ -148,7 +148,7 @@ EXPECTED = {
         ("sc", None, None, "unknown", 1, 1, 1, None),
         ("sc", None, None, "home", 1, 1, 1, D("199.99")),
         *(("mc", month, None, category, 1, 1, 1, price) for month, _, category, price in LINES),
-        *(("msc", month, state, category, 1, 1, 1, price) for month, state, category, price in LINES),
+        *(("msc", *cell, 1, 1, 1, price) for *cell, price in LINES),
     ],
     "geo_granularity": [(5, 2, 2.5, "01", 2, 1.0, 1.0, 2.0, 5.0)],
     "translation_coverage": [("raro", 1, 3, 3)],

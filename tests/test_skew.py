@@ -148,9 +148,10 @@ def test_a_common_word_is_split_when_comments_meet_their_weights(cluster_like):
 )
 def test_a_hot_customer_enters_a_streams_join_as_one_row(spark, tmp_path, monkeypatch, name, total):
     owners = ["hot" if n % 3 == 0 else str(n) for n in range(300)]
+    bought = datetime(2024, 1, 1)
     folder = write_tables(
         tmp_path,
-        market_orders=[(str(n), c, "delivered", datetime(2024, 1, 1)) for n, c in enumerate(owners)],
+        market_orders=[(str(n), owner, "delivered", bought) for n, owner in enumerate(owners)],
         order_items=[(str(n), 1) for n in range(300)],
         customers=[(customer, customer) for customer in set(owners)],
     )
