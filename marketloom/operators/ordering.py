@@ -7,14 +7,26 @@ blocks of ``sqrt(n)`` rows, so both of those sums are short.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.columns import ColumnOrName
 from marketloom.sources.scratch import materialize_and_measure
 
+# monotonically_increasing_id() keeps the partition above this many bits of row count.
+_ROW_BITS = 33
+
+
+class Picks(NamedTuple):
+    """Some rows of a group, and how many it has in all."""
+
+    population: int = 0
+    rows: Sequence[Row] = ()
+
 
 class SortedRows:
     """``rows`` in the given ``order``, apart for each group of ``by``.
@@ -32,8 +44,8 @@ class SortedRows:
         weight: str | None = None,
     ):
         in_order = rows.orderBy(*by, *order).withColumn("_id", F.monotonically_increasing_id())
-        stored, n_rows = materialize_and_measure(in_order, F.count("*"))
-        self._rows = stored.withColumn("_block", F.expr(f"_id DIV {math.isqrt(n_rows) + 1}"))
+        stored, self.n_rows = materialize_and_measure(in_order, F.count("*"))
+        self._rows = stored.withColumn("_block", F.expr(f"_id DIV {math.isqrt(self.n_rows) + 1}"))
         self._by = list(by)
         self._span_key = {name: f"_of_{index}" for index, name in enumerate([*by, "_block"])}
         self._weight = F.col(weight) if weight else F.lit(1)
@@ -64,6 +76,26 @@ class SortedRows:
             .drop("_wanted", "_position")
         )
 
+    def collect_at(self, positions: Callable[[int], Sequence[int]]) -> dict[tuple, Picks]:
+        """For each of a few groups, its size and its rows at ``positions(size)``, ignoring weights.
+
+        Ids are consecutive within a sorted partition, so one count per group and partition tells
+        the ids of the wanted rows, and Parquet's statistics lead straight to them.
+        """
+        stretches = defaultdict(list)
+        in_partitions = self._rows.groupBy(*self._by, F.shiftright("_id", _ROW_BITS))
+        for *group, _, first, size in in_partitions.agg(F.min("_id"), F.count("*")).collect():
+            stretches[tuple(group)].append((first, size))
+
+        sizes = {group: sum(size for _, size in own) for group, own in stretches.items()}
+        ids = {
+            group: [_id_at(sorted(own), position) for position in positions(sizes[group])]
+            for group, own in stretches.items()
+        }
+        wanted = self._rows.filter(F.col("_id").isin([id_ for own in ids.values() for id_ in own]))
+        rows = {row["_id"]: row for row in wanted.collect()}
+        return {group: Picks(sizes[group], [rows[id_] for id_ in ids[group]]) for group in ids}
+
     def _spans(self) -> DataFrame:
         """Each group's part of each block: its size, and the size of all before it."""
         in_order = Window.partitionBy(*self._by).orderBy("_block")
@@ -91,3 +123,11 @@ class SortedRows:
             .withColumn("position", F.col("_before") + F.sum(self._weight).over(so_far))
             .drop("_id", "_block", "_size", "_before", *self._span_key.values())
         )
+
+
+def _id_at(stretches: Sequence[tuple[int, int]], position: int) -> int:
+    for first, size in stretches:
+        if position <= size:
+            return first + position - 1
+        position -= size
+    raise IndexError("the position lies beyond the group's last row")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.columns import named
-from marketloom.operators.ordering import SortedRows
+from marketloom.operators.ordering import Picks, SortedRows
 from marketloom.sources.scratch import scratch_scope
 
 
@@ -44,7 +44,8 @@ def top_percent(df: DataFrame, value: str, key: str, share: float, tiles: int) -
     Adds ``n_lower`` (rows with a smaller value), ``population`` and ``tile``, which is the
     ``ntile(tiles)`` by value and then by the unique ``key``.
     """
-    ranked = SortedRows(df, [F.asc_nulls_last(value), F.asc_nulls_last(key)]).numbered()
+    in_order = SortedRows(df, [F.asc_nulls_last(value), F.asc_nulls_last(key)])
+    ranked, ends = in_order.numbered(), _ntile_ends(tiles, in_order.n_rows)
     position, population = F.col("position"), F.col("population")
     needed = F.lit(1 - Decimal(str(share))) * F.greatest(population - 1, F.lit(1))
     levels = (
@@ -57,7 +58,7 @@ def top_percent(df: DataFrame, value: str, key: str, share: float, tiles: int) -
         ranked.filter(position > needed)
         .join(levels, F.col(value).eqNullSafe(F.col("_level")))
         .drop("_level")
-        .withColumn("tile", bucket_number(position > end for end in _ntile_ends(tiles, population)))
+        .withColumn("tile", bucket_number(position > end for end in ends))
     )
 
 
@@ -76,7 +77,7 @@ def with_ntiles(
     cuts = _last_rows(values, partial(_ntile_ends, tiles), nulls_first)
     return df.withColumns(
         {
-            name: _bucket(metric, tie_break, cuts[name], name in nulls_first)
+            name: _bucket(metric, tie_break, cuts[name].rows, name in nulls_first)
             for name, metric in metrics.items()
         }
     )
@@ -95,10 +96,10 @@ def with_rank_scores(
     cuts = _last_rows(values, partial(_score_ends, levels))
     middle = F.lit(middle_score(levels))
 
-    def score(metric: Column, own: list[Row]) -> Column:
-        if not own or own[0].population == 1:
+    def score(metric: Column, own: Picks) -> Column:
+        if own.population < 2:
             return middle
-        return F.when(metric.isNull(), middle).otherwise(_bucket(metric, tie_break, own))
+        return F.when(metric.isNull(), middle).otherwise(_bucket(metric, tie_break, own.rows))
 
     return df.withColumns({name: score(metric, cuts[name]) for name, metric in metrics.items()})
 
@@ -120,19 +121,18 @@ def _stack(df: DataFrame, metrics: Mapping[str, Column], tie_break: str) -> Data
 
 @scratch_scope()
 def _last_rows(
-    values: DataFrame, ends: Callable[[Column], list[Column]], nulls_first: Collection[str] = ()
-) -> dict[str, list[Row]]:
+    values: DataFrame, ends: Callable[[int], list[int]], nulls_first: Collection[str] = ()
+) -> dict[str, Picks]:
     """Per metric, the rows that end each bucket but the last. All metrics share one sort."""
     goes_first = F.col("value").isNull() & F.col("name").isin(list(nulls_first))
     order = [F.asc_nulls_last("value"), F.asc_nulls_last("tie_break")]
     in_order = SortedRows(values, [goes_first.desc(), *order] if nulls_first else order, ["name"])
-    found = defaultdict(list)
-    for row in in_order.at(ends, fixed_groups=True).collect():
-        found[row.name].append(row)
-    return found
+    return defaultdict(Picks, {name: own for (name,), own in in_order.collect_at(ends).items()})
 
 
-def _bucket(metric: Column, tie_break: str, cuts: list[Row], nulls_first: bool = False) -> Column:
+def _bucket(
+    metric: Column, tie_break: str, cuts: Sequence[Row], nulls_first: bool = False
+) -> Column:
     """Every row is compared with the few cut rows where it lies, so no rank is joined back."""
     return bucket_number(
         _follows(metric, cut.value, nulls_first)
@@ -148,10 +148,10 @@ def _follows(column: Column, value: Any, nulls_first: bool = False) -> Column:
     return F.coalesce(column > F.lit(value), F.lit(not nulls_first))
 
 
-def _ntile_ends(tiles: int, population: Column) -> list[Column]:
-    size, spare = F.floor(population / tiles), population % tiles
-    return [size * tile + F.least(spare, F.lit(tile)) for tile in range(1, tiles)]
+def _ntile_ends(tiles: int, population: int) -> list[int]:
+    size, spare = divmod(population, tiles)
+    return [size * tile + min(spare, tile) for tile in range(1, tiles)]
 
 
-def _score_ends(levels: int, population: Column) -> list[Column]:
-    return [F.floor((population - 1) * score / levels) + 1 for score in range(1, levels)]
+def _score_ends(levels: int, population: int) -> list[int]:
+    return [(population - 1) * score // levels + 1 for score in range(1, levels)]

@@ -35,14 +35,14 @@ class ParsedRecords(NamedTuple):
 
 
 def write_csv(df: DataFrame, path: str, **options: str) -> None:
-    """Replace the folder ``path`` with CSV part files that keep padding and microseconds."""
+    """Write a new folder ``path`` of CSV part files that keep padding and microseconds."""
     lossless = {
         "header": "true",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     }
-    df.write.mode("overwrite").options(**{**DIALECT, **lossless, **options}).csv(path)
+    df.write.options(**{**DIALECT, **lossless, **options}).csv(path)
 
 
 def typed_field(text: Column, dtype: str) -> Column:

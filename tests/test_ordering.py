@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from decimal import Decimal
 
 import numpy as np
@@ -17,7 +18,7 @@ from marketloom.operators.quantiles import (
 )
 from marketloom.operators.ranking import top_levels, top_percent, with_ntiles, with_rank_scores
 from marketloom.schemas import MONEY
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, plan_of, rows_of
 
 PEOPLE = {"id": "string", "value": "int"}
 
@@ -122,6 +123,12 @@ def test_grouped_quantiles_equal_numpys(unmerged):
     assert_same_rows(rows_of(grouped_quantiles(table, "v", ["g"], fractions)), expected)
 
 
+def test_rows_meet_only_the_span_of_their_own_group(unmerged):
+    table = unmerged.range(100).selectExpr("id % 50 AS g", "id AS v")
+    plan = plan_of(grouped_quantiles(table, "v", ["g"], {"median": 0.5}))
+    assert re.search(r"Left keys.*\bg#", plan) and "Join condition: None" in plan
+
+
 def test_quantiles_of_money_are_exact_decimals(spark):
     table = frame(spark, [(1,), (2,), (3,), (10,)], {"v": MONEY, "unset": MONEY})
     assert column_quantiles([table], [0.25, 0.5, 0.9]) == {
