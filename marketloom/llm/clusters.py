@@ -35,6 +35,7 @@ def linked_clusters(
     Any two linked members of a group share a cluster, and every cluster is connected by links.
     Clusters may overlap.
     """
+    members = members.select("group", "id", "weight", "centrality")
     n_blocks = F.ceil(F.sum("weight") / block_weight)
     hub = F.min_by("id", F.struct(-F.col("centrality"), "id"))
     large = stored(

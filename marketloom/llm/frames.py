@@ -2,13 +2,15 @@
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import copy_context
+from functools import wraps
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.columns import ColumnOrName, as_column
-from marketloom.sources.scratch import materialize
+from marketloom.sources.scratch import materialize, scratch_scope
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -26,6 +28,18 @@ def stored(df: DataFrame) -> DataFrame:
         return materialize(df)
 
 
+def stores_only_its_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorates a step: its result is :func:`stored`, and what it stored on the way is removed."""
+
+    @wraps(step)
+    def run(*arguments, **options) -> DataFrame:
+        outside = copy_context()
+        with scratch_scope():
+            return outside.run(stored, step(*arguments, **options))
+
+    return run
+
+
 def spare_name(df: DataFrame, stem: str) -> str:
     """A name for a working column that no column of ``df`` has."""
     taken = {name.lower() for name in df.columns}

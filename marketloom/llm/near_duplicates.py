@@ -2,9 +2,10 @@
 
 1. Each text becomes a set of word shingles and a signature of many universal-hash minima.
    Documents with equal sets are represented by one of them from here on.
-2. Representatives that agree in a whole band of their signatures share a bucket.
+2. Representatives that agree in a whole band of their signatures share a bucket. Those in a bucket
+   too large for one task are regrouped by their rarest shingles, which loses no link.
 3. Within buckets, whole signatures rule out those that are clearly too far apart.
-4. What remains is confirmed on the full sets, so every link is a true one. Only now are texts moved.
+4. What remains is confirmed on the full sets, so every link is a true one.
 5. Large-star and small-star steps turn the links into components.
 
 Steps 3 and 4 yield a row per document and never a row per pair; see :mod:`.clusters`.
@@ -18,13 +19,13 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.columns import named
 from marketloom.llm.clusters import LinkTest, linked_clusters
 from marketloom.llm.components import connected_components
-from marketloom.llm.frames import stored, text_bytes
+from marketloom.llm.frames import stored, stores_only_its_result, text_bytes
 from marketloom.llm.words import hash_windows, runs, seeded_keys, split_words
 
 # Sixteen bits of each minimum are kept. Unequal minima then look equal once in 65,536 times.
@@ -62,6 +63,11 @@ class MinHash:
         """The number of minima in a signature."""
         return self.bands * self.band_size
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        """The threshold as a ratio of integers, so that a pair exactly at it is linked."""
+        return Fraction(self.threshold).limit_denominator(1_000_000)
+
     def shingle_sets(self, texts: Sequence[bytes]) -> Iterator[np.ndarray]:
         """Each text's set, as sorted 64-bit hashes."""
         words = split_words([text.lower() for text in texts])
@@ -94,7 +100,7 @@ class MinHash:
         return lambda one, others: (minima[others] == minima[one]).sum(axis=1) >= enough
 
     def does_link(self, texts: Sequence[bytes]) -> LinkTest:
-        """Tests the full sets of texts, held as bits for the shingles that any two of them share."""
+        """Tests the full sets of texts, held as bits for the shingles that any two share."""
         sets = list(self.shingle_sets(texts))
         sizes = np.array([len(shingles) for shingles in sets])
         _, shingle, holders = np.unique(
@@ -105,7 +111,7 @@ class MinHash:
         column = (np.cumsum(holders > 1) - 1)[shingle[is_shared]]
         bits = np.zeros((len(sets), column.max(initial=0) // 64 + 1), np.uint64)
         np.add.at(bits, (row, column // 64), np.uint64(1) << (column % 64).astype(np.uint64))
-        needed = Fraction(self.threshold).limit_denominator(1_000_000)
+        needed = self.exact_threshold
 
         def test(one: int, others: np.ndarray) -> np.ndarray:
             common = np.bitwise_count(bits[others] & bits[one]).sum(axis=1, dtype=np.int64)
@@ -115,6 +121,7 @@ class MinHash:
         return test
 
 
+@stores_only_its_result
 def near_duplicate_groups(
     docs: DataFrame, minhash: MinHash = MinHash(), *, block_size: int = SIGNATURES_PER_BLOCK
 ) -> DataFrame:
@@ -141,12 +148,17 @@ def near_duplicate_groups(
     # The original of a family shares the most and the largest buckets, and makes the best hub.
     profiles = stored(
         in_buckets.groupBy("id").agg(
-            *named(centrality=F.sum("size"), n_shingles=F.max("n_shingles"))
+            *named(centrality=F.sum("size"), size=F.max("size"), n_shingles=F.max("n_shingles"))
         )
     )
-    candidates = in_buckets.select("group", "id").distinct().join(profiles, "id")
+    is_crowded = F.col("size") > block_size
+    candidates = in_buckets.filter(~is_crowded).select("group", "id")
+    crowd = stored(profiles.filter(is_crowded).select("id", "centrality"))
+    if not crowd.isEmpty():
+        regrouped = _by_rarest_shingles(texts.join(crowd, "id").distinct(), minhash, block_size)
+        candidates = candidates.union(regrouped)
     likely = linked_clusters(
-        stored(candidates.withColumn("weight", F.lit(1))),
+        stored(candidates.distinct().join(profiles, "id").withColumn("weight", F.lit(1))),
         representatives.select("id", F.col("signature").alias("payload")),
         minhash.may_link,
         block_size,
@@ -175,8 +187,8 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The rows of ``docs`` that :func:`near_duplicate_groups` keeps, with all their columns."""
-    redundant = near_duplicate_groups(docs, minhash).filter(~F.col("kept")).select("doc_id")
-    redundant = stored(redundant)
+    groups = near_duplicate_groups(docs, minhash)
+    redundant = stored(groups.filter(~F.col("kept")).select("doc_id"))
     return docs.join(redundant, docs["doc_id"] == redundant["doc_id"], "left_anti")
 
 
@@ -216,3 +228,45 @@ def _shared_buckets(representatives: DataFrame, minhash: MinHash) -> DataFrame:
         *named(size=F.count("*"), group=F.bit_xor(F.xxhash64("id")))
     )
     return banded.join(stored(buckets.filter(F.col("size") > 1)), "key").drop("key")
+
+
+@stores_only_its_result
+def _by_rarest_shingles(crowd: DataFrame, minhash: MinHash, block_size: int) -> DataFrame:
+    """``group, id`` such that any two linked documents of the ``crowd`` share a group.
+
+    A document can lack only ``1 - threshold`` of its shingles in a partner. So if all shingles are
+    ordered from the rarest, linked documents share one among that many of their first (the prefix
+    filter). Documents that have only a popular passage in common share none, and part ways here.
+    """
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, run in runs(batch["payload"]):
+                sets = pa.array([found.view(np.int64) for found in minhash.shingle_sets(run)])
+                rows = batch.slice(first, len(run)).drop_columns("payload")
+                yield rows.append_column("set", sets)
+
+    sets = stored(
+        crowd.select("id", "centrality", F.xxhash64("payload").alias("text_hash"), "payload")
+        .mapInArrow(shingle, "id long, centrality long, text_hash long, set array<long>")
+        .withColumn("n_shingles", F.size("set").cast("long"))
+    )
+    shingles = sets.withColumn("shingle", F.explode("set")).drop("set")
+    holders = shingles.groupBy("shingle").agg(F.count("*").alias("n_holders"))
+
+    # Shingles that nobody else has come first and link nothing, so they are only counted.
+    rarest_first = Window.partitionBy("id", "text_hash").orderBy("n_holders", "shingle")
+    from_here = F.count("*").over(rarest_first.rowsBetween(0, Window.unboundedFollowing))
+    needed = minhash.exact_threshold
+    prefixes = stored(
+        shingles.join(stored(holders.filter(F.col("n_holders") > 1)), "shingle")
+        .withColumn("from_here", from_here)
+        .filter(F.col("from_here") * needed.denominator >= F.col("n_shingles") * needed.numerator)
+        .select("id", "centrality", "shingle")
+    )
+
+    # A large family meets under many shingles. Named by their hub, those become one group.
+    hub = F.min_by("id", F.struct(-F.col("centrality"), "id"))
+    group = F.when(F.count("*") > block_size, hub).otherwise(F.bit_xor(F.xxhash64("id")))
+    groups = prefixes.groupBy("shingle").agg(*named(size=F.count("*"), group=group))
+    return prefixes.join(stored(groups.filter(F.col("size") > 1)), "shingle").select("group", "id")

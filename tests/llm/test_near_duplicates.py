@@ -4,7 +4,8 @@ from itertools import combinations
 
 import pytest
 
-from marketloom.llm import queries
+from marketloom.llm import near_duplicates, queries
+from marketloom.llm.clusters import linked_clusters
 from marketloom.llm.components import connected_components
 from marketloom.llm.near_duplicates import MinHash, drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import (
@@ -76,13 +77,29 @@ def test_crowded_buckets_lose_no_link(unmerged, crowded_texts, block_size):
     assert_same_rows(rows_of(found), groups_by_brute_force(dict(enumerate(crowded_texts))))
 
 
+def test_documents_with_only_a_passage_in_common_are_not_compared_with_each_other(
+    spark, monkeypatch
+):
+    group_sizes = []
+
+    def recording(members, *arguments):
+        group_sizes.extend(row["count"] for row in members.groupBy("group").count().collect())
+        return linked_clusters(members, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "linked_clusters", recording)
+    texts = [f"{prose(100, 0)} {prose(25, n // 2 + 1)} {n}" for n in range(1000)]
+    found = near_duplicate_groups(documents(spark, texts), STRICT, block_size=32)
+    assert all(row.component_id == row.doc_id // 2 * 2 for row in found.collect())
+    assert max(group_sizes) <= 32
+
+
 def test_pairs_exactly_at_the_threshold_are_linked_and_those_just_below_are_not(spark):
     texts = []
     for seed in range(200):
         words = made_up_words(104, seed)
         texts += [" ".join(words), " ".join(words[: 89 - seed % 2])]
     found = near_duplicate_groups(documents(spark, texts), STRICT)
-    assert sorted(row.doc_id for row in found.filter("NOT kept").collect()) == list(range(1, 400, 4))
+    assert {row.doc_id for row in found.collect() if not row.kept} == set(range(1, 400, 4))
 
 
 def test_odd_texts(spark):
