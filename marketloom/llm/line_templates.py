@@ -18,7 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.columns import named
-from marketloom.llm.frames import attach, document_key, stored, text_bytes, with_fields
+from marketloom.llm.frames import (
+    attach,
+    document_key,
+    stored,
+    stores_only_its_result,
+    text_bytes,
+    with_fields,
+)
 from marketloom.llm.words import positions_within, running_total, runs, scramble, split_words
 
 # Tokens that are variable wherever they stand: numbers, dates, ids, addresses and links.
@@ -49,6 +56,29 @@ def drop_template_lines(
     line is empty. Every row is returned, repeated ones and those with a null ``doc_id`` too. An
     ``n_chars`` column is brought up to date where the text changed.
     """
+    found = _recurring_lines(docs, min_docs, depth, similarity, min_constants, keep_first)
+    per_document = found.withColumnRenamed("lines", dropped_column)
+    marked = attach(docs, per_document, document_key(), {dropped_column: F.array()})
+
+    changed = F.size(dropped_column) > 0
+    text = F.when(changed, _without_lines(F.col(dropped_column))).otherwise(F.col("text"))
+    cleaned = with_fields(marked, F.struct(text.alias("text")))
+    if "n_chars" not in docs.columns:
+        return cleaned
+    n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return cleaned.withColumn("n_chars", F.when(changed, n_chars).otherwise(F.col("n_chars")))
+
+
+@stores_only_its_result
+def _recurring_lines(
+    docs: DataFrame,
+    min_docs: int,
+    depth: int,
+    similarity: float,
+    min_constants: int,
+    keep_first: bool,
+) -> DataFrame:
+    """The sorted numbers of the ``lines`` to drop, for each document that has any."""
     key = document_key()
     lines = stored(_parse_lines(docs, depth))
     generalised = stored(_generalise(lines, min_docs, similarity, min_constants))
@@ -63,17 +93,7 @@ def drop_template_lines(
     doomed = templated.join(stored(recurring), "template")
     if keep_first:
         doomed = doomed.filter(~F.col("doc_id").eqNullSafe(F.col("first_doc")))
-    numbers = F.sort_array(F.collect_set("line")).alias(dropped_column)
-    per_document = stored(doomed.groupBy(*key).agg(numbers))
-    marked = attach(docs, per_document, key, {dropped_column: F.array()})
-
-    changed = F.size(dropped_column) > 0
-    text = F.when(changed, _without_lines(F.col(dropped_column))).otherwise(F.col("text"))
-    cleaned = with_fields(marked, F.struct(text.alias("text")))
-    if "n_chars" not in docs.columns:
-        return cleaned
-    n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return cleaned.withColumn("n_chars", F.when(changed, n_chars).otherwise(F.col("n_chars")))
+    return doomed.groupBy(*key).agg(F.sort_array(F.collect_set("line")).alias("lines"))
 
 
 def _generalise(
