@@ -87,8 +87,9 @@ class CaptureIndex:
 
     def lookup_domains(self, domains: DataFrame) -> DataFrame:
         """For each distinct ``domain``, every capture of it or of one of its subdomains."""
-        own = sort_key(F.concat(F.lit("://"), "domain"))
-        prefixes = F.array(own, F.regexp_replace(own, r"\)$", ","))
+        key = sort_key(F.concat(F.lit("://"), "domain"))
+        # In a key, the domain is followed by its path, its port or a subdomain.
+        prefixes = F.array(*(F.regexp_replace(key, r"\)$", follower) for follower in "):,"))
         lows = domains.dropna(subset="domain").select(F.explode(prefixes).alias("low"))
         return self._between(lows.withColumn("high", F.concat("low", F.lit(_LAST_CHARACTER))))
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
+_NAME_AND_PORT = r"(?s)^(?:.*@)?([^:]*)(.*)"
 
 
 def host_of(url: Column) -> Column:
@@ -21,11 +22,13 @@ def path_of(url: Column) -> Column:
 def sort_key(url: Column) -> Column:
     """``org,example,www)/a?b`` for ``https://www.example.org/a?b#c``.
 
-    With the host reversed, a domain and all its subdomains are neighbours in sorted order. A URL
-    without ``://`` is its own key, and null is the empty key.
+    With the host reversed, a domain and all its subdomains are neighbours in sorted order. A port
+    follows the host, and a user name is left out. A URL without ``://`` is its own key, and null is
+    the empty key.
     """
-    host = F.array_join(F.reverse(F.split(host_of(url), r"\.")), ",")
-    key = F.concat(host, F.lit(")"), path_of(url), _part(url, 3))
+    name, port = (F.regexp_extract(host_of(url), _NAME_AND_PORT, number) for number in (1, 2))
+    reversed_name = F.array_join(F.reverse(F.split(name, r"\.")), ",")
+    key = F.concat(reversed_name, port, F.lit(")"), path_of(url), _part(url, 3))
     return F.when(url.contains("://"), key).otherwise(F.coalesce(url, F.lit("")))
 
 

@@ -40,7 +40,7 @@ def index(unmerged, tmp_path):
     """Pages 0 to 99 share one URL; the others have their own. Blocks hold seven captures."""
     urls = ["http://busy.example.org/"] * 100
     urls += [f"http://h{n}.example.com/" for n in range(100, 300)]
-    urls += ["https://example.org/é?q", "http://example.organic/", "http://notexample.org/", None]
+    urls += ["ftp://me@example.org:21/é?q", "x://example.organic/", "x://notexample.org/", None]
     pages = frame(unmerged, [(n, url, str(n)) for n, url in enumerate(urls)], PAGES)
     captures = write_archives(pages, f"{tmp_path}/archives")
     return CaptureIndex.build(captures, f"{tmp_path}/index", block_size=7)
@@ -80,7 +80,7 @@ def test_a_damaged_record_fails_the_read(spark, tmp_path):
 
 def test_lookups_by_url_and_by_domain(index):
     assert found_ids(index, "lookup", "url", ["https://BUSY.example.org/#top"] * 2) == [*range(100)]
-    urls = ["http://h100.example.com/", "http://example.org/é?q", None, "http://a.a/", "~"]
+    urls = ["http://h100.example.com/", "http://example.org:21/é?q", None, "http://a.a/", "~"]
     assert found_ids(index, "lookup", "url", urls) == [100, 300, 303]
     assert found_ids(index, "lookup_domains", "domain", ["Example.org", None]) == [*range(100), 300]
 
