@@ -8,9 +8,7 @@ little-endian unsigned 32-bit integers.
 import heapq
 import math
 import os
-import string
 from collections.abc import Iterator, Sequence
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,24 +18,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marketloom.llm.frames import row_hash, stored, text_bytes
-from marketloom.llm.words import (
-    binary_array,
-    positions_within,
-    running_total,
-    runs,
-    split_words,
-    to_objects,
-)
+from marketloom.llm.token_ids import TOKEN_ID, encode_by_word, encode_whole
+from marketloom.llm.words import binary_array, positions_within, running_total
 
-TOKEN_ID = np.dtype("<u4")
-
-# Latin, Greek and Cyrillic letters that are still one letter in lower case, which İ is not.
-_PLAIN_LETTERS = "^[A-Za-zÀ-ÖØ-öø-įı-ɏΑ-ΡΣ-ώЀ-ҁ]+$"
-_NOTHING = pa.scalar(b"", pa.large_binary())
-# The tokenizer is fastest on short lists of words.
-_WORDS_PER_CALL = 500
-# More runs of text would share more words, but take more memory.
-_RUNS_PER_VOCABULARY = 5
 _NEARLY_FULL = 0.98
 # A sequence id holds the pool above this many bits, and the window within the pool below.
 _WINDOW_BITS = 24
@@ -57,9 +40,9 @@ def cut_pieces(
     A null or empty text is the one id ``end_id``. Each row is a document, even if it repeats or
     its ``doc_id`` is null. Other columns are left out.
 
-    ``by_word`` encodes a word once for many texts. Set it for tokenizers like CLIP's,
-    which fold case, drop white space, keep letters apart from punctuation and mark word ends. They
-    give the same ids that way, several times faster.
+    Shorter documents stay whole. If most have one awkward length, such as just over half a
+    sequence, a smaller ``capacity`` here than in :func:`pack_pieces` saves padding. ``by_word``
+    chooses :func:`~marketloom.llm.token_ids.encode_by_word`, for the tokenizers that it suits.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
@@ -69,7 +52,7 @@ def cut_pieces(
     if by_word and not getattr(tokenizer.model, "end_of_word_suffix", None):
         raise ValueError("by_word needs a tokenizer that marks the ends of words")
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    encode = _encode_by_word if by_word else _encode_whole
+    encode = encode_by_word if by_word else encode_whole
     ending = np.array([end_id], TOKEN_ID).tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,66 +182,6 @@ def difference(lengths: Sequence[int], count: int) -> list[tuple[int, list[int]]
     return partials[0][2] if partials else []
 
 
-def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[int, Sequence[bytes]]]:
-    """For each run of texts: the index of its first, and the ids of each."""
-    for first, run in runs(texts):
-        yield first, [_ids(tokenizer, text.decode()).tobytes() for text in run]
-
-
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[int, Sequence[bytes]]]:
-    """The same as :func:`_encode_whole`, from the ids of the texts' distinct words."""
-    split = ((first, split_words(run)) for first, run in runs(texts))
-    slim = ((first, words.vocabulary, words.codes, words.bounds) for first, words in split)
-    while together := list(islice(slim, _RUNS_PER_VOCABULARY)):
-        vocabularies = [vocabulary for _, vocabulary, *_ in together]
-        distinct = pa.concat_arrays(vocabularies).dictionary_encode()
-        ids, places = _encode_words(tokenizer, distinct.dictionary), distinct.indices
-        for first, vocabulary, codes, bounds in together:
-            own, places = ids.take(places[: len(vocabulary)]), places[len(vocabulary) :]
-            yield first, to_objects(_joined(own.take(codes), bounds))
-
-
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
-    """Each word's ids. Plain letters and the punctuation after them are encoded apart."""
-    written = words.cast(pa.string())
-    stems = pc.ascii_rtrim(written, string.punctuation)
-    is_plain = pc.match_substring_regex(stems, _PLAIN_LETTERS)
-    letters = pc.if_else(is_plain, pc.ascii_lower(stems), None).dictionary_encode()
-    cuts = np.repeat(running_total(pc.binary_length(words)), 2)[:-1]
-    cuts[1::2] += np.where(is_plain, pc.binary_length(stems), 0)
-    rests = binary_array(_joined(words, [0, len(words)])[0].as_buffer(), cuts)
-    rests = rests.take(np.arange(1, len(rests), 2)).dictionary_encode()
-
-    others = [_ids(tokenizer, rest.decode()).tobytes() for rest in to_objects(rests.dictionary)]
-    return pc.binary_join_element_wise(
-        _encode_letters(tokenizer, to_objects(letters.dictionary)).take(letters.indices),
-        pa.array(others, pa.large_binary()).take(rests.indices),
-        _NOTHING,
-        null_handling="replace",
-    )
-
-
-def _encode_letters(tokenizer: Tokenizer, words: Sequence[str]) -> pa.Array:
-    """The ids of words of letters alone: encoded many at a time, and cut after each word's end."""
-    lines = (words[at : at + _WORDS_PER_CALL] for at in range(0, len(words) + 1, _WORDS_PER_CALL))
-    ids = np.concatenate([_ids(tokenizer, " ".join(line)) for line in lines])
-    suffix = tokenizer.model.end_of_word_suffix
-    last_ids = [id_ for id_ in np.unique(ids) if tokenizer.id_to_token(id_).endswith(suffix)]
-    ends = np.flatnonzero(np.isin(ids, last_ids)) + 1
-    if len(ends) != len(words):
-        raise ValueError("by_word needs a tokenizer that takes a run of letters as one word")
-    return binary_array(ids, np.append(0, ends) * TOKEN_ID.itemsize)
-
-
-def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
-    (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
-    return np.array(encoding.ids, TOKEN_ID)
-
-
-def _joined(parts: pa.Array, bounds: Sequence[int]) -> pa.Array:
-    return pc.binary_join(pa.LargeListArray.from_arrays(bounds, parts), _NOTHING)
-
-
 def _pieces(doc_ids: pa.Array, documents: Sequence[bytes], capacity: int) -> pa.RecordBatch:
     doc_tokens = np.array([len(ids) // TOKEN_ID.itemsize for ids in documents], np.int64)
     n_pieces = -(-doc_tokens // capacity)

@@ -89,26 +89,22 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of ``docs`` lies in the training sequences, and its ids' checksum."""
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces that ``docs`` are packed in, each with its ``ids`` and their checksum."""
+    path = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
     pieces = packing.cut_pieces(
-        docs,
-        tokenizer_file(PACKING_TOKENIZER, tokenizer_dir),
-        end_id=END_OF_DOCUMENT,
-        capacity=SEQUENCE_LENGTH,
-        by_word=True,
+        docs, path, end_id=END_OF_DOCUMENT, capacity=SEQUENCE_LENGTH, by_word=True
     )
-    checksums = pieces.select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
-    )
-    return packing.pack_pieces(checksums, capacity=SEQUENCE_LENGTH)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
 
 
 def packed_documents(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """The :func:`packing_plan` of all documents."""
-    return packing_plan(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    """Where every piece of every document lies among the training sequences."""
+    pieces = token_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return packing.pack_pieces(pieces.drop("ids"), capacity=SEQUENCE_LENGTH)
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:

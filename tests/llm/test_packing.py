@@ -10,14 +10,8 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from marketloom.llm import queries
-from marketloom.llm.packing import (
-    TOKEN_ID,
-    build_sequences,
-    cut_pieces,
-    difference,
-    fit_windows,
-    pack_pieces,
-)
+from marketloom.llm.packing import build_sequences, cut_pieces, difference, fit_windows, pack_pieces
+from marketloom.llm.token_ids import TOKEN_ID
 from tests.llm.support import assert_clashing_columns_survive, documents, with_clashing_columns
 from tests.support import assert_same_rows, data_folder, rows_of
 
@@ -123,7 +117,7 @@ def test_repeated_rows_without_ids_are_all_packed_and_crowd_no_pool(spark):
 
 
 def test_an_empty_table(spark):
-    assert queries.packing_plan(documents(spark, [])).collect() == []
+    assert pack_pieces(queries.token_pieces(documents(spark, []))).collect() == []
 
 
 def test_the_sample_is_packed_whole_with_little_padding(spark):
