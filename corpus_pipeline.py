@@ -13,8 +13,9 @@ from marketloom.llm.decontamination import flag_contaminated
 from marketloom.llm.frames import keep_where, spare_name
 from marketloom.llm.line_templates import drop_template_lines
 from marketloom.llm.near_duplicates import MinHash, drop_near_duplicates
+from marketloom.llm.packing import pack_pieces
 from marketloom.llm.quality import WORD
-from marketloom.llm.queries import judge_documents, packing_plan, read_table
+from marketloom.llm.queries import SEQUENCE_LENGTH, judge_documents, read_table, token_pieces
 from marketloom.sources import files
 from marketloom.sources.scratch import scratch_folder, scratch_scope
 
@@ -58,11 +59,11 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its place in a sequence of 2,048 tokens.
+    """One row per piece of a document: its token ids, and their place in a sequence of 2,048.
 
     Every row is packed, repeated ones too; a null or empty text is just the end-of-document id.
     """
-    return packing_plan(docs)
+    return pack_pieces(token_pieces(docs), capacity=SEQUENCE_LENGTH)
 
 
 STAGES = [
