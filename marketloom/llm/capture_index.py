@@ -62,7 +62,7 @@ class CaptureIndex:
 
         def write_segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             entries = (entry for batch in batches for entry in zip(*batch.to_pydict().values()))
-            with closing(MemberWriter(blocks_folder, ".json.gz", _COMPRESSION_LEVEL)) as writer:
+            with MemberWriter(blocks_folder, ".json.gz", _COMPRESSION_LEVEL) as writer:
                 directory = []
                 while block := list(islice(entries, block_size)):
                     place = writer.append(json.dumps(block).encode())

@@ -16,8 +16,8 @@ _GZIP = 31
 class MemberWriter:
     """Appends members to files in ``folder``, starting a new one after ``file_bytes``.
 
-    Every file has a name of its own, so two attempts of a task never touch the same one. What a
-    failed attempt wrote is named by no committed row, and is never read.
+    Every file has a name of its own, so two attempts of a task never touch the same one, and ends
+    in ``.open`` until it is complete. What a failed attempt wrote is named by no committed row.
     """
 
     def __init__(self, folder: str, suffix: str, level: int, file_bytes: int = 1 << 30):
@@ -26,24 +26,34 @@ class MemberWriter:
         self._name, self._size = "", 0
         self._file: NativeFile | None = None
 
+    def __enter__(self) -> "MemberWriter":
+        return self
+
+    def __exit__(self, failure: type[BaseException] | None, *_) -> None:
+        self._close(is_complete=failure is None)
+
     def append(self, content: bytes) -> tuple[str, int, int]:
         """Write one member and return its file's name, its offset and its length."""
         if self._file is None or self._size >= self._file_bytes:
-            self.close()
+            self._close(is_complete=True)
             self._name, self._size = f"{uuid.uuid4().hex}{self._suffix}", 0
             self._store.create_dir(self._folder)
             self._file = self._store.open_output_stream(
-                f"{self._folder}/{self._name}", compression=None, buffer_size=1 << 20
+                f"{self._folder}/{self._name}.open", compression=None, buffer_size=1 << 20
             )
         member = zlib.compress(content, self._level, _GZIP)
         self._file.write(member)
         self._size += len(member)
         return self._name, self._size - len(member), len(member)
 
-    def close(self) -> None:
-        """Finish the open file, if there is one."""
-        if self._file is not None:
-            self._file.close()
+    def _close(self, is_complete: bool) -> None:
+        file, self._file = self._file, None
+        if file is None:
+            return
+        file.close()
+        if is_complete:
+            path = f"{self._folder}/{self._name}"
+            self._store.move(f"{path}.open", path)
 
 
 class MemberReader:

@@ -87,7 +87,7 @@ def write_archives(
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with closing(MemberWriter(folder, ".warc.gz", compression_level)) as archive:
+        with MemberWriter(folder, ".warc.gz", compression_level) as archive:
             for batch in batches:
                 captures = [
                     (page["url"], page["page_id"], *archive.append(_record(page, date)))

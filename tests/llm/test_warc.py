@@ -4,12 +4,14 @@ import base64
 import gzip
 import hashlib
 import re
+from contextlib import closing
 from datetime import datetime, timezone
 
 import pytest
 
 from marketloom.llm import queries
 from marketloom.llm.capture_index import CaptureIndex
+from marketloom.llm.member_files import MemberReader, MemberWriter
 from marketloom.llm.warc import read_records, write_archives
 from tests.llm.support import by_id, with_clashing_columns
 from tests.support import assert_same_rows, data_folder, frame, rows_of
@@ -78,6 +80,15 @@ def test_a_damaged_record_fails_the_read(spark, tmp_path):
         read_records(captures, str(tmp_path)).collect()
 
 
+def test_files_roll_over_and_one_that_was_cut_short_is_marked(tmp_path):
+    with pytest.raises(InterruptedError), MemberWriter(str(tmp_path), ".gz", 1, 30) as writer:
+        places = [writer.append(bytes([n])) for n in range(5)]
+        raise InterruptedError
+    assert sorted(path.suffix for path in tmp_path.iterdir()) == [".gz", ".gz", ".open"]
+    with closing(MemberReader(str(tmp_path))) as reader:
+        assert [reader.read(*place)[0] for place in places[:4]] == [0, 1, 2, 3]
+
+
 def test_lookups_by_url_and_by_domain(index):
     assert found_ids(index, "lookup", "url", ["https://BUSY.example.org/#top"] * 2) == [*range(100)]
     urls = ["http://h100.example.com/", "http://example.org:21/é?q", None, "http://a.a/", "~"]
