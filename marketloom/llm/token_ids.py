@@ -19,7 +19,7 @@ _NOTHING = pa.scalar(b"", pa.large_binary())
 # The tokenizer is fastest on short lists of words.
 _WORDS_PER_CALL = 500
 # More runs of text would share more words, but take more memory.
-_RUNS_PER_VOCABULARY = 5
+_RUNS_PER_VOCABULARY = 9
 
 
 def encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[int, Sequence[bytes]]]:

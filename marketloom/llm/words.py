@@ -10,10 +10,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 # Texts are worked on in runs of about this size, which bounds a task's working memory.
-RUN_BYTES = 4 << 20
+RUN_BYTES = 2 << 20
 
 _SPACE = ord(" ")
 # 2**64 divided by the golden ratio, a common odd multiplier for mixing hashes.
@@ -65,10 +66,12 @@ def split_words(texts: Sequence[bytes], table: bytes = WHITE_SPACE) -> Words:
 
 def runs(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     """Whole texts in runs of about :data:`RUN_BYTES`, each with the index of its first text."""
-    texts = to_objects(texts)
-    run_of = running_total([len(text) for text in texts])[:-1] // RUN_BYTES
-    starts = np.flatnonzero(np.diff(run_of, prepend=-1))
-    yield from zip(starts.tolist(), np.split(texts, starts[1:]))
+    run_of = running_total(pc.binary_length(texts))[:-1] // RUN_BYTES
+    starts = np.flatnonzero(np.diff(run_of, prepend=-1)).tolist()
+    for start, end in zip(starts, [*starts[1:], len(texts)]):
+        yield start, to_objects(texts[start:end])
+        # Arrow would keep what the run has freed, and an idle worker would go on holding it.
+        pa.default_memory_pool().release_unused()
 
 
 def hash_each(values: pa.Array) -> np.ndarray:
