@@ -3,12 +3,10 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketloom.rfm import scoring, summaries
 from marketloom.rfm.metrics import buyer_metrics, buyer_totals, compute_rfm, delivered_purchases
 from marketloom.rfm.scoring import segment_buyers
-from marketloom.sources.raw import RawTables
 from marketloom.warehouse.star import DerivedStar
 
 
@@ -20,22 +18,6 @@ def rfm_metrics_at_snapshot(
     return compute_rfm(purchases, snapshot_date)
 
 
-def rfm_own_table(
-    spark: SparkSession, data_dir: str, snapshot_date: date | None = None
-) -> DataFrame:
-    """Segments of the buyers in a wholesaler's order lines, which never enter the star schema."""
-    raw = RawTables.from_parquet(spark, data_dir, verify=True)
-    sales = raw["lineitem"].join(raw["orders"], F.col("l_orderkey") == F.col("o_orderkey"))
-    return scoring.segment_sales(
-        sales,
-        buyer="o_custkey",
-        order="o_orderkey",
-        time="o_orderdate",
-        amount="o_totalprice",
-        snapshot_date=snapshot_date,
-    )
-
-
 def rfm_ntile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equal-count quintiles and a three-digit cell for every buyer, over orders of any status."""
     return scoring.quintile_cells(DerivedStar.from_parquet(spark, data_dir))

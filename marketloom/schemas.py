@@ -92,15 +92,6 @@ SHOPPERS = {
     "frequency_of_purchases": "string",
 }
 
-# A wholesaler's orders and their lines, as an example of sales kept under other names.
-WHOLESALE_ORDERS = {
-    "o_orderkey": "bigint",
-    "o_custkey": "bigint",
-    "o_orderdate": TIMESTAMP,
-    "o_totalprice": "double",
-}
-WHOLESALE_LINES = {"l_orderkey": "bigint"}
-
 MARKETPLACE_TABLES: Mapping[str, Schema] = {
     "customers": CUSTOMERS,
     "market_orders": ORDERS,
@@ -117,8 +108,6 @@ RAW_TABLES: Mapping[str, Schema] = {
     "order_updates": ORDER_UPDATES,
     "csv_records": CSV_RECORDS,
     "shoppers": SHOPPERS,
-    "orders": WHOLESALE_ORDERS,
-    "lineitem": WHOLESALE_LINES,
 }
 
 DIM_PRODUCT = {

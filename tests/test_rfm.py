@@ -8,10 +8,16 @@ import pytest
 
 from marketloom.rfm import queries
 from marketloom.rfm.metrics import PERSON, compute_rfm
-from marketloom.rfm.scoring import SCORED_METRICS, approx_score_rfm, assign_segment, score_rfm
+from marketloom.rfm.scoring import (
+    SCORED_METRICS,
+    approx_score_rfm,
+    assign_segment,
+    score_rfm,
+    segment_sales,
+)
 from marketloom.rfm.summaries import segment_actions, segment_headlines
 from marketloom.schemas import MONEY, TIMESTAMP
-from tests.support import assert_same_rows, data_folder, frame, rows_of, write_tables
+from tests.support import assert_same_rows, data_folder, frame, rows_of
 
 BUYERS = {PERSON: "string", "recency": "int", "frequency": "bigint", "monetary": MONEY}
 SUMMARY = {"segment": "string", "n_customers": "bigint", "total_monetary": MONEY}
@@ -48,18 +54,18 @@ def test_dates_are_whole_calendar_days_apart(lines):
     assert dict(rows_of(recency)) == {"ann": 10, "bo": 0, "cy": None}
 
 
-def test_a_wholesalers_lines_are_segmented_by_their_own_names(spark, tmp_path):
-    orders = [
-        (1, 10, datetime(2024, 1, 1, 12), 10.005),
+def test_any_sales_table_is_segmented_by_its_own_names(spark):
+    rows = [
+        *[(1, 10, datetime(2024, 1, 1, 12), 10.005)] * 3,
         (2, 10, None, math.nan),
         (3, 9, datetime(2024, 1, 4, 11), 7.0),
         (4, 100, None, None),
         (5, None, datetime(2030, 1, 1), 1.0),
-        (6, 11, datetime(2030, 1, 1), 1.0),
+        (None, 11, datetime(2030, 1, 1), 1.0),
     ]
-    lines = [(key,) for key in (1, 1, 1, 2, 3, 4, 5, 99)]
-    folder = write_tables(tmp_path, orders=orders, lineitem=lines)
-    assert sorted(rows_of(queries.rfm_own_table(spark, folder))) == [
+    sales = frame(spark, rows, {"bill": "int", "who": "bigint", "at": TIMESTAMP, "due": "double"})
+    segmented = segment_sales(sales, buyer="who", order="bill", time="at", amount="due")
+    assert sorted(rows_of(segmented)) == [
         (9, 0, 1, 7, 5, 1, 3, "Others"),
         (10, 2, 2, Decimal("10.01"), 1, 5, 5, "Can't Lose Them"),
         (100, None, 1, 0, 3, 3, 1, "Potential Loyalist"),

@@ -27,7 +27,6 @@ def folder_with(tmp_path, name, change):
     [
         ("rfm_metrics_at_snapshot", "order_payments", "payment_value"),
         ("rfm_metrics_at_snapshot", "market_orders", "order_purchase_timestamp"),
-        ("rfm_own_table", "orders", "o_totalprice"),
         ("duplicate_ids", "order_reviews", "order_id"),
         ("top_categories", "order_items", "price"),
     ],
