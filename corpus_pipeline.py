@@ -13,9 +13,8 @@ from marketloom.llm.decontamination import flag_contaminated
 from marketloom.llm.frames import keep_where, spare_name
 from marketloom.llm.line_templates import drop_template_lines
 from marketloom.llm.near_duplicates import MinHash, drop_near_duplicates
-from marketloom.llm.packing import pack_pieces
 from marketloom.llm.quality import WORD
-from marketloom.llm.queries import SEQUENCE_LENGTH, judge_documents, read_table, token_pieces
+from marketloom.llm.queries import judge_documents, pack_documents, read_table
 from marketloom.sources import files
 from marketloom.sources.scratch import scratch_folder, scratch_scope
 
@@ -63,7 +62,7 @@ def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Every row is packed, repeated ones too; a null or empty text is just the end-of-document id.
     """
-    return pack_pieces(token_pieces(docs), capacity=SEQUENCE_LENGTH)
+    return pack_documents(docs)
 
 
 STAGES = [

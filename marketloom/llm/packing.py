@@ -1,19 +1,21 @@
 """Packing tokenised documents into training sequences by Karmarkar-Karp differencing.
 
 :func:`cut_pieces` tokenises and cuts only what is longer than a sequence, :func:`pack_pieces`
-gives each piece a place, and :func:`build_sequences` lays the ids out. Token ids travel as bytes:
-little-endian unsigned 32-bit integers.
+gives each piece a place, cutting more only where whole pieces pack badly, and
+:func:`build_sequences` lays the ids out. Token ids travel as bytes: little-endian unsigned 32-bit
+integers.
 """
 
 import heapq
 import math
 import os
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -26,6 +28,14 @@ _NEARLY_FULL = 0.98
 _WINDOW_BITS = 24
 
 
+class Stretch(NamedTuple):
+    """``length`` ids of the piece with this index, after the ``skipped`` first ones."""
+
+    piece: int
+    skipped: int
+    length: int
+
+
 def cut_pieces(
     docs: DataFrame,
     tokenizer_path: str,
@@ -40,9 +50,8 @@ def cut_pieces(
     A null or empty text is the one id ``end_id``. Each row is a document, even if it repeats or
     its ``doc_id`` is null. Other columns are left out.
 
-    Shorter documents stay whole. If most have one awkward length, such as just over half a
-    sequence, a smaller ``capacity`` here than in :func:`pack_pieces` saves padding. ``by_word``
-    chooses :func:`~marketloom.llm.token_ids.encode_by_word`, for the tokenizers that it suits.
+    ``by_word`` chooses :func:`~marketloom.llm.token_ids.encode_by_word`, for the tokenizers that it
+    suits.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
@@ -70,14 +79,22 @@ def cut_pieces(
     )
 
 
-def pack_pieces(pieces: DataFrame, *, capacity: int = 2048, pool_size: int = 4096) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, *, capacity: int = 2048, pool_size: int = 4096, min_fill: float = 0.0
+) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length`` of 1 to ``capacity``.
 
     The pieces are dealt by a hash into pools of about ``pool_size``, and each pool is split into
     near-equal windows by :func:`fit_windows`. Offsets are gapless from 0; sequence ids are not.
     The result depends only on the rows, unless one row repeats often enough to crowd a pool: its
     copies are then spread by their place in the input. Any other length, or null, is an error.
+
+    Some lengths cannot pack well: pieces just over half a sequence each need their own. Given rows
+    of :func:`cut_pieces` and a ``min_fill``, a pool whose windows are less full than that on
+    average has some pieces cut by :func:`top_up`, each part with its ``start, length, ids``.
     """
+    if not 0 <= min_fill <= 1:
+        raise ValueError("min_fill must lie between 0 and 1")
     pieces = pieces.drop("sequence_id", "offset")
     marked = stored(
         pieces.select(
@@ -95,16 +112,27 @@ def pack_pieces(pieces: DataFrame, *, capacity: int = 2048, pool_size: int = 409
 
     def place(pool: pa.Table) -> pa.Table:
         rows = pool.sort_by("digest")["piece"]
-        lengths = pc.struct_field(rows, "length").fill_null(0).to_numpy()
-        sequence_ids, offsets = np.empty((2, len(rows)), np.int64)
+        lengths = pc.struct_field(rows, "length").fill_null(0).to_pylist()
+        windows = top_up(fit_windows(lengths, capacity), lengths, capacity, min_fill)
+        indices, skipped, taken = np.array([stretch for own in windows for stretch in own]).T
+        sizes = [len(window) for window in windows]
+        before = running_total(taken)[:-1]
         first_id = pool["pool"][0].as_py() << _WINDOW_BITS
-        for sequence_id, window in enumerate(fit_windows(lengths.tolist(), capacity), first_id):
-            sequence_ids[window] = sequence_id
-            offsets[window] = running_total(lengths[window])[:-1]
-        return pa.table({"piece": rows, "sequence_id": sequence_ids, "offset": offsets})
+        return pa.table(
+            {
+                "piece": rows.take(indices),
+                "skipped": skipped,
+                "taken": taken,
+                "sequence_id": np.repeat(first_id + np.arange(len(windows)), sizes),
+                "offset": before - np.repeat(before[running_total(sizes)[:-1]], sizes),
+            }
+        )
 
-    schema = f"{pooled.select('piece').schema.toDDL()}, sequence_id long, offset long"
+    added = "skipped long, taken long, sequence_id long, offset long"
+    schema = f"{pooled.select('piece').schema.toDDL()}, {added}"
     placed = pooled.groupBy("pool").applyInArrow(place, schema)
+    if min_fill:
+        placed = placed.withColumn("piece", _part_of(*map(F.col, ("piece", "skipped", "taken"))))
     return placed.select("piece.*", "sequence_id", "offset")
 
 
@@ -155,6 +183,38 @@ def fit_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:
     return finished
 
 
+def top_up(
+    windows: Sequence[Sequence[int]], lengths: Sequence[int], capacity: int, min_fill: float
+) -> list[list[Stretch]]:
+    """The windows of :func:`fit_windows`, ``min_fill`` full on average or as few as can be.
+
+    No more windows are given up than that takes, and the emptiest go. Their pieces are cut to fit
+    the gaps of the others, widest gap first, which keeps the cuts few.
+    """
+
+    def load(window: Sequence[Stretch]) -> int:
+        return sum(stretch.length for stretch in window)
+
+    filled = [[Stretch(index, 0, lengths[index]) for index in window] for window in windows]
+    n_full = sum(lengths) / capacity
+    if n_full >= min_fill * len(windows):
+        return filled
+
+    count = max(math.ceil(n_full), math.floor(n_full / min_fill))
+    filled.sort(key=load, reverse=True)
+    kept, loose = filled[:count], [stretch for window in filled[count:] for stretch in window]
+    for window in reversed(kept):
+        room = capacity - load(window)
+        while room and loose:
+            piece, skipped, length = loose.pop()
+            taken = min(length, room)
+            window.append(Stretch(piece, skipped, taken))
+            if taken < length:
+                loose.append(Stretch(piece, skipped + taken, length - taken))
+            room -= taken
+    return kept
+
+
 def difference(lengths: Sequence[int], count: int) -> list[tuple[int, list[int]]]:
     """Multiway Karmarkar-Karp: up to ``count`` windows, each as its load and its indices.
 
@@ -182,6 +242,15 @@ def difference(lengths: Sequence[int], count: int) -> list[tuple[int, list[int]]
     return partials[0][2] if partials else []
 
 
+def _part_of(piece: Column, skipped: Column, length: Column) -> Column:
+    first_byte, n_bytes = ((count * TOKEN_ID.itemsize).cast("int") for count in (skipped, length))
+    return (
+        piece.withField("start", piece["start"] + skipped)
+        .withField("length", length)
+        .withField("ids", piece["ids"].substr(first_byte + 1, n_bytes))
+    )
+
+
 def _pieces(doc_ids: pa.Array, documents: Sequence[bytes], capacity: int) -> pa.RecordBatch:
     doc_tokens = np.array([len(ids) // TOKEN_ID.itemsize for ids in documents], np.int64)
     n_pieces = -(-doc_tokens // capacity)

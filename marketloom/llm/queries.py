@@ -30,6 +30,8 @@ N_SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
 
 SEQUENCE_LENGTH = 2048
+# Documents that fit a sequence are cut only if the sequences would otherwise be less full.
+MIN_FILL = 0.98
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 CHAT_RANKS = "byte_bpe_50k.tiktoken"
@@ -90,21 +92,27 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The pieces that ``docs`` are packed in, each with its ``ids`` and their checksum."""
+    """The token ids of ``docs``, in pieces that fit a sequence."""
     path = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
-    pieces = packing.cut_pieces(
+    return packing.cut_pieces(
         docs, path, end_id=END_OF_DOCUMENT, capacity=SEQUENCE_LENGTH, by_word=True
     )
+
+
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of ``docs``, each with its place in a sequence, its ``ids`` and their checksum."""
+    pieces = token_pieces(docs, tokenizer_dir)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
+    return packing.pack_pieces(pieces, capacity=SEQUENCE_LENGTH, min_fill=MIN_FILL).select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
+    )
 
 
 def packed_documents(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Where every piece of every document lies among the training sequences."""
-    pieces = token_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
-    return packing.pack_pieces(pieces.drop("ids"), capacity=SEQUENCE_LENGTH)
+    return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:

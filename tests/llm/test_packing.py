@@ -1,4 +1,5 @@
 import heapq
+import math
 import random
 import zlib
 from collections import Counter, defaultdict
@@ -10,7 +11,14 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from marketloom.llm import queries
-from marketloom.llm.packing import build_sequences, cut_pieces, difference, fit_windows, pack_pieces
+from marketloom.llm.packing import (
+    build_sequences,
+    cut_pieces,
+    difference,
+    fit_windows,
+    pack_pieces,
+    top_up,
+)
 from marketloom.llm.token_ids import TOKEN_ID
 from tests.llm.support import assert_clashing_columns_survive, documents, with_clashing_columns
 from tests.support import assert_same_rows, data_folder, rows_of
@@ -70,6 +78,38 @@ def test_the_count_rises_only_when_it_must():
         fit_windows([11], 10)
 
 
+@given(st.lists(st.integers(1, 50), max_size=60), st.sampled_from([0.5, 0.9, 1.0]))
+@settings(deadline=None, database=None)
+def test_topping_up_places_every_id_once_and_reaches_the_fill(lengths, min_fill):
+    windows = top_up(fit_windows(lengths, 50), lengths, 50, min_fill)
+    placed = [
+        [(piece, skipped + n) for piece, skipped, length in window for n in range(length)]
+        for window in windows
+    ]
+    every_id = [(piece, n) for piece, length in enumerate(lengths) for n in range(length)]
+    assert sorted(id_ for window in placed for id_ in window) == every_id
+    assert all(0 < len(window) <= 50 for window in placed)
+    assert len(windows) <= max(math.ceil(len(every_id) / 50), len(every_id) / 50 / min_fill)
+
+
+def test_nothing_is_cut_where_whole_pieces_pack_well():
+    assert top_up([[0, 1], [2]], [6, 4, 9], 10, 0.9) == [[(0, 0, 6), (1, 0, 4)], [(2, 0, 9)]]
+
+
+def test_documents_just_over_half_a_sequence_are_cut_to_fill_the_gaps(spark):
+    rng = random.Random(2)
+    texts = [" ".join(rng.choices(["one", "two", "red", "sea"], k=1100)) for _ in range(200)]
+    rows = queries.pack_documents(documents(spark, texts)).orderBy("doc_id", "start").collect()
+    rebuilt = defaultdict(list)
+    for row in rows:
+        ids = np.frombuffer(row.ids, TOKEN_ID).tolist()
+        assert row[1:5] == (len(rebuilt[row.doc_id]), len(ids), zlib.crc32(row.ids), 1101)
+        rebuilt[row.doc_id] += ids
+    assert list(rebuilt.values()) == ids_by_hand(texts)
+    assert np.mean(loads_of(rows, 2048)) >= queries.MIN_FILL * 2048
+    assert sum(row.length == 1101 for row in rows) > len(texts) / 2
+
+
 @pytest.mark.parametrize("name", [queries.PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def test_ids_are_the_tokenizers_own_on_awkward_text(spark, name):
     # Deliberately garbled text, made up for the test.
@@ -121,14 +161,28 @@ def test_an_empty_table(spark):
 
 
 def test_the_sample_is_packed_whole_with_little_padding(spark):
-    folder = data_folder("sf0.01")
-    doc_ids, texts, *_ = zip(*rows_of(queries.read_table(spark, folder, "documents")))
+    docs = queries.read_table(spark, data_folder("sf0.01"), "documents")
+    doc_ids, texts, *_ = zip(*rows_of(docs))
     expected = [
-        (doc_id, start, len(piece), zlib.crc32(np.array(piece, "<u4")), len(ids))
+        (doc_id, start, len(piece), len(ids), zlib.crc32(np.array(piece, "<u4")))
         for doc_id, ids in zip(doc_ids, ids_by_hand(texts))
         for start in range(0, len(ids), 2048)
         for piece in [ids[start : start + 2048]]
     ]
-    rows = queries.packed_documents(spark, folder).collect()
-    assert_same_rows([row[:5] for row in rows], expected)
+    rows = pack_pieces(queries.token_pieces(docs)).collect()
+    assert_same_rows([(*row[:4], zlib.crc32(row.ids)) for row in rows], expected)
     assert np.mean(loads_of(rows, 2048)) > 0.97 * 2048
+
+
+def test_the_report_accounts_for_every_id_of_the_sample(spark):
+    folder = data_folder("sf0.01")
+    doc_ids, texts, *_ = zip(*rows_of(queries.read_table(spark, folder, "documents")))
+    ids, placed = dict(zip(doc_ids, ids_by_hand(texts))), Counter()
+    rows = sorted(queries.packed_documents(spark, folder).collect())
+    for doc_id, start, length, checksum, doc_tokens, *_ in rows:
+        assert (start, doc_tokens) == (placed[doc_id], len(ids[doc_id]))
+        assert checksum == zlib.crc32(np.array(ids[doc_id][start : start + length], "<u4"))
+        placed[doc_id] += length
+    assert placed == {doc_id: len(own) for doc_id, own in ids.items()}
+    assert np.mean(loads_of(rows, 2048)) >= 0.98 * 2048
+    assert sum(row.start % 2048 > 0 for row in rows) < 0.05 * len(rows)
