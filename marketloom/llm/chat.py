@@ -83,8 +83,9 @@ def format_conversations(
     """Rows of ``conv_id, turn, role, text`` as examples: ``conv_id, part, input_ids, loss_mask``.
 
     ``ranks_path`` is a tiktoken rank file. The mask covers exactly the assistant's texts, and with
-    ``learn_to_stop`` the marker after each. A conversation is one row with ``part`` 0; a longer one
-    than ``max_turns`` goes on in further parts, so no row or task has to hold all of it.
+    ``learn_to_stop`` the marker after each. A conversation is one row with ``part`` 0, marked
+    ``is_whole``. A longer one than ``max_turns`` goes on in further parts, so no row or task has to
+    hold all of it.
 
     Turns are ordered by ``turn``, null last, and ties by role and text. Repeated rows are repeated
     turns. A null role or text is empty. Rows with a null ``conv_id`` form one conversation. Other
@@ -100,6 +101,14 @@ def format_conversations(
         ]
         return pa.array(examples, _EXAMPLE)
 
+    def examples_of(parts: DataFrame, is_whole: bool) -> DataFrame:
+        return (
+            parts.groupBy("conv_id", "part")
+            .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+            .select("conv_id", "part", assemble("part", "turns").alias("example"))
+            .select("conv_id", "part", "example.*", F.lit(is_whole).alias("is_whole"))
+        )
+
     rows = turns.select(
         F.col("conv_id").cast("long"),
         F.struct(
@@ -108,13 +117,8 @@ def format_conversations(
             *(F.coalesce(F.make_valid_utf8(name), F.lit("")).alias(name) for name in _TURN.names),
         ).alias("turn"),
     )
-    return (
-        _in_parts(rows, max_turns)
-        .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-        .select("conv_id", "part", assemble("part", "turns").alias("example"))
-        .select("conv_id", "part", "example.*")
-    )
+    short, long = _in_parts(rows, max_turns)
+    return examples_of(short, is_whole=True).union(examples_of(long, is_whole=False))
 
 
 def decode_examples(examples: DataFrame, ranks_path: str) -> DataFrame:
@@ -136,8 +140,8 @@ def conversation_digests(decoded: DataFrame) -> DataFrame:
     """Sizes and SHA-256 digests of each decoded conversation, to compare with its source.
 
     ``turns_sha256`` covers role, line feed, text, line feed for each turn; ``loss_sha256`` covers
-    the text under the mask. A digest has to see its input in order, so a conversation's parts
-    stream through one task, which holds one of them at a time.
+    the text under the mask. A conversation of one row is digested where it lies. A digest has to
+    see its input in order, so the parts of a longer one stream through one task, a batch at a time.
     """
     line_feed = F.lit("\n")
     lines = F.transform("turns", lambda t: F.concat(t["role"], line_feed, t["text"], line_feed))
@@ -167,29 +171,37 @@ def conversation_digests(decoded: DataFrame) -> DataFrame:
                 done = []
         yield pa.RecordBatch.from_pylist(done, _DIGESTS)
 
+    in_one_go = {name: F.sha2(content, 256) for name, content in contents.items()}
+    whole = decoded.filter("is_whole").select("conv_id", *named(**sizes, **in_one_go))
     return (
-        decoded.select("conv_id", "part", *named(**sizes, **contents))
+        decoded.filter(~F.col("is_whole"))
+        .select("conv_id", "part", *named(**sizes, **contents))
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", "part")
         .mapInArrow(digest, from_arrow_schema(_DIGESTS))
+        .unionByName(whole)
     )
 
 
-def _in_parts(rows: DataFrame, max_turns: int) -> DataFrame:
-    """Add ``part``. Only the turns of long conversations are numbered, by a distributed sort."""
+def _in_parts(rows: DataFrame, max_turns: int) -> tuple[DataFrame, DataFrame]:
+    """The turns of short and of long conversations, each with its ``part``.
+
+    Only the turns of long conversations are numbered, by a distributed sort.
+    """
     key = {"conv_id": F.col("conv_id")}
     lengths = rows.groupBy("conv_id").agg((F.count("*") > max_turns).alias("is_long"))
     long_ones = stored(lengths.filter("is_long"))
     first_part = F.lit(0).cast("long").alias("part")
     if long_ones.isEmpty():
-        return rows.select("conv_id", first_part, "turn")
+        short = rows.select("conv_id", first_part, "turn")
+        return short, short.limit(0)
 
     marked = attach(rows, long_ones, key, {"is_long": F.lit(False)})
     numbered, _ = number_rows(marked.filter("is_long"), ["conv_id", "turn"], "number")
     starts = stored(numbered.groupBy("conv_id").agg(F.min("number").alias("start")))
     part = F.expr(f"(number - start) DIV {max_turns}").alias("part")
     short = marked.filter(~F.col("is_long")).select("conv_id", first_part, "turn")
-    return short.union(attach(numbered, starts, key).select("conv_id", part, "turn"))
+    return short, attach(numbered, starts, key).select("conv_id", part, "turn")
 
 
 def _shared_encoding(df: DataFrame, ranks_path: str) -> Broadcast:

@@ -1,6 +1,7 @@
 """All conversations here are made up for the tests."""
 
 import hashlib
+import re
 from itertools import groupby
 
 import pytest
@@ -17,7 +18,7 @@ from marketloom.llm.chat import (
     unescape,
 )
 from tests.llm.support import with_clashing_columns
-from tests.support import assert_same_rows, data_folder, frame, rows_of
+from tests.support import assert_same_rows, data_folder, frame, plan_of, rows_of
 
 TURNS = {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"}
 FIRST_RESERVED = 50256
@@ -98,6 +99,11 @@ def test_a_long_conversation_goes_on_in_parts(unmerged):
     assert_same_rows([row[:5] for row in digests], digests_by_hand(rows))
 
 
+def test_ordinary_conversations_are_shuffled_once(spark):
+    turns = queries.read_table(spark, data_folder("sf0.001"), "conversations")
+    assert len(re.findall(r"\(\d+\) Exchange", plan_of(queries.chat_audit(turns)))) == 1
+
+
 def test_an_empty_table(spark):
     assert queries.chat_audit(frame(spark, [], TURNS)).collect() == []
 
