@@ -33,15 +33,16 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(df: DataFrame, spark: SparkSession | None = None, **options: str) -> DataFrame:
     """Compute ``df`` once and return it as a scan of a scratch Parquet table.
 
     Later passes read only the columns they use, and Spark plans joins against the table's true
     size instead of an estimate. The scan belongs to ``spark``, by default the session of ``df``.
+    ``options`` go to the Parquet writer.
     """
     spark = spark or df.sparkSession
     path = scratch_folder(spark)
-    df.write.mode("append").parquet(path)
+    df.write.mode("append").options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
