@@ -18,14 +18,14 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ROW_BITS = 33
 
 
-def stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame, **options: str) -> DataFrame:
     """``df`` as a table in the shared checkpoint folder, where it outlives any executor.
 
     Spark knows such a table's true size. It broadcasts it in a join only if it is small, and can
     otherwise split a hot join key, which it cannot do next to an aggregation.
     """
     with _freeing_shuffle_files(df.sparkSession):
-        return materialize(df)
+        return materialize(df, **options)
 
 
 def stores_only_its_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:

@@ -101,7 +101,9 @@ def pack_pieces(
             F.struct("*").alias("piece"),
             row_hash(pieces).alias("digest"),
             F.monotonically_increasing_id().alias("ticket"),
-        )
+        ),
+        # Token ids shrink by entropy coding, which the default codec lacks.
+        compression="zstd",
     )
     repeats = marked.groupBy("digest").agg((F.count("*") > pool_size // 4).alias("crowded"))
     n_pools = max(math.ceil(marked.count() / pool_size), 1)
