@@ -4,6 +4,9 @@ Tokens and token pairs are hashed into a fixed number of buckets. One multinomia
 is counted from trusted text and one from the whole raw corpus. A document's score is the mean
 log-ratio of the two over its n-grams: near 0 for text like the trusted text, and far below it for
 text that only the raw corpus holds. The model's size is fixed, so scoring shuffles nothing.
+
+A family of exact or near copies counts about as much as one text. Otherwise a much-copied text
+would fill the raw counts with its own n-grams and score like junk.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.columns import named
-from marketloom.llm.frames import with_fields
+from marketloom.llm.frames import attach, stored, stores_only_its_result, with_fields
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
@@ -23,6 +26,11 @@ REPEAT_WINDOW = 5
 
 # Weights are whole thousandths, so their sum, and with it every verdict, is exact.
 _WEIGHT_UNITS = 1000
+# A text is shared among its copies in this many whole parts, so counts do not depend on row order.
+_TEXT_PARTS = 1 << 20
+# Copies are known by their marks: the least hash of a passage in each of so many classes of hashes.
+_N_MARKS = 16
+_PASSAGE_WORDS = 5
 
 
 @dataclass(frozen=True)
@@ -64,15 +72,24 @@ def fit_ratio_model(
 
     A bucket's ratio is its count in the trusted text over the count that the raw corpus predicts
     there, with ``smoothing`` added to both, so thin evidence moves a weight little. Without trusted
-    or without raw text all weights are 0. Null texts add nothing; repeated rows count each time.
+    or without raw text all weights are 0. Null texts add nothing. Within each table, the exact and
+    near copies of a text share the count of one.
     """
     texts = raw.select("text", F.lit(False).alias("is_trusted")).unionByName(
         trusted.select("text", F.lit(True).alias("is_trusted"))
     )
+    is_trusted = F.col("is_trusted")
+    key = {"is_trusted": is_trusted, "text_hash": F.xxhash64("text")}
+
+    def count_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("parts")).otherwise(0)) / _TEXT_PARTS
+
     counts = (
-        texts.select("is_trusted", F.explode(_ngram_hashes(F.col("text"))).alias("ngram"))
+        attach(texts, _family_sizes(texts.withColumns(key)), key, {"n_copies": F.lit(1)})
+        .withColumn("parts", F.ceil(_TEXT_PARTS / F.col("n_copies")))
+        .select("is_trusted", "parts", F.explode(_ngram_hashes(F.col("text"))).alias("ngram"))
         .groupBy(_bucket(F.col("ngram"), n_buckets).alias("bucket"))
-        .agg(*named(trusted=F.count_if("is_trusted"), raw=F.count_if(~F.col("is_trusted"))))
+        .agg(*named(trusted=count_where(is_trusted), raw=count_where(~is_trusted)))
     )
     all_buckets = Window.partitionBy()
     scale = F.try_divide(F.sum("trusted").over(all_buckets), F.sum("raw").over(all_buckets))
@@ -121,6 +138,47 @@ def judge_quality(
     )
 
 
+@stores_only_its_result
+def _family_sizes(texts: DataFrame) -> DataFrame:
+    """``is_trusted, text_hash, n_copies`` for each text that has exact or near copies.
+
+    ``n_copies`` is the text's own rows times the median, over its marks, of the different texts
+    with that mark. So neither a few edits nor a shared footer change a text's family.
+    """
+    key = ["is_trusted", "text_hash"]
+    marked = stored(_marked_texts(texts, key))
+    marks = marked.select(*key, F.explode("marks").alias("mark"))
+    shared = marks.groupBy("is_trusted", "mark").count().filter(F.col("count") > 1)
+    holders = (
+        marks.join(stored(shared), ["is_trusted", "mark"])
+        .groupBy(*key)
+        .agg(F.sort_array(F.collect_list("count"), asc=False).alias("holders"))
+    )
+    n_texts = F.get("holders", ((F.size("marks") - 1) / 2).cast("int"))
+    return (
+        marked.join(holders, key, "left")
+        .select(*key, (F.col("n_rows") * F.coalesce(n_texts, F.lit(1))).alias("n_copies"))
+        .filter(F.col("n_copies") > 1)
+    )
+
+
+def _marked_texts(texts: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``n_rows`` and the ``marks`` of each different text that has a word."""
+    place, passage = F.col("place"), F.col("passage")
+    following = (F.get("words", place + shift) for shift in range(1, _PASSAGE_WORDS))
+    least = (F.min(F.when(F.col("class") == n, passage)) for n in range(_N_MARKS))
+    return (
+        texts.select(*key, _matches(F.col("text"), WORD).alias("words"))
+        .select("*", F.posexplode_outer("words").alias("place", "word"))
+        .filter(place.isNotNull())
+        .select(*key, "place", F.xxhash64("word", *following).alias("passage"))
+        .withColumn("class", _bucket(passage, _N_MARKS))
+        .groupBy(*key)
+        .agg(*named(n_rows=F.count_if(place == 0), marks=F.array(*least)))
+        .withColumn("marks", F.array_except("marks", F.array(F.lit(None).cast("long"))))
+    )
+
+
 def _ngram_hashes(text: Column) -> Column:
     """Every token, and every token with the one after it or with the end of the text."""
 

@@ -52,6 +52,20 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     assert {row.doc_id for row in packed.collect()} == left
 
 
+@pytest.mark.parametrize("n_edits", [0, 1])
+def test_a_clean_text_whose_copies_fill_a_third_of_the_rows_is_left_once(spark, tmp_path, n_edits):
+    def copy(n):
+        words = prose(120, 70).split()
+        words[n % 120 : n % 120 + n_edits] = prose(n_edits, n).split()
+        return " ".join(words)
+
+    others = CLEAN | {n: prose(20, n) for n in range(200, 390)}
+    family = {1000: prose(120, 70)} | {n: copy(n) for n in range(1001, 1100)}
+    write_corpus(spark, tmp_path, others | family)
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert {row.doc_id for row in packed.collect()} == {*others, 1000}
+
+
 def test_an_empty_corpus(spark, tmp_path):
     write_corpus(spark, tmp_path, {})
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

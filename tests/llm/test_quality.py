@@ -82,6 +82,15 @@ def test_held_out_labels(spark):
     assert kept[1] > 0.98 and kept[0] < 0.1
 
 
+def test_copies_count_once_in_both_tables(unmerged):
+    texts = [prose(30, seed) for seed in range(4)]
+
+    def fit(raw, trusted):
+        return fit_ratio_model(documents(unmerged, raw), documents(unmerged, trusted), n_buckets=64)
+
+    assert fit(texts + texts[1:3] * 31, texts[:2] + texts[:1] * 7) == fit(texts, texts[:2])
+
+
 def test_trusted_documents_are_a_bounded_choice_of_the_good_ones(spark):
     rows = [(0, 1, 0), (0, 1, 0), (1, 1, None), (2, 1, 1), (3, 0, 0), (4, None, 0), (None, 1, 0)]
     docs, labels = documents(spark, ["text"] * 6), frame(spark, rows, LABELS)
