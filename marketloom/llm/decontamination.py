@@ -21,7 +21,16 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.columns import named
 from marketloom.llm.frames import attach, document_key, stored, text_bytes
-from marketloom.llm.words import byte_table, hash_each, hash_windows, runs, split_words
+from marketloom.llm.words import (
+    byte_table,
+    hash_each,
+    hash_spans,
+    hash_windows,
+    positions_within,
+    running_total,
+    runs,
+    split_words,
+)
 
 LITERAL, NUMBER, NAME, UNIT = range(4)
 
@@ -81,16 +90,23 @@ def find_leaks(
     item's tokens, or ``min_share`` of them. A shorter item is one window and must appear whole.
     Items under ``min_item_tokens``, null and empty ones among them, identify nothing.
 
+    A template's window that is mostly slots is lengthened until it holds half a window of literal
+    tokens. An item with fewer, such as a row of numbers, would fit unrelated text as a template, so
+    if it is mostly slots it is found only with its own values.
+
     The row has the item's ``coverage``, the ``start_byte`` and ``end_byte`` of the match in the
     document's UTF-8, and ``reparameterised`` if only the template gave it away. Null and empty
     documents leak nothing. Null ids are reported as null; repeated rows are reported once.
     """
     items = _texts(benchmark, "item_id").distinct()
     index = stored(_windows(items, lambda tokens: _item_windows(tokens, window, min_item_tokens)))
-    lengths = [length for (length,) in index.select(F.size("kinds")).distinct().collect()]
+    # One length above ``window`` stands for all lengthened windows.
+    sizes = index.select(F.least(F.size("kinds"), F.lit(window + 1)))
+    lengths = [length for (length,) in sizes.distinct().collect()]
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(index))
     suspects = _windows(
-        _texts(docs, "doc_id"), lambda tokens: _passing_windows(tokens, lengths, bloom.value)
+        _texts(docs, "doc_id"),
+        lambda tokens: _passing_windows(tokens, window, lengths, bloom.value),
     )
 
     pair = ["doc_id", "text_hash", "item_id"]
@@ -199,16 +215,32 @@ class _Tokens:
 
     def windows(self, length: int) -> np.ndarray:
         """The hash of the window at each token; a slot counts as its kind, not its value."""
-        symbols = np.where(self.kinds == LITERAL, self.values, self.kinds.astype(np.uint64))
-        return hash_windows(symbols, length)
+        return hash_windows(self._symbols(), length)
+
+    def lengthened_windows(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The starts, ends and hashes of the windows that are mostly slots, once they have grown.
+
+        Each grows forwards, and also backwards, until it holds ``length / 2`` literal tokens.
+        """
+        is_literal, needed = self.kinds == LITERAL, (length + 1) // 2
+        literals, before = np.flatnonzero(is_literal), running_total(is_literal)
+        dense = np.flatnonzero(before[length:] - before[:-length] < needed)
+        forwards = dense[before[dense] + needed <= len(literals)]
+        backwards = dense[before[dense + length] >= needed] + length
+        starts = np.concatenate([forwards, literals[before[backwards] - needed]])
+        ends = np.concatenate([literals[before[forwards] + needed - 1] + 1, backwards])
+        return starts, ends, hash_spans(self._symbols(), starts, ends)
 
+    def _symbols(self) -> np.ndarray:
+        return np.where(self.kinds == LITERAL, self.values, self.kinds.astype(np.uint64))
 
-# Chooses among a reading's windows: for each length, where they start and their hashes.
-_Choice = Iterator[tuple[int, np.ndarray, np.ndarray]]
+
+# Chooses among a reading's windows: their length or lengths, where they start and their hashes.
+_Choice = Iterator[tuple[int | np.ndarray, np.ndarray, np.ndarray]]
 
 
 def _item_windows(tokens: _Tokens, window: int, min_item_tokens: int) -> _Choice:
-    """Full windows and whole short items, but none that is mostly slots: those fit any text."""
+    """Full windows and whole short items. Windows of mostly slots fit any text, so they grow."""
     sizes = np.diff(tokens.bounds)
     n_slots = np.concatenate([[0], np.cumsum(tokens.kinds != LITERAL)])
     for length in range(min(min_item_tokens, window), window + 1):
@@ -217,16 +249,34 @@ def _item_windows(tokens: _Tokens, window: int, min_item_tokens: int) -> _Choice
         starts = starts[2 * (n_slots[starts + length] - n_slots[starts]) <= length]
         yield length, starts, hashes[starts]
 
+    # Windows that stop inside a run of slots cover nothing more, and would square a table's size.
+    starts, ends, hashes = tokens.lengthened_windows(window)
+    whole = (tokens.kinds[starts] == LITERAL) | np.isin(starts, tokens.bounds)
+    whole &= (tokens.kinds[ends - 1] == LITERAL) | np.isin(ends, tokens.bounds)
+    yield (ends - starts)[whole], starts[whole], hashes[whole]
+
 
-def _passing_windows(tokens: _Tokens, lengths: Sequence[int], bloom: np.ndarray) -> _Choice:
+def _passing_windows(
+    tokens: _Tokens, window: int, lengths: Sequence[int], bloom: np.ndarray
+) -> _Choice:
     for length in lengths:
-        hashes = tokens.windows(length)
-        words = bloom[hashes & np.uint64(len(bloom) - 1)]
-        starts = np.flatnonzero(words)
-        for shift in _FILTER_SHIFTS:
-            bit = (hashes[starts] >> np.uint64(shift)) & np.uint64(63)
-            starts = starts[(words[starts] >> bit) & np.uint64(1) == 1]
-        yield length, starts, hashes[starts]
+        if length <= window:
+            hashes = tokens.windows(length)
+            starts = _passing(hashes, bloom)
+            yield length, starts, hashes[starts]
+        elif tokens.templated:
+            starts, ends, hashes = tokens.lengthened_windows(window)
+            passed = _passing(hashes, bloom)
+            yield (ends - starts)[passed], starts[passed], hashes[passed]
+
+
+def _passing(hashes: np.ndarray, bloom: np.ndarray) -> np.ndarray:
+    words = bloom[hashes & np.uint64(len(bloom) - 1)]
+    places = np.flatnonzero(words)
+    for shift in _FILTER_SHIFTS:
+        bit = (hashes[places] >> np.uint64(shift)) & np.uint64(63)
+        places = places[(words[places] >> bit) & np.uint64(1) == 1]
+    return places
 
 
 def _windows(texts: DataFrame, choose: Callable[[_Tokens], _Choice]) -> DataFrame:
@@ -243,13 +293,18 @@ def _windows(texts: DataFrame, choose: Callable[[_Tokens], _Choice]) -> DataFram
 
 
 def _window_rows(
-    texts: pa.RecordBatch, tokens: _Tokens, length: int, starts: np.ndarray, hashes: np.ndarray
+    texts: pa.RecordBatch,
+    tokens: _Tokens,
+    length: int | np.ndarray,
+    starts: np.ndarray,
+    hashes: np.ndarray,
 ) -> pa.RecordBatch:
     owner = np.searchsorted(tokens.bounds, starts, "right") - 1
     in_one_text = starts + length <= tokens.bounds[owner + 1]
     owner, starts, hashes = owner[in_one_text], starts[in_one_text], hashes[in_one_text]
-    members = (starts[:, None] + np.arange(length)).ravel()
-    lists = np.arange(len(starts) + 1) * length
+    length = np.broadcast_to(length, in_one_text.shape)[in_one_text]
+    lists = running_total(length)
+    members = np.repeat(starts, length) + positions_within(lists)
     return pa.record_batch(
         {
             "id": texts["id"].take(owner),

@@ -90,6 +90,16 @@ def hash_windows(hashes: np.ndarray, length: int) -> np.ndarray:
     return scramble(windows)
 
 
+def hash_spans(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the hashes from each start up to its end, in a time that ignores their lengths."""
+    powers = np.cumprod(np.full(len(hashes), _GOLDEN))
+    totals = np.concatenate([np.zeros(1, np.uint64), np.cumsum(scramble(hashes) * powers)])
+    # Every span is raised to the same power and brought back, so its place does not matter.
+    undo = np.uint64(pow(int(_GOLDEN), -len(hashes), 1 << 64))
+    spans = (totals[ends] - totals[starts]) * powers[::-1][starts] * undo
+    return scramble(spans + (ends - starts).astype(np.uint64))
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a bijection in which every input bit moves every output bit."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -86,6 +86,20 @@ def test_short_items_must_be_whole_and_rows_of_numbers_verbatim(spark):
     assert sorted(rows_of(find_leaks(docs, items).select("doc_id", "item_id"))) == [(0, 0), (3, 2)]
 
 
+def test_items_that_are_mostly_slots_are_found_with_other_values(spark):
+    weights = "{} has {} kg, {} has {} kg, and {} has {} kg. How many kg altogether?".format
+
+    def series(first):
+        return f"Find the mean of {', '.join(map(str, range(first, first + 300)))}"
+
+    items = benchmark(spark, weights("Tom", 3, "Ann", 5, "Bob", 7), series(0))
+    texts = [weights("Eli", 4, "Dana", 6, "Chen", 9), series(500)]
+    texts += [weights("Eli", 4, "Eli", 6, "Chen", 9), series(500).replace("mean", "sum")]
+    leaks = find_leaks(documents(spark, [hidden(text) for text in texts]), items)
+    found = rows_of(leaks.select("doc_id", "item_id", "coverage", "reparameterised"))
+    assert sorted(found) == [(0, 0, 1.0, True), (1, 1, 1.0, True)]
+
+
 def test_an_overfull_filter_changes_no_result(unmerged, monkeypatch):
     monkeypatch.setattr(decontamination, "_FILTER_WORDS", (1, 1))
     docs = documents(unmerged, [hidden(ITEM), prose(500, 5)])
