@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marketloom.llm.decontamination import flag_contaminated
 from marketloom.llm.frames import keep_where, spare_name
-from marketloom.llm.line_templates import drop_template_lines
+from marketloom.llm.line_templates import drop_shared_passages, drop_template_lines
 from marketloom.llm.near_duplicates import MinHash, drop_near_duplicates
 from marketloom.llm.quality import WORD
 from marketloom.llm.queries import judge_documents, pack_documents, read_table
@@ -35,8 +35,8 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     and empty texts have no lines to lose, and stay. Repeated rows count as one document.
     """
     dropped = spare_name(docs, "dropped_lines")
-    cleaned = drop_template_lines(docs, keep_first=True, dropped_column=dropped)
-    return cleaned.filter((F.size(dropped) == 0) | F.col("text").rlike(WORD)).drop(dropped)
+    cleaned = drop_template_lines(docs, passage_words=None, keep_first=True, dropped_column=dropped)
+    return _without_emptied(cleaned, dropped)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,8 +44,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Rows without words or without an id are linked with nothing. Rows that repeat an id stay or go
     together.
+
+    A line of over 50 words that the remaining texts still share is then left to the smallest
+    ``doc_id``. Taken out any earlier, such lines would no longer link the near copies.
     """
-    return drop_near_duplicates(docs, MinHash(threshold=0.8, shingle_words=5))
+    kept = drop_near_duplicates(docs, MinHash(threshold=0.8, shingle_words=5))
+    dropped = spare_name(docs, "dropped_lines")
+    cleaned = drop_shared_passages(kept, keep_first=True, dropped_column=dropped)
+    return _without_emptied(cleaned, dropped)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,6 +71,10 @@ def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return pack_documents(docs)
 
 
+def _without_emptied(cleaned: DataFrame, dropped: str) -> DataFrame:
+    return cleaned.filter((F.size(dropped) == 0) | F.col("text").rlike(WORD)).drop(dropped)
+
+
 STAGES = [
     ("quality_rules", keep_good_documents),
     ("line_dedup", remove_boilerplate),

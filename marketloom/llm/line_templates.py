@@ -32,6 +32,8 @@ from marketloom.llm.words import positions_within, running_total, runs, scramble
 VARIABLE_TOKEN = r"[0-9@]|://"
 # A longer line is compared in this many runs of neighbouring tokens, which together span all of it.
 MAX_FIELDS = 16
+# Not even two texts share a longer line by chance.
+PASSAGE_WORDS = 50
 
 
 def drop_template_lines(
@@ -41,6 +43,7 @@ def drop_template_lines(
     depth: int = 2,
     similarity: float = 0.6,
     min_constants: int = 4,
+    passage_words: int | None = PASSAGE_WORDS,
     keep_first: bool = False,
     dropped_column: str = "dropped_lines",
 ) -> DataFrame:
@@ -52,11 +55,32 @@ def drop_template_lines(
     ``min_constants`` at least. With ``keep_first`` the smallest ``doc_id`` that has a template
     keeps its lines, so that the corpus loses nothing altogether.
 
+    A line of over ``passage_words`` words also recurs if two different texts have it word for word.
+    That takes near copies apart, so if they are yet to be found, pass None and call
+    :func:`drop_shared_passages` afterwards.
+
     Lines end at line feeds. Blank lines stay, as do null and empty texts; a text that loses every
     line is empty. Every row is returned, repeated ones and those with a null ``doc_id`` too. An
     ``n_chars`` column is brought up to date where the text changed.
     """
-    found = _recurring_lines(docs, min_docs, depth, similarity, min_constants, keep_first)
+    found = _recurring_lines(
+        docs, min_docs, depth, similarity, min_constants, passage_words, keep_first
+    )
+    return _drop_lines(docs, found, dropped_column)
+
+
+def drop_shared_passages(
+    docs: DataFrame,
+    *,
+    passage_words: int = PASSAGE_WORDS,
+    keep_first: bool = False,
+    dropped_column: str = "dropped_lines",
+) -> DataFrame:
+    """As :func:`drop_template_lines`, but only for long lines that different texts share."""
+    return _drop_lines(docs, _passage_lines(docs, passage_words, keep_first), dropped_column)
+
+
+def _drop_lines(docs: DataFrame, found: DataFrame, dropped_column: str) -> DataFrame:
     per_document = found.withColumnRenamed("lines", dropped_column)
     marked = attach(docs, per_document, document_key(), {dropped_column: F.array()})
 
@@ -76,6 +100,7 @@ def _recurring_lines(
     depth: int,
     similarity: float,
     min_constants: int,
+    passage_words: int | None,
     keep_first: bool,
 ) -> DataFrame:
     """The sorted numbers of the ``lines`` to drop, for each document that has any."""
@@ -85,6 +110,26 @@ def _recurring_lines(
     templated = lines.join(generalised, "shape", "left").select(
         *key, "line", F.coalesce("template", "shape").alias("template")
     )
+    doomed = _recurring(templated, min_docs, keep_first)
+    if passage_words is not None:
+        doomed = doomed.union(_recurring(_passages(lines, passage_words), 2, keep_first))
+    return _by_document(doomed)
+
+
+@stores_only_its_result
+def _passage_lines(docs: DataFrame, passage_words: int, keep_first: bool) -> DataFrame:
+    passages = stored(_passages(_parse_lines(docs, depth=0), passage_words))
+    return _by_document(_recurring(passages, 2, keep_first))
+
+
+def _passages(lines: DataFrame, passage_words: int) -> DataFrame:
+    """The long lines, each with its exact wording for a ``template``."""
+    return lines.filter(F.col("n_tokens") > passage_words).select(
+        *document_key(), "line", F.col("wording").alias("template")
+    )
+
+
+def _recurring(templated: DataFrame, min_docs: int, keep_first: bool) -> DataFrame:
     recurring = (
         templated.groupBy("template")
         .agg(*named(n_texts=F.count_distinct("text_hash"), first_doc=F.min("doc_id")))
@@ -93,7 +138,11 @@ def _recurring_lines(
     doomed = templated.join(stored(recurring), "template")
     if keep_first:
         doomed = doomed.filter(~F.col("doc_id").eqNullSafe(F.col("first_doc")))
-    return doomed.groupBy(*key).agg(F.sort_array(F.collect_set("line")).alias("lines"))
+    return doomed
+
+
+def _by_document(doomed: DataFrame) -> DataFrame:
+    return doomed.groupBy(*document_key()).agg(F.sort_array(F.collect_set("line")).alias("lines"))
 
 
 def _generalise(
@@ -138,15 +187,19 @@ def _without_lines(numbers: Column) -> Column:
 
 
 def _parse_lines(docs: DataFrame, depth: int) -> DataFrame:
-    """Each line that has a token: hashes of its ``leaf``, its ``fields`` and its ``shape``."""
+    """Each line that has a token: hashes of its ``leaf``, its ``fields`` and its ``shape``.
+
+    ``wording`` is a hash of all its ``n_tokens`` tokens as written, with none masked.
+    """
     key = document_key()
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, lines in runs(batch["text"]):
-                leaf, fields = _route(lines, depth)
                 rows = batch.slice(first, len(lines)).drop_columns("text")
-                yield rows.append_column("leaf", leaf).append_column("fields", fields)
+                for name, values in _route(lines, depth).items():
+                    rows = rows.append_column(name, values)
+                yield rows
 
     lines = (
         docs.select(*named(**key), "text")
@@ -154,11 +207,12 @@ def _parse_lines(docs: DataFrame, depth: int) -> DataFrame:
         .filter(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
         .withColumn("text", text_bytes())
     )
-    schema = f"{lines.drop('text').schema.toDDL()}, leaf long, fields array<int>"
+    routed = "leaf long, fields array<int>, n_tokens long, wording long"
+    schema = f"{lines.drop('text').schema.toDDL()}, {routed}"
     return lines.mapInArrow(parse, schema).withColumn("shape", F.xxhash64("leaf", "fields"))
 
 
-def _route(lines: Sequence[bytes], depth: int) -> tuple[pa.Array, pa.Array]:
+def _route(lines: Sequence[bytes], depth: int) -> dict[str, pa.Array]:
     words = split_words(lines)
     starts, n_tokens = words.bounds[:-1], np.diff(words.bounds)
     always_variable = pc.match_substring_regex(words.vocabulary, VARIABLE_TOKEN)
@@ -167,8 +221,9 @@ def _route(lines: Sequence[bytes], depth: int) -> tuple[pa.Array, pa.Array]:
     n_plain = n_tokens - np.add.reduceat(is_variable, starts, dtype=np.int64)
     is_variable &= np.repeat((n_plain >= 2) & (2 * n_plain >= n_tokens), n_tokens)
 
-    place = positions_within(words.bounds)
-    tokens = scramble(np.where(is_variable, np.uint64(1), words.hashes()) + place.astype(np.uint64))
+    place, written = positions_within(words.bounds).astype(np.uint64), words.hashes()
+    masked = np.where(is_variable, np.uint64(1), written)
+    tokens = scramble(masked + place)
     leaf = np.add.reduceat(tokens * (place < depth), starts) + n_tokens.astype(np.uint64)
 
     n_fields = np.minimum(n_tokens, MAX_FIELDS)
@@ -176,4 +231,9 @@ def _route(lines: Sequence[bytes], depth: int) -> tuple[pa.Array, pa.Array]:
     line = np.repeat(np.arange(len(lines)), n_fields)
     field_starts = starts[line] + positions_within(field_bounds) * n_tokens[line] // n_fields[line]
     fields = np.add.reduceat(tokens, field_starts).astype(np.int32)
-    return pa.array(leaf.view(np.int64)), pa.ListArray.from_arrays(field_bounds, fields)
+    return {
+        "leaf": pa.array(leaf.view(np.int64)),
+        "fields": pa.ListArray.from_arrays(field_bounds, fields),
+        "n_tokens": pa.array(n_tokens),
+        "wording": pa.array(np.add.reduceat(scramble(written + place), starts).view(np.int64)),
+    }

@@ -54,6 +54,11 @@ def test_the_smallest_id_can_keep_its_lines(spark):
     assert survivors(spark, lines, keep_first=True) == lines[:1]
 
 
+def test_a_line_of_over_fifty_words_recurs_from_two_texts(spark):
+    ordinary = [prose(50, 100)] * 2 + [f"{prose(60, 101)} {n}" for n in range(2)]
+    assert survivors(spark, [prose(51, 102)] * 2 + ordinary) == ordinary
+
+
 def test_copies_and_repeats_within_a_text_count_once(spark):
     texts = ["an article\nthat was copied"] * 9 + ["the same chorus\n" * 9]
     cleaned = drop_template_lines(documents(spark, texts))

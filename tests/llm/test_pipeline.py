@@ -66,6 +66,14 @@ def test_a_clean_text_whose_copies_fill_a_third_of_the_rows_is_left_once(spark,
     assert {row.doc_id for row in packed.collect()} == {*others, 1000}
 
 
+def test_a_shared_passage_is_left_once_and_near_copies_still_go_whole(spark):
+    passage, article = prose(51, 1), prose(100, 2)
+    texts = [f"{prose(40, 3)}\n{passage}", f"{prose(40, 4)}\n{passage}", article, f"{article}\nend"]
+    docs = corpus_pipeline.remove_boilerplate(spark, documents(spark, texts), "")
+    left = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert sorted(rows_of(left)) == [(0, texts[0]), (1, prose(40, 4)), (2, article)]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     write_corpus(spark, tmp_path, {})
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
