@@ -30,7 +30,8 @@ from marketloom.llm.words import positions_within, running_total, runs, scramble
 
 # Tokens that are variable wherever they stand: numbers, dates, ids, addresses and links.
 VARIABLE_TOKEN = r"[0-9@]|://"
-# A longer line is compared in this many runs of neighbouring tokens, which together span all of it.
+# A longer line is compared token by token, and also in this many runs of neighbouring tokens, which
+# unite lines that vary in nearby places.
 MAX_FIELDS = 16
 # Not even two texts share a longer line by chance.
 PASSAGE_WORDS = 50
@@ -106,7 +107,11 @@ def _recurring_lines(
     """The sorted numbers of the ``lines`` to drop, for each document that has any."""
     key = document_key()
     lines = stored(_parse_lines(docs, depth))
-    generalised = stored(_generalise(lines, min_docs, similarity, min_constants))
+    long_lines = lines.filter(F.col("n_tokens") > MAX_FIELDS).withColumn("fields", F.col("tokens"))
+    by_fields, by_tokens = (
+        _generalise(reading, min_docs, similarity, min_constants) for reading in (lines, long_lines)
+    )
+    generalised = stored(by_fields).union(stored(by_tokens))
     templated = lines.join(generalised, "shape", "left").select(
         *key, "line", F.coalesce("template", "shape").alias("template")
     )
@@ -189,7 +194,8 @@ def _without_lines(numbers: Column) -> Column:
 def _parse_lines(docs: DataFrame, depth: int) -> DataFrame:
     """Each line that has a token: hashes of its ``leaf``, its ``fields`` and its ``shape``.
 
-    ``wording`` is a hash of all its ``n_tokens`` tokens as written, with none masked.
+    ``wording`` is a hash of all its ``n_tokens`` tokens as written, with none masked. Where the
+    fields are runs, ``tokens`` has a hash for each token.
     """
     key = document_key()
 
@@ -207,7 +213,7 @@ def _parse_lines(docs: DataFrame, depth: int) -> DataFrame:
         .filter(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
         .withColumn("text", text_bytes())
     )
-    routed = "leaf long, fields array<int>, n_tokens long, wording long"
+    routed = "leaf long, fields array<int>, tokens array<int>, n_tokens long, wording long"
     schema = f"{lines.drop('text').schema.toDDL()}, {routed}"
     return lines.mapInArrow(parse, schema).withColumn("shape", F.xxhash64("leaf", "fields"))
 
@@ -231,9 +237,12 @@ def _route(lines: Sequence[bytes], depth: int) -> dict[str, pa.Array]:
     line = np.repeat(np.arange(len(lines)), n_fields)
     field_starts = starts[line] + positions_within(field_bounds) * n_tokens[line] // n_fields[line]
     fields = np.add.reduceat(tokens, field_starts).astype(np.int32)
+    is_long = n_tokens > MAX_FIELDS
+    singly = masked[np.repeat(is_long, n_tokens)].astype(np.int32)
     return {
         "leaf": pa.array(leaf.view(np.int64)),
         "fields": pa.ListArray.from_arrays(field_bounds, fields),
+        "tokens": pa.ListArray.from_arrays(running_total(n_tokens * is_long), singly),
         "n_tokens": pa.array(n_tokens),
         "wording": pa.array(np.add.reduceat(scramble(written + place), starts).view(np.int64)),
     }

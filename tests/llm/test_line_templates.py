@@ -49,6 +49,19 @@ def test_which_lines_are_templates(unmerged):
     assert survivors(unmerged, recurring + ordinary) == ordinary
 
 
+def test_variables_spread_over_a_long_line(spark):
+    def line(seed, variable_places):
+        words = made_up_words(64, 500)
+        for place, word in zip(variable_places, made_up_words(64, seed)):
+            words[place] = word
+        return " ".join(words)
+
+    recurring = [line(600 + n, range(5, 61, 8)) for n in range(6)]
+    assert survivors(spark, recurring) == []
+    half_alike = [line(600 + n, range(3, 64, 2)) for n in range(6)]
+    assert survivors(spark, half_alike) == half_alike
+
+
 def test_the_smallest_id_can_keep_its_lines(spark):
     lines = [f"Page {n} of 9" for n in range(6)]
     assert survivors(spark, lines, keep_first=True) == lines[:1]
