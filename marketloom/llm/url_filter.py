@@ -26,6 +26,19 @@ SPAM_WORDS = """
     roulette spam viagra warez xxx
 """.split()
 
+# Further signs of such sites, and of advertising and tracking. Many are also parts of harmless
+# words, as in "roads" and "alphabet", so they count only where they stand alone in the host.
+STANDALONE_SPAM_WORDS = """
+    ads adserver adult adverts adware baccarat bet bets blackjack bookmaker erotic hentai levitra
+    lottery lotto nsfw nude nudes popunder porno slots sportsbook torrents wager
+""".split()
+
+# Words that mark a host as a site of learning, news, care or public service.
+TRUSTED_WORDS = """
+    academy care college docs edu education encyclopedia gov hospital journal learning library
+    museum news research school science university wiki
+""".split()
+
 
 @dataclass(frozen=True)
 class UrlModel:
@@ -63,13 +76,34 @@ def tokenize_urls(urls: DataFrame, word_counts: DataFrame) -> DataFrame:
     return stored(with_host_words.withColumn("path_words", _letter_runs("path")))
 
 
-def label_by_seed_words(tokenized: DataFrame, seeds: Sequence[str] = SPAM_WORDS) -> DataFrame:
-    """Add a ``label`` where nobody has given one: block if the host has one of the ``seeds``.
+def label_by_seed_words(
+    tokenized: DataFrame,
+    seeds: Sequence[str] = SPAM_WORDS,
+    standalone: Sequence[str] = STANDALONE_SPAM_WORDS,
+    trusted: Sequence[str] = TRUSTED_WORDS,
+) -> DataFrame:
+    """Add a ``label`` where nobody has given one; it is null where neither label is safe.
+
+    A host is labelled block if it has one of the ``seeds``, else allow if it has a ``trusted``
+    word, else block if it has a ``standalone`` word. The lack of all these proves nothing. Such a
+    URL is labelled allow only if a first model, of the blocked URLs against all others, finds it
+    more like the others.
 
     A model fitted to these labels also learns the words that keep the seeds' company.
     """
-    has_seed = F.arrays_overlap("host_words", F.lit(list(seeds)).cast("array<string>"))
-    return tokenized.withColumn("label", F.when(has_seed, BLOCK).otherwise(ALLOW))
+
+    def has(words: Column, listed: Sequence[str]) -> Column:
+        return F.arrays_overlap(words, F.lit(list(listed)).cast("array<string>"))
+
+    by_list = (
+        F.when(has(F.col("host_words"), seeds), BLOCK)
+        .when(has(F.array_union("host_words", _letter_runs("host")), trusted), ALLOW)
+        .when(has(_letter_runs("host"), standalone), BLOCK)
+    )
+    first = fit_url_model(tokenized.withColumn("label", by_list.otherwise(ALLOW)))
+    label = by_list.when(F.col("block_probability") <= 0.5, ALLOW)
+    labelled = _with_probability(tokenized, first).withColumn("label", label)
+    return stored(labelled.drop("block_probability"))
 
 
 def fit_url_model(labelled: DataFrame, *, smoothing: float = 1.0) -> UrlModel:
@@ -111,7 +145,19 @@ def judge_urls(
     row is returned, repeated ones too.
     """
     place = ["host", "path"]
-    hashed = tokenized.withColumn("place_hash", F.xxhash64(*place))
+    by_model = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)
+    judged = (
+        _with_probability(tokenized, model)
+        .join(_winning_rules(tokenized, rules), place, "left")
+        .withColumn("verdict", F.coalesce("verdict", by_model))
+        .select(*place, "host_words", "block_probability", "rule", "verdict")
+    )
+    located = urls.withColumns(_place())
+    return attach(located, stored(judged), {name: F.col(name) for name in place})
+
+
+def _with_probability(tokenized: DataFrame, model: UrlModel) -> DataFrame:
+    hashed = tokenized.withColumn("place_hash", F.xxhash64("host", "path"))
     # Summed as decimals, so the order of the rows cannot tip a verdict.
     evidence = (
         _with_tokens(hashed)
@@ -120,16 +166,11 @@ def judge_urls(
         .agg(F.sum(F.col("weight").cast("decimal(8,5)")).cast("double").alias("evidence"))
     )
     log_odds = model.prior + F.coalesce("evidence", F.lit(0.0))
-    by_model = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)
-    judged = (
+    return (
         hashed.join(evidence, "place_hash", "left")
-        .join(_winning_rules(tokenized, rules), place, "left")
         .withColumn("block_probability", 1 / (1 + F.exp(-log_odds)))
-        .withColumn("verdict", F.coalesce("verdict", by_model))
-        .select(*place, "host_words", "block_probability", "rule", "verdict")
+        .drop("place_hash", "evidence")
     )
-    located = urls.withColumns(_place())
-    return attach(located, stored(judged), {name: F.col(name) for name in place})
 
 
 def _winning_rules(places: DataFrame, rules: DataFrame) -> DataFrame:

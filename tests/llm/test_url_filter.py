@@ -85,6 +85,16 @@ def test_the_model_blocks_held_out_hosts_by_the_company_that_seeds_keep(spark):
     assert dict(rows_of(judged.select("url", "verdict"))) == expected
 
 
+def test_a_host_without_a_seed_is_not_simply_labelled_allow(spark):
+    expected = {f"lucky-spin-casino{n}.test": "block" for n in range(10)}
+    expected |= {f"garden{n}.test": "allow" for n in range(40)}
+    expected |= {"lucky-spin.test": None, "free-bets.test": "block", "m.ads-track.test": "block"}
+    expected |= {"adult-education.test": "allow", "roads.test": "allow"}
+    urls = column(spark, "url", [f"http://{host}/" for host in expected])
+    labelled = label_by_seed_words(tokenize_urls(urls, frame(spark, [("ads", 9)], COUNTS)))
+    assert dict(rows_of(labelled.select("host", "label"))) == expected
+
+
 def test_odd_rules_and_extra_columns(spark):
     rules = [("A.test", None, "allow"), ("a.test", "", "block"), (None, "/", "block")]
     rules += [("test", "/x/", "block"), ("b.test", "/", "allow"), ("c.test", "/", None)] * 2
@@ -115,7 +125,8 @@ def test_hosts_paths_and_rules_against_plain_string_work(unmerged, tmp_path):
             for domain, prefix, verdict in queries.URL_RULES
             if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
         ]
-        by_words = (None, "block" if re.search("casino|pills|spam", host) else "allow")
+        is_spam = re.search("casino|pills|spam|free-bets|ads-track|adult-x", host)
+        by_words = (None, "block" if is_spam else "allow")
         return page_id, host, path, *max(fitting, key=lambda rule: len(rule[0]), default=by_words)
 
     found = queries.url_verdicts(unmerged, str(tmp_path)).collect()
