@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.llm.decontamination import flag_contaminated
-from marketloom.llm.frames import keep_where, spare_name
+from marketloom.llm.frames import keep_where
 from marketloom.llm.line_templates import drop_shared_passages, drop_template_lines
 from marketloom.llm.near_duplicates import MinHash, drop_near_duplicates
 from marketloom.llm.quality import WORD
 from marketloom.llm.queries import judge_documents, pack_documents, read_table
+from marketloom.operators.frames import spare_name
 from marketloom.sources import files
 from marketloom.sources.scratch import scratch_folder, scratch_scope
 

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.columns import ColumnOrName, as_column
+from marketloom.operators.frames import spare_name
+from marketloom.operators.presence import split_by_presence
 from marketloom.sources.scratch import materialize, scratch_scope
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -40,15 +42,6 @@ def stores_only_its_result(step: Callable[..., DataFrame]) -> Callable[..., Data
     return run
 
 
-def spare_name(df: DataFrame, stem: str) -> str:
-    """A name for a working column that no column of ``df`` has."""
-    taken = {name.lower() for name in df.columns}
-    name = f"_{stem}"
-    while name in taken:
-        name += "_"
-    return name
-
-
 def text_bytes(text: ColumnOrName = "text") -> Column:
     """A text in UTF-8; null is empty."""
     return F.coalesce(as_column(text).cast("string"), F.lit("")).cast("binary")
@@ -98,6 +91,19 @@ def attach(
     return joined.withColumns(added).drop(*ours.values(), *theirs.values())
 
 
+def attach_to_some(
+    df: DataFrame, results: DataFrame, keys: Mapping[str, Column], defaults: Mapping[str, Column]
+) -> DataFrame:
+    """:func:`attach` for wide rows: those without a result stay where they are.
+
+    That takes a second scan of ``df``. The others are joined by hashing the narrow results, since
+    a sort could spill the wide rows to disk once more.
+    """
+    some, rest = split_by_presence(df, results, keys)
+    joined = attach(some, results.hint("shuffle_hash"), keys, defaults)
+    return joined.union(attach(rest, results.limit(0), keys, defaults))
+
+
 def with_fields(df: DataFrame, record: Column) -> DataFrame:
     """Add the fields of a costly struct as columns.
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.columns import named
-from marketloom.llm.frames import attach, stored, stores_only_its_result, with_fields
+from marketloom.llm.frames import attach_to_some, stored, stores_only_its_result, with_fields
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
@@ -85,9 +85,9 @@ def fit_ratio_model(
         return F.sum(F.when(condition, F.col("parts")).otherwise(0)) / _TEXT_PARTS
 
     counts = (
-        attach(texts, _family_sizes(texts.withColumns(key)), key, {"n_copies": F.lit(1)})
+        attach_to_some(texts, _family_sizes(texts.withColumns(key)), key, {"n_copies": F.lit(1)})
         .withColumn("parts", F.ceil(_TEXT_PARTS / F.col("n_copies")))
-        .select("is_trusted", "parts", F.explode(_ngram_hashes(F.col("text"))).alias("ngram"))
+        .transform(_ngram_rows, "is_trusted", "parts")
         .groupBy(_bucket(F.col("ngram"), n_buckets).alias("bucket"))
         .agg(*named(trusted=count_where(is_trusted), raw=count_where(~is_trusted)))
     )
@@ -124,7 +124,7 @@ def judge_quality(
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
             "n_dup_lines": _let(lines, _n_repeats),
-            "n_repeat_words": _let(_hashes(words), _n_words_in_repeated_windows),
+            "n_repeat_words": _n_words_in_repeated_windows(words),
         }
         return F.struct(
             *(count.cast("long").alias(name) for name, count in counts.items()),
@@ -133,7 +133,7 @@ def judge_quality(
 
     n_words = F.col("n_words")
     failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_pct * n_words)
-    return with_fields(docs, _let(_matches(text, WORD), measure)).withColumns(
+    return with_fields(docs, _let(_words(text), measure)).withColumns(
         {"base_failed": failed, "kept": ~failed & (F.col("log_ratio") >= min_log_ratio)}
     )
 
@@ -168,7 +168,7 @@ def _marked_texts(texts: DataFrame, key: Sequence[str]) -> DataFrame:
     following = (F.get("words", place + shift) for shift in range(1, _PASSAGE_WORDS))
     least = (F.min(F.when(F.col("class") == n, passage)) for n in range(_N_MARKS))
     return (
-        texts.select(*key, _matches(F.col("text"), WORD).alias("words"))
+        texts.select(*key, _words(F.col("text")).alias("words"))
         .select("*", F.posexplode_outer("words").alias("place", "word"))
         .filter(place.isNotNull())
         .select(*key, "place", F.xxhash64("word", *following).alias("passage"))
@@ -183,21 +183,45 @@ def _ngram_hashes(text: Column) -> Column:
     """Every token, and every token with the one after it or with the end of the text."""
 
     def with_pairs(tokens: Column) -> Column:
-        following = F.slice(tokens, 2, F.size(tokens))
-        return F.concat(tokens, F.zip_with(tokens, following, lambda a, b: F.xxhash64(a, b)))
+        return F.concat(tokens, _pair_hashes(tokens, 1))
 
     return _let(_hashes(_matches(F.coalesce(text, F.lit("")), TOKEN)), with_pairs)
 
 
-def _n_words_in_repeated_windows(words: Column) -> Column:
-    def window_at(start: Column) -> Column:
-        return F.xxhash64(F.slice(words, start, REPEAT_WINDOW))
+def _ngram_rows(texts: DataFrame, *columns: str) -> DataFrame:
+    """:func:`_ngram_hashes` as one ``ngram`` a row. Spark compiles this form, but no lambda."""
+    place = F.col("place")
+    following = F.get("tokens", place + 1)
+    own, after = F.xxhash64("token"), F.when(following.isNotNull(), F.xxhash64(following))
+    return (
+        texts.select(*columns, _matches(F.col("text"), TOKEN).alias("tokens"))
+        .select("*", F.posexplode_outer("tokens").alias("place", "token"))
+        .filter(place.isNotNull())
+        .select(*columns, *named(single=own, pair=F.xxhash64(own, after)))
+        .unpivot(list(columns), ["single", "pair"], "kind", "ngram")
+    )
+
+
+def _pair_hashes(values: Column, distance: int) -> Column:
+    """Each value hashed with the one so many places after it, or alone if there is none."""
+    following = F.slice(values, distance + 1, F.size(values))
+    return F.zip_with(values, following, lambda a, b: F.xxhash64(a, b))
 
+
+def _window_keys(words: Column, width: int) -> Column:
+    """A key for the ``width`` words from each place on, made of those of two shorter windows."""
+    if width == 1:
+        return words
+    step = width // 2
+    return _let(_window_keys(words, width - step), lambda halves: _pair_hashes(halves, step))
+
+
+def _n_words_in_repeated_windows(words: Column) -> Column:
     def covered(windows: Column) -> Column:
         return F.when(_n_repeats(windows) > 0, _n_covered(_repeated_places(windows))).otherwise(0)
 
     n_windows = F.size(words) - REPEAT_WINDOW + 1
-    all_windows = F.transform(F.sequence(F.lit(1), n_windows), window_at)
+    all_windows = F.slice(_window_keys(words, REPEAT_WINDOW), 1, n_windows)
     return F.when(n_windows > 1, _let(all_windows, covered)).otherwise(0)
 
 
@@ -232,6 +256,13 @@ def _n_repeats(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
 
+def _words(text: Column) -> Column:
+    """The matches of :data:`WORD`, found without the cost of a regular expression."""
+    for space in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
+
+
 def _matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 

@@ -47,3 +47,12 @@ def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: Schema)
     packed = F.array(*(F.struct(*(F.lit(value) for value in row)) for row in rows))
     typed = packed.cast(f"array<struct<{ddl(schema)}>>")
     return spark.range(1 if rows else 0, numPartitions=1).select(F.inline(typed))
+
+
+def spare_name(df: DataFrame, stem: str) -> str:
+    """A name for a working column that no column of ``df`` has."""
+    taken = {name.lower() for name in df.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name

@@ -15,7 +15,7 @@ from tests.llm.support import (
     prose,
     with_clashing_columns,
 )
-from tests.support import assert_same_rows, data_folder, frame, plan_of, rows_of
+from tests.support import assert_same_rows, data_folder, frame, plan_of, rows_of, shuffled_bytes
 
 LABELS = {"doc_id": "bigint", "quality": "int", "toxic": "int"}
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -91,6 +91,13 @@ def test_copies_count_once_in_both_tables(unmerged):
     assert fit(texts + texts[1:3] * 31, texts[:2] + texts[:1] * 7) == fit(texts, texts[:2])
 
 
+def test_texts_without_copies_are_not_shuffled(unmerged):
+    texts = [prose(2000, seed) for seed in range(100)]
+    raw, trusted = documents(unmerged, texts + texts[:2]), documents(unmerged, texts[:10])
+    moved = shuffled_bytes(unmerged, lambda: fit_ratio_model(raw, trusted, n_buckets=64))
+    assert moved < sum(map(len, texts)) / 4
+
+
 def test_trusted_documents_are_a_bounded_choice_of_the_good_ones(spark):
     rows = [(0, 1, 0), (0, 1, 0), (1, 1, None), (2, 1, 1), (3, 0, 0), (4, None, 0), (None, 1, 0)]
     docs, labels = documents(spark, ["text"] * 6), frame(spark, rows, LABELS)

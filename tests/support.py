@@ -3,6 +3,7 @@
 import math
 import os
 import threading
+import uuid
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
@@ -117,6 +118,24 @@ def plan_of(df):
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
+def shuffled_bytes(spark, action):
+    """How many bytes all the jobs that ``action`` starts write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    # A long session forgets stages that were skipped.
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    total = sum(status.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+    assert total > 0
+    return total
+
+
 @contextmanager
 def losing_executors(spark):
     """Keep making Spark forget all shuffle output and cached blocks, as a lost executor does.
