@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.columns import named
 from marketloom.llm.frames import (
-    attach,
+    attach_to_some,
     document_key,
     stored,
     stores_only_its_result,
@@ -27,6 +27,7 @@ from marketloom.llm.frames import (
     with_fields,
 )
 from marketloom.llm.words import positions_within, running_total, runs, scramble, split_words
+from marketloom.operators.presence import possible_matches, split_by_presence
 
 # Tokens that are variable wherever they stand: numbers, dates, ids, addresses and links.
 VARIABLE_TOKEN = r"[0-9@]|://"
@@ -83,7 +84,7 @@ def drop_shared_passages(
 
 def _drop_lines(docs: DataFrame, found: DataFrame, dropped_column: str) -> DataFrame:
     per_document = found.withColumnRenamed("lines", dropped_column)
-    marked = attach(docs, per_document, document_key(), {dropped_column: F.array()})
+    marked = attach_to_some(docs, per_document, document_key(), {dropped_column: F.array()})
 
     changed = F.size(dropped_column) > 0
     text = F.when(changed, _without_lines(F.col(dropped_column))).otherwise(F.col("text"))
@@ -111,9 +112,12 @@ def _recurring_lines(
     by_fields, by_tokens = (
         _generalise(reading, min_docs, similarity, min_constants) for reading in (lines, long_lines)
     )
-    generalised = stored(by_fields).union(stored(by_tokens))
-    templated = lines.join(generalised, "shape", "left").select(
-        *key, "line", F.coalesce("template", "shape").alias("template")
+    generalised = by_fields.union(by_tokens)
+    variants, plain = split_by_presence(lines, generalised, {"shape": F.col("shape")})
+    templated = (
+        variants.join(generalised, "shape", "left")
+        .unionByName(plain, allowMissingColumns=True)
+        .select(*key, "line", F.coalesce("template", "shape").alias("template"))
     )
     doomed = _recurring(templated, min_docs, keep_first)
     if passage_words is not None:
@@ -135,12 +139,12 @@ def _passages(lines: DataFrame, passage_words: int) -> DataFrame:
 
 
 def _recurring(templated: DataFrame, min_docs: int, keep_first: bool) -> DataFrame:
-    recurring = (
+    recurring = stored(
         templated.groupBy("template")
         .agg(*named(n_texts=F.count_distinct("text_hash"), first_doc=F.min("doc_id")))
         .filter(F.col("n_texts") >= min_docs)
     )
-    doomed = templated.join(stored(recurring), "template")
+    doomed = possible_matches(templated, recurring, "template").join(recurring, "template")
     if keep_first:
         doomed = doomed.filter(~F.col("doc_id").eqNullSafe(F.col("first_doc")))
     return doomed
@@ -150,32 +154,45 @@ def _by_document(doomed: DataFrame) -> DataFrame:
     return doomed.groupBy(*document_key()).agg(F.sort_array(F.collect_set("line")).alias("lines"))
 
 
+@stores_only_its_result
 def _generalise(
     lines: DataFrame, min_docs: int, similarity: float, min_constants: int
 ) -> DataFrame:
     """The ``template`` of each ``shape`` that shares enough fields with others in its leaf."""
-    mixed_leaves = (
+    mixed_leaves = stored(
         lines.groupBy("leaf")
         .agg(((F.count("*") >= min_docs) & (F.min("shape") < F.max("shape"))).alias("is_mixed"))
         .filter("is_mixed")
     )
     needed = F.greatest(F.ceil(F.size("fields") * similarity), F.lit(min_constants)).cast("int")
-    cells = (
-        lines.filter(F.size("fields") > needed)
-        .join(stored(mixed_leaves), "leaf", "left_semi")
+    shapes = stored(
+        possible_matches(lines.filter(F.size("fields") > needed), mixed_leaves, "leaf")
+        .join(mixed_leaves, "leaf", "left_semi")
         .groupBy("leaf", "shape", "fields")
         .agg(F.count_distinct("text_hash").alias("n_texts"))
-        .select("*", needed.alias("needed"), F.posexplode("fields").alias("place", "field"))
-        .select("shape", "needed", "n_texts", F.xxhash64("leaf", "place", "field").alias("cell"))
+        .withColumn("needed", needed)
+    )
+    cells = shapes.select("*", F.posexplode("fields").alias("place", "field")).select(
+        "shape", "needed", "n_texts", F.xxhash64("leaf", "place", "field").alias("cell")
+    )
+    supported = cells.groupBy("cell").agg(F.sum("n_texts").alias("support"))
+    common = stored(supported.filter(F.col("support") >= min_docs))
+    # The larger the corpus, the more lines share a leaf and a few fields by chance. They cannot
+    # have enough constants, and are left out before their fields are looked up one by one.
+    candidates = (
+        possible_matches(cells, common, "cell")
+        .groupBy("shape", "needed")
+        .agg(F.collect_list("cell").alias("cells"))
+        .filter(F.size("cells") >= F.col("needed"))
+        .select("shape", "needed", F.explode("cells").alias("cell"))
     )
-    common = cells.groupBy("cell").agg(F.sum("n_texts").alias("support"))
 
     # A line's best-supported fields are its constants. A further field is one only if it comes
     # close to them, so a popular name stays a variable however large the corpus is.
     weakest = F.element_at("cells", F.col("needed"))["support"]
     constants = F.filter("cells", lambda cell: 2 * cell["support"] > weakest)["cell"]
     return (
-        cells.join(stored(common.filter(F.col("support") >= min_docs)), "cell")
+        candidates.join(common, "cell")
         .groupBy("shape", "needed")
         .agg(F.sort_array(F.collect_list(F.struct("support", "cell")), asc=False).alias("cells"))
         .filter(F.size("cells") >= F.col("needed"))

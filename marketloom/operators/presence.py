@@ -51,6 +51,11 @@ def split_by_presence(
     return flagged.filter(F.col(flag)).drop(flag), flagged.filter(~F.col(flag)).drop(flag)
 
 
+def possible_matches(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """The rows of ``df`` that a join with ``other`` on the column ``key`` needs to see."""
+    return split_by_presence(df, other, {key: as_column(key)})[0]
+
+
 def _place(digest: Column) -> tuple[Column, Column]:
     """The word of the filter that a hash falls into, and the bits that it sets there."""
     shifts = (F.shiftright(digest, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY))

@@ -14,7 +14,7 @@ from tests.llm.support import (
     prose,
     with_clashing_columns,
 )
-from tests.support import assert_same_rows, data_folder, rows_of
+from tests.support import assert_same_rows, data_folder, rows_of, shuffled_bytes
 
 NAMES = made_up_words(400, 0)
 
@@ -78,6 +78,16 @@ def test_copies_and_repeats_within_a_text_count_once(spark):
     assert sorted(rows_of(cleaned)) == [(n, text, []) for n, text in enumerate(texts)]
 
 
+def test_texts_without_boilerplate_are_not_shuffled(unmerged):
+    bodies = [prose(2000, seed) for seed in range(1, 101)]
+    bylines = [f"\nPosted by our own staff writer called {name}" for name in NAMES[:5]]
+    docs = documents(unmerged, [a + b for a, b in zip(bodies, bylines)] + bodies[5:])
+    rows = []
+    moved = shuffled_bytes(unmerged, lambda: rows.extend(drop_template_lines(docs).collect()))
+    assert [row.text for row in sorted(rows)] == bodies
+    assert moved < sum(map(len, bodies)) / 4
+
+
 def test_odd_rows(spark):
     footer, long_text = "all rights reserved", "\n".join(made_up_words(60_000, 1))
     cases = [
