@@ -56,6 +56,15 @@ def possible_matches(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
     return split_by_presence(df, other, {key: as_column(key)})[0]
 
 
+def with_possible_repeats(df: DataFrame, among: DataFrame, digest: Column, name: str) -> DataFrame:
+    """Add the flag ``name``: false only if no two rows of ``among`` have the row's ``digest``.
+
+    Just the digests are shuffled, which for long keys is a fraction of the keys themselves.
+    """
+    shared = among.groupBy(digest.alias("digest")).count().filter(F.col("count") > 1)
+    return with_presence(df, shared, {"digest": digest}, name)
+
+
 def _place(digest: Column) -> tuple[Column, Column]:
     """The word of the filter that a hash falls into, and the bits that it sets there."""
     shifts = (F.shiftright(digest, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY))

@@ -11,10 +11,13 @@ from marketloom.functions.columns import as_column, named
 from marketloom.functions.numeric import or_zero, rounded_percent
 from marketloom.operators.cleaning import FLOATING_TYPES, without_nan
 from marketloom.operators.frames import aggregate_rows, literal_rows, union_all
+from marketloom.operators.presence import with_possible_repeats
 from marketloom.schemas import TIMESTAMP
 
 # 2 ** 15 buckets give a sketch a standard error of about 0.6%.
 SKETCH_BITS = 15
+# A shorter text costs hardly more to shuffle than its hash.
+LONG_TEXT_BYTES = 24
 
 _COLUMN_LIST = {"number": "int", "table_name": "string", "column_name": "string", "dtype": "string"}
 
@@ -37,8 +40,8 @@ def table_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
 def column_profile(tables: Mapping[str, DataFrame], *, approximate: bool = False) -> DataFrame:
     """Per column of each table: its type and its numbers of present, missing and distinct values.
 
-    Exact distinct counts shuffle every distinct value. With ``approximate`` they come from
-    fixed-size sketches instead, and the profile is a single scan.
+    Exact distinct counts shuffle every distinct value, but of a long text that occurs once only its
+    hash. With ``approximate`` they come from fixed-size sketches instead, in a single scan.
     """
     return _by_name(tables, _estimated_counts(tables) if approximate else _exact_counts(tables))
 
@@ -111,16 +114,20 @@ def _null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _exact_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    is_present = F.col("value").isNotNull()
+    value, is_single = F.col("value"), F.col("is_single")
+    is_long = value.isNotNull() & (F.octet_length(value) >= LONG_TEXT_BYTES)
+    is_present = is_single | value.isNotNull()
+    cells = _cells(tables, lambda cell: cell.cast("string"))
     return (
-        _cells(tables, lambda value: value.cast("string"))
-        .groupBy("number", "value")
+        with_possible_repeats(cells, cells.filter(is_long), F.xxhash64("number", value), "repeats")
+        .withColumn("is_single", is_long & ~F.col("repeats"))
+        .groupBy("number", "is_single", F.when(~is_single, value).alias("value"))
         .count()
         .groupBy("number")
         .agg(
             F.sum(F.when(is_present, F.col("count"))).alias("non_null"),
             F.sum(F.when(~is_present, F.col("count"))).alias("nulls"),
-            F.count("value").alias("n_unique"),
+            F.sum(F.when(is_single, F.col("count")).when(is_present, 1)).alias("n_unique"),
         )
     )
 

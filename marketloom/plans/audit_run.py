@@ -12,10 +12,20 @@ from marketloom.operators.statistics import correlations, describe
 from marketloom.sources.raw import RawTables
 from marketloom.sources.store import TableStore
 from marketloom.threads import map_concurrently
+from marketloom.warehouse.fact import payment_totals
 
 
 def run_audit(raw: RawTables, store: TableStore) -> DataFrame:
     """Store all audit reports and return the scorecard. No finding stops the run."""
+    # Three reports join these totals by order. Cached, they are shuffled once for all of them.
+    totals = payment_totals(raw["order_payments"]).cache()
+    try:
+        return _audit(raw, store)
+    finally:
+        totals.unpersist()
+
+
+def _audit(raw: RawTables, store: TableStore) -> DataFrame:
     tables = raw.marketplace()
     orders, items, payments = raw["market_orders"], raw["order_items"], raw["order_payments"]
     reviews, products = raw["order_reviews"], raw["products"]

@@ -49,10 +49,16 @@ def materialize(df: DataFrame, spark: SparkSession | None = None, **options: str
 def materialize_and_measure(df: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
     """:func:`materialize`, and the value of one aggregate that is observed during the write."""
     seen = Observation()
-    stored = materialize(df.observe(seen, aggregate.alias("value")))
+    observed = df.observe(seen, aggregate.alias("value"))
+    stored = materialize(observed, compression=parquet_codec(df.sparkSession))
     return stored, seen.get["value"]
 
 
+def parquet_codec(spark: SparkSession) -> str:
+    """The session's choice of compression, or else zstd, which unlike Snappy shrinks random ids."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -19,7 +19,7 @@ from marketloom.functions.columns import quoted
 from marketloom.schemas import Schema, ddl
 from marketloom.sources import files
 from marketloom.sources.csv_files import write_csv
-from marketloom.sources.scratch import scratch_folder
+from marketloom.sources.scratch import parquet_codec, scratch_folder
 from marketloom.sources.sink import Sink, save_mode
 
 logger = logging.getLogger(__name__)
@@ -123,7 +123,8 @@ def add_parquet_files(df: DataFrame, folder: str, partition_by: Sequence[str] =
         df = df.hint("rebalance", *partition_by)
     written = Observation()
     counted = df.observe(written, F.count("*").alias("rows"))
-    counted.write.mode("append").partitionBy(*partition_by).parquet(folder)
+    writer = counted.write.mode("append").partitionBy(*partition_by)
+    writer.parquet(folder, compression=parquet_codec(df.sparkSession))
     rows = written.get["rows"]
     if partition_by and not files.child_names(df.sparkSession, folder, f"{partition_by[0]}="):
         # A partitioned write of no rows leaves no file that would carry the schema.

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.numeric import or_zero
 from marketloom.operators.frames import union_all
 from marketloom.operators.keys import (
+    duplicate_keys,
     fanout_check,
     key_checks,
     rows_per_key,
@@ -28,7 +29,9 @@ def fact_source_checks(raw: RawTables) -> DataFrame:
     """What must hold for the fact to have one row per order line."""
     items = raw["order_items"]
     order_join = fanout_check("order_join", items, raw["market_orders"], "order_id")
-    return union_all([_line_checks(items), order_join])
+    repeated = violations(duplicate_keys(items, *LINE_KEY), line_key=F.sum("repeats"))
+    orderless = violations(items, order_id_not_null=F.count_if(F.col("order_id").isNull()))
+    return union_all([repeated, orderless, order_join])
 
 
 def source_checks(raw: RawTables) -> DataFrame:
