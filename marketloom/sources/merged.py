@@ -52,7 +52,7 @@ class MergedTable:
         with self.store.replacing(self._log_name) as log:
             self._empty(self._log_schema).write.parquet(log)
             rows = conform(rows, self.schema)
-            return self.store.write(self.name, rows, "replace", self.partition_by)
+            return self.store.write(self.name, rows, "replace", self.partition_by, self._codec)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace whole rows, creating the table if need be. No key may occur twice."""
@@ -62,7 +62,8 @@ class MergedTable:
         revision = self._last(_REVISION) + 1
         # Claimed first, so that a write that was cut short never shares its number with the next.
         self._mark(_REVISION, revision)
-        self.store.write(self._log_name, self._as_revision(rows, revision), "append")
+        changes = self._as_revision(rows, revision)
+        self.store.write(self._log_name, changes, "append", codec=self._codec)
         if revision >= MAX_REVISIONS:
             self._shorten_log()
 
@@ -104,6 +105,11 @@ class MergedTable:
         # Sorted, so that Parquet's statistics prune the log as folders prune the base.
         return changes.sortWithinPartitions(*self.partition_by) if self.partition_by else changes
 
+    @property
+    def _codec(self) -> str:
+        # Base and log are weighed by their bytes, so all files are compressed like a folded log.
+        return self.store.spark.conf.get("spark.sql.parquet.compression.codec")
+
     @property
     def _log_name(self) -> str:
         return f"{self.name}_changes"

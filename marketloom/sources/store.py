@@ -62,7 +62,12 @@ class TableStore(Sink):
         return reader.parquet(self.path(name))
 
     def write(
-        self, name: str, df: DataFrame, mode: str = "replace", partition_by: Sequence[str] = ()
+        self,
+        name: str,
+        df: DataFrame,
+        mode: str = "replace",
+        partition_by: Sequence[str] = (),
+        codec: str | None = None,
     ) -> int:
         """Write a table and return the rows written, which are counted in the same pass.
 
@@ -73,10 +78,10 @@ class TableStore(Sink):
             raise FileExistsError(f"table {name!r} already exists in {self.root}")
         if mode == "append" and self.exists(name):
             files.touch(self.spark, files.join(self.path(name), self._signature))
-            rows = add_parquet_files(df, self.path(name), partition_by)
+            rows = add_parquet_files(df, self.path(name), partition_by, codec)
         else:
             with self.replacing(name) as draft:
-                rows = add_parquet_files(df, draft, partition_by)
+                rows = add_parquet_files(df, draft, partition_by, codec)
         logger.info("wrote %d rows to %s", rows, self.path(name))
         return rows
 
@@ -116,7 +121,9 @@ class TableStore(Sink):
             files.remove(spark, previous)
 
 
-def add_parquet_files(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> int:
+def add_parquet_files(
+    df: DataFrame, folder: str, partition_by: Sequence[str] = (), codec: str | None = None
+) -> int:
     """Write the rows into ``folder``, beside whatever it holds, and return how many they are."""
     if partition_by:
         # Gathers each partition into few files, but splits a large one over many tasks.
@@ -124,7 +131,7 @@ def add_parquet_files(df: DataFrame, folder: str, partition_by: Sequence[str] =
     written = Observation()
     counted = df.observe(written, F.count("*").alias("rows"))
     writer = counted.write.mode("append").partitionBy(*partition_by)
-    writer.parquet(folder, compression=parquet_codec(df.sparkSession))
+    writer.parquet(folder, compression=codec or parquet_codec(df.sparkSession))
     rows = written.get["rows"]
     if partition_by and not files.child_names(df.sparkSession, folder, f"{partition_by[0]}="):
         # A partitioned write of no rows leaves no file that would carry the schema.
