@@ -5,8 +5,16 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from marketloom.llm import queries
+from marketloom.llm.frames import stored
 from tests.llm.support import by_id, documents, prose, with_clashing_columns
-from tests.support import assert_same_rows, data_folder, frame, losing_executors, rows_of
+from tests.support import (
+    assert_same_rows,
+    data_folder,
+    frame,
+    losing_executors,
+    rows_of,
+    shuffled_bytes,
+)
 
 ITEM = prose(20, 100)
 CLEAN = {n: f"{prose(100, n)}\nRead {n} more stories like this" for n in range(10, 20)}
@@ -74,6 +82,19 @@ def test_a_shared_passage_is_left_once_and_near_copies_still_go_whole(spark):
     assert sorted(rows_of(left)) == [(0, texts[0]), (1, prose(40, 4)), (2, article)]
 
 
+def test_clean_texts_reach_the_near_duplicate_stage_without_being_shuffled(unmerged, tmp_path):
+    texts = {n: prose(999, n).replace(" ", "") + f" {prose(12, n + 500)}" for n in range(100, 300)}
+    write_corpus(unmerged, tmp_path, {})
+    docs, left = documents(unmerged, list(texts.items())), []
+
+    def first_stages():
+        good = stored(corpus_pipeline.keep_good_documents(unmerged, docs, str(tmp_path)))
+        left.extend(rows_of(corpus_pipeline.remove_boilerplate(unmerged, good, str(tmp_path))))
+
+    assert shuffled_bytes(unmerged, first_stages) < sum(map(len, texts.values())) / 2
+    assert sorted(left) == list(texts.items())
+
+
 def test_an_empty_corpus(spark, tmp_path):
     write_corpus(spark, tmp_path, {})
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
