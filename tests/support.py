@@ -17,6 +17,7 @@ from marketloom.session import build_session
 from marketloom.sources.scratch import CHECKPOINT_SETTING
 
 SECONDS_BETWEEN_LOSSES = 0.3
+SECONDS_BETWEEN_POLLS = 0.005
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -140,18 +141,20 @@ def shuffled_bytes(spark, action):
 def losing_executors(spark):
     """Keep making Spark forget all shuffle output and cached blocks, as a lost executor does.
 
-    A job is hit at most once, so none runs out of attempts however slow the machine is.
+    A job is hit at most once, so none runs out of attempts however slow the machine is. Jobs are
+    polled for often, so a short query does not slip through unharmed on a fast one.
     """
     context, done, hit = spark.sparkContext, threading.Event(), set()
 
     def lose():
-        while not done.wait(SECONDS_BETWEEN_LOSSES):
+        while not done.wait(SECONDS_BETWEEN_POLLS):
             running = set(context.statusTracker().getActiveJobsIds())
             if running and not running & hit:
                 hit.update(running)
                 context._jsc.sc().env().mapOutputTracker().removeOutputsOnExecutor(executor)
                 for cached in context._jsc.getPersistentRDDs().values():
                     cached.unpersist(True)
+                done.wait(SECONDS_BETWEEN_LOSSES)
 
     executor = context._jsc.sc().env().executorId()
     thread = threading.Thread(target=lose)
