@@ -162,7 +162,10 @@ def key_name(key: Sequence[str]) -> str:
 
 
 def _possible_duplicates(df: DataFrame, *key: str) -> DataFrame:
-    """All rows whose key is repeated, and few others: a key with a hash of its own is unique."""
+    """All rows whose key is repeated, and few others: a key with a hash of its own is unique.
+
+    The table is read a second time only if some hash comes twice.
+    """
     require_columns(df, key)
     # Spark hashes no maps, and texts that are equal under a collation may hash differently.
     hashable = (
@@ -171,5 +174,5 @@ def _possible_duplicates(df: DataFrame, *key: str) -> DataFrame:
         if "map<" not in dtype and "collate" not in dtype
     )
     flag = spare_name(df, "may_repeat")
-    flagged = with_possible_repeats(df, df, F.xxhash64(F.lit(0), *hashable), flag)
+    flagged = with_possible_repeats(df, df, F.xxhash64(F.lit(0), *hashable), flag, how="inner")
     return flagged.filter(F.col(flag)).drop(flag)

@@ -9,6 +9,8 @@ blocks of ``sqrt(n)`` rows, so both of those sums are short.
 import math
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -92,7 +94,9 @@ class SortedRows:
             group: [_id_at(sorted(own), position) for position in positions(sizes[group])]
             for group, own in stretches.items()
         }
-        wanted = self._rows.filter(F.col("_id").isin([id_ for own in ids.values() for id_ in own]))
+        # A short list per group: given one long list, Parquet reads every page between its ends.
+        in_group = (F.col("_id").isin(own) for own in ids.values())
+        wanted = self._rows.filter(reduce(or_, in_group, F.lit(False)))
         rows = {row["_id"]: row for row in wanted.collect()}
         return {group: Picks(sizes[group], [rows[id_] for id_ in ids[group]]) for group in ids}
 

@@ -20,11 +20,13 @@ _BITS_PER_KEY = 3
 
 
 def with_presence(
-    df: DataFrame, other: DataFrame, keys: Mapping[str, Column], name: str
+    df: DataFrame, other: DataFrame, keys: Mapping[str, Column], name: str, how: str = "left"
 ) -> DataFrame:
     """Add the flag ``name``, which is false only if no row of ``other`` has the very same key.
 
     ``keys`` maps each key column of ``other`` to its value in ``df``; nulls match each other.
+    A caller that wants only the flagged rows sets ``how`` to 'inner'. Adaptive execution then does
+    not read ``df`` at all if ``other`` is empty.
     """
     digest, word, bits = (spare_name(df, f"filter_{part}") for part in ("digest", "word", "bits"))
     ours = (value.cast(other.schema[key].dataType) for key, value in keys.items())
@@ -36,7 +38,7 @@ def with_presence(
     )
     return (
         df.withColumn(digest, F.xxhash64(*ours))
-        .join(F.broadcast(words), own_word == F.col(word), "left")
+        .join(F.broadcast(words), own_word == F.col(word), how)
         .withColumn(name, F.coalesce(bits, F.lit(0)).bitwiseAND(own_bits) == own_bits)
         .drop(digest, word, bits)
     )
@@ -56,13 +58,16 @@ def possible_matches(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
     return split_by_presence(df, other, {key: as_column(key)})[0]
 
 
-def with_possible_repeats(df: DataFrame, among: DataFrame, digest: Column, name: str) -> DataFrame:
+def with_possible_repeats(
+    df: DataFrame, among: DataFrame, digest: Column, name: str, how: str = "left"
+) -> DataFrame:
     """Add the flag ``name``: false only if no two rows of ``among`` have the row's ``digest``.
 
     Just the digests are shuffled, which for long keys is a fraction of the keys themselves.
+    ``how`` is as in :func:`with_presence`.
     """
     shared = among.groupBy(digest.alias("digest")).count().filter(F.col("count") > 1)
-    return with_presence(df, shared, {"digest": digest}, name)
+    return with_presence(df, shared, {"digest": digest}, name, how)
 
 
 def _place(digest: Column) -> tuple[Column, Column]:

@@ -30,7 +30,8 @@ def fact_source_checks(raw: RawTables) -> DataFrame:
     items = raw["order_items"]
     order_join = fanout_check("order_join", items, raw["market_orders"], "order_id")
     repeated = violations(duplicate_keys(items, *LINE_KEY), line_key=F.sum("repeats"))
-    orderless = violations(items, order_id_not_null=F.count_if(F.col("order_id").isNull()))
+    # As a filter, this is answered by Parquet's null counts wherever no id is missing.
+    orderless = violations(items.filter(F.col("order_id").isNull()), order_id_not_null=F.count("*"))
     return union_all([repeated, orderless, order_join])
 
 

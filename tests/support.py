@@ -121,6 +121,19 @@ def plan_of(df):
 
 def shuffled_bytes(spark, action):
     """How many bytes all the jobs that ``action`` starts write to shuffles."""
+    total = sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, action))
+    assert total > 0
+    return total
+
+
+def rows_read(spark, action):
+    """How many rows all the jobs that ``action`` starts read from their sources."""
+    total = sum(stage.inputRecords() for stage in _stages_of(spark, action))
+    assert total > 0
+    return total
+
+
+def _stages_of(spark, action):
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -132,9 +145,7 @@ def shuffled_bytes(spark, action):
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     # A long session forgets stages that were skipped.
     stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
-    total = sum(status.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
-    assert total > 0
-    return total
+    return [status.lastStageAttempt(stage) for stage in stages]
 
 
 @contextmanager
