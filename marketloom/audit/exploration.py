quality_audit_run: let reports share what is already counted

Symptom: An audit, alone or in a refresh, read its tables about twelve times over.
Evidence: The table summary, key report and scorecard recounted rows, nulls and distinct ids that the column profile has. Two reports each sorted the amounts for quartiles, and frequency tables scanned again for their totals.
Fix: Compute each figure once and pass it on. The profile and money quantiles come first, frequency totals come from the grouped counts, and the scorecard comes last; audit_scorecard now takes the orders and the stored reports.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1173 -> 916 s, shuffle 3.00 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 7.44 -> 4.69 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 306 -> 306 MB; at 6 GB of input CPU 4297 -> 3703 s, shuffle 18.49 -> 16.32 GB, spill 0.00 -> 0.00 GB, read 44.45 -> 27.93 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 545 -> 545 MB; with hot keys, at 1 GB of input CPU 1298 -> 989 s, shuffle 2.98 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 7.40 -> 4.66 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -9,10 +9,12 @@ from marketloom.functions.orders import purchase_month
 from marketloom.operators.cleaning import without_nan
 from marketloom.operators.frames import union_all, with_scalars
 from marketloom.operators.outliers import box_statistics
+from marketloom.operators.quantiles import ColumnQuantiles, column_quantiles
 from marketloom.operators.statistics import QUARTILES, describe, histograms, value_counts
 from marketloom.warehouse.fact import join_by_order, mean_review_scores, payment_totals
 
 DAYS_PER_MONTH = 30.4
+MONEY_QUANTILES = {**QUARTILES, "p95": 0.95}
 ORDER_FEATURES = (
     "price",
     "freight_value",
@@ -36,9 +38,16 @@ def purchase_window(orders: DataFrame) -> DataFrame:
     )
 
 
-def money_describe(items: DataFrame, payments: DataFrame) -> DataFrame:
+def money_quantiles(items: DataFrame, payments: DataFrame) -> ColumnQuantiles:
+    """The :data:`MONEY_QUANTILES` of each amount, for the reports below to share as ``found``."""
+    return column_quantiles(_money(items, payments), list(MONEY_QUANTILES.values()))
+
+
+def money_describe(
+    items: DataFrame, payments: DataFrame, found: ColumnQuantiles | None = None
+) -> DataFrame:
     """Summary statistics of payment, price and freight, with the 95th percentile."""
-    return describe(*_money(items, payments), quantiles={**QUARTILES, "p95": 0.95}).drop("nulls")
+    return describe(*_money(items, payments), quantiles=MONEY_QUANTILES, found=found).drop("nulls")
 
 
 def money_histograms(items: DataFrame, payments: DataFrame, bins: int = 60) -> DataFrame:
@@ -48,11 +57,15 @@ def money_histograms(items: DataFrame, payments: DataFrame, bins: int = 60) -> D
     return histograms(paid, charged, bins=bins).withColumnRenamed("column_name", "series")
 
 
-def money_outliers(items: DataFrame, payments: DataFrame) -> DataFrame:
+def money_outliers(
+    items: DataFrame, payments: DataFrame, found: ColumnQuantiles | None = None
+) -> DataFrame:
     """Box statistics and outlier counts of payment, price and freight."""
     is_payment = F.col("column_name") == "payment_value"
     table = F.when(is_payment, "order_payments").otherwise("order_items")
-    return box_statistics(*_money(items, payments)).select(table.alias("table_name"), "*")
+    quartiles = found and {name: own[: len(QUARTILES)] for name, own in found.items()}
+    boxes = box_statistics(*_money(items, payments), quartiles=quartiles)
+    return boxes.select(table.alias("table_name"), "*")
 
 
 def frequency_table(df: DataFrame, column: str, places: int = 2) -> DataFrame:

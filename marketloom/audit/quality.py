@@ -1,6 +1,7 @@
 """Data-quality findings: missing values, broken keys, implausible deliveries and lookup gaps."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -68,14 +69,19 @@ def comment_presence(reviews: DataFrame) -> DataFrame:
     )
 
 
-def key_uniqueness(raw: RawTables) -> DataFrame:
-    """Whether each table is unique on the key by which it is joined."""
-    return union_all(
-        uniqueness(raw[table], *key).select(
+def key_uniqueness(raw: RawTables, profile: DataFrame | None = None) -> DataFrame:
+    """Whether each table is unique on the key by which it is joined.
+
+    The tables' stored, exact column ``profile`` saves counting rows and one-column keys again.
+    """
+
+    def check(table: str, key: Sequence[str]) -> DataFrame:
+        own = None if profile is None else profile.filter(F.col("table_name") == table)
+        return uniqueness(raw[table], *key, profile=own).select(
             F.lit(table).alias("table_name"), F.lit(key_name(key)).alias("key_name"), "*"
         )
-        for table, key in JOIN_KEYS.items()
-    )
+
+    return union_all(check(table, key) for table, key in JOIN_KEYS.items())
 
 
 def lookup_fanout(raw: RawTables) -> DataFrame:

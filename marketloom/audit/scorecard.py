@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.audit.quality import JOIN_KEYS, categories_in_use
 from marketloom.functions.orders import (
     MAX_DELIVERY_DAYS,
     MIN_DELIVERY_DAYS,
@@ -13,41 +12,49 @@ from marketloom.functions.orders import (
     is_delivered,
 )
 from marketloom.operators.frames import aggregate_rows, union_all
-from marketloom.operators.keys import uniqueness
-from marketloom.sources.raw import RawTables
 from marketloom.warehouse.dimensions import ZIP
 
 KEYED_TABLES = ("market_orders", "customers", "order_items")
 
 
-def audit_scorecard(raw: RawTables, reconciled: DataFrame) -> DataFrame:
-    """Eight rows of ``check_name, n_checked, n_flagged``, given the reconciled payments."""
+def audit_scorecard(orders: DataFrame, reports: Mapping[str, DataFrame]) -> DataFrame:
+    """Eight rows of ``check_name, n_checked, n_flagged``, given the audit's stored reports."""
     rows, delivered = F.count("*"), F.count_if(is_delivered())
     days = F.when(is_delivered(), delivery_days())
-    keys = union_all(uniqueness(raw[table], *JOIN_KEYS[table]) for table in KEYED_TABLES)
-    categories = categories_in_use(raw["products"], raw["category_translation"])
+    keys = reports["key_uniqueness"].filter(F.col("table_name").isin(*KEYED_TABLES))
+    comments = _profiled("order_reviews", "review_comment_message")
+    zips = _profiled("geolocation", ZIP)
+    categories = _profiled("products", "product_category_name")
+    untranslated = reports["translation_coverage"].agg(rows).scalar()
     return union_all(
         [
             _tally(
-                raw["market_orders"],
+                orders,
                 null_delivery_date=(rows, rows - F.count("order_delivered_customer_date")),
                 negative_delivery=(delivered, F.count_if(days < MIN_DELIVERY_DAYS)),
                 long_delivery=(delivered, F.count_if(days > MAX_DELIVERY_DAYS)),
             ),
             _tally(
-                raw["order_reviews"], null_comment=(rows, rows - F.count("review_comment_message"))
+                reports["column_profile"],
+                null_comment=(comments["non_null"] + comments["nulls"], comments["nulls"]),
+                extra_zip_points=(zips["non_null"], zips["non_null"] - zips["n_unique"]),
+                untranslated_category=(categories["n_unique"], untranslated),
             ),
             _tally(keys, duplicate_keys=(F.sum("n_rows"), F.sum("duplicates"))),
-            _tally(reconciled, payment_mismatch=(rows, F.count_if("is_mismatch"))),
             _tally(
-                raw["geolocation"],
-                extra_zip_points=(F.count(ZIP), F.count(ZIP) - F.count_distinct(ZIP)),
+                reports["reconciliation_summary"],
+                payment_mismatch=(F.sum("orders_compared"), F.sum("mismatched")),
             ),
-            _tally(categories, untranslated_category=(rows, F.count_if(~F.col("is_translated")))),
         ]
     )
 
 
+def _profiled(table: str, column: str) -> dict[str, Column]:
+    """Aggregates over a column profile that pick out the counts of one column."""
+    is_own = (F.col("table_name") == table) & (F.col("column_name") == column)
+    return {name: F.max(F.when(is_own, F.col(name))) for name in ("non_null", "nulls", "n_unique")}
+
+
 def _tally(df: DataFrame, **checks: tuple[Column, Column]) -> DataFrame:
     rows: list[Mapping[str, Column]] = [
         {"check_name": F.lit(name), "n_checked": checked, "n_flagged": flagged}

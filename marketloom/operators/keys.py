@@ -51,17 +51,25 @@ def warn_of_duplicates(duplicates: DataFrame) -> bool:
     return bool(examples)
 
 
-def uniqueness(df: DataFrame, *key: str) -> DataFrame:
+def uniqueness(df: DataFrame, *key: str, profile: DataFrame | None = None) -> DataFrame:
     """One row comparing the rows of ``df`` with its distinct keys.
 
     A null in a one-column key identifies nothing, so its row counts as a duplicate. In a composite
-    key, null is a value like any other.
+    key, null is a value like any other. Given the stored, exact column ``profile`` of ``df``, the
+    rows and the distinct values of a text column are not counted again.
     """
     has_key = F.col(key[0]).isNotNull() if len(key) == 1 else F.lit(True)
-    counts = side_by_side(
-        df.agg(*named(n_rows=F.count("*"), n_keyed=F.count_if(has_key))),
-        duplicate_keys(df.filter(has_key), *key).agg(or_zero(F.sum("repeats")).alias("repeats")),
-    ).select("n_rows", (F.col("n_keyed") - F.col("repeats")).alias("n_distinct"))
+    repeated = duplicate_keys(df.filter(has_key), *key)
+    repeats = repeated.agg(or_zero(F.sum("repeats")).alias("repeats"))
+    if profile is not None and (key[0], "string") in df.dtypes:
+        n_rows = F.col("non_null") + F.col("nulls")
+        n_distinct = F.col("n_unique") if len(key) == 1 else n_rows - repeats.scalar()
+        first_column = profile.filter(F.col("column_name") == key[0])
+        counts = first_column.select(*named(n_rows=n_rows, n_distinct=n_distinct))
+    else:
+        counts = side_by_side(
+            df.agg(*named(n_rows=F.count("*"), n_keyed=F.count_if(has_key))), repeats
+        ).select("n_rows", (F.col("n_keyed") - F.col("repeats")).alias("n_distinct"))
     duplicates = F.col("n_rows") - F.col("n_distinct")
     return counts.withColumns({"duplicates": duplicates, "status": verdict(duplicates == 0)})
 

@@ -9,7 +9,7 @@ from marketloom.functions.columns import as_column
 from marketloom.functions.numeric import rounded_percent
 from marketloom.operators.cleaning import without_nan
 from marketloom.operators.frames import aggregate_rows, union_all
-from marketloom.operators.quantiles import Quantile, column_quantiles
+from marketloom.operators.quantiles import ColumnQuantiles, Quantile, column_quantiles
 
 TUKEY_K = 1.5
 
@@ -27,9 +27,14 @@ def flag_outliers(df: DataFrame, column: str, k: float = TUKEY_K) -> DataFrame:
     )
 
 
-def box_statistics(*tables: DataFrame, k: float = TUKEY_K) -> DataFrame:
-    """Per column, what a box plot shows: quartiles, fences, whiskers and the outliers' number."""
-    quartiles = column_quantiles(tables, [0.25, 0.5, 0.75])
+def box_statistics(
+    *tables: DataFrame, k: float = TUKEY_K, quartiles: ColumnQuantiles | None = None
+) -> DataFrame:
+    """Per column, what a box plot shows: quartiles, fences, whiskers and the outliers' number.
+
+    A caller that already has the three ``quartiles`` of every column passes them in.
+    """
+    quartiles = quartiles or column_quantiles(tables, [0.25, 0.5, 0.75])
 
     def figures(name: str) -> dict[str, Column]:
         q1, median, q3 = quartiles[name]

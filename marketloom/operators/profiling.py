@@ -22,8 +22,21 @@ LONG_TEXT_BYTES = 24
 _COLUMN_LIST = {"number": "int", "table_name": "string", "column_name": "string", "dtype": "string"}
 
 
-def table_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table: its rows, columns and missing cells."""
+def table_summary(tables: Mapping[str, DataFrame], profile: DataFrame | None = None) -> DataFrame:
+    """Per table: its rows, columns and missing cells.
+
+    Given their stored :func:`column_profile`, the tables are not read again.
+    """
+    if profile is not None:
+        return (
+            profile.filter(F.col("table_name").isin(list(tables)))
+            .groupBy("table_name")
+            .agg(
+                F.max(F.col("non_null") + F.col("nulls")).alias("n_rows"),
+                F.count("*").cast("int").alias("n_columns"),
+                F.sum("nulls").alias("total_nulls"),
+            )
+        )
 
     def summary(name: str, table: DataFrame) -> DataFrame:
         missing = sum(F.count_if(as_column(column).isNull()) for column in table.columns)

@@ -19,6 +19,7 @@ from marketloom.operators.ordering import SortedRows
 from marketloom.sources.scratch import materialize, scratch_scope
 
 Quantile = Decimal | float | None
+ColumnQuantiles = Mapping[str, Sequence[Quantile]]
 
 
 def long_form(*tables: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from marketloom.functions.columns import as_column, recode
 from marketloom.functions.numeric import or_zero
 from marketloom.operators.cleaning import without_nan
 from marketloom.operators.frames import aggregate_rows, union_all, with_every_group, with_scalars
-from marketloom.operators.quantiles import column_quantiles, long_form
+from marketloom.operators.quantiles import ColumnQuantiles, column_quantiles, long_form
 
 QUARTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75}
 
@@ -26,9 +26,10 @@ def grand_total(value: str) -> Column:
 
 def value_counts(df: DataFrame, column: str) -> DataFrame:
     """Each non-null value with its count ``n``, and the totals ``n_values`` and ``n_rows``."""
-    counts = df.groupBy(column).agg(F.count("*").alias("n"))
-    totals = df.agg(F.count(column).alias("n_values"), F.count("*").alias("n_rows"))
-    return with_scalars(counts.filter(F.col(column).isNotNull()), totals)
+    counts = df.groupBy(column).agg(F.count("*").alias("n"), F.count(column).alias("_present"))
+    # Rows and totals come from the same counts, so the table is read once.
+    totals = counts.agg(F.sum("_present").alias("n_values"), F.sum("n").alias("n_rows"))
+    return with_scalars(counts.filter(F.col("_present") > 0).drop("_present"), totals)
 
 
 def most_frequent(value: str, count: str) -> Column:
@@ -37,9 +38,16 @@ def most_frequent(value: str, count: str) -> Column:
     return F.min(F.when(F.col(value).isNotNull(), candidate))["value"]
 
 
-def describe(*tables: DataFrame, quantiles: Mapping[str, float] = QUARTILES) -> DataFrame:
-    """Per numeric column: count, mean, sample deviation, extremes and exact quantiles."""
-    found = column_quantiles(tables, list(quantiles.values()))
+def describe(
+    *tables: DataFrame,
+    quantiles: Mapping[str, float] = QUARTILES,
+    found: ColumnQuantiles | None = None,
+) -> DataFrame:
+    """Per numeric column: count, mean, sample deviation, extremes and exact quantiles.
+
+    A caller that already has those ``quantiles`` of every column passes them as ``found``.
+    """
+    found = found or column_quantiles(tables, list(quantiles.values()))
 
     def figures(name: str) -> dict[str, Column]:
         value = as_column(name).cast("double")

@@ -32,21 +32,21 @@ def _audit(raw: RawTables, store: TableStore) -> DataFrame:
     translation = raw["category_translation"]
 
     quality.save_valid_deliveries(orders, store)
-    per_order = _store_reports(
+    shared = _store_reports(
         store,
+        column_profile=lambda: profiling.rank_by_nulls(profiling.column_profile(tables)),
         order_features=lambda: exploration.order_features(items, products, payments, reviews),
         payment_reconciliation=lambda: reconciliation.reconcile(items, payments),
     )
-    features = per_order["order_features"].select(*ORDER_FEATURES)
-    reconciled = per_order["payment_reconciliation"]
+    features = shared["order_features"].select(*ORDER_FEATURES)
+    profile, reconciled = shared["column_profile"], shared["payment_reconciliation"]
+    quantiles = exploration.money_quantiles(items, payments)
     reports = _store_reports(
         store,
-        audit_scorecard=lambda: audit_scorecard(raw, reconciled),
-        column_profile=lambda: profiling.rank_by_nulls(profiling.column_profile(tables)),
-        table_summary=lambda: profiling.table_summary(tables),
-        money_describe=lambda: exploration.money_describe(items, payments),
+        table_summary=lambda: profiling.table_summary(tables, profile),
+        money_describe=lambda: exploration.money_describe(items, payments, quantiles),
         money_histograms=lambda: exploration.money_histograms(items, payments),
-        money_outliers=lambda: exploration.money_outliers(items, payments),
+        money_outliers=lambda: exploration.money_outliers(items, payments, quantiles),
         order_features_describe=lambda: describe(features),
         order_correlations=lambda: correlations(features, ORDER_FEATURES),
         reconciliation_summary=lambda: reconciliation.summarize_gaps(reconciled),
@@ -58,12 +58,12 @@ def _audit(raw: RawTables, store: TableStore) -> DataFrame:
         monthly_trend=lambda: exploration.monthly_trend(orders, payments),
         null_delivery_by_status=lambda: quality.null_delivery_by_status(orders),
         comment_presence=lambda: quality.comment_presence(reviews),
-        key_uniqueness=lambda: quality.key_uniqueness(raw),
+        key_uniqueness=lambda: quality.key_uniqueness(raw, profile),
         delivery_anomalies=lambda: quality.delivery_anomalies(orders),
         geo_granularity=lambda: quality.geo_granularity(tables["geolocation"]),
         translation_coverage=lambda: quality.translation_coverage(products, translation),
     )
-    return reports["audit_scorecard"]
+    return store.snapshot("audit_scorecard", audit_scorecard(orders, shared | reports))
 
 
 def _store_reports(store: TableStore, **builders: Callable[[], DataFrame]) -> dict[str, DataFrame]:

@@ -1,13 +1,30 @@
 """Jobs read their tables no more often than they must, and are exact all the same."""
 
+from types import SimpleNamespace
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from marketloom.operators.keys import duplicate_keys, enforce, failed_checks
+from marketloom import catalog
+from marketloom.audit import exploration, quality
+from marketloom.operators.keys import duplicate_keys, enforce, failed_checks, uniqueness
 from marketloom.operators.ordering import SortedRows
+from marketloom.operators.profiling import column_profile, table_summary
+from marketloom.operators.statistics import value_counts
+from marketloom.plans.audit_run import run_audit
+from marketloom.schemas import MARKETPLACE_TABLES
 from marketloom.sources.raw import RawTables
+from marketloom.sources.store import TableStore
 from marketloom.warehouse.constraints import source_checks
-from tests.support import assert_same_rows, frame, rows_of, rows_read, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    rows_of,
+    rows_read,
+    write_tables,
+)
 
 
 def test_sound_keys_are_checked_in_one_pass(spark, messy):
@@ -47,3 +64,55 @@ def test_only_the_pages_that_hold_a_wanted_position_are_read(spark):
         g: [3 * (position - 1) + g for position in positions] for g in range(3)
     }
     assert read < 1.2 * n_rows
+
+
+@pytest.fixture(scope="module")
+def audited(spark, messy, tmp_path_factory):
+    """An audit of the messy tables, each with three repeated ids and two rows of only nulls."""
+    broken = {}
+    for name in MARKETPLACE_TABLES:
+        rows = pq.read_table(f"{messy}/{name}.parquet").to_pylist()
+        broken[name] = [*rows, *rows[:3], {}, {}]
+    folder = write_tables(tmp_path_factory.mktemp("broken"), **broken)
+    raw = RawTables.from_parquet(spark, folder)
+    store = TableStore(spark, tmp_path_factory.mktemp("audit"))
+    passes = rows_read(spark, lambda: run_audit(raw, store)) / sum(map(len, broken.values()))
+    return SimpleNamespace(folder=folder, raw=raw, store=store, passes=passes)
+
+
+def test_an_audits_reports_share_their_passes(audited):
+    assert audited.passes < 8.5
+
+
+def test_reports_from_shared_results_equal_those_made_alone(audited):
+    raw = audited.raw
+    alone = {
+        "table_summary": table_summary(raw.marketplace()),
+        "key_uniqueness": quality.key_uniqueness(raw),
+        "money_describe": exploration.money_describe(raw["order_items"], raw["order_payments"]),
+        "money_outliers": exploration.money_outliers(raw["order_items"], raw["order_payments"]),
+    }
+    for name, report in alone.items():
+        stored = audited.store.read(name)
+        assert stored.dtypes == report.dtypes
+        assert_same_rows(rows_of(stored), rows_of(report))
+
+
+def test_the_scorecard_counts_null_and_repeated_keys(audited):
+    scorecard = audited.store.read("audit_scorecard")
+    definition = catalog.sql_definitions()["quality_audit_run"]
+    assert_matches_sql(scorecard.columns, rows_of(scorecard), definition, audited.folder)
+
+
+def test_the_profile_of_an_empty_table_gives_zeros(spark, store):
+    tables = {"things": frame(spark, [], {"id": "string", "size": "double"})}
+    profile = store.snapshot("profile", column_profile(tables))
+    assert rows_of(table_summary(tables, profile)) == [("things", 0, 2, 0)]
+    assert rows_of(uniqueness(tables["things"], "id", profile=profile)) == [(0, 0, 0, "PASS")]
+
+
+def test_values_and_their_totals_are_counted_in_one_pass(spark, store):
+    rows = [("a",), ("a",), ("",), (None,), (None,)]
+    table, found = store.snapshot("things", frame(spark, rows, {"kind": "string"})), []
+    assert rows_read(spark, lambda: found.extend(rows_of(value_counts(table, "kind")))) == len(rows)
+    assert sorted(found) == [("", 1, 3, 5), ("a", 2, 3, 5)]
