load_raw_folder: learn a CSV table's layout in one pass

Symptom: Loading a folder read every record four times and copied all lines to scratch.
Evidence: The copy, the search for headers, the search for misfits and the parse were separate passes, and the last two each counted every record's fields.
Fix: One pass now finds the headers and whether all records fit. Files with one header and no multi-line records are then parsed where they lie, so they must stay in place while the rows are in use.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1011 -> 735 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 8.31 -> 7.56 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3904 -> 2511 s, shuffle 1.84 -> 1.84 GB, spill 6.27 -> 3.12 GB, read 49.74 -> 45.25 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 1544 -> 940 MB; with hot keys, at 1 GB of input CPU 1008 -> 614 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 8.25 -> 7.56 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketloom.functions.columns import named
 from marketloom.functions.dates import TIME_SUFFIXES, parse_timestamp
 from marketloom.functions.text import null_words_to_null
 from marketloom.operators.cleaning import normalize_names
@@ -26,6 +27,9 @@ TABLES_WITH_TIMES = ("market_orders", "order_reviews")
 # Part files with more different headers than this are taken to have no headers at all.
 MAX_LAYOUTS = 100
 
+# Lines fetched with the header. If a record spans some of them, no pass is needed to learn that.
+LEADING_LINES = 1000
+
 
 class ParsedRecords(NamedTuple):
     """Typed rows, and the records that could not be laid over the schema."""
@@ -34,6 +38,15 @@ class ParsedRecords(NamedTuple):
     rejected: DataFrame
 
 
+class _Layout(NamedTuple):
+    """The records below one header, and whether every one of them fits it."""
+
+    header: str
+    width: int
+    records: DataFrame
+    all_fit: bool
+
+
 def write_csv(df: DataFrame, path: str, **options: str) -> None:
     """Write a new folder ``path`` of CSV part files that keep padding and microseconds."""
     lossless = {
@@ -87,7 +100,8 @@ class CsvFolder:
         """One table with its declared types, matched to the header by name.
 
         Headers are brought to snake case first, and undeclared columns pass through. Text is left
-        as it is, so zip prefixes keep their leading zeros.
+        as it is, so zip prefixes keep their leading zeros. The files must stay in place while the
+        rows are in use; :meth:`stage` gives a copy.
         """
         path, declared = self._existing_path(table), RAW_TABLES[table]
         dialect = Dialect({"header": "true"})
@@ -129,26 +143,13 @@ class CsvFolder:
     def _parse(
         self, path: str, dialect: Dialect, to_rows: Callable[[DataFrame, Sequence[str]], DataFrame]
     ) -> ParsedRecords:
-        records, text = read_records(self.spark, path, dialect), F.col("csv_text")
-        first = F.min(F.struct("split", "line", "csv_text")).alias("first")
-        firsts = materialize(records.groupBy("file").agg(first))
-        layouts = (
-            firsts.groupBy("first.csv_text")
-            .agg(F.min("file").alias("file"))
-            .orderBy("file")
-            .select(text, dialect.n_fields(text))
-            .take(MAX_LAYOUTS + 1)
-        )
-        if not 0 < len(layouts) <= MAX_LAYOUTS:
-            raise ValueError(f"the files at {path} have no header in common")
-
-        body = records.join(firsts, "file")
-        if dialect.is_on("header"):
-            body = body.filter(F.col("line") != F.col("first.line"))
+        layouts = _plain_layout(self.spark, path, dialect) or _layouts(self.spark, path, dialect)
+        text = F.col("csv_text")
         accepted, rejected = [], []
-        for header, width in layouts:
-            own = body.filter(F.col("first.csv_text") == header)
-            fits = (dialect.n_fields(text) <= width) & ~dialect.is_left_open(text)
+        for header, width, own, all_fit in layouts:
+            fits = F.lit(True)
+            if not all_fit:
+                fits = (dialect.n_fields(text) <= width) & ~dialect.is_left_open(text)
             accepted.append(to_rows(own.filter(fits), self._names(header, width, dialect)))
             rejected.append(own.filter(~fits).select("file", text))
 
@@ -175,6 +176,66 @@ class CsvFolder:
         return self._paths[table]
 
 
+def _plain_layout(spark: SparkSession, path: str, dialect: Dialect) -> list[_Layout]:
+    """The one layout of files that can be parsed where they lie, or else none.
+
+    They can if no record spans lines and the header is known by its text alone: every file starts
+    with it, and has it nowhere else. One pass over all lines makes sure of that.
+    """
+    lines, text = read_records(spark, path, dialect, by_line=True), F.col("csv_text")
+    measured = lines.select(text, dialect.n_fields(text), dialect.is_left_open(text))
+    leading = measured.take(LEADING_LINES)
+    if not leading or any(left_open for *_, left_open in leading):
+        return []
+
+    header, width, _ = leading[0]
+    is_header = text == header
+    first_line = F.min(F.when(F.col("split") == 0, F.col("line")))
+    header_line = F.min(F.when(is_header, F.col("line")))
+    headed = (F.count_if(is_header) == 1) & header_line.eqNullSafe(first_line)
+    is_plain, widest = (
+        lines.groupBy("file")
+        .agg(headed.alias("headed"), *_fit_measures(dialect))
+        .agg(F.bool_and(F.col("headed") & ~F.col("left_open")), F.max("widest"))
+        .first()
+    )
+    body = lines.filter(~is_header) if dialect.is_on("header") else lines
+    return [_Layout(header, width, body, widest <= width)] if is_plain else []
+
+
+def _layouts(spark: SparkSession, path: str, dialect: Dialect) -> list[_Layout]:
+    """The layouts of any files, from a scratch copy in which each header is known by its place."""
+    records, text = read_records(spark, path, dialect), F.col("csv_text")
+    first = F.min(F.struct("split", "line", "csv_text")).alias("first")
+    firsts = materialize(records.groupBy("file").agg(first, *_fit_measures(dialect)))
+    n_fields = dialect.n_fields(text)
+    headers = (
+        firsts.groupBy("first.csv_text")
+        .agg(*named(file=F.min("file"), widest=F.max("widest"), left_open=F.bool_or("left_open")))
+        .orderBy("file")
+        .select(text, n_fields, (F.col("widest") <= n_fields) & ~F.col("left_open"))
+        .take(MAX_LAYOUTS + 1)
+    )
+    if not 0 < len(headers) <= MAX_LAYOUTS:
+        raise ValueError(f"the files at {path} have no header in common")
+
+    body = records.join(firsts, "file")
+    if dialect.is_on("header"):
+        body = body.filter(F.col("line") != F.col("first.line"))
+    return [
+        _Layout(header, width, body.filter(F.col("first.csv_text") == header), all_fit)
+        for header, width, all_fit in headers
+    ]
+
+
+def _fit_measures(dialect: Dialect) -> list[Column]:
+    """Aggregates over records: the most fields in one, and whether any ends inside quotes."""
+    text = F.col("csv_text")
+    return named(
+        widest=F.max(dialect.n_fields(text)), left_open=F.bool_or(dialect.is_left_open(text))
+    )
+
+
 def _fields(records: DataFrame, types: Sequence[str], dialect: Dialect) -> DataFrame:
     schema = ", ".join(f"_c{index} {dtype}" for index, dtype in enumerate(types))
     # As a generator, each record is parsed once however its fields are filtered later.

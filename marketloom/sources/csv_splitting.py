@@ -56,25 +56,28 @@ class Dialect:
         return text.startswith(sign) if sign else F.lit(False)
 
 
-def read_records(spark: SparkSession, path: str, dialect: Dialect) -> DataFrame:
+def read_records(
+    spark: SparkSession, path: str, dialect: Dialect, *, by_line: bool = False
+) -> DataFrame:
     """The ``csv_text`` of each record below ``path``, ordered in its ``file`` by ``split, line``.
 
     A record ends with LF or CRLF, in any mixture; inside quotes both are kept as they are. Empty
-    lines and comments are no records.
+    lines and comments are no records. With ``by_line``, each line is taken for a record and none is
+    copied to scratch, so the numbers in ``line`` hold within one query only.
     """
     text = F.col("value")
-    lines, spans_lines = materialize_and_measure(
-        spark.read.text(path, lineSep=dialect.line_end).select(
-            *named(
-                file=F.col("_metadata.file_path"),
-                split=F.col("_metadata.file_block_start"),
-                line=F.monotonically_increasing_id(),
-                csv_text=text,
-                from_outside=dialect.is_left_open(text),
-            )
-        ),
-        F.bool_or("from_outside"),
+    lines = spark.read.text(path, lineSep=dialect.line_end).select(
+        *named(
+            file=F.col("_metadata.file_path"),
+            split=F.col("_metadata.file_block_start"),
+            line=F.monotonically_increasing_id(),
+            csv_text=text,
+            from_outside=dialect.is_left_open(text),
+        )
     )
+    spans_lines = False
+    if not by_line:
+        lines, spans_lines = materialize_and_measure(lines, F.bool_or("from_outside"))
     records = _rejoin(lines, dialect) if spans_lines else lines.drop("from_outside")
     text = F.col("csv_text")
     bare = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)

@@ -17,7 +17,7 @@ from marketloom.sources.csv_records import RECORD_SCHEMAS, ingest_records
 from marketloom.sources.csv_splitting import Dialect, read_records
 from marketloom.sources.raw import RawTables
 from marketloom.sources.reports import header_report
-from tests.support import assert_same_rows, data_folder, frame, rows_of
+from tests.support import assert_same_rows, data_folder, frame, rows_of, rows_read
 
 SELLERS_HEADER = "seller_id,seller_zip_code_prefix,seller_city,seller_state\n"
 
@@ -165,6 +165,48 @@ def test_records_that_do_not_fit_are_set_aside(spark, tmp_path, caplog):
     assert "2 records do not fit" in caplog.text
 
 
+def test_sound_files_are_read_twice_and_not_copied(spark, tmp_path):
+    n_rows, parts = 20_000, tmp_path / "sellers.csv"
+    parts.mkdir()
+    for part in range(2):
+        records = "".join(f's{n},01037,"a, b",AA\n' for n in range(part, n_rows, 2))
+        (parts / f"{part}.csv").write_text(SELLERS_HEADER + records)
+    session, found = in_splits_of(spark, 100_000), []
+    drop = CsvFolder(session, tmp_path)
+    read = rows_read(session, lambda: found.extend(rows_of(drop.read("sellers"))))
+    assert sorted(found) == sorted((f"s{n}", "01037", "a, b", "AA") for n in range(n_rows))
+    assert read < 2.1 * n_rows
+    assert all(name.endswith(".csv") for name in drop.read("sellers").inputFiles())
+
+
+ODD_PARTS = {
+    "empty": ("", [], []),
+    "only a header": (SELLERS_HEADER, [], []),
+    "nulls": (SELLERS_HEADER + ",,,\n\nNA\n", [(None,) * 4] * 2, []),
+    "header twice": (SELLERS_HEADER * 2, [tuple(SELLERS_HEADER.strip().split(","))], []),
+    "too wide": (SELLERS_HEADER + "t,1,a,b,c\n", [], ["t,1,a,b,c"]),
+    "line break": (SELLERS_HEADER + 't,1,"a\nb",c\n', [("t", "1", "a\nb", "c")], []),
+    "late header": ("\n" * 25_000 + SELLERS_HEADER.upper() + "t,1,a,b", [("t", "1", "a", "b")], []),
+}
+
+
+@pytest.mark.parametrize("text, accepted, rejected", ODD_PARTS.values(), ids=ODD_PARTS)
+def test_an_odd_part_counts_after_many_sound_records(spark, tmp_path, text, accepted, rejected):
+    parts = tmp_path / "sellers.csv"
+    parts.mkdir()
+    (parts / "1.csv").write_text(SELLERS_HEADER + "s,01,city,AA\n" * 3000)
+    (parts / "2.csv").write_text(text)
+    parsed = CsvFolder(in_splits_of(spark, 20_000), tmp_path).parse("sellers")
+    assert_same_rows(rows_of(parsed.accepted), [("s", "01", "city", "AA")] * 3000 + accepted)
+    assert [row.csv_text for row in parsed.rejected.collect()] == rejected
+
+
+def test_a_file_without_records_has_no_header(spark, tmp_path):
+    (tmp_path / "sellers.csv").write_text("\n")
+    with pytest.raises(ValueError, match="no header"):
+        CsvFolder(spark, tmp_path).read("sellers")
+
+
 def test_types_are_inferred_under_the_callers_options(spark, tmp_path):
     (tmp_path / "shoppers.csv").write_text("Amount (USD)|No.|Unset\n1.5|a|\n|7|\n")
     table = CsvFolder(spark, tmp_path).read_inferred("shoppers", sep="|")
